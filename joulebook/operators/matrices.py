@@ -50,3 +50,9 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column with one array of doubles per row."""
+    rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
+    return rows.cast(pa.list_(pa.float64()))

@@ -97,6 +97,11 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.join(newest_versions(deliveries).select("delivery_id"), "delivery_id", "semi")
 
 
+def current_records(deliveries: DataFrame, headers: Headers = USUAL_HEADERS) -> DataFrame:
+    """The accepted records of the latest delivery of each file, joined by header name."""
+    return accepted_records(parse_records(current_deliveries(deliveries), headers))
+
+
 def measure_files(deliveries: DataFrame) -> DataFrame:
     """Each delivery with its MD5 and its numbers of accepted records and header fields."""
     sizes = f"transform(_records, _r -> size({_split_fields('_r')}))"
