@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from joulebook.cleaning.steps import IMPUTED_COLUMNS, impute_reports, is_extreme, screen_outliers
+from joulebook.cleaning.steps import IMPUTED_COLUMNS, impute_reports, screen_outliers
 from joulebook.functions.sql import is_in, literal, sum_known
+from joulebook.operators.joins import lookup
 from joulebook.operators.ordering import running_totals
 from joulebook.operators.reshape import derive, expand, summarize, summary_rows
-from joulebook.operators.joins import lookup
 from joulebook.operators.staging import settle
 from joulebook.schema import PROPERTY_TYPE
 from joulebook.settings import CleaningSettings
@@ -53,11 +53,8 @@ def audit_outliers(reports: DataFrame, settings: CleaningSettings) -> DataFrame:
         }
 
     limits = settings.outliers
-    by_zscore = [
-        counts(name, "zscore", is_extreme(name, limits), f"max(abs(z_{name}))")
-        for name in limits.zscore_columns
-    ]
-    by_quartiles = [counts(name, "iqr", f"iqr_{name} = 1", "NULL") for name in limits.iqr_columns]
+    by_zscore = [counts(c, "zscore", f"far_{c} = 1", f"max(abs(z_{c}))") for c in limits.zscore_columns]
+    by_quartiles = [counts(c, "iqr", f"iqr_{c} = 1", "NULL") for c in limits.iqr_columns]
     scored = screen_outliers(reports, settings, all_flags=True).rows
     return summary_rows(scored, by_zscore + by_quartiles)
 

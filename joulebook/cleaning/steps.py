@@ -9,6 +9,7 @@ from joulebook.operators.imputation import fit_cascade
 from joulebook.operators.outliers import score_outliers
 from joulebook.operators.reshape import derive
 from joulebook.operators.rules import Rule, Screening, screen
+from joulebook.operators.staging import stage
 from joulebook.schema import PROPERTY_TYPE, source_names
 from joulebook.settings import CleaningSettings, OutlierSettings
 
@@ -101,7 +102,9 @@ def screen_compliance(reports: DataFrame, settings: CleaningSettings) -> Screeni
     )
     imputed = {}
     if settings.impute:
-        rows, imputed = impute_reports(rows, where=trusted)
+        # The medians take several passes, which should not repeat the earlier steps.
+        donors = stage(rows.where(trusted).select(PROPERTY_TYPE, *IMPUTED_COLUMNS))
+        rows, imputed = impute_reports(rows, donors, where=trusted)
     rows = derive(rows, {"n_null": count_true(f"{name} IS NULL" for name in source_names())})
     rules = [
         Rule("Pre-marked Outlier", marked),
@@ -132,24 +135,22 @@ def score_reports(
         PROPERTY_TYPE,
         zscore_columns,
         iqr_columns,
+        limits.zscore_limit,
         limits.iqr_multiplier,
         limits.min_group_size,
     )
-    extremes = count_true(is_extreme(name, limits) for name in zscore_columns)
-    return derive(scored, {"extreme_count": extremes})
+    return derive(scored, {"extreme_count": " + ".join(f"far_{name}" for name in zscore_columns) or "0"})
 
 
-def is_extreme(column: str, limits: OutlierSettings) -> str:
-    """SQL for whether a column's z-score is beyond the limit."""
-    return f"abs(z_{column}) > {literal(limits.zscore_limit)}"
-
-
-def impute_reports(reports: DataFrame, where: str = "true") -> tuple[DataFrame, dict[str, int]]:
+def impute_reports(
+    reports: DataFrame, donors: DataFrame | None = None, where: str = "true"
+) -> tuple[DataFrame, dict[str, int]]:
     """Fill numeric gaps from the property type's median, then from the overall one.
 
-    Only the rows that meet ``where`` take part. Also returns the values filled per column.
+    To fill only some rows, give their condition and, as ``donors``, those rows. Also returns the
+    number of values filled per column.
     """
-    fill, n_filled = fit_cascade(reports.where(where), PROPERTY_TYPE, IMPUTED_COLUMNS)
+    fill, n_filled = fit_cascade(reports if donors is None else donors, PROPERTY_TYPE, IMPUTED_COLUMNS)
     whole_floors = {"n_floors": f"if({where}, rint(n_floors), n_floors)"}
     return derive(fill.apply(reports, where), whole_floors), n_filled
 

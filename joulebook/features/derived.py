@@ -6,7 +6,7 @@ states how its rows differ, so that a model is always served the inputs it was t
 
 from pyspark.sql import DataFrame
 
-from joulebook.functions.sql import at_least, banded, flag, literal, strip
+from joulebook.functions.sql import at_least, banded, flag, literal
 from joulebook.operators.reshape import derive
 from joulebook.settings import DEFAULTS, FeatureSettings
 
@@ -39,6 +39,7 @@ LOG_EMISSIONS = "if(total_ghg >= 0, log1p(total_ghg), NULL)"
 _TRAINING_EPSILON = literal(1e-9)
 _SERVING_EPSILON = literal(1e-6)
 _MAX_AGE = 200
+_DOWNTOWN = r"\A\p{IsWhite_Space}*+(?i:downtown)\p{IsWhite_Space}*+\z"
 _AREA = f"({at_least('gfa_total', 1.0)} + {_TRAINING_EPSILON})"
 _ELEC, _GAS, _STEAM = (f"coalesce({fuel}_kbtu, 0D)" for fuel in ("elec", "gas", "steam"))
 _FOSSIL = f"({_GAS} + {_STEAM})"
@@ -119,7 +120,7 @@ def add_request_features(
 def _shared(settings: FeatureSettings, epsilon: str) -> dict[str, str]:
     north, east = map(literal, settings.town_center)
     return {
-        "is_downtown": flag(f"upper({strip('neighborhood')}) = 'DOWNTOWN'"),
+        "is_downtown": flag(f"neighborhood RLIKE {literal(_DOWNTOWN)}"),
         "distance_to_center": f"sqrt(pow(latitude - {north}, 2) + pow(longitude - {east}, 2))",
         "log_gfa": f"ln({at_least('gfa_total', 1.0)})",
         "surface_per_building": f"gfa_total / ({at_least('n_buildings', 1.0)} + {epsilon})",

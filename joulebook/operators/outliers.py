@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from joulebook.functions.aggregates import variance_or_null
-from joulebook.functions.sql import array_of, at_least, flag, literal, quoted, struct_of
+from joulebook.functions.sql import array_of, at_least, flag, literal, quoted
 from joulebook.operators.joins import lookup
 from joulebook.operators.quantiles import QUARTILES, quantiles
 from joulebook.operators.reshape import derive, summarize, summary_rows
@@ -23,42 +23,48 @@ def score_outliers(
     group: str,
     zscore_columns: Sequence[str] = (),
     iqr_columns: Sequence[str] = (),
+    zscore_limit: float = 4.0,
     multiplier: float = 4.0,
     min_group_size: int = 6,
 ) -> DataFrame:
-    """Add ``z_<column>`` scores of ``ln(1 + max(x, 0))`` and ``iqr_<column>`` flags.
+    """Add scores ``z_<column>`` of ``ln(1 + max(x, 0))`` and flags ``far_<column>`` and ``iqr_<column>``.
 
     A group with fewer than ``min_group_size`` values says too little, so its scores and flags
     are 0. Rows without a group get null scores and no flags. The statistics of all columns come
-    from one aggregation and are joined back, so the rows themselves are not shuffled.
+    from one aggregation and are joined back, so the rows themselves are not shuffled. Both kinds
+    of limit are turned into bounds on the raw value, which leaves two comparisons per flag.
     """
-    moments, quartiles, scores = {}, {}, {}
-    for number, name in enumerate(zscore_columns):
-        value, stats = f"log1p({at_least(quoted(name), 0.0)})", f"_moments_{number}"
-        moments[stats] = struct_of(
-            {
-                "n": f"count({quoted(name)})",
-                "mean": f"avg({value})",
-                "std": f"sqrt({variance_or_null(value)})",
-            }
-        )
-        score = f"({value} - {stats}.mean) / {stats}.std"
-        scores[f"z_{name}"] = f"if({stats}.n < {min_group_size}, 0D, {score})"
-    for number, name in enumerate(iqr_columns):
-        value, stats, size = quoted(name), f"_quartiles_{number}", f"_size_{number}"
-        quartiles[stats], moments[size] = value, f"count({value})"
-        low, high = fences(f"{stats}[0]", f"{stats}[1]", multiplier)
-        outside = f"({value} < {low} OR {value} > {high})"
-        scores[f"iqr_{name}"] = flag(f"{size} >= {min_group_size} AND {outside}")
-    if not scores:
+    moments, quartiles, bounds, results = {}, {}, {}, {}
+
+    def add_flag(name: str, column: str, low: str, high: str) -> None:
+        size, lower, upper = f"_size_{column}", f"_low_{name}", f"_high_{name}"
+        moments[size] = f"count({quoted(column)})"
+        for bound, value in ((lower, low), (upper, high)):
+            bounds[bound] = f"if({quoted(size)} >= {min_group_size}, {value}, NULL)"
+        results[name] = flag(f"{quoted(column)} < {quoted(lower)} OR {quoted(column)} > {quoted(upper)}")
+
+    logs = {f"_log_{name}": f"log1p({at_least(quoted(name), 0.0)})" for name in zscore_columns}
+    for name, log in zip(zscore_columns, logs, strict=True):
+        moments[f"_mean_{name}"] = f"avg({quoted(log)})"
+        moments[f"_std_{name}"] = f"sqrt({variance_or_null(quoted(log))})"
+        mean, std, size = (quoted(f"_{figure}_{name}") for figure in ("mean", "std", "size"))
+        low, high = (f"{mean} {sign} {literal(zscore_limit)} * {std}" for sign in "-+")
+        add_flag(f"far_{name}", name, f"if({low} > 0, expm1({low}), NULL)", f"expm1({high})")
+        results[f"z_{name}"] = f"if({size} < {min_group_size}, 0D, ({logs[log]} - {mean}) / {std})"
+    for name in iqr_columns:
+        quartiles[f"_quartiles_{name}"] = quoted(name)
+        q1, q3 = (f"{quoted(f'_quartiles_{name}')}[{place}]" for place in (0, 1))
+        add_flag(f"iqr_{name}", name, *fences(q1, q3, multiplier))
+    if not results:
         return df
 
-    grouped = df.where(f"{quoted(group)} IS NOT NULL")
+    grouped = derive(df.where(f"{quoted(group)} IS NOT NULL"), logs)
     if quartiles:
         statistics = quantiles(grouped, [group], quartiles, (0.25, 0.75), also=moments)
     else:
         statistics = summarize(grouped, [group], moments)
-    return derive(lookup(df, settle(statistics), [group]), scores).drop(*moments, *quartiles)
+    statistics = settle(derive(statistics, bounds).drop(*quartiles))
+    return derive(lookup(df, statistics, [group]), results).drop(*moments, *bounds)
 
 
 def approximate_fences(

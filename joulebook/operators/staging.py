@@ -21,10 +21,12 @@ T = TypeVar("T")
 def stage(df: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to the shared checkpoint folder.
 
-    Parquet is used so that later passes read only the columns that they need.
+    Parquet is used so that later passes read only the columns that they need. Dictionaries are
+    kept for text only; on measurements they double the time to write and save little.
     """
     path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
+    for_text = {f"parquet.enable.dictionary#{name}": True for name, kind in df.dtypes if kind == "string"}
+    df.write.option("parquet.enable.dictionary", False).options(**for_text).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

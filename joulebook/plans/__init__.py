@@ -1 +1,7 @@
-"""Jobs."""
+"""The jobs. Each takes a session and the folder of the input tables, and returns a DataFrame.
+
+Jobs that publish something also take ``out_dir``, the workspace that successive jobs share. There,
+a job expects to find what it builds on, such as the cleaned table or the serving model, and fails
+clearly if it is missing. Without ``out_dir`` a job is self-contained: it works in scratch space,
+builds what it needs first and leaves nothing behind when the application ends.
+"""

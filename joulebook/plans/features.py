@@ -15,12 +15,11 @@ from joulebook.models.split import require_disjoint
 from joulebook.models.training import TEST, TRAIN, training_data
 from joulebook.operators.reshape import expand
 from joulebook.operators.staging import concurrently, stage
-from joulebook.plans.ingestion import load_deliveries
 from joulebook.schema import PROPERTY_TYPE
 from joulebook.settings import DEFAULTS, Settings
 from joulebook.sources import csv_files
 from joulebook.sources.history import record_deliveries
-from joulebook.sources.tables import read_reports, read_reports_spread, read_table
+from joulebook.sources.tables import read_deliveries, read_reports, read_reports_spread, read_table
 from joulebook.sources.workspace import Workspace
 
 
@@ -46,7 +45,7 @@ def files_to_feature_table(
     The load history, every cleaning step, the cleaned table and the model table are published.
     """
     workspace = Workspace(spark, out_dir)
-    deliveries, headers = load_deliveries(spark, data_dir, csv_dir)
+    deliveries, headers = read_deliveries(spark, data_dir, csv_dir)
 
     def clean() -> DataFrame:
         records = stage(csv_files.current_records(deliveries, headers))

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.operators.staging import spread
 from joulebook.sources import csv_files, history
-from joulebook.sources.csv_files import Headers
-from joulebook.sources.tables import read_table, stream_table
+from joulebook.sources.tables import read_deliveries, read_table, stream_table
 from joulebook.sources.workspace import Workspace
 from joulebook.streaming.file_versions import keep_records_current, read_current_records
 
@@ -18,7 +16,7 @@ def ingest_report_files(
     The table is published as ``records``. Records with the wrong number of fields are quarantined
     in its ``accepted=false`` partition, with their delivery, number and text.
     """
-    deliveries, headers = load_deliveries(spark, data_dir, csv_dir)
+    deliveries, headers = read_deliveries(spark, data_dir, csv_dir)
     stored = Workspace(spark, out_dir).publish(
         "records",
         csv_files.parse_records(deliveries, headers),
@@ -32,14 +30,14 @@ def validate_report_files(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None
 ) -> DataFrame:
     """Check each delivery for the columns that retraining needs, and count what is unreadable."""
-    return csv_files.validate_files(*load_deliveries(spark, data_dir, csv_dir))
+    return csv_files.validate_files(*read_deliveries(spark, data_dir, csv_dir))
 
 
 def content_fingerprints(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None
 ) -> DataFrame:
     """Fingerprint each delivery's content, to tell real changes from reformatting."""
-    return csv_files.fingerprint_contents(*load_deliveries(spark, data_dir, csv_dir))
+    return csv_files.fingerprint_contents(*read_deliveries(spark, data_dir, csv_dir))
 
 
 def audit_file_history(
@@ -47,7 +45,7 @@ def audit_file_history(
 ) -> DataFrame:
     """Extend the load history by every delivery whose bytes differ from the last, and return it."""
     workspace = Workspace(spark, out_dir)
-    history.record_deliveries(workspace, load_deliveries(spark, data_dir, csv_dir)[0])
+    history.record_deliveries(workspace, read_deliveries(spark, data_dir, csv_dir)[0])
     return history.read_history(workspace)
 
 
@@ -60,13 +58,3 @@ def merge_file_versions_stream(
     deliveries = stream_table(spark, data_dir, "report_files")
     keep_records_current(workspace, deliveries, headers).awaitTermination()
     return read_current_records(workspace)
-
-
-def load_deliveries(
-    spark: SparkSession, data_dir: str, csv_dir: str | None = None
-) -> tuple[DataFrame, Headers]:
-    """The deliveries and the headers to look for: from the tables, or from a folder of files."""
-    if csv_dir:
-        return csv_files.read_csv_folder(spark, csv_dir), csv_files.USUAL_HEADERS
-    deliveries = spread(read_table(spark, data_dir, "report_files"), "delivery_id")
-    return deliveries, csv_files.listed_headers(read_table(spark, data_dir, "source_columns"))

@@ -34,7 +34,7 @@ _WEATHER_NORMALISED = ("site_eui", "source_eui", "site_energy")
 def target_correlations(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Rank all numeric columns by their linear and rank correlation with emissions."""
     columns = [name for name in source_names("int", "double") if name != EMISSIONS]
-    found = _correlations_with_emissions(read_reports_spread(spark, data_dir), columns)
+    found = correlation.correlate_with(read_reports_spread(spark, data_dir), columns, EMISSIONS)
     return derive(_placed(found, "abs(spearman)"), {"in_top": f"place <= {top}"})
 
 
@@ -98,7 +98,7 @@ def predictor_ranking(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Rank the candidate predictors, and advise which to keep given collinearity and leakage."""
     reports = read_reports_spread(spark, data_dir)
     inflation = settle(variance_inflation(spark, data_dir).select("variable", "vif"))
-    found = _correlations_with_emissions(reports, [_LEAKING, *_CANDIDATES])
+    found = correlation.correlate_with(reports, [_LEAKING, *_CANDIDATES], EMISSIONS)
     gap = "abs(pearson - spearman)"
     judged = {
         "score": "(abs(pearson) + abs(spearman)) / 2",
@@ -126,13 +126,6 @@ def predictor_ranking(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ranking
 
 
-def _correlations_with_emissions(reports: DataFrame, columns: list[str]) -> DataFrame:
-    series = {name: f"double({name})" for name in columns}
-    linear = correlation.linear_correlations(reports, series, EMISSIONS)
-    ranked = correlation.rank_correlations(reports, series, EMISSIONS)
-    return linear.join(ranked.select("variable", "spearman"), "variable")
-
-
 def _placed(variables: DataFrame, strength: str) -> DataFrame:
     order = [F.expr(f"round({strength}, 6)").desc_nulls_last(), "variable"]
     return derive(number_rows(settle(variables), [], order, "place"), {"place": "int(place)"})

@@ -8,18 +8,17 @@ from joulebook.functions.sql import round_to_cents
 from joulebook.models import runs, serving
 from joulebook.models.base import LABEL, PREDICTION
 from joulebook.operators.staging import local_frame, spread, stage
-from joulebook.plans.ingestion import load_deliveries
 from joulebook.schema import TABLE_SCHEMAS
 from joulebook.sources import csv_files, requests
 from joulebook.sources.csv_files import RECORD_KEY
-from joulebook.sources.tables import read_table, stream_table
+from joulebook.sources.tables import read_deliveries, read_table, stream_table
 from joulebook.sources.workspace import Workspace
 from joulebook.streaming import scoring
 
 
 def retrain_features(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Derive the serving model's inputs and its target from the current files, uncleaned."""
-    records = csv_files.current_records(*load_deliveries(spark, data_dir, csv_dir))
+    records = csv_files.current_records(*read_deliveries(spark, data_dir, csv_dir))
     return add_record_features(records).select(*RECORD_KEY, *SERVING_INPUTS, LABEL)
 
 
@@ -106,7 +105,7 @@ def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _retrain(workspace: Workspace, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Fit and publish the serving model, and return its training rows."""
-    deliveries, headers = load_deliveries(workspace.spark, data_dir, csv_dir)
+    deliveries, headers = read_deliveries(workspace.spark, data_dir, csv_dir)
     serving.require_trainable(csv_files.current_deliveries(deliveries), headers)
     rows = stage(retrain_features(workspace.spark, data_dir, csv_dir)).where(f"{LABEL} IS NOT NULL")
     runs.save_model(workspace, serving.SERVING_MODEL, serving.fit_serving_model(rows))

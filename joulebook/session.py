@@ -10,6 +10,8 @@ _OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles longer methods, and a pass over all report columns can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job runs many small queries; the default of 100 entries would recompile shared code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.

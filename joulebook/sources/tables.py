@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.operators.staging import spread
 from joulebook.schema import TABLE_SCHEMAS
-from joulebook.sources import folders
+from joulebook.sources import csv_files, folders
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +22,16 @@ def read_reports_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_reports(spark, data_dir), "report_id")
 
 
+def read_deliveries(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None
+) -> tuple[DataFrame, csv_files.Headers]:
+    """The deliveries and the headers to look for: from the tables, or from a folder of files."""
+    if csv_dir:
+        return csv_files.read_csv_folder(spark, csv_dir), csv_files.USUAL_HEADERS
+    deliveries = spread(read_table(spark, data_dir, "report_files"), "delivery_id")
+    return deliveries, csv_files.listed_headers(read_table(spark, data_dir, "source_columns"))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
