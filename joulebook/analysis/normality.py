@@ -25,7 +25,7 @@ def assess_normality(df: DataFrame, series: Mapping[str, str], alpha: float = 0.
     rows = [
         (m.variable, name, m.n, statistic(m.n, m.skewness, m.kurtosis) if m.testable else None)
         for m in moments.collect()
-        for name, statistic in (("dagostino", _k_squared), ("jarque_bera", _jarque_bera))
+        for name, statistic in (("dagostino", k_squared), ("jarque_bera", jarque_bera))
     ]
     schema = "variable string, test_name string, n bigint, statistic double"
     by_moments = derive(local_frame(df.sparkSession, rows, schema), {"p": "exp(-statistic / 2)"})
@@ -82,11 +82,12 @@ def _largest_gaps(values: DataFrame, moments: DataFrame, buckets: int = 2048) ->
     return summarize(steps, ["variable"], {"statistic": f"max({gap})"})
 
 
-def _jarque_bera(n: int, skewness: float, kurtosis: float) -> float:
+def jarque_bera(n: int, skewness: float, kurtosis: float) -> float:
+    """The Jarque-Bera statistic, from population skewness and excess kurtosis."""
     return n / 6 * (skewness**2 + kurtosis**2 / 4)
 
 
-def _k_squared(n: int, skewness: float, kurtosis: float) -> float:
+def k_squared(n: int, skewness: float, kurtosis: float) -> float:
     """The omnibus statistic as given by D'Agostino, Belanger and D'Agostino (1990)."""
     return _skewness_score(n, skewness) ** 2 + _kurtosis_score(n, kurtosis) ** 2
 

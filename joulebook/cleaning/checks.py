@@ -55,7 +55,7 @@ def audit_outliers(reports: DataFrame, settings: CleaningSettings) -> DataFrame:
     limits = settings.outliers
     by_zscore = [counts(c, "zscore", f"far_{c} = 1", f"max(abs(z_{c}))") for c in limits.zscore_columns]
     by_quartiles = [counts(c, "iqr", f"iqr_{c} = 1", "NULL") for c in limits.iqr_columns]
-    scored = screen_outliers(reports, settings, all_flags=True).rows
+    scored = screen_outliers(reports, settings, in_detail=True).rows
     return summary_rows(scored, by_zscore + by_quartiles)
 
 

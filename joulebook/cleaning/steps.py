@@ -58,15 +58,13 @@ def screen_physics(reports: DataFrame, settings: CleaningSettings) -> Screening:
     return screen(derive(derive(reports, repairs), _INTENSITY), rules)
 
 
-def screen_outliers(
-    reports: DataFrame, settings: CleaningSettings, all_flags: bool = False
-) -> Screening:
+def screen_outliers(reports: DataFrame, settings: CleaningSettings, in_detail: bool = False) -> Screening:
     """Mark outliers within each property type, sparing the types that are large by nature.
 
-    Only the critical quartile flags remove rows, so the others are computed only on request.
+    ``in_detail`` keeps every variable's score and flag, also the quartile flags that remove nothing.
     """
     limits = settings.outliers
-    flagged = dict.fromkeys((*limits.critical_columns, *(limits.iqr_columns if all_flags else ())))
+    flagged = dict.fromkeys((*limits.critical_columns, *(limits.iqr_columns if in_detail else ())))
     scored = score_reports(derive(reports, _INTENSITY), limits, limits.zscore_columns, [*flagged])
     verdicts = {
         "iqr_critical": any_of(f"iqr_{name} = 1" for name in limits.critical_columns),
@@ -78,8 +76,9 @@ def screen_outliers(
         Rule("Critical IQR Outlier", "iqr_critical"),
     ]
     judged = derive(scored, verdicts)
-    helpers = [name for name in judged.columns if name not in (*reports.columns, "extreme_count")]
-    return screen(judged, rules, exempt="is_protected", dropped_columns=helpers)
+    if not in_detail:
+        judged = judged.select(*reports.columns, "extreme_count", *verdicts)
+    return screen(judged, rules, exempt="is_protected", dropped_columns=[*verdicts])
 
 
 def screen_compliance(reports: DataFrame, settings: CleaningSettings) -> Screening:

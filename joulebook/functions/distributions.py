@@ -47,7 +47,7 @@ def chi_square_tail(statistic: str, dof: str) -> str:
 
 def f_tail(statistic: str, dof_between: str, dof_within: str) -> str:
     """SQL for the upper tail of the F distribution."""
-    point = f"{dof_within} / ({dof_within} + {dof_between} * {statistic})"
+    point = f"double({dof_within}) / ({dof_within} + {dof_between} * {statistic})"
     return _special("Beta", "regularizedBeta", point, f"{dof_within} / 2", f"{dof_between} / 2")
 
 

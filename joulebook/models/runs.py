@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 
 from joulebook.functions.sql import literal
+from joulebook.models.base import SavedModel
 from joulebook.models.training import Fitted
 from joulebook.operators.reshape import summarize
 from joulebook.operators.staging import local_frame
@@ -19,6 +20,8 @@ RUN_LOG = "run_log"
 BEST_RUNS = "best_runs"
 RUN_SCHEMA = f"{TABLE_SCHEMAS['model_runs']}, saved_model string"
 
+_STAGES = ("preparation", "regressor")
+
 # Differences below these precisions do not decide between runs.
 _BEST_FIRST = (
     "r2 IS NULL, -rint(r2 * 100), mae IS NULL, rint(mae * 1000), rmse IS NULL, rint(rmse * 1000),"
@@ -30,12 +33,14 @@ _MODEL_NAME = "translate(lower(replace(best.run_name, 'GridSearch_')), ' /', '__
 def save_model(workspace: Workspace, name: str, pipeline: PipelineModel, **metadata: Any) -> None:
     """Publish preparation and model together. The earlier model stays in force until then."""
     with workspace.new_version(name, inputs=pipeline.stages[0].inputs, **metadata) as version:
-        pipeline.save(f"{version.path}/pipeline")
+        for folder, stage in zip(_STAGES, pipeline.stages, strict=True):
+            stage.write().session(workspace.spark).save(f"{version.path}/{folder}")
 
 
 def load_model(workspace: Workspace, name: str) -> PipelineModel:
     """The newest model published under a name."""
-    return PipelineModel.load(f"{workspace.latest(name)}/pipeline")
+    path, reader = workspace.latest(name), SavedModel.read().session(workspace.spark)
+    return PipelineModel([reader.load(f"{path}/{folder}") for folder in _STAGES])
 
 
 def log_run(workspace: Workspace, experiment: str, run_name: str, fitted: Fitted, metrics: Row) -> str:

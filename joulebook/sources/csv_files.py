@@ -208,11 +208,12 @@ def _parsed(kind: str, cells: str) -> str:
     numbers = f"transform({cells}, _c -> {parse_number('_c')})"
     if kind == "double":
         return numbers
-    # Beyond 15 digits a double no longer holds every whole number, so decimals take over.
+    # Short numbers are exact as doubles, unless they underflow to 0. Long ones are read as decimals.
     exact = "try_cast(_c AS decimal(38, 18))"
     whole = (
-        f"CASE WHEN abs(_x) < 1e15 THEN if(_x = rint(_x), try_cast(_x AS {kind}), NULL)"
-        f" WHEN _x IS NOT NULL THEN if({exact} % 1 = 0, try_cast({exact} AS {kind}), NULL) END"
+        "CASE WHEN _x IS NULL OR _x != rint(_x) OR (_x = 0 AND _c RLIKE '^[^eE]*[1-9]') THEN NULL"
+        f" WHEN length(_c) <= 15 AND abs(_x) < 1e15 THEN try_cast(_x AS {kind})"
+        f" WHEN {exact} % 1 = 0 THEN try_cast({exact} AS {kind}) END"
     )
     return f"zip_with({cells}, {numbers}, (_c, _x) -> {whole})"
 

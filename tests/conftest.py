@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from joulebook.operators import joins, matrices, quantiles, staging
+from joulebook.plans.cleaning import clean_reports
 from joulebook.schema import TABLE_SCHEMAS, source_names
 from joulebook.session import build_session
 from joulebook.sources.workspace import Workspace
@@ -65,6 +66,14 @@ def rough_dir(small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def cleaned_workspace(spark, rough_dir, tmp_path_factory):
+    """A workspace in which the cleaning job has run."""
+    out_dir = str(tmp_path_factory.mktemp("cleaned"))
+    clean_reports(spark, rough_dir, out_dir)
+    return Workspace(spark, out_dir)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "out"))

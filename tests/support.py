@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from joulebook.plans.sql import statement
 from joulebook.schema import TABLE_SCHEMAS
 
+_SPARK_TYPES = {"varchar": "string", "integer": "int"}
+
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the input tables as views."""
@@ -63,5 +66,15 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], toler
             assert same, f"{name}: {got[name]!r} instead of {value!r} in {wanted}"
 
 
+def assert_matches_statement(result: DataFrame, data_dir: str, name: str) -> None:
+    """Compare a job's columns, types and rows with those of its DuckDB statement."""
+    stated = duck(data_dir).sql(statement(name))
+    types = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in stated.types]
+    assert result.dtypes == list(zip(stated.columns, types, strict=True))
+    expected = [dict(zip(stated.columns, row, strict=True)) for row in stated.fetchall()]
+    assert expected
+    assert_same_rows(result, expected)
+
+
 def _arrow(rows: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema))))

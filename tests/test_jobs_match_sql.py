@@ -3,26 +3,27 @@
 import pytest
 
 from joulebook.cli import JOBS
-from joulebook.plans.sql import has_statement, statement
-from tests.support import assert_same_rows, duck
+from joulebook.plans.sql import has_statement
+from tests.support import assert_matches_statement
 
-SPARK_TYPES = {"varchar": "string", "integer": "int"}
+READ_THE_CLEANED_TABLE = ["clean_quality_checks", *(name for name in JOBS if name.startswith("dashboard_"))]
+OTHERS = [name for name in JOBS if has_statement(name) and name not in ("clean_reports", *READ_THE_CLEANED_TABLE)]
 
 
-def assert_matches_sql(spark, data_dir, name):
-    result, stated = JOBS[name](spark, data_dir), duck(data_dir).sql(statement(name))
-    types = [SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in stated.types]
-    assert result.dtypes == list(zip(stated.columns, types, strict=True))
-    expected = [dict(zip(stated.columns, row, strict=True)) for row in stated.fetchall()]
-    assert expected
-    assert_same_rows(result, expected)
+@pytest.mark.parametrize("name", OTHERS)
+def test_job_matches_its_statement(spark, rough_dir, name):
+    assert_matches_statement(JOBS[name](spark, rough_dir), rough_dir, name)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-def test_job_matches_its_statement(spark, rough_dir, name):
-    assert_matches_sql(spark, rough_dir, name)
+def test_cleaned_table_matches_its_statement(rough_dir, cleaned_workspace):
+    assert_matches_statement(cleaned_workspace.read("cleaned_reports"), rough_dir, "clean_reports")
+
+
+@pytest.mark.parametrize("name", READ_THE_CLEANED_TABLE)
+def test_job_on_the_cleaned_table_matches_its_statement(spark, rough_dir, cleaned_workspace, name):
+    assert_matches_statement(JOBS[name](spark, rough_dir, cleaned_workspace.root), rough_dir, name)
 
 
-@pytest.mark.parametrize("name", ["duplicate_reports", "one_hot_encode", "run_error_metrics", "use_type_words"])
+@pytest.mark.parametrize("name", ["duplicate_reports", "one_hot_encode", "worst_predictions"])
 def test_paths_for_huge_tables_give_the_same_result(spark, rough_dir, as_if_huge, name):
-    assert_matches_sql(spark, rough_dir, name)
+    assert_matches_statement(JOBS[name](spark, rough_dir), rough_dir, name)
