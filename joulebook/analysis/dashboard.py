@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.analysis.trends import MAPPABLE
+from joulebook.analysis.trends import MAPPABLE, grid_cell
 from joulebook.operators.joins import lookup
-from joulebook.operators.ordering import top_k
-from joulebook.operators.reshape import derive, summarize
+from joulebook.operators.ordering import number_rows, top_k
+from joulebook.operators.reshape import derive, expand, summarize
 from joulebook.operators.staging import settle
 
 CHOICE = ["year_filter", "type_filter"]
@@ -28,6 +28,8 @@ def dashboard_rows(cleaned: DataFrame) -> DataFrame:
         "floor(coalesce(year_built, 0)) AS year",
         "if(primary_property_type != '', primary_property_type, 'Other') AS type",
         "if(neighborhood != '', neighborhood, 'Unknown') AS neighborhood",
+        "latitude",
+        "longitude",
         "total_ghg",
         *(f"coalesce({name}, 0D) AS {name}" for name in _MEASURES),
     )
@@ -46,11 +48,14 @@ def headline_figures(rows: DataFrame) -> DataFrame:
     )
 
 
-def filter_lists(figures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The years and the property types on offer, taken from the headline figures."""
-    years = figures.where("type_filter = 'All' AND year_filter != 'All'")
-    types = figures.where("year_filter = 'All' AND type_filter != 'All'")
-    return years.selectExpr("bigint(year_filter) AS year"), types.selectExpr("type_filter AS type")
+def filter_options(rows: DataFrame) -> DataFrame:
+    """What each ``filter`` offers besides 'All', by ``place``: years descending, types ascending."""
+    options = [
+        {"filter": "'year'", "option": "string(year)", "year": "year"},
+        {"filter": "'type'", "option": "type", "year": "0L"},
+    ]
+    offered = settle(expand(rows, options).where("option != 'All'").distinct())
+    return number_rows(offered, ["filter"], [F.desc("year"), "option"], "place").drop("year")
 
 
 def top_neighborhoods(rows: DataFrame, top: int = 15) -> DataFrame:
@@ -78,6 +83,12 @@ def decade_mix(rows: DataFrame) -> DataFrame:
     return _sums_per_choice(dated, ["decade"], {"elec_kbtu": "elec_kbtu", "gas_kbtu": "gas_kbtu"})
 
 
+def heat_cells(rows: DataFrame) -> DataFrame:
+    """Reports and emissions per choice and cell of the map."""
+    cell = grid_cell()
+    return _sums_per_choice(derive(rows, cell), [*cell], {"n_reports": "1", "emissions": "total_ghg"})
+
+
 def scatter_points(rows: DataFrame, points: int = 200) -> DataFrame:
     """The first reports of each choice, for the chart of energy against emissions."""
     candidates = top_k(rows, _CELL, ["report_id"], points).drop("place")

@@ -19,17 +19,19 @@ MAPPABLE = "latitude != 0 AND longitude != 0 AND total_ghg > 0"
 MAX_YEARS = 20_000
 
 
+def age_group(reports: DataFrame) -> str:
+    """SQL for the fifth of these reports' range of ages in which a building's age lies."""
+    oldest, newest = reports.selectExpr("double(min(year_built))", "double(max(year_built))").first()
+    if oldest == newest:
+        return f"if(year_built IS NULL, NULL, {literal(AGE_GROUPS[len(AGE_GROUPS) // 2])})"
+    edges = [(newest - oldest) * part / len(AGE_GROUPS) for part in range(1, len(AGE_GROUPS))]
+    return banded(f"({literal(newest)} - year_built)", edges, AGE_GROUPS)
+
+
 def emissions_by_age(reports: DataFrame) -> DataFrame:
-    """Reports and mean emissions per era, and per fifth of the range of ages."""
+    """Reports and mean emissions per era and per age group, empty ones included."""
     sums = {"n_reports": "count(1)", "n_values": "count(total_ghg)", "total": "sum(total_ghg)"}
     years = settle(summarize(reports, ["year_built"], sums))
-    oldest, newest = years.selectExpr("min(year_built)", "max(year_built)").first()
-    if oldest == newest:
-        age_group = f"if(year_built IS NULL, NULL, {literal(AGE_GROUPS[len(AGE_GROUPS) // 2])})"
-    else:
-        edges = [(newest - oldest) * part / len(AGE_GROUPS) for part in range(1, len(AGE_GROUPS))]
-        age_group = banded(f"({newest}L - year_built)", edges, AGE_GROUPS)
-
     rows = []
     for scheme, bands in (("era", ERAS), ("age_group", AGE_GROUPS)):
         for number, band in enumerate(bands, start=1):
@@ -43,17 +45,22 @@ def emissions_by_age(reports: DataFrame) -> DataFrame:
                     "mean_ghg": f"try_divide({total['total']}, {total['n_values']})",
                 }
             )
-    return summary_rows(derive(years, {"era": ERA, "age_group": age_group}), rows)
+    return summary_rows(derive(years, {"era": ERA, "age_group": age_group(years)}), rows)
+
+
+def grid_cell(cells_per_degree: int = 200) -> dict[str, str]:
+    """SQL for the row and the column of a report's cell on the map."""
+    return {
+        "cell_y": f"floor(latitude * {cells_per_degree})",
+        "cell_x": f"floor(longitude * {cells_per_degree})",
+    }
 
 
 def heat_grid(reports: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """Emissions summed on a geographic grid, with the mean position of all reports as centre."""
     located = reports.where(MAPPABLE)
     north, east = located.selectExpr("avg(latitude)", "avg(longitude)").first()
-    cell = {
-        "cell_y": f"floor(latitude * {cells_per_degree})",
-        "cell_x": f"floor(longitude * {cells_per_degree})",
-    }
+    cell = grid_cell(cells_per_degree)
     figures = {
         "n_reports": "count(1)",
         "emissions": "sum(total_ghg)",

@@ -11,12 +11,11 @@ from joulebook.functions.digests import fingerprint
 from joulebook.functions.sql import literal
 from joulebook.operators.reshape import derive
 from joulebook.operators.rules import Screening
+from joulebook.schema import CLEANED
 from joulebook.settings import CleaningSettings
 from joulebook.sources.history import record_output
 from joulebook.sources.workspace import Workspace
 
-CLEANED = "cleaned_reports"
-
 
 @dataclass(frozen=True)
 class CleaningRun:

@@ -75,10 +75,10 @@ def screen_outliers(reports: DataFrame, settings: CleaningSettings, in_detail: b
         Rule(f"ZScoreSum≥{count_limit}", f"extreme_count >= {count_limit}"),
         Rule("Critical IQR Outlier", "iqr_critical"),
     ]
-    judged = derive(scored, verdicts)
+    rated = derive(scored, verdicts)
     if not in_detail:
-        judged = judged.select(*reports.columns, "extreme_count", *verdicts)
-    return screen(judged, rules, exempt="is_protected", dropped_columns=[*verdicts])
+        rated = rated.select(*reports.columns, "extreme_count", *verdicts)
+    return screen(rated, rules, exempt="is_protected", dropped_columns=[*verdicts])
 
 
 def screen_compliance(reports: DataFrame, settings: CleaningSettings) -> Screening:

@@ -1,7 +1,7 @@
 """The models that jobs know by name, with their usual settings and their search grids."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from itertools import product
 from typing import Any, NamedTuple
 
@@ -11,6 +11,7 @@ from joulebook.models.kernel import KernelSVR
 from joulebook.models.linear import BayesianRidge, ElasticNet, Huber, Ridge
 from joulebook.models.neighbors import NearestNeighbors
 from joulebook.models.network import NeuralNetwork
+from joulebook.settings import TrainingSettings
 
 MODELS: Mapping[str, Regressor] = {
     "least_squares": Ridge(alpha=0.0),
@@ -23,6 +24,8 @@ MODELS: Mapping[str, Regressor] = {
     "forest": RandomForest(),
     "boosted_trees": BoostedTrees(),
     "boosting": BoostedTrees(n_trees=100, learning_rate=0.1, max_depth=6, min_leaf=1, row_share=1.0),
+    "deep_boosting": BoostedTrees(max_depth=10, min_leaf=20, row_share=1.0),
+    "sampled_boosting": BoostedTrees(n_trees=400, max_depth=6, min_leaf=1, column_share=0.8),
     "knn": NearestNeighbors(),
     "neural_net": NeuralNetwork(),
     "svr": KernelSVR(),
@@ -54,9 +57,18 @@ def regressor(name: str, **settings: Any) -> Regressor:
     """A model by name, with some of its usual settings changed."""
     if name not in MODELS:
         raise ValueError(f"Unknown model {name!r}; choose from {list(MODELS)}")
+    known = [field.name for field in fields(MODELS[name])]
+    if unknown := sorted(set(settings) - set(known)):
+        raise ValueError(f"Model {name!r} has no settings {unknown}; choose from {known}")
     return replace(MODELS[name], **settings)
 
 
+def grid_of(name: str, settings: TrainingSettings) -> Grid:
+    """A model's usual grid, with the choices of ``training.grids`` in place of the usual ones."""
+    grid = GRIDS.get(name, Grid(settings.scaling, {}))
+    return grid._replace(choices=settings.grids.get(name, grid.choices))
+
+
 def candidates(name: str, grid: Grid) -> list[Regressor]:
     """A model in every combination of a grid's settings."""
     combinations = product(*grid.choices.values())

@@ -16,7 +16,7 @@ from joulebook.operators.joins import lookup
 from joulebook.operators.ordering import number_rows, top_k
 from joulebook.operators.quantiles import medians
 from joulebook.operators.reshape import derive, expand, summarize
-from joulebook.operators.staging import settle, stage
+from joulebook.operators.staging import stage
 
 RESIDUAL = f"({LABEL} - {PREDICTION})"
 _MISS_IN_TONS = f"expm1({LABEL}) - expm1({PREDICTION})"
@@ -45,6 +45,11 @@ METRICS = {
 }
 
 
+def difference(a: float | None, b: float | None) -> float | None:
+    """The gap between two metrics, either of which may be undefined."""
+    return None if a is None or b is None else a - b
+
+
 def error_metrics(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The metrics that one pass can give, on the log scale and in tons.
 
@@ -81,7 +86,7 @@ def residual_bins(predictions: DataFrame, keys: Sequence[str], bins: int = 30) -
     axes = {"'residual'": RESIDUAL, "'predicted'": PREDICTION}
     views = [{"axis": axis, "x": x, "residual": RESIDUAL} for axis, x in axes.items()]
     points, view = expand(predictions, views, [*keys, PREDICTION]), [*keys, "axis"]
-    ranges = settle(summarize(points, view, {"low": "min(x)", "high": "max(x)"}))
+    ranges = stage(summarize(points, view, {"low": "min(x)", "high": "max(x)"}))
     binned = derive(lookup(points, ranges, view), {"bin_no": bin_number("x", "low", "high", bins)})
     figures = {
         "n": "count(1)",

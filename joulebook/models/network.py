@@ -128,8 +128,8 @@ class NeuralNetwork(Regressor):
 
         total = sum_partitions(rows, learn, (state.size + 4,))
         counts, errors = total[-4:-2], total[-2:]
-        judged = 1 if counts[1] else 0
-        return total[:-4].reshape(state.shape) / max(counts[0], 1), errors[judged] / counts[judged]
+        watched = 1 if counts[1] else 0
+        return total[:-4].reshape(state.shape) / max(counts[0], 1), errors[watched] / counts[watched]
 
 
 def _layers(weights: np.ndarray, widths: Sequence[int]) -> Layers:

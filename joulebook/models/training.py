@@ -1,14 +1,10 @@
-"""From filed reports to fitted pipelines: the split, preparation, fitting and grid search.
+"""From filed reports to fitted pipelines: cleaning, the split, preparation and fitting.
 
 Whatever is learned, be it a median, a vocabulary or a weight, is learned from training rows only.
-In cross-validation that holds for every fold.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from statistics import fmean
-from typing import NamedTuple
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, Row
@@ -16,13 +12,11 @@ from pyspark.sql import DataFrame, Row
 from joulebook.cleaning.runs import run_cleaning
 from joulebook.features.derived import LOG_EMISSIONS, add_report_features
 from joulebook.features.table import select_features
-from joulebook.models import catalog
 from joulebook.models.base import LABEL, Regressor
-from joulebook.models.evaluation import error_metrics, r2_of
+from joulebook.models.evaluation import error_metrics
 from joulebook.models.preparation import Preparation, PreparationModel
 from joulebook.models.split import assign_split
-from joulebook.operators.reshape import summarize
-from joulebook.operators.staging import concurrently, stage
+from joulebook.operators.staging import stage
 from joulebook.schema import EMISSIONS, PROPERTY_TYPE
 from joulebook.settings import Settings
 
@@ -45,7 +39,7 @@ class Prepared:
 
 @dataclass(frozen=True)
 class Fitted:
-    """A model, the settings that it came from and the rows that it can be judged on."""
+    """A model, the settings that it came from and the rows that it can be tested on."""
 
     prepared: Prepared
     regressor: Regressor
@@ -88,14 +82,8 @@ class TrainingData:
     def prepare(self, scaling: str, learn_from: str = TRAIN) -> Prepared:
         """Learn the preparation and apply it to all rows."""
         preparation = self.fit_preparation(scaling, learn_from)
-        return Prepared(scaling, preparation, stage(preparation.transform(self.rows)))
-
-
-class Search(NamedTuple):
-    """The cross-validated R2 of each candidate, and the best one refitted on all training rows."""
-
-    scores: Mapping[Regressor, float | None]
-    best: Fitted
+        kept = ("report_id", PROPERTY_TYPE, "split", "fold", LABEL, "features")
+        return Prepared(scaling, preparation, stage(preparation.transform(self.rows).select(*kept)))
 
 
 def training_data(reports: DataFrame, settings: Settings) -> TrainingData:
@@ -111,35 +99,3 @@ def training_data(reports: DataFrame, settings: Settings) -> TrainingData:
     plan = settings.training
     rows = assign_split(labelled, "report_id", PROPERTY_TYPE, plan.test_share, plan.folds, plan.seed)
     return TrainingData(rows, inputs, plan.folds)
-
-
-def grid_search(data: TrainingData, grids: Mapping[str, catalog.Grid]) -> dict[str, Search]:
-    """Cross-validate every setting of each named model, and refit each model's best.
-
-    The folds run side by side, and models with the same scaling share each fold's preparation.
-    """
-    spark = data.rows.sparkSession
-    candidates = {name: catalog.candidates(name, grid) for name, grid in grids.items()}
-    subsets = [TRAIN, *(f"fold != {fold}" for fold in range(data.folds))]
-    needed = [(scaling, rows) for scaling in {g.scaling for g in grids.values()} for rows in subsets]
-    results = concurrently(spark, [partial(data.prepare, *choice) for choice in needed])
-    prepared = dict(zip(needed, results, strict=True))
-
-    def validate(name: str, fold: int) -> dict[int, float | None]:
-        rows, family = prepared[grids[name].scaling, subsets[fold + 1]].rows, candidates[name]
-        others, held_out = rows.where(subsets[fold + 1]), rows.where(f"fold = {fold}")
-        tried = family[0].try_candidates(family, others, held_out)
-        each = tried.selectExpr(LABEL, "posexplode(predictions) AS (candidate, value)")
-        return dict(summarize(each, ["candidate"], {"r2": r2_of("value")}).collect())
-
-    def search(name: str) -> Search:
-        by_fold = concurrently(spark, [partial(validate, name, fold) for fold in range(data.folds)])
-        scores = {}
-        for number, candidate in enumerate(candidates[name]):
-            r2s = [found.get(number) for found in by_fold]
-            scores[candidate] = None if None in r2s else fmean(r2s)
-        best = max(scores, key=lambda c: float("-inf") if scores[c] is None else scores[c])
-        return Search(scores, prepared[grids[name].scaling, TRAIN].fit(best))
-
-    searches = concurrently(spark, [partial(search, name) for name in grids])
-    return dict(zip(grids, searches, strict=True))

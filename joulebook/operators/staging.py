@@ -63,9 +63,15 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Share a scan of a few files among all cores. A scan with enough splits is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if 2 * df.rdd.getNumPartitions() <= cores else df
+    """Share a scan among all cores if it would leave most of them idle; else leave it as it is.
+
+    A file with a single row group is cut into splits of which all but one are empty, so where
+    splits are few, only those that hold rows count.
+    """
+    cores, splits = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    if cores / 2 < splits <= cores:
+        splits = df.select(F.spark_partition_id()).distinct().count()
+    return df.repartition(cores, key) if splits <= cores / 2 else df
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

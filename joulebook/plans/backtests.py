@@ -1,7 +1,8 @@
-"""Jobs that judge what earlier runs predicted against the emissions that were reported."""
+"""Jobs that set what earlier runs predicted against the emissions that were reported."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from joulebook.analysis.shapes import normal_quantile_points
 from joulebook.models import evaluation
 from joulebook.models.base import LABEL, PREDICTION
 from joulebook.operators.joins import lookup
@@ -36,6 +37,12 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.residual_bins(stage(_matched(spark, data_dir)), _RUN)
 
 
+def residual_qq_points(spark: SparkSession, data_dir: str, points: int = 19) -> DataFrame:
+    """Set the quantiles of each run's residuals against normal ones, to show heavy tails."""
+    matched, residuals = stage(_matched(spark, data_dir)), {"residual": evaluation.RESIDUAL}
+    return normal_quantile_points(matched, residuals, points, _RUN).drop("variable")
+
+
 def _matched(spark: SparkSession, data_dir: str, *details: str, repeats: bool = True) -> DataFrame:
     """The predictions that succeeded, with the log emissions and other details of their report."""
     predictions = read_table(spark, data_dir, "backtest_predictions").dropna(subset=PREDICTION)

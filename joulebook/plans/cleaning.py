@@ -6,8 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.cleaning import checks, steps
-from joulebook.cleaning.runs import CLEANED, publish_cleaned, run_cleaning
+from joulebook.cleaning.runs import publish_cleaned, run_cleaning
 from joulebook.operators.staging import settle
+from joulebook.schema import CLEANED
 from joulebook.settings import DEFAULTS, Settings
 from joulebook.sources.csv_export import export_csv, read_export
 from joulebook.sources.tables import read_reports, read_reports_spread
@@ -77,15 +78,26 @@ def export_clean_csv(
     return read_export(workspace, "cleaned_reports_csv")
 
 
-def scope_filter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campus_floor_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count the cleaned campus reports per floor count, to see what imputation made of them."""
+    return checks.campus_floors(stored_cleaned(Workspace(spark, out_dir), data_dir, settings))
+
+
+def scope_filter(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Harmonise the building class and mark residential buildings, with the reason."""
-    rows = steps.screen_scope(read_reports(spark, data_dir), settings.cleaning).rows
+    rows = _one_step(spark, data_dir, out_dir, settings, "scope_filter")
     return rows.select("report_id", "building_type", "primary_property_type", "reason")
 
 
-def physical_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def physical_checks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Repair weather-normalised values and floor counts, and mark impossible reports."""
-    rows = steps.screen_physics(read_reports(spark, data_dir), settings.cleaning).rows
+    rows = _one_step(spark, data_dir, out_dir, settings, "physical_checks")
     repaired = ("site_energy_wn", "source_eui_wn", "site_eui_wn", "n_floors")
     return rows.select("report_id", *repaired, "is_zero_floor", "is_campus", "reason")
 
@@ -104,21 +116,20 @@ def group_iqr_flags(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return rows.select("report_id", *(f"iqr_{name}" for name in limits.iqr_columns))
 
 
-def outlier_filter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def outlier_filter(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Mark outliers within each property type, sparing the types that are large by nature."""
-    rows = steps.screen_outliers(read_reports(spark, data_dir), settings.cleaning).rows
+    rows = _one_step(spark, data_dir, out_dir, settings, "outlier_filter")
     return rows.select("report_id", "extreme_count", "iqr_critical", "is_protected", "reason")
 
 
 def compliance_filter(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Mark pre-flagged, non-compliant and mostly empty reports, as filed and without imputation."""
-    unfilled = replace(settings.cleaning, impute=False)
-    rows = steps.screen_compliance(read_reports(spark, data_dir), unfilled).rows
-    return rows.select(
-        "report_id", "is_mixed_use", "has_score", "largest_use_type", "n_null", "reason"
-    )
+    rows = _one_step(spark, data_dir, out_dir, settings, "compliance_filter")
+    return rows.select("report_id", "is_mixed_use", "has_score", "largest_use_type", "n_null", "reason")
 
 
 def cascade_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -134,3 +145,12 @@ def stored_cleaned(workspace: Workspace, data_dir: str, settings: Settings) -> D
         reports = read_reports_spread(workspace.spark, data_dir)
         workspace.publish(CLEANED, run_cleaning(reports, settings.cleaning).cleaned)
     return workspace.read(CLEANED)
+
+
+def _one_step(
+    spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings, step: str
+) -> DataFrame:
+    """Apply one step to the filed reports. In a workspace, kept and removed rows are published."""
+    workspace = Workspace(spark, f"{out_dir}/single_steps") if out_dir else None
+    alone = replace(settings.cleaning, steps=(step,), impute=False)
+    return run_cleaning(read_reports(spark, data_dir), alone, workspace).steps[step].rows

@@ -1,56 +1,60 @@
 """Jobs that refresh the dashboard's tables from the published cleaned table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from joulebook.analysis import dashboard
+from joulebook.operators.staging import concurrently
 from joulebook.plans.cleaning import stored_cleaned
 from joulebook.settings import DEFAULTS
 from joulebook.sources.workspace import Workspace
 
+Card = Callable[[DataFrame], DataFrame]
+
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the headline figures for every filter choice, and the lists to choose from."""
-    workspace = Workspace(spark, out_dir)
-    figures = _refresh(workspace, data_dir, dashboard.headline_figures)
-    years, types = dashboard.filter_lists(figures)
-    workspace.publish_report("dashboard/years", years, [F.desc("year")])
-    workspace.publish_report("dashboard/types", types, ["type"])
-    return figures
+    return _refresh(spark, data_dir, out_dir, dashboard.headline_figures, dashboard.filter_options)
+
 
+def dashboard_filter_options(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish only the lists of construction years and property types to choose from."""
+    return _refresh(spark, data_dir, out_dir, dashboard.filter_options)
 
-def dashboard_top_neighborhoods(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+
+def dashboard_top_neighborhoods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the 15 neighbourhoods with the highest emissions for every filter choice."""
-    return _refresh(Workspace(spark, out_dir), data_dir, dashboard.top_neighborhoods)
+    return _refresh(spark, data_dir, out_dir, dashboard.top_neighborhoods)
 
 
-def dashboard_type_shares(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def dashboard_type_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the shares of the five largest property types for every filter choice."""
-    return _refresh(Workspace(spark, out_dir), data_dir, dashboard.type_shares)
+    return _refresh(spark, data_dir, out_dir, dashboard.type_shares)
 
 
-def dashboard_decade_mix(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def dashboard_decade_mix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish electricity and gas use by decade of construction for every filter choice."""
-    return _refresh(Workspace(spark, out_dir), data_dir, dashboard.decade_mix)
+    return _refresh(spark, data_dir, out_dir, dashboard.decade_mix)
+
 
+def dashboard_heat_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the heat map of emissions for every filter choice."""
+    return _refresh(spark, data_dir, out_dir, dashboard.heat_cells)
 
-def dashboard_scatter_points(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+
+def dashboard_scatter_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the 200 points of the energy against emissions chart for every filter choice."""
-    return _refresh(Workspace(spark, out_dir), data_dir, dashboard.scatter_points)
+    return _refresh(spark, data_dir, out_dir, dashboard.scatter_points)
 
 
-def _refresh(
-    workspace: Workspace, data_dir: str, card: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _refresh(spark: SparkSession, data_dir: str, out_dir: str | None, *cards: Card) -> DataFrame:
+    """Publish cards under their own names and return the first."""
+    workspace = Workspace(spark, out_dir)
     rows = dashboard.dashboard_rows(stored_cleaned(workspace, data_dir, DEFAULTS))
-    return workspace.publish(f"dashboard/{card.__name__}", card(rows))
+
+    def publish(card: Card) -> DataFrame:
+        return workspace.publish(f"dashboard/{card.__name__}", card(rows))
+
+    return concurrently(spark, [partial(publish, card) for card in cards])[0]

@@ -1,18 +1,22 @@
 """Jobs that show how emissions are distributed over types, places and ages of buildings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from joulebook.analysis import groups, shapes, trends
 from joulebook.analysis.groups import Factor
 from joulebook.analysis.normality import assess_normality
 from joulebook.features.derived import LOG_EMISSIONS
 from joulebook.functions.sql import banded, literal, strip
-from joulebook.operators.reshape import expand, summarize
+from joulebook.operators.joins import lookup
+from joulebook.operators.reshape import derive, expand, summarize
+from joulebook.operators.staging import settle
 from joulebook.schema import EMISSIONS, PROPERTY_TYPE
 from joulebook.sources.tables import read_reports
 
 _BOTH_SCALES = {EMISSIONS: EMISSIONS, "log_ghg": LOG_EMISSIONS}
 _COMMON_TYPES = 15
+_UNIFIED_NAME = f"upper({strip('neighborhood')})"
 _SCORE_BAND = banded(
     "if(energy_star >= 0 AND energy_star <= 100, energy_star, NULL)",
     (50, 75),
@@ -47,6 +51,31 @@ def emission_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _box_charts(read_reports(spark, data_dir), charts)
 
 
+def emission_spread_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute box-plot figures of emissions and of their intensity by score, age, use and place."""
+    reports = read_reports(spark, data_dir)
+    charts = {
+        "score_band": (_SCORE_BAND, EMISSIONS),
+        "age_group": (trends.age_group(reports), EMISSIONS),
+        PROPERTY_TYPE: (PROPERTY_TYPE, EMISSIONS),
+        "council_district": ("string(council_district)", EMISSIONS),
+        "type_intensity": (PROPERTY_TYPE, "ghg_intensity"),
+        "neighborhood_intensity": ("neighborhood", "ghg_intensity"),
+        "era_intensity": (trends.ERA, "ghg_intensity"),
+    }
+    return _box_charts(reports, charts)
+
+
+def top_neighborhood_intensity(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
+    """Show whether the neighbourhoods that emit most per building also do so per square foot."""
+    reports = derive(read_reports(spark, data_dir), {"neighborhood": _UNIFIED_NAME})
+    known = reports.dropna(subset=["neighborhood", EMISSIONS])
+    means = summarize(known, ["neighborhood"], {"mean_ghg": "avg(total_ghg)"})
+    leaders = settle(means.orderBy(F.round("mean_ghg", 6).desc(), "neighborhood").limit(top))
+    theirs = lookup(reports, leaders, ["neighborhood"], "inner")
+    return shapes.box_figures(theirs, leaders.columns, "ghg_intensity")
+
+
 def group_emission_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare emissions across classes, the commonest property types and districts, by median.
 
@@ -80,8 +109,7 @@ def tukey_type_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighborhood_emitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank neighbourhoods by mean emissions, with unified spellings, and mark the top tenth."""
-    name = f"upper({strip('neighborhood')})"
-    ranked = groups.rank_group_means(read_reports(spark, data_dir), name, EMISSIONS)
+    ranked = groups.rank_group_means(read_reports(spark, data_dir), _UNIFIED_NAME, EMISSIONS)
     return ranked.toDF("neighborhood", "n_reports", "mean_ghg", "place", "high_emitter")
 
 

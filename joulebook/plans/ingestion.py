@@ -26,6 +26,12 @@ def ingest_report_files(
     return csv_files.accepted_records(stored)
 
 
+def rejected_records(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """List the records that loading rejects, with their file and text, for their owners to mend."""
+    records = csv_files.parse_records(*read_deliveries(spark, data_dir, csv_dir), keep=csv_files.FILE_KEY)
+    return records.where("NOT accepted").select(*csv_files.FILE_KEY, *csv_files.RECORD_KEY, "rejected_text")
+
+
 def validate_report_files(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None
 ) -> DataFrame:

@@ -89,6 +89,12 @@ def simple_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(lines, {"max_abs_diff": f"if({same_unit}, max_abs_diff, NULL)"})
 
 
+def building_trait_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit emissions on what is known without a meter: year built, floors, buildings and score."""
+    pairs = [(EMISSIONS, name) for name in ("year_built", "n_floors", "n_buildings", "energy_star")]
+    return correlation.fit_lines(read_reports(spark, data_dir), pairs).drop("max_abs_diff")
+
+
 def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure multicollinearity among the candidate predictors."""
     return correlation.variance_inflation_factors(read_reports(spark, data_dir), _CANDIDATES)
@@ -100,7 +106,7 @@ def predictor_ranking(spark: SparkSession, data_dir: str, out_dir: str | None =
     inflation = settle(variance_inflation(spark, data_dir).select("variable", "vif"))
     found = correlation.correlate_with(reports, [_LEAKING, *_CANDIDATES], EMISSIONS)
     gap = "abs(pearson - spearman)"
-    judged = {
+    advice = {
         "score": "(abs(pearson) + abs(spearman)) / 2",
         "nature": first_match([(f"{gap} < 0.05D", "linear"), (f"{gap} >= 0.05D", "monotone")]),
         "reason": first_match(
@@ -110,7 +116,7 @@ def predictor_ranking(spark: SparkSession, data_dir: str, out_dir: str | None =
             ]
         ),
     }
-    ranking = _placed(derive(lookup(found, inflation, ["variable"]), judged), "score").selectExpr(
+    ranking = _placed(derive(lookup(found, inflation, ["variable"]), advice), "score").selectExpr(
         "variable",
         "place",
         "pearson",

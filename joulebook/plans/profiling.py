@@ -1,13 +1,14 @@
 """Jobs that describe the filed reports column by column."""
 
 import logging
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.analysis import profiles, shapes
 from joulebook.functions.sql import capitalize, is_in
 from joulebook.operators.joins import lookup
-from joulebook.operators.reshape import derive
+from joulebook.operators.reshape import derive, melt
 from joulebook.operators.staging import settle
 from joulebook.schema import EMISSIONS, PROPERTY_TYPE, source_names
 from joulebook.sources.tables import read_reports, read_reports_spread, read_table
@@ -95,6 +96,13 @@ def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.histograms(read_reports(spark, data_dir), series, bins)
 
 
+def measure_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute box-plot figures of emissions, the score and every energy and physical measure."""
+    measures = [EMISSIONS, "energy_star", *chain(*_MEASURE_REPORTS.values())]
+    values = melt(read_reports_spread(spark, data_dir), {name: name for name in measures})
+    return shapes.box_figures(values, ["variable"], "value")
+
+
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the most common and the rarest labels of each category column, with their shares."""
     verbatim = ("building_type", PROPERTY_TYPE, "use_types", "largest_use_type")

@@ -7,8 +7,7 @@ from joulebook.features.derived import SERVING_INPUTS, add_record_features, add_
 from joulebook.functions.sql import round_to_cents
 from joulebook.models import runs, serving
 from joulebook.models.base import LABEL, PREDICTION
-from joulebook.operators.staging import local_frame, spread, stage
-from joulebook.schema import TABLE_SCHEMAS
+from joulebook.operators.staging import spread, stage
 from joulebook.sources import csv_files, requests
 from joulebook.sources.csv_files import RECORD_KEY
 from joulebook.sources.tables import read_deliveries, read_table, stream_table
@@ -80,10 +79,7 @@ def prediction_metrics_stream(spark: SparkSession, data_dir: str, out_dir: str |
 
 def recent_predictions(spark: SparkSession, data_dir: str, entries: int = 50) -> DataFrame:
     """Show the latest served estimates, formatted for the history page; none without a log."""
-    try:
-        log = read_table(spark, data_dir, "prediction_log")
-    except FileNotFoundError:
-        log = local_frame(spark, [], TABLE_SCHEMAS["prediction_log"])
+    log = read_table(spark, data_dir, "prediction_log", optional=True)
     # A timestamp without a zone keeps the session's time zone out of the result.
     utc = "timestampadd(SECOND, unix_seconds(logged_at), TIMESTAMP_NTZ '1970-01-01')"
     parts = ", ".join(f"{part}({utc})" for part in ("day", "month", "year", "hour", "minute"))

@@ -1,14 +1,11 @@
 WITH bands AS (
     SELECT 'era' AS scheme, unnest([1, 2, 3, 4, 5]) AS band_no,
            unnest(['Pre-1950', '1950-1979', '1980-1999', '2000-2009', '2010-2016']) AS band
-    UNION ALL SELECT 'age_group', unnest([1, 2, 3, 4, 5]), unnest(['New', 'Mid-Aged', 'Aged', 'Old', 'Very Old'])
-), ages AS (
-    SELECT total_ghg, max(year_built) OVER () - year_built AS older_by,
-           max(year_built) OVER () - min(year_built) OVER () AS span
-    FROM building_reports WHERE year_built IS NOT NULL
+    UNION ALL
+    SELECT 'age_group', unnest([1, 2, 3, 4, 5]), unnest(['New', 'Mid-Aged', 'Aged', 'Old', 'Very Old'])
 ), placed AS (
-    SELECT 'era' AS scheme, era_no AS band_no, total_ghg, 1 AS report FROM $dated_reports
-    UNION ALL SELECT 'age_group', if(span = 0, 3, greatest(ceil(5 * older_by / span), 1))::INT, total_ghg, 1 FROM ages
+    SELECT unnest(['era', 'age_group']) AS scheme, unnest([era, age_group]) AS band, report_id, total_ghg
+    FROM $dated_reports
 )
-SELECT scheme, band_no, band, count(report) AS n_reports, avg(total_ghg) AS mean_ghg
-FROM bands LEFT JOIN placed USING (scheme, band_no) GROUP BY ALL
+SELECT scheme, band_no, band, count(report_id) AS n_reports, avg(total_ghg) AS mean_ghg
+FROM bands LEFT JOIN placed USING (scheme, band) GROUP BY ALL

@@ -15,12 +15,12 @@ WITH tests AS (
         (11, 'invalid_year', true, year_built < 1900 OR year_built > 2015)
     ], recursive := true)
     FROM (SELECT *, largest_use_gfa / nullif(gfa_total, 0) AS ratio FROM building_reports)
-), judged AS (
+), ended AS (
     SELECT *, min(turn) FILTER (removes AND met) OVER (PARTITION BY report_id) AS removed_at FROM tests
 ), cases AS (
-    SELECT anomaly, removes, met AND turn <= coalesce(removed_at, turn) AS counts FROM judged
-    UNION ALL SELECT 'total_removed', true, removed_at IS NOT NULL FROM judged WHERE turn = 1
-    UNION ALL SELECT 'total_kept', false, removed_at IS NULL FROM judged WHERE turn = 1
+    SELECT anomaly, removes, met AND turn <= coalesce(removed_at, turn) AS counts FROM ended
+    UNION ALL SELECT 'total_removed', true, removed_at IS NOT NULL FROM ended WHERE turn = 1
+    UNION ALL SELECT 'total_kept', false, removed_at IS NULL FROM ended WHERE turn = 1
 )
 SELECT anomaly, removes, count(*) FILTER (counts) AS n_cases, 100 * n_cases / count(*) AS pct
 FROM cases GROUP BY anomaly, removes

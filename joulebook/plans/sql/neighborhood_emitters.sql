@@ -1,7 +1,6 @@
 SELECT *, (row_number() OVER (ORDER BY round(mean_ghg, 6) DESC, neighborhood))::INT AS place,
        mean_ghg >= quantile_cont(mean_ghg, 0.9) OVER () AS high_emitter
 FROM (
-    SELECT upper(regexp_replace(neighborhood, '\A[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+\z', '', 'g')) AS neighborhood,
-           count(*) AS n_reports, avg(total_ghg) AS mean_ghg
-    FROM building_reports WHERE neighborhood IS NOT NULL AND total_ghg IS NOT NULL GROUP BY 1
+    SELECT neighborhood, count(*) AS n_reports, avg(total_ghg) AS mean_ghg
+    FROM $unified_neighborhoods WHERE total_ghg IS NOT NULL GROUP BY neighborhood
 )

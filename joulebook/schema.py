@@ -70,6 +70,9 @@ MISSING_SPELLINGS = ("", "NA", "N/A", "null", "NaN")
 PROPERTY_TYPE = "primary_property_type"
 EMISSIONS = "total_ghg"
 
+# The name under which the cleaned table is published.
+CLEANED = "cleaned_reports"
+
 
 def source_names(*data_types: str) -> list[str]:
     """The names of the source columns, all of them or those of the given types."""

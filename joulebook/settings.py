@@ -175,12 +175,18 @@ class FeatureSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The split, and the model that the training job fits."""
+    """The split, the model that the training job fits, and the models that are searched.
+
+    ``params`` changes the model's usual settings. ``grids`` gives, per model and setting, the
+    values to try.
+    """
 
     experiment: str = "building_emissions"
     model: str = "forest"
     params: Mapping[str, Any] = field(default_factory=dict)
     scaling: str = "robust"
+    searched: tuple[str, ...] = ("ridge",)
+    grids: Mapping[str, Mapping[str, list]] = field(default_factory=dict)
     test_share: float = 0.2
     folds: int = 3
     seed: int = 42
@@ -225,6 +231,9 @@ def _merged(current: Any, change: Any, path: str) -> Any:
             raise ValueError(f"Unknown setting: {path}{unknown[0]}")
         merged = {k: _merged(getattr(current, k), v, f"{path}{k}.") for k, v in change.items()}
         return replace(current, **merged)
+    if isinstance(current, dict) and isinstance(change, Mapping):
+        nested = {k: {**current[k], **v} for k, v in change.items() if isinstance(current.get(k), dict)}
+        return {**current, **change, **nested}
     if (type(current), type(change)) in ((tuple, list), (float, int)):
         return type(current)(change)
     if type(current) is not type(change):

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from joulebook.functions.sql import aliased, finite, literal, parse_number
+from joulebook.functions.sql import aliased, finite, literal
 from joulebook.operators.reshape import derive
 
 
@@ -36,6 +36,7 @@ REQUEST_FIELDS = (
 )
 REQUEST_COLUMNS = [field.column for field in REQUEST_FIELDS]
 
+_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -87,7 +88,7 @@ def _reading(field: RequestField) -> str:
     if field.data_type == "string":
         return f"if({kind} = 'STRING', string({value}), NULL)"
     number = finite(f"try_cast({value} AS double)")
-    return f"if({kind} = 'STRING', {parse_number(f'string({value})')}, {number})"
+    return f"if({kind} != 'STRING' OR string({value}) RLIKE {literal(_JSON_NUMBER)}, {number}, NULL)"
 
 
 def _value(field: RequestField) -> str:

@@ -2,19 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.operators.staging import spread
-from joulebook.schema import TABLE_SCHEMAS
+from joulebook.operators.staging import local_frame, spread
+from joulebook.schema import CLEANED, TABLE_SCHEMAS
 from joulebook.sources import csv_files, folders
+from joulebook.sources.workspace import Workspace
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, by its name in :data:`joulebook.schema.TABLE_SCHEMAS`."""
+def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
+    """An input table, by its name in ``TABLE_SCHEMAS``. An ``optional`` one is empty if missing."""
+    if optional and not folders.exists(spark, f"{data_dir}/{name}.parquet"):
+        return local_frame(spark, [], TABLE_SCHEMAS[name])
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_table_path(spark, data_dir, name))
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filed reports as loaded: typed but not cleaned."""
-    return read_table(spark, data_dir, "building_reports")
+    """The filed reports as loaded: typed but not cleaned.
+
+    If the folder is a workspace instead, its cleaned table stands in, with the dropped columns
+    empty. So every analysis can be run before and after cleaning.
+    """
+    try:
+        return read_table(spark, data_dir, "building_reports")
+    except FileNotFoundError:
+        workspace = Workspace(spark, data_dir)
+        if not workspace.versions(CLEANED):
+            raise
+    shape = local_frame(spark, [], TABLE_SCHEMAS["building_reports"])
+    return shape.unionByName(workspace.read(CLEANED), allowMissingColumns=True).select(*shape.columns)
 
 
 def read_reports_spread(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Each write goes to a new numbered folder below the output's name and ends with a metadata file
 that marks it as complete. A table is its newest complete version; a log is all of them together.
 Readers therefore never see half of an output, a failed run leaves the earlier version in force,
-and no job deletes anything.
+and no job deletes anything. Each output has one writer at a time.
 """
 
 import json
@@ -21,6 +21,7 @@ from joulebook.operators.staging import local_frame, settle
 from joulebook.sources import folders
 
 _METADATA_FILE = "_published.json"
+_SNAPSHOT = "-snapshot"
 
 
 class Version(NamedTuple):
@@ -58,11 +59,15 @@ class Workspace:
         return self._metadata_at(self.latest(name))
 
     @contextmanager
-    def new_version(self, name: str, **metadata: Any) -> Iterator[Version]:
-        """Open a version, which takes effect only if the block ends without an error."""
+    def new_version(self, name: str, snapshot: bool = False, **metadata: Any) -> Iterator[Version]:
+        """Open a version, which takes effect only if the block ends without an error.
+
+        A ``snapshot`` is a part of a log that stands for all parts before it.
+        """
         earlier = self.versions(name)
         number = int(earlier[-1].rpartition("/v")[2].partition("-")[0]) + 1 if earlier else 1
-        version = Version(self.path(f"{name}/v{number:08d}-{uuid.uuid4().hex[:8]}"), metadata)
+        folder = f"v{number:08d}-{uuid.uuid4().hex[:8]}{_SNAPSHOT if snapshot else ''}"
+        version = Version(self.path(f"{name}/{folder}"), metadata)
         yield version
         record = {"published_at": datetime.now(UTC).isoformat(), **version.metadata}
         text = json.dumps(record, indent=2, ensure_ascii=False)
@@ -109,8 +114,10 @@ class Workspace:
         return self.spark.read.schema(schema).parquet(path)
 
     def read_log(self, name: str, schema: str, subfolder: str = "") -> DataFrame:
-        """All parts of a log; no rows if there is none yet."""
-        parts = [f"{version}/{subfolder}" for version in self.versions(name)]
+        """All parts of a log from its latest snapshot on; no rows if there is none yet."""
+        versions = self.versions(name)
+        start = max((version for version in versions if version.endswith(_SNAPSHOT)), default="")
+        parts = [f"{version}/{subfolder}" for version in versions if version >= start]
         if not parts:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*parts)

@@ -64,5 +64,15 @@ def read_current_records(workspace: Workspace) -> DataFrame:
     return lookup(records, current, ["delivery_id"], "semi")
 
 
+def compact_current_records(workspace: Workspace) -> None:
+    """Rewrite the table without its replaced records, so that readers can skip all earlier commits.
+
+    Run this now and then, between runs of the stream.
+    """
+    with workspace.new_version(CURRENT_RECORDS, snapshot=True) as commit:
+        csv_files.newest_versions(_stored_versions(workspace)).write.parquet(f"{commit.path}/versions")
+        read_current_records(workspace).write.parquet(f"{commit.path}/records")
+
+
 def _stored_versions(workspace: Workspace) -> DataFrame:
     return workspace.read_log(CURRENT_RECORDS, _VERSION_SCHEMA, "versions")

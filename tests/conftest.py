@@ -17,7 +17,8 @@ from tests.support import duck
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
             # Tests run many tiny queries, for which the optimising compiler is not worth its time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

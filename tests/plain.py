@@ -76,6 +76,8 @@ def read_request(payload: str | None) -> tuple[dict, str]:
         given = form.get(field.key, 0 if field.presence == "zero_if_absent" else None)
         if field.data_type == "string":
             fields[field.column] = given if isinstance(given, str) else None
+        elif isinstance(given, str) and not json.scanner.NUMBER_RE.fullmatch(given):
+            fields[field.column] = None
         else:
             fields[field.column] = typed(str(int(given) if isinstance(given, bool) else given), field.data_type)
         if fields[field.column] is None and not (given is None and field.presence == "optional"):

@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,13 @@ def add_file(data_dir: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(_arrow(rows, name), folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def start_all(actions: Mapping[str, Callable]) -> Iterator[dict[str, Future]]:
+    """For a fixture: run independent jobs side by side, since each alone leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(action) for name, action in actions.items()}
+    pool.shutdown(cancel_futures=True)
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], tolerance: float = 1e-8) -> None:
     """Compare rows in any order: floats within a tolerance, all else exactly."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual

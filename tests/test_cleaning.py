@@ -11,6 +11,7 @@ from joulebook.features.derived import add_report_features
 from joulebook.features.table import SCORE_COLUMNS, select_features
 from joulebook.operators.rules import Rule, screen
 from joulebook.plans.dashboard import dashboard_decade_mix, dashboard_kpis
+from joulebook.plans.emissions import age_band_emissions
 from joulebook.plans.features import files_to_feature_table
 from joulebook.plans.sql import statement
 from joulebook.settings import DEFAULTS
@@ -35,6 +36,12 @@ def test_each_step_leaves_its_rows_and_counts(cleaned_workspace):
     assert entry.n_rows == steps[-1]["rows_after"]
 
 
+def test_analyses_can_read_the_cleaned_table(spark, cleaned_workspace):
+    bands = age_band_emissions(spark, cleaned_workspace.root).groupBy("scheme").sum("n_reports")
+    rows = cleaned_workspace.metadata("cleaned_reports")["rows"]
+    assert dict(bands.collect()) == {"era": rows, "age_group": rows}
+
+
 def test_order_thresholds_and_steps_can_be_changed(spark):
     reports = [
         {"report_id": 1, "gfa_total": -1.0, "building_type": "Multifamily LR (1-4)"},

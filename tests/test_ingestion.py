@@ -55,6 +55,16 @@ def test_records_are_typed_and_rejects_quarantined(spark, data_dir, deliveries,
     ]
 
 
+def test_rejected_records_are_listed(spark, data_dir, deliveries):
+    expected = {}
+    for delivery in deliveries:
+        header, records = plain.split_file(delivery["csv_text"])
+        misfits = {n: record for n, record in enumerate(records, start=1) if len(record) != len(header)}
+        expected |= {(delivery["delivery_id"], number): record for number, record in misfits.items()}
+    listed = ingestion.rejected_records(spark, data_dir).collect()
+    assert {(r.delivery_id, r.record_no): plain.split_file(r.rejected_text)[0] for r in listed} == expected
+
+
 def test_every_delivery_is_validated(spark, data_dir, deliveries):
     types = {column.header: column.data_type for column in SOURCE_COLUMNS}
     expected = []

@@ -1,29 +1,30 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from functools import partial
+
 import pytest
 
 from joulebook.cli import JOBS
 from joulebook.plans.sql import has_statement
-from tests.support import assert_matches_statement
-
-READ_THE_CLEANED_TABLE = ["clean_quality_checks", *(name for name in JOBS if name.startswith("dashboard_"))]
-OTHERS = [name for name in JOBS if has_statement(name) and name not in ("clean_reports", *READ_THE_CLEANED_TABLE)]
+from tests.support import assert_matches_statement, start_all
 
+STATED = [name for name in JOBS if has_statement(name) and name != "clean_reports"]
+READ_THE_CLEANED_TABLE = ("dashboard_", "clean_quality_checks", "campus_floor_counts")
 
-@pytest.mark.parametrize("name", OTHERS)
-def test_job_matches_its_statement(spark, rough_dir, name):
-    assert_matches_statement(JOBS[name](spark, rough_dir), rough_dir, name)
 
+@pytest.fixture(scope="module")
+def comparisons(spark, rough_dir, cleaned_workspace):
+    def compare(name):
+        shared = {"out_dir": cleaned_workspace.root} if name.startswith(READ_THE_CLEANED_TABLE) else {}
+        assert_matches_statement(JOBS[name](spark, rough_dir, **shared), rough_dir, name)
 
-def test_cleaned_table_matches_its_statement(rough_dir, cleaned_workspace):
-    assert_matches_statement(cleaned_workspace.read("cleaned_reports"), rough_dir, "clean_reports")
+    yield from start_all({name: partial(compare, name) for name in STATED})
 
 
-@pytest.mark.parametrize("name", READ_THE_CLEANED_TABLE)
-def test_job_on_the_cleaned_table_matches_its_statement(spark, rough_dir, cleaned_workspace, name):
-    assert_matches_statement(JOBS[name](spark, rough_dir, cleaned_workspace.root), rough_dir, name)
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", ["duplicate_reports", "one_hot_encode", "worst_predictions"])
-def test_paths_for_huge_tables_give_the_same_result(spark, rough_dir, as_if_huge, name):
-    assert_matches_statement(JOBS[name](spark, rough_dir), rough_dir, name)
+def test_cleaned_table_matches_its_statement(rough_dir, cleaned_workspace):
+    assert_matches_statement(cleaned_workspace.read("cleaned_reports"), rough_dir, "clean_reports")

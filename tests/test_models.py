@@ -15,8 +15,13 @@ from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
-def prepared(spark, small_dir):
-    return training_data(read_reports(spark, small_dir), DEFAULTS).prepare("robust")
+def data(spark, small_dir):
+    return training_data(read_reports(spark, small_dir), DEFAULTS)
+
+
+@pytest.fixture(scope="module")
+def prepared(data):
+    return data.prepare("robust")
 
 
 @pytest.fixture(scope="module")
@@ -95,9 +100,9 @@ def test_huber_is_close_to_its_minimum(prepared, train):
         ("svr", {"cost": 10.0, "gamma": "auto"}, 1.25),
     ],
 )
-def test_held_out_accuracy_survives_saving(prepared, ridge_error, workspace, name, settings, allowance):
+def test_held_out_accuracy_survives_saving(data, prepared, ridge_error, workspace, name, settings, allowance):
     runs.save_model(workspace, name, prepared.fit(regressor(name, **settings)).pipeline)
-    tested = runs.load_model(workspace, name).transform(prepared.rows.where(TEST).drop("features")).toPandas()
+    tested = runs.load_model(workspace, name).transform(data.rows.where(TEST)).toPandas()
     assert tested.predicted_log.notna().all()
     assert (tested.actual_log - tested.predicted_log).abs().mean() <= allowance * ridge_error
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from joulebook.cli import JOBS
 from joulebook.operators import joins
 from joulebook.operators.imputation import fit_cascade
 from joulebook.operators.matrices import sum_batches
@@ -12,7 +13,7 @@ from joulebook.operators.outliers import score_outliers
 from joulebook.operators.quantiles import order_statistics, quantiles
 from joulebook.operators.rules import Rule, screen
 from joulebook.operators.staging import collect_at_most, settle, stage
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_matches_statement, assert_same_rows, frame, rows_of
 
 SHARES = [0, 0.001, 0.25, 0.5, 0.9, 1]
 
@@ -136,3 +137,8 @@ def test_the_second_imputation_stage_counts_filled_values(spark):
     fill, n_filled = fit_cascade(table, "g", ["x", "never"])
     assert n_filled == {"x": 5, "never": 0}
     assert_same_rows(fill.apply(table), [{**row, "x": row["x"] or 1.0, "never": None} for row in rows])
+
+
+@pytest.mark.parametrize("name", ["duplicate_reports", "one_hot_encode", "worst_predictions"])
+def test_paths_for_huge_tables_give_the_same_job_results(spark, rough_dir, as_if_huge, name):
+    assert_matches_statement(JOBS[name](spark, rough_dir), rough_dir, name)

@@ -18,7 +18,7 @@ from joulebook.models.serving import SERVING_MODEL, read_invalid_requests
 from joulebook.plans import serving
 from joulebook.plans.ingestion import merge_file_versions_stream
 from joulebook.sources.workspace import Workspace
-from joulebook.streaming.file_versions import merge_deliveries, read_current_records
+from joulebook.streaming.file_versions import compact_current_records, merge_deliveries, read_current_records
 from tests import plain
 from tests.support import add_file, assert_same_rows, frame, rows_of, table_rows
 
@@ -43,6 +43,7 @@ LAST_FIELDS = [
     '"Latitude": [47.6], "ENERGYSTARScore": {}, "age": "ignored"',
     '"PropertyGFATotal": -1e-6, "PropertyGFAParking": 10, "Has_Parking": 2',
     '"PropertyGFATotal": 0.5, "PropertyGFAParking": 10',
+    '"Age": " 3", "Latitude": "+47", "Longitude": "-1.223e2", "Has_Steam": "true"',
     '"Age": NaN',
 ]
 ODD_PAYLOADS = [f"{FORM[:-1]}, {fields}}}" for fields in LAST_FIELDS]
@@ -175,7 +176,9 @@ def test_newer_file_versions_replace_older_ones_in_any_order(spark, small_dir, w
     assert_same_rows(table, plain.current_records(deliveries))
 
     merge_deliveries(workspace, frame(spark, deliveries[1::2], "report_files"))
+    compact_current_records(workspace)
     assert_same_rows(read_current_records(workspace), plain.current_records(deliveries))
+    assert all("snapshot" in file for file in read_current_records(workspace).inputFiles())
 
 
 def test_running_figures_resume_after_a_stop(spark, tiny_dir, workspace, tmp_path):

@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 
 from joulebook.analysis import correlation, groups, normality, shapes, trends
-from joulebook.plans import audits, emissions, predictors, profiling
-from tests.support import assert_same_rows, frame, rows_of
+from joulebook.plans import audits, backtests, emissions, predictors, profiling
+from joulebook.plans.sql import statement
+from tests.support import assert_same_rows, duck, frame, rows_of
 
 TYPE = "primary_property_type"
 
@@ -96,6 +97,16 @@ def test_normal_quantile_points(spark, rough_dir, series):
     assert_same_rows(emissions.emission_qq_points(spark, rough_dir), expected)
 
 
+def test_residual_quantiles_per_run(spark, rough_dir):
+    matched = duck(rough_dir).sql(statement("matched_predictions")).df()
+    expected = [
+        {"run_id": run, "point_no": number, "observed": residuals.quantile(number / 20)}
+        for run, residuals in matched.groupby("run_id").r
+        for number in range(1, 20)
+    ]
+    assert_same_rows(backtests.residual_qq_points(spark, rough_dir).select(*expected[0]), expected)
+
+
 def test_normality_tests(spark, rough_dir, series):
     found = {(row.variable, row.test_name): row for row in emissions.normality_tests(spark, rough_dir).collect()}
     assert len(found) == 9
