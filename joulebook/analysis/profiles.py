@@ -1,15 +1,15 @@
 """What a table holds: its columns, their ranges, their frequent values and their shape."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from joulebook.functions.aggregates import sample_kurtosis, sample_skewness, sample_std
-from joulebook.functions.sql import first_match, literal, quoted, struct_of
+from joulebook.functions.sql import first_match, literal, quoted
 from joulebook.operators.joins import lookup
 from joulebook.operators.ordering import top_k
 from joulebook.operators.quantiles import QUARTILES, quantiles
@@ -43,21 +43,20 @@ def profile_columns(df: DataFrame, top: int = 3) -> DataFrame:
 
     Numeric columns fill the ``_number`` fields and all others the ``_text`` fields.
     """
-    ranges = [
-        {
-            "column_name": cell["column_name"],
-            "n_null": f"count(1) - count({quoted(name)})",
-            "null_pct": f"try_divide(100D * (count(1) - count({quoted(name)})), count(1))",
-            **_number_or_text(df, name, f"min({quoted(name)})", "min_"),
-            **_number_or_text(df, name, f"max({quoted(name)})", "max_"),
-        }
-        for name, cell in zip(df.columns, _cells(df), strict=True)
-    ]
-    order = [F.desc("count"), "number", "text"]
-    frequent = top_k(_value_counts(df), ["column_name"], order, top, "top_rank")
-    frequent = frequent.withColumnsRenamed({c: f"top_{c}" for c in ("number", "text", "count")})
-    profile = summary_rows(df, ranges).join(frequent, "column_name", "left")
-    return profile.fillna({"top_rank": 1, "top_count": 0})
+    n_rows, parts = df.count(), []
+    for kind, counts in _value_counts(df).items():
+        field, cast = ("text", "string") if kind == "string" else ("number", "double")
+        ends = {f"{end}_{field}": f"{cast}({end}(value))" for end in ("min", "max")}
+        ranges = summarize(counts, ["column_no"], {"n_filled": "sum(count)", **ends})
+        frequent = top_k(counts, ["column_no"], [F.desc("count"), "value"], top, "top_rank").selectExpr(
+            "column_no", "top_rank", f"{cast}(value) AS top_{field}", "count AS top_count"
+        )
+        parts.append(ranges.join(frequent, "column_no"))
+    found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    profile = _column_list(df).join(found, "column_no", "left")
+    profile = profile.fillna({"n_filled": 0, "top_rank": 1, "top_count": 0})
+    nulls = {"n_null": f"{n_rows} - n_filled", "null_pct": f"try_divide(100D * ({n_rows} - n_filled), {n_rows})"}
+    return derive(profile, nulls).drop("column_no", "n_filled")
 
 
 def column_roles(df: DataFrame) -> DataFrame:
@@ -65,60 +64,47 @@ def column_roles(df: DataFrame) -> DataFrame:
 
     Text is always categorical, however few values it has, since a model cannot take it as it is.
     """
-    distinct = summarize(_value_counts(df), ["column_name"], {"n_distinct": "count(1)"})
-    types = local_frame(df.sparkSession, df.dtypes, "column_name string, data_type string")
-    role = first_match(
-        [("data_type = 'string'", "categorical"), ("n_distinct <= 2", "binary")], "numeric"
-    )
-    return derive(types.join(distinct, "column_name", "left").fillna(0), {"model_role": role})
+    values = reduce(DataFrame.union, [counts.select("column_no") for counts in _value_counts(df).values()])
+    distinct = summarize(values, ["column_no"], {"n_distinct": "count(1)"})
+    role = first_match([("data_type = 'string'", "categorical"), ("n_distinct <= 2", "binary")], "numeric")
+    columns = _column_list(df).join(distinct, "column_no", "left").drop("column_no").fillna(0)
+    return derive(columns, {"model_role": role})
 
 
 def estimate_distinct(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Each column's exact number of values and an estimate of how many differ."""
-    hashes = [
-        {
-            "column_name": literal(name),
-            "hash": f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))",
-        }
-        for name in df.columns
-    ]
+    hashes = ", ".join(f"if({name} IS NULL, NULL, xxhash64({name}))" for name in map(quoted, df.columns))
+    cells = df.selectExpr(f"posexplode(array({hashes})) AS (column_no, hash)")
     figures = {
         "n_filled": "count(hash)",
         "approx_distinct": f"approx_count_distinct(hash, {literal(relative_error)})",
     }
-    estimates = summarize(expand(df, hashes), ["column_name"], figures)
-    names = local_frame(df.sparkSession, zip(df.columns), "column_name string")
-    return names.join(estimates, "column_name", "left").fillna(0)
+    estimates = summarize(cells, ["column_no"], figures)
+    return _column_list(df).join(estimates, "column_no", "left").drop("column_no").fillna(0)
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per numeric column: counts of odd values, quartiles, spread and shape."""
-    moments, rows = {}, []
-    for number, name in enumerate(columns):
-        x = f"double({quoted(name)})"
-        moments[f"_moments_{number}"] = struct_of(
-            {
-                "n": f"count({x})",
-                "n_missing": f"count(1) - count({x})",
-                "n_negative": f"count(if({x} < 0, 1, NULL))",
-                "n_zero": f"count(if({x} = 0, 1, NULL))",
-                "mean": f"avg({x})",
-                "minimum": f"min({x})",
-                "maximum": f"max({x})",
-                "std": sample_std(x),
-                "skewness": sample_skewness(x),
-                "kurtosis": sample_kurtosis(x),
-            }
-        )
-        rows.append({"variable": literal(name), "m": f"_moments_{number}", "q": quoted(name)})
-    wide = quantiles(df, [], {name: quoted(name) for name in columns}, QUARTILES, also=moments)
-    return expand(wide, rows).selectExpr(
-        "variable",
-        *(f"m.{name}" for name in ("n", "n_missing", "n_negative", "n_zero", "mean", "minimum")),
-        "q[0] AS q1",
-        "q[1] AS median",
-        "q[2] AS q3",
-        *(f"m.{name}" for name in ("maximum", "std", "skewness", "kurtosis")),
+    """One row per numeric column: counts of odd values, quartiles, spread and shape.
+
+    The moments are taken in long form. Hundreds of aggregates side by side would be too much code
+    for the JVM to compile, and run many times slower.
+    """
+    series = {name: f"double({quoted(name)})" for name in columns}
+    counts = {
+        "n": "count(x)",
+        "n_missing": "count_if(x IS NULL)",
+        "n_negative": "count_if(x < 0)",
+        "n_zero": "count_if(x = 0)",
+    }
+    extent = {"mean": "avg(x)", "minimum": "min(x)", "maximum": "max(x)"}
+    shape = {"std": sample_std("x"), "skewness": sample_skewness("x"), "kurtosis": sample_kurtosis("x")}
+    cells = df.selectExpr(f"posexplode(array({', '.join(series.values())})) AS (column_no, x)")
+    moments = summarize(cells, ["column_no"], counts | extent | shape)
+
+    rows = [{"column_no": str(i), "variable": literal(c), "q": quoted(c)} for i, c in enumerate(columns)]
+    found = expand(quantiles(df, [], series, QUARTILES), rows).join(moments, "column_no", "left")
+    return found.fillna(0, [*counts]).selectExpr(
+        "variable", *counts, "mean", "minimum", "q[0] AS q1", "q[1] AS median", "q[2] AS q3", "maximum", *shape
     )
 
 
@@ -161,26 +147,20 @@ def word_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return derive(lookup(counts, most, ["variable"]), {"weight": "n / most"}).drop("most")
 
 
-def _number_or_text(df: DataFrame, column: str, value: str, prefix: str = "") -> dict[str, str]:
-    numeric = isinstance(df.schema[column].dataType, NumericType)
-    return {
-        f"{prefix}number": f"double({value if numeric else 'NULL'})",
-        f"{prefix}text": f"string({'NULL' if numeric else value})",
-    }
-
+def _column_list(df: DataFrame) -> DataFrame:
+    rows = [(number, *column) for number, column in enumerate(df.dtypes)]
+    return local_frame(df.sparkSession, rows, "column_no int, column_name string, data_type string")
 
-def _cells(df: DataFrame) -> list[dict[str, str]]:
-    """Each column as a cell of one common type. ``whole`` keeps very large ids apart."""
-    return [
-        {
-            "column_name": literal(name),
-            **_number_or_text(df, name, quoted(name)),
-            "whole": f"bigint({quoted(name) if data_type == 'bigint' else 'NULL'})",
-        }
-        for name, data_type in df.dtypes
-    ]
 
-
-def _value_counts(df: DataFrame) -> DataFrame:
-    cells = expand(df, _cells(df)).where("number IS NOT NULL OR text IS NOT NULL")
-    return cells.groupBy(*cells.columns).count()
+def _value_counts(df: DataFrame) -> dict[str, DataFrame]:
+    """How often each column holds each value: one table each for whole numbers, doubles and text."""
+    cells = defaultdict(list)
+    for number, field in enumerate(df.schema):
+        kind = "string"
+        if isinstance(field.dataType, NumericType):
+            kind = "bigint" if isinstance(field.dataType, IntegralType) else "double"
+        cells[kind].append({"column_no": str(number), "value": f"{kind}({quoted(field.name)})"})
+    return {
+        kind: expand(df, rows).where("value IS NOT NULL").groupBy("column_no", "value").count()
+        for kind, rows in cells.items()
+    }

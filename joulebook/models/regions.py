@@ -24,7 +24,7 @@ from joulebook.operators.reshape import derive, summarize
 from joulebook.operators.staging import settle, stage
 
 ROUTER_SAMPLE = 20_000
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 25_000
 
 DIGEST = row_digest(["features"])
 POINT = list(DIGEST)

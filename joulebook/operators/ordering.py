@@ -39,7 +39,8 @@ def running_totals(
         pieces,
         {starts[name]: f"sum(sum({amounts[name]})) OVER ({earlier_ranges})" for name in amounts},
     )
-    within = lookup(_accumulate(ranged, pieces, order, amounts), settle(offsets), pieces)
+    task_per_range = ranged.repartitionById(max(len(ranged.inputFiles()), 1), "_range")
+    within = lookup(_accumulate(task_per_range, pieces, order, amounts), settle(offsets), pieces)
     totals = {name: f"{quoted(name)} + coalesce({start}, 0)" for name, start in starts.items()}
     return derive(within, totals).drop("_range", *starts.values())
 

@@ -85,20 +85,25 @@ def order_statistics(
     if large.isEmpty():
         return _by_sorting(df, keys, series, ranks, also)
     if not keys:
-        return _by_histograms(df, keys, series, ranks, also)
-    small_groups = _by_sorting(lookup(df, large, keys, "anti"), keys, series, ranks, also)
-    large_groups = _by_histograms(lookup(df, large, keys, "semi"), keys, series, ranks, also)
-    return small_groups.unionByName(large_groups)
+        parts = _by_histograms(df, [], series, ranks)
+        if also:
+            parts = parts.unionByName(summarize(df, [], also), allowMissingColumns=True)
+        return summarize(parts, [], {name: f"first({quoted(name)}, true)" for name in parts.columns})
+
+    tagged = lookup(df, large, keys)
+    searched = {name: f"_searched_{number}" for number, name in enumerate(series)}
+    in_small = {name: f"if(_group_rows IS NULL, {value}, NULL)" for name, value in series.items()}
+    of_large = _by_histograms(tagged.where("_group_rows IS NOT NULL"), keys, series, ranks)
+    groups = _by_sorting(tagged, keys, in_small, ranks, also)
+    groups = lookup(groups, settle(of_large.withColumnsRenamed(searched)), keys)
+    either = {name: f"coalesce({other}, {quoted(name)})" for name, other in searched.items()}
+    return derive(groups, either).drop(*searched.values())
 
 
 def _by_sorting(
-    df: DataFrame,
-    keys: Sequence[str],
-    series: Mapping[str, str],
-    ranks: Ranks,
-    also: Mapping[str, str],
+    df: DataFrame, keys: Sequence[str], series: Mapping[str, str], ranks: Ranks, also: Mapping[str, str]
 ) -> DataFrame:
-    """Groups that are known to have at most ``SORTABLE_ROWS`` rows."""
+    """For groups that are known to have at most ``SORTABLE_ROWS`` values."""
 
     def picked(values: str) -> str:
         n = f"bigint(size({values}))"
@@ -109,14 +114,8 @@ def _by_sorting(
     return derive(groups, {name: picked(quoted(name)) for name in series})
 
 
-def _by_histograms(
-    df: DataFrame,
-    keys: Sequence[str],
-    series: Mapping[str, str],
-    ranks: Ranks,
-    also: Mapping[str, str],
-) -> DataFrame:
-    """Groups of any size."""
+def _by_histograms(df: DataFrame, keys: Sequence[str], series: Mapping[str, str], ranks: Ranks) -> DataFrame:
+    """For groups of any size. A series without values is null."""
     ids = [*keys, "_series"]
     values = df.selectExpr(
         *map(quoted, keys), f"posexplode(array({', '.join(series.values())})) AS (_series, _value)"
@@ -128,11 +127,8 @@ def _by_histograms(
         {"_at": "map_from_entries(collect_list(struct(_rank, _low)))"},
     )
     picked = struct_of({"n": "_n", "picks": f"transform({ranks('_n')}, _r -> _at[_r])"})
-    parts = derive(by_rank, {"_picked": picked}).unionByName(
-        summarize(df, keys, {"_n": "count(1)", **also}), allowMissingColumns=True
-    )
     wide = {name: f"first(if(_series = {i}, _picked, NULL), true)" for i, name in enumerate(series)}
-    return summarize(parts, keys, wide | {name: f"first({quoted(name)}, true)" for name in also})
+    return summarize(derive(by_rank, {"_picked": picked}), keys, wide)
 
 
 def _search(values: DataFrame, ids: Sequence[str], ranks: Ranks) -> DataFrame:
@@ -171,5 +167,5 @@ def _search(values: DataFrame, ids: Sequence[str], ranks: Ranks) -> DataFrame:
 def _holding_ranks(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     siblings = f"PARTITION BY {', '.join(columns)}, _start ORDER BY _low"
     placed = derive(cells, {"_first": f"_start + sum(_size) OVER ({siblings}) - _size"})
-    own_ranks = "filter(_ranks, _r -> _r >= _first AND _r < _first + _size)"
-    return derive(placed, {"_ranks": own_ranks}).where("size(_ranks) > 0")
+    hits = derive(placed, {"_rank": "explode(_ranks)"}).where("_rank >= _first AND _rank < _first + _size")
+    return summarize(hits, placed.drop("_ranks").columns, {"_ranks": "collect_list(_rank)"})

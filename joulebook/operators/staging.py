@@ -70,7 +70,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """
     cores, splits = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
     if cores / 2 < splits <= cores:
-        splits = df.select(F.spark_partition_id()).distinct().count()
+        splits = df.selectExpr("spark_partition_id()").distinct().count()
     return df.repartition(cores, key) if splits <= cores / 2 else df
 
 

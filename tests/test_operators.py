@@ -12,7 +12,7 @@ from joulebook.operators.ordering import running_totals, top_k
 from joulebook.operators.outliers import score_outliers
 from joulebook.operators.quantiles import order_statistics, quantiles
 from joulebook.operators.rules import Rule, screen
-from joulebook.operators.staging import collect_at_most, settle, stage
+from joulebook.operators.staging import collect_at_most, settle, spread, stage
 from tests.support import assert_matches_statement, assert_same_rows, frame, rows_of
 
 SHARES = [0, 0.001, 0.25, 0.5, 0.9, 1]
@@ -113,6 +113,12 @@ def test_intermediate_rows_go_to_the_checkpoint_folder(spark, as_if_huge):
         collect_at_most(spark.range(4), 3, "years")
 
 
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
+    busy = spark.range(0, 100, 1, 2)
+    assert spread(busy, "id") is busy
+    assert spread(busy.where("id < 50"), "id").select(F.spark_partition_id()).distinct().count() == 2
+
+
 def test_the_first_matching_rule_gives_the_reason(spark):
     rows = frame(spark, [{"x": x} for x in (None, 1, 20, 200, 999)], "x int")
     screening = screen(rows, [Rule("huge", "x > 100"), Rule("large", "x > 10")], exempt="x = 999")
