@@ -74,10 +74,11 @@ def _largest_gaps(values: DataFrame, moments: DataFrame, buckets: int = 2048) ->
         "reached": "max(greatest(upto / n - high, low - (upto - size) / n))"
         " OVER (PARTITION BY variable)",
     }
-    suspects = settle(derive(cells, bounds).where("at_most >= reached").select(*bucket, "before"))
+    suspects = settle(derive(cells, bounds).where("at_most >= reached").select(*bucket, "before", "size"))
+    fullest = suspects.selectExpr("coalesce(max(size), 0)").first()[0]
 
     steps = lookup(shares, suspects, bucket, "inner").groupBy(*bucket, "before", "share").count()
-    steps = running_totals(steps, bucket, ["share"], {"upto": "count"})
+    steps = running_totals(steps, bucket, ["share"], {"upto": "count"}, fullest)
     gap = "greatest((before + upto) / n - share, share - (before + upto - count) / n)"
     return summarize(steps, ["variable"], {"statistic": f"max({gap})"})
 

@@ -13,7 +13,7 @@ from joulebook.functions.sql import first_match, literal, quoted
 from joulebook.operators.joins import lookup
 from joulebook.operators.ordering import top_k
 from joulebook.operators.quantiles import QUARTILES, quantiles
-from joulebook.operators.reshape import derive, expand, melt, summarize, summary_rows
+from joulebook.operators.reshape import derive, expand, melt, summarize
 from joulebook.operators.staging import local_frame, settle
 
 _WORD = r"[\p{L}\p{Nd}]+"
@@ -80,7 +80,7 @@ def estimate_distinct(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
         "approx_distinct": f"approx_count_distinct(hash, {literal(relative_error)})",
     }
     estimates = summarize(cells, ["column_no"], figures)
-    return _column_list(df).join(estimates, "column_no", "left").drop("column_no").fillna(0)
+    return _column_list(df).join(estimates, "column_no", "left").select("column_name", *figures).fillna(0)
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:

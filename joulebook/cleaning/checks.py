@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from joulebook.cleaning.steps import IMPUTED_COLUMNS, impute_reports, screen_outliers
 from joulebook.functions.sql import is_in, literal, sum_known
 from joulebook.operators.joins import lookup
-from joulebook.operators.ordering import running_totals
-from joulebook.operators.reshape import derive, expand, summarize, summary_rows
-from joulebook.operators.staging import settle
+from joulebook.operators.ordering import largest_group_of, running_totals
+from joulebook.operators.reshape import derive, expand, melt, summarize, summary_rows
+from joulebook.operators.staging import local_frame, settle, stage
 from joulebook.schema import PROPERTY_TYPE
 from joulebook.settings import CleaningSettings
 
@@ -18,6 +18,7 @@ _REDUNDANT = {
     "area": ("gfa_total", "gfa_parking + gfa_building"),
     "uses": ("gfa_building", sum_known(["largest_use_gfa", "second_use_gfa", "third_use_gfa"])),
 }
+_NARROW_BUCKET = {"bucket": "floor(256 * signum(value) * log1p(abs(value)))"}
 
 
 def compare_units(reports: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -100,47 +101,35 @@ def measure_imputation_shift(reports: DataFrame) -> DataFrame:
     moves one way. So values are told apart only in the narrow buckets that hold such a change,
     and every other bucket is counted as a whole. The distance is still exact.
     """
-    filed = derive(reports, {f"filed_{name}": f"double({name})" for name in IMPUTED_COLUMNS})
-    imputed, _ = impute_reports(filed)
-    pairs = expand(
-        imputed,
-        [{"variable": literal(c), "before": f"filed_{c}", "after": c} for c in IMPUTED_COLUMNS],
-    )
-
-    def bucket(value: str) -> str:
-        return f"floor(256 * signum({value}) * log1p(abs({value})))"
-
-    moves = pairs.where("NOT before <=> after").groupBy("variable", "before", "after").count()
-    ends = [{"value": "before", "change": "-count"}, {"value": "after", "change": "count"}]
-    changes = expand(moves, ends, ["variable"]).where("value IS NOT NULL")
-    changes = settle(derive(changes, {"bucket": bucket("value")}))
+    changes = settle(derive(_imputed_changes(reports), _NARROW_BUCKET))
     touched = settle(summarize(changes, ["variable", "bucket"], {"touched": "true"}))
-
-    known = derive(pairs.where("before IS NOT NULL"), {"bucket": bucket("before")})
-    known = lookup(known, touched, ["variable", "bucket"]).selectExpr(
-        "variable", "bucket", "if(touched, before, NULL) AS value", "0L AS change", "1L AS n"
-    )
-    steps = summarize(
-        known.unionByName(derive(changes, {"n": "0L"})),
-        ["variable", "bucket", "value"],
-        {"n": "sum(n)", "change": "sum(change)"},
-    )
+    filed = derive(melt(reports, {name: f"double({name})" for name in IMPUTED_COLUMNS}), _NARROW_BUCKET)
+    filed = derive(lookup(filed, touched, ["variable", "bucket"]), {"point": "if(touched, value, NULL)"})
+    place = ["variable", "bucket", "point"]
+    before = summarize(filed, place, {"n": "count(1)", "total": "sum(value)"})
+    moves = changes.selectExpr("variable", "bucket", "value AS point", "change", "change * value AS moved")
+    sums = {name: f"coalesce(sum({name}), 0)" for name in ("n", "total", "change", "moved")}
+    steps = stage(summarize(before.unionByName(moves, allowMissingColumns=True), place, sums))
+
+    figures = {
+        "n_before": "sum(n)",
+        "n_filled": "sum(change)",
+        "mean_before": "sum(total) / sum(n)",
+        "mean_after": "sum(total + moved) / sum(n + change)",
+    }
+    totals = settle(summarize(steps, ["variable"], figures))
     upto = {"upto_before": "n", "upto_after": "n + change"}
-    steps = running_totals(steps, ["variable"], ["bucket", "value"], upto)
-
-    figures = [
-        {
-            "variable": literal(name),
-            "n_before": f"count(filed_{name})",
-            "n_after": f"count({name})",
-            "mean_before": f"avg(filed_{name})",
-            "mean_after": f"avg({name})",
-        }
-        for name in IMPUTED_COLUMNS
-    ]
-    totals = settle(summary_rows(imputed, figures))
-    widest = {"ks_distance": "max(abs(upto_before / n_before - upto_after / n_after))"}
-    distances = summarize(lookup(steps, totals, ["variable"]), ["variable"], widest)
-    return totals.join(distances, "variable", "left").selectExpr(
-        "variable", "n_after - n_before AS n_filled", "mean_before", "mean_after", "ks_distance"
-    )
+    steps = running_totals(steps, ["variable"], place[1:], upto, largest_group_of(steps, ["variable"]))
+    widest = {"ks_distance": "max(abs(upto_before / n_before - upto_after / (n_before + n_filled)))"}
+    found = summarize(lookup(steps, totals, ["variable"]), totals.columns, widest).drop("n_before")
+    names = local_frame(reports.sparkSession, zip(IMPUTED_COLUMNS), "variable string")
+    return names.join(found, "variable", "left").fillna({"n_filled": 0})
+
+
+def _imputed_changes(reports: DataFrame) -> DataFrame:
+    """The values whose frequency imputation changes, each with the ``change``."""
+    imputed, _ = impute_reports(derive(reports, {f"filed_{c}": f"double({c})" for c in IMPUTED_COLUMNS}))
+    pairs = [{"variable": literal(c), "before": f"filed_{c}", "after": c} for c in IMPUTED_COLUMNS]
+    moves = expand(imputed, pairs).where("NOT before <=> after").groupBy("variable", "before", "after").count()
+    ends = [{"value": "before", "change": "-count"}, {"value": "after", "change": "count"}]
+    return expand(moves, ends, ["variable"]).where("value IS NOT NULL")

@@ -1,5 +1,6 @@
 """Running totals, row numbers and top-k lists for groups of any size."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,19 +11,26 @@ from joulebook.operators.joins import lookup
 from joulebook.operators.reshape import derive, summarize
 from joulebook.operators.staging import settle, stage
 
+WINDOW_ROWS = 100_000
+
 Order = Sequence[Column | str]
 
 
 def running_totals(
-    df: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, str]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    amounts: Mapping[str, str],
+    largest_group: float = math.inf,
 ) -> DataFrame:
     """Add, for each named amount, its sum over the group's rows up to and including this one.
 
-    A window over the keys would send each group to a single task. Instead the rows are
+    A window over the keys sends each group to a single task, so it is used only if the table is
+    local or the caller has counted that its ``largest_group`` is small. Otherwise the rows are
     range-partitioned and every range starts from the sum of the ranges before it. The ranges are
     staged because their bounds come from a sample and must not be drawn twice.
     """
-    if df.isLocal():
+    if largest_group <= WINDOW_ROWS or df.isLocal():
         return _accumulate(df, keys, order, amounts)
 
     columns = [quoted(key) for key in keys]
@@ -45,9 +53,16 @@ def running_totals(
     return derive(within, totals).drop("_range", *starts.values())
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_rows(
+    df: DataFrame, keys: Sequence[str], order: Order, name: str, largest_group: float = math.inf
+) -> DataFrame:
     """Number each group's rows from 1, as a bigint."""
-    return running_totals(df, keys, order, {name: "1"})
+    return running_totals(df, keys, order, {name: "1"}, largest_group)
+
+
+def largest_group_of(df: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows in a table's largest group."""
+    return df.groupBy(*map(quoted, keys)).count().selectExpr("coalesce(max(count), 0)").first()[0]
 
 
 def top_k(

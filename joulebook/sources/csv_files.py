@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.functions.digests import fingerprint
-from joulebook.functions.sql import aliased, array_of, is_in, literal, parse_number
+from joulebook.functions.sql import aliased, array_of, is_in, literal, parse_number, quoted
 from joulebook.operators.reshape import derive, summarize
 from joulebook.schema import MISSING_SPELLINGS, SOURCE_COLUMNS, source_names
 from joulebook.sources import folders
@@ -43,6 +43,7 @@ _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"(?!\r?\n|\z|{_BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
 _PARSED_TYPES = ("double", "int", "bigint", "boolean")
+_TYPES = ("string", *_PARSED_TYPES)
 
 
 def read_csv_folder(spark: SparkSession, folder: str, loaded_by: str | None = None) -> DataFrame:
@@ -63,6 +64,24 @@ def read_csv_folder(spark: SparkSession, folder: str, loaded_by: str | None = No
     )
 
 
+def read_report_csv(
+    spark: SparkSession, path: str, headers: Headers = USUAL_HEADERS, line_breaks: bool = True
+) -> DataFrame:
+    """CSV files of any size that share one header, typed by the same rules and given a ``report_id``.
+
+    This uses Spark's CSV source, which streams a file rather than holding it. Without quoted
+    ``line_breaks`` it also splits a file among tasks. A short record is filled up with nulls.
+    """
+    raw = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=line_breaks)
+    cells = {}
+    for kind in _TYPES:
+        fields = (quoted(h) if (h := headers.get(n)) in raw.columns else "NULL" for n in source_names(kind))
+        known = f"if({is_in('_c', MISSING_SPELLINGS)}, NULL, _c)"
+        cells[f"_{kind}_cells"] = f"transform(CAST(array({', '.join(fields)}) AS array<string>), _c -> {known})"
+    rows = raw.selectExpr("monotonically_increasing_id() + 1 AS report_id", *aliased(cells))
+    return _typed(_with_values(rows)).select("report_id", *source_names())
+
+
 def listed_headers(source_columns: DataFrame) -> Headers:
     """The header of each source column according to the portal's column list."""
     known = source_columns.where(is_in("column_name", source_names()))
@@ -176,7 +195,7 @@ def _cells(deliveries: DataFrame, headers: Headers, keep: Sequence[str] = ()) ->
     A delivery without records gives one row whose ``record_no`` is null.
     """
     places, cells = {}, {}
-    for kind in ("string", *_PARSED_TYPES):
+    for kind in _TYPES:
         wanted = array_of(headers.get(name) for name in source_names(kind))
         places[f"_{kind}_places"] = f"transform({wanted}, _h -> int(array_position(_header, _h)))"
         field = "get(_record.fields, _p - 1)"
@@ -197,11 +216,16 @@ def _cells(deliveries: DataFrame, headers: Headers, keep: Sequence[str] = ()) ->
             "rejected_text": f"if({fits}, NULL, _record.text)",
         },
     )
-    values = {f"_{kind}_values": _parsed(kind, f"_{kind}_cells") for kind in _PARSED_TYPES}
-    return derive(derive(rows, cells), values | {"_string_values": "_string_cells"})
+    return _with_values(derive(rows, cells))
+
+
+def _with_values(cells: DataFrame) -> DataFrame:
+    return derive(cells, {f"_{kind}_values": _parsed(kind, f"_{kind}_cells") for kind in _TYPES})
 
 
 def _parsed(kind: str, cells: str) -> str:
+    if kind == "string":
+        return cells
     if kind == "boolean":
         spelled_out = literal(r"\A(?i:true|false)\z")
         return f"transform({cells}, _c -> if(_c RLIKE {spelled_out}, boolean(_c), NULL))"
@@ -221,7 +245,7 @@ def _parsed(kind: str, cells: str) -> str:
 def _typed(cells: DataFrame) -> DataFrame:
     columns = {
         name: f"_{kind}_values[{place}]"
-        for kind in ("string", *_PARSED_TYPES)
+        for kind in _TYPES
         for place, name in enumerate(source_names(kind))
     }
     return cells.selectExpr("*", *aliased(columns))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from joulebook.functions.sql import literal
 from joulebook.operators.joins import lookup
-from joulebook.operators.ordering import number_rows
+from joulebook.operators.ordering import largest_group_of, number_rows
 from joulebook.operators.reshape import derive, summarize
 from joulebook.operators.staging import local_frame, stage
 from joulebook.sources.csv_files import measure_files
@@ -42,14 +42,15 @@ def record_deliveries(workspace: Workspace, deliveries: DataFrame) -> None:
         "last IS NULL OR received_at > last.received_at"
         " OR (received_at = last.received_at AND delivery_id > last.delivery_id)"
     )
-    fresh = measure_files(lookup(deliveries, stored, ["portfolio"]).where(is_new))
-    turns = number_rows(stage(fresh), ["portfolio"], ["received_at", "delivery_id"], "turn")
+    fresh = stage(measure_files(lookup(deliveries, stored, ["portfolio"]).where(is_new)))
+    busiest = largest_group_of(fresh, ["portfolio"])
+    turns = number_rows(fresh, ["portfolio"], ["received_at", "delivery_id"], "turn", busiest)
     before = turns.selectExpr("portfolio", "turn + 1 AS turn", "file_hash AS earlier_hash")
     changes = turns.join(before, ["portfolio", "turn"], "left").where(
         "NOT file_hash <=> coalesce(earlier_hash, last.file_hash)"
     )
     entries = derive(
-        number_rows(changes, ["portfolio"], ["turn"], "change_no"),
+        number_rows(changes, ["portfolio"], ["turn"], "change_no", busiest),
         {
             "entry_no": "change_no + coalesce(last.entry_no, 0)",
             "status": "if(change_no = 1 AND last IS NULL, 'created', 'modified')",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.operators.staging import local_frame, spread
+from joulebook.operators.staging import local_frame, spread, stage
 from joulebook.schema import CLEANED, TABLE_SCHEMAS
 from joulebook.sources import csv_files, folders
 from joulebook.sources.workspace import Workspace
@@ -18,9 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filed reports as loaded: typed but not cleaned.
 
-    If the folder is a workspace instead, its cleaned table stands in, with the dropped columns
-    empty. So every analysis can be run before and after cleaning.
+    Instead of a folder of tables, ``data_dir`` may name CSV files, which are then parsed once. Or
+    it may be a workspace, whose cleaned table stands in, with the dropped columns empty. So every
+    analysis can be run straight from a download, and both before and after cleaning.
     """
+    if str(data_dir).endswith(".csv"):
+        return stage(csv_files.read_report_csv(spark, str(data_dir)))
     try:
         return read_table(spark, data_dir, "building_reports")
     except FileNotFoundError:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from joulebook.operators import joins, matrices, quantiles, staging
+from joulebook.operators import joins, matrices, ordering, quantiles, staging
 from joulebook.plans.cleaning import clean_reports
 from joulebook.schema import TABLE_SCHEMAS, source_names
 from joulebook.session import build_session
@@ -89,4 +89,5 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     monkeypatch.setattr(joins, "KEY_SAMPLE_SHARE", 0.5)
     monkeypatch.setattr(staging, "LOCAL_ROWS", 3)
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 5)
     monkeypatch.setattr(matrices, "FAN_IN", 2)

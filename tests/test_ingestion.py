@@ -11,6 +11,7 @@ from joulebook.schema import MISSING_SPELLINGS, SOURCE_COLUMNS, source_names
 from joulebook.sources.csv_export import export_csv, read_export
 from joulebook.sources.csv_files import REQUIRED_HEADERS
 from joulebook.sources.history import read_history
+from joulebook.sources.tables import read_reports
 from tests import plain
 from tests.support import add_file, assert_same_rows, frame, rows_of, table_rows
 
@@ -108,6 +109,14 @@ def test_a_folder_of_files_is_joined_by_header_name(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(1, "Café", None), (99, None, 1990)]
 
 
+def test_one_csv_file_can_stand_for_the_reports_table(spark, tmp_path):
+    text = 'YearBuilt,Unheard,Comments,PropertyGFABuilding(s)\n1985.0,x,"a ""b""\nc", 12 \nN/A,y,null,many\n'
+    (tmp_path / "download.csv").write_text(text)
+    expected = plain.records_of({"delivery_id": 0, "csv_text": text})
+    reports = read_reports(spark, str(tmp_path / "download.csv"))
+    assert_same_rows(reports.selectExpr("0 AS delivery_id", "report_id AS record_no", *source_names()), expected)
+
+
 def test_missing_input_fails_clearly(spark, tmp_path, workspace):
     with pytest.raises(FileNotFoundError, match="report_files"):
         ingestion.ingest_report_files(spark, str(tmp_path))

@@ -145,6 +145,8 @@ def test_the_second_imputation_stage_counts_filled_values(spark):
     assert_same_rows(fill.apply(table), [{**row, "x": row["x"] or 1.0, "never": None} for row in rows])
 
 
-@pytest.mark.parametrize("name", ["duplicate_reports", "one_hot_encode", "worst_predictions"])
+@pytest.mark.parametrize(
+    "name", ["duplicate_reports", "one_hot_encode", "worst_predictions", "interaction_correlations"]
+)
 def test_paths_for_huge_tables_give_the_same_job_results(spark, rough_dir, as_if_huge, name):
     assert_matches_statement(JOBS[name](spark, rough_dir), rough_dir, name)

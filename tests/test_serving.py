@@ -147,7 +147,8 @@ def test_the_stream_answers_once_and_like_the_batch_job(
 ):
     batch = dict(serving.score_requests(spark, data_dir, retrained[0].root).drop("received_at").collect())
     assert set(batch) == {number for number, (_, bad) in verdicts.items() if not bad}
-    sized = [(max(verdicts[n][0]["gfa_total"], 1), 1 + tons) for n, tons in batch.items() if verdicts[n][0]["gfa_total"]]
+    areas = {number: verdicts[number][0]["gfa_total"] for number in batch}
+    sized = [(max(area, 1), 1 + batch[number]) for number, area in areas.items() if area is not None]
     assert np.corrcoef(np.log(sized).T)[0, 1] >= 0.3
 
     model, arrivals = runs.load_model(retrained[0], SERVING_MODEL), tmp_path / "arrivals"

@@ -47,9 +47,9 @@ def test_preview(spark, rough_dir, reports):
 def test_distinct_counts_are_close(spark, rough_dir, reports):
     rows = profiling.approx_distinct_counts(spark, rough_dir).collect()
     assert len(rows) == 46
-    for row in rows:
-        assert row.n_filled == reports[row.column_name].count()
-        assert row.approx_distinct == pytest.approx(reports[row.column_name].nunique(), rel=0.05, abs=1)
+    for name, n_filled, approx_distinct in rows:
+        assert n_filled == reports[name].count()
+        assert approx_distinct == pytest.approx(reports[name].nunique(), rel=0.05, abs=1)
 
 
 def test_approximate_quartiles_are_close_in_rank(spark, rough_dir, reports):
