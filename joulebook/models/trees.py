@@ -24,114 +24,105 @@ class Limits(NamedTuple):
 
 
 class TreeGrower:
-    """Bins a region's rows once and grows trees on them, a whole level at a time."""
+    """Bins a region's rows once and grows trees on them, a whole level at a time.
+
+    A split is rated by two sums, of weights and of weighted labels. They are carried as the real
+    and the imaginary part of one number, so that each step handles both in a single sweep.
+    """
 
     def __init__(self, x: np.ndarray, n_numbers: int):
         self.x, self.n_numbers = x, n_numbers
-        self.codes = np.array([_binned(c, i < n_numbers) for i, c in enumerate(x.T)], np.uint8)
+        self.codes = np.column_stack([_binned(c, i < n_numbers).astype(np.uint8) for i, c in enumerate(x.T)])
 
-    def grow(
-        self, y: np.ndarray, weights: np.ndarray, limits: Limits, random: np.random.Generator
-    ) -> np.ndarray:
+    def grow(self, y: np.ndarray, weights: np.ndarray, limits: Limits, random: np.random.Generator) -> np.ndarray:
         """The nodes of a least-squares tree. A row's weight is how often it counts."""
-        rows, amounts = np.flatnonzero(weights), np.array([weights, weights * y])
-        node, levels = np.zeros(len(rows), np.intp), []
-        while len(rows):
-            mass, total = (np.bincount(node, amount) for amount in amounts.take(rows, axis=1))
-            level = np.zeros(len(mass), NODE)
-            level["rows"], level["value"] = mass, total / mass
+        rows, amounts = np.flatnonzero(weights), weights * (1 + 1j * y)
+        node, sums, levels = np.zeros(len(rows), np.intp), amounts.sum(keepdims=True), []
+        while len(sums):
+            level = np.zeros(len(sums), NODE)
+            level["rows"], level["value"] = sums.real, sums.imag / sums.real
             levels.append(level)
-            may_split = np.flatnonzero((mass >= limits.min_split) & (np.bincount(node) > 1))
+            may_split = np.flatnonzero((sums.real >= limits.min_split) & (np.bincount(node) > 1))
             if len(levels) > limits.max_depth or not len(may_split):
                 break
 
-            rows, node = _within(may_split, len(mass), rows, node)
-            tried, histograms = self._histograms(rows, node, amounts, limits.column_share, random)
-            found, column, code = self._best_splits(tried, histograms, limits.min_leaf)
+            rows, node = _within(may_split, len(sums), rows, node)
+            tried, histograms = self._histograms(rows, node, amounts.take(rows), limits.column_share, random)
+            found, column, code, sums = self._best_splits(tried, histograms, limits.min_leaf)
             rows, node = _within(found, len(may_split), rows, node)
-            right, tests = self._sides(rows, node, column, code)
+            node, tests = self._children(rows, node, column, code)
 
             parents = may_split[found]
             level["column"][parents], level["test"][parents] = column, tests
             level["left"][parents] = sum(map(len, levels)) + 2 * np.arange(len(found))
-            node = 2 * node + right
         return np.concatenate(levels)
 
     def _histograms(
-        self,
-        rows: np.ndarray,
-        node: np.ndarray,
-        amounts: np.ndarray,
-        column_share: float,
-        random: np.random.Generator,
+        self, rows: np.ndarray, node: np.ndarray, amounts: np.ndarray, share: float, random: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The columns that each node tries, and both amounts summed per node, column and bin."""
-        n_nodes, n_columns = node.max() + 1, len(self.codes)
-        n_tried = max(1, round(column_share * n_columns))
+        """The columns that each node tries, and the amounts summed per node, column and bin."""
+        n_nodes, n_columns = node.max() + 1, self.x.shape[1]
+        n_tried = max(1, round(share * n_columns))
         tried = np.tile(np.arange(n_columns), (n_nodes, 1))
         if n_tried < n_columns:
-            tried = random.permuted(tried, axis=1)[:, :n_tried]
-            codes = self.codes.take((tried.T * self.codes.shape[1]).take(node, axis=1) + rows)
+            tried = random.random(tried.shape).argsort(axis=1)[:, :n_tried].copy()
+            codes = self.codes.take(tried.take(node, axis=0) + (rows * n_columns)[:, None])
         else:
-            codes = self.codes.take(rows, axis=1)
+            codes = self.codes.take(rows, axis=0)
 
-        amounts, first_cell = amounts.take(rows, axis=1), node * BINS
-        histograms = np.empty((2, n_nodes, n_tried, BINS))
+        histograms, first_cell = np.zeros(tried.size * BINS, complex), node * (n_tried * BINS)
         for place in range(n_tried):
-            cells = first_cell + codes[place]
-            for sums, amount in zip(histograms, amounts, strict=True):
-                sums[:, place] = np.bincount(cells, amount, n_nodes * BINS).reshape(-1, BINS)
+            np.add.at(histograms[place * BINS :], first_cell + codes[:, place], amounts)
         return tried, histograms
 
-    def _best_splits(
-        self, tried: np.ndarray, histograms: np.ndarray, min_leaf: float
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The nodes that can be split, each with its best column and bin. Empty bins are skipped."""
-        cells, n_tried = np.flatnonzero(histograms[0].ravel() > 0), tried.shape[1]
-        sums = histograms.reshape(2, -1).take(cells, axis=1)
-        choice = cells // BINS
+    def _best_splits(self, tried: np.ndarray, histograms: np.ndarray, min_leaf: float) -> tuple[np.ndarray, ...]:
+        """The nodes that can be split, each one's best column and bin, and the sums of their children."""
+        cells, n_tried = np.flatnonzero(histograms.real > 0), tried.shape[1]
+        sums, choice = histograms.take(cells), cells // BINS
         code, column, owner = cells - choice * BINS, tried.take(choice), choice // n_tried
-        starts = np.flatnonzero(np.diff(choice, prepend=-1))
-        running = sums.cumsum(axis=1)
-        running -= (running - sums).take(starts, axis=1).take(choice, axis=1)
+        starts = np.flatnonzero(np.diff(choice, prepend=-1) > 0)
+        running = sums.cumsum()
+        running -= (running[starts] - sums[starts]).take(choice)
         left = np.where(column < self.n_numbers, running, sums)
-        right = np.add.reduceat(sums, starts, axis=1).take(choice, axis=1) - left
+        right = np.add.reduceat(sums, starts).take(choice) - left
 
-        allowed = (np.minimum(left[0], right[0]) >= min_leaf) & (code < BINS - 1)
-        gain = np.where(allowed, left[1] ** 2 / left[0] + right[1] ** 2 / right[0].clip(1), -1)
+        allowed = (np.minimum(left.real, right.real) >= min_leaf) & (code < BINS - 1)
+        gain = np.where(allowed, left.imag**2 / left.real + right.imag**2 / right.real.clip(1), -1)
         best = np.maximum.reduceat(gain, starts[::n_tried])
-        winners = np.flatnonzero(allowed & (gain == best[owner]))
-        winners = winners[np.diff(owner[winners], prepend=-1) > 0]
-        return owner[winners], column[winners], code[winners]
+        wins = np.flatnonzero(allowed & (gain == best.take(owner)))
+        wins = wins[np.diff(owner[wins], prepend=-1) > 0]
+        return owner[wins], column[wins], code[wins], np.column_stack([left[wins], right[wins]]).ravel()
 
-    def _sides(
+    def _children(
         self, rows: np.ndarray, node: np.ndarray, column: np.ndarray, code: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Which rows go right, and each node's test: a slot, or the middle between its sides."""
-        codes, values = self.codes[column[node], rows], self.x[rows, column[node]]
-        by_size = column < self.n_numbers
-        right = np.where(by_size[node], codes > code[node], codes != code[node])
-        edges = np.full((2, len(column)), -np.inf, np.float32)
-        np.maximum.at(edges.ravel(), right * len(column) + node, np.where(right, -values, values))
-        last_left, first_right = edges[0], -edges[1]
+        """Each row's child node, and each node's test: a slot, or the middle between its sides."""
+        by_size, cells = column < self.n_numbers, rows * self.x.shape[1] + column.take(node)
+        beyond = self.codes.take(cells) - code.astype(np.int16).take(node)
+        right = (beyond > 0) | (beyond < 0) & ~by_size.take(node)
+        child = 2 * node + right
+
+        edges = np.full(2 * len(column), -np.inf, np.float32)
+        np.maximum.at(edges, child, self.x.take(cells) * (1 - 2 * right.astype(np.float32)))
+        last_left, first_right = edges[::2], -edges[1::2]
         middle = np.minimum(last_left / 2 + first_right / 2, np.nextafter(first_right, last_left))
-        return right, np.where(by_size, middle, last_left)
+        return child, np.where(by_size, middle, last_left)
 
 
-def leaves(
-    tree: np.ndarray, x: np.ndarray, n_numbers: int, max_depth: int, min_split: float = 0
-) -> np.ndarray:
+def leaves(tree: np.ndarray, x: np.ndarray, n_numbers: int, max_depth: int, min_split: float = 0) -> np.ndarray:
     """The node at which each row ends. Tighter limits read the tree as if grown with those."""
-    column, test = tree["column"].astype(np.intp), tree["test"].copy()
-    left = np.where(tree["rows"] >= min_split, tree["left"], 0)
-    at, rows = np.zeros(len(x), np.intp), np.arange(len(x))
+    column, high = tree["column"].astype(np.intp), tree["test"].copy()
+    low = np.where(column < n_numbers, -np.inf, high)
+    left = np.where(tree["rows"] >= min_split, tree["left"], 0).astype(np.intp)
+    at = np.zeros(len(x), np.intp)
+    rows, node = np.arange(len(x)), at
     for _ in range(max_depth):
-        rows = rows[left[at[rows]] > 0]
-        if not len(rows):
+        going_on = np.flatnonzero(left.take(node) > 0)
+        if not len(going_on):
             break
-        node = at[rows]
-        values, tests = x[rows, column[node]], test[node]
-        at[rows] = left[node] + np.where(column[node] < n_numbers, values > tests, values != tests)
+        rows, node = rows.take(going_on), node.take(going_on)
+        values = x.take(rows * x.shape[1] + column.take(node))
+        at[rows] = node = left.take(node) + ((values < low.take(node)) | (values > high.take(node)))
     return at
 
 
@@ -162,5 +153,6 @@ def _within(
         return rows, node
     numbers = np.full(n_nodes, -1)
     numbers[kept] = np.arange(len(kept))
-    node = numbers[node]
-    return rows[node >= 0], node[node >= 0]
+    node = numbers.take(node)
+    staying = np.flatnonzero(node >= 0)
+    return rows.take(staying), node.take(staying)
