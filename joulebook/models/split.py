@@ -25,7 +25,7 @@ def assign_split(
 
     draw = f"xxhash64({seed}, bigint({quoted(key)}))"
     starts = order_statistics(df, [stratum], {"_starts": draw}, fold_starts)
-    passed = count_true(f"{draw} >= _starts.picks[{fold}]" for fold in range(folds))
+    passed = count_true(f"{draw} >= _starts[{fold}]" for fold in range(folds))
     rows = derive(lookup(df, settle(starts), [stratum]), {"_passed": passed})
     assigned = {"split": "if(_passed = 0, 'test', 'train')", "fold": "nullif(_passed, 0) - 1"}
     return derive(rows, assigned).drop("_starts", "_passed")

@@ -7,7 +7,7 @@ hold a wanted rank and divides those further. Only counts are shuffled, and thre
 reach single values in any group.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,9 @@ QUARTILES = (0.25, 0.5, 0.75)
 _COARSE_BUCKET = "signum(_value) * (rint(64 * ln(abs(double(_value)))) + 1e6)"
 _CELL = {"_size": "count(1)", "_low": "min(_value)", "_high": "max(_value)"}
 
+# Turns SQL for a number of values into SQL for an array of ranks among them, counted from 0.
 Ranks = Callable[[str], str]
+Aggregates = Mapping[str, str] | None
 
 
 def quantiles(
@@ -33,53 +35,46 @@ def quantiles(
     keys: Sequence[str],
     series: Mapping[str, str],
     probabilities: Sequence[float],
-    also: Mapping[str, str] | None = None,
+    also: Aggregates = None,
 ) -> DataFrame:
     """One row per group with an array of linearly interpolated quantiles for each named series.
 
     Nulls are skipped; a series without values gets null quantiles. ``also`` names further
-    aggregates to compute in the same pass.
+    aggregates to compute along the way.
     """
     wanted = array_of(map(float, probabilities))
 
     def neighbours(n: str) -> str:
-        pair = f"array(floor(_p * ({n} - 1)), ceil(_p * ({n} - 1)))"
-        return f"flatten(transform({wanted}, _p -> {pair}))"
+        return f"flatten(transform({wanted}, _p -> array(floor(_p * ({n} - 1)), ceil(_p * ({n} - 1)))))"
 
-    def interpolated(found: str) -> str:
-        low, high = f"{found}.picks[2 * _i]", f"{found}.picks[2 * _i + 1]"
-        between = f"{low} + ({high} - {low}) * (_p * ({found}.n - 1) % 1)"
-        return f"transform({wanted}, (_p, _i) -> {between})"
+    low, high = "_s.picks[2 * _i]", "_s.picks[2 * _i + 1]"
+    between = f"transform({wanted}, (_p, _i) -> {low} + ({high} - {low}) * (_p * (_s.n - 1) % 1))"
+    found = _find(df, keys, [f"double({value})" for value in series.values()], neighbours, also or {})
+    return _by_name(found, series, between)
 
-    doubles = {name: f"double({value})" for name, value in series.items()}
-    picked = order_statistics(df, keys, doubles, neighbours, also)
-    return derive(picked, {name: interpolated(quoted(name)) for name in series})
 
-
-def medians(
-    df: DataFrame,
-    keys: Sequence[str],
-    series: Mapping[str, str],
-    also: Mapping[str, str] | None = None,
-) -> DataFrame:
+def medians(df: DataFrame, keys: Sequence[str], series: Mapping[str, str], also: Aggregates = None) -> DataFrame:
     """One row per group with the exact median of each named series."""
-    found = quantiles(df, keys, series, [0.5], also)
-    return derive(found, {name: f"{quoted(name)}[0]" for name in series})
+    doubles = [f"double({value})" for value in series.values()]
+    found = _find(df, keys, doubles, lambda n: f"array(({n} - 1) DIV 2, {n} DIV 2)", also or {})
+    return _by_name(found, series, "(_s.picks[0] + _s.picks[1]) / 2")
 
 
-def order_statistics(
-    df: DataFrame,
-    keys: Sequence[str],
-    series: Mapping[str, str],
-    ranks: Ranks,
-    also: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """One row per group with, for each series, a struct of its count ``n`` and its ``picks``.
+def order_statistics(df: DataFrame, keys: Sequence[str], series: Mapping[str, str], ranks: Ranks) -> DataFrame:
+    """One row per group with each series' sorted values at the given ranks; null beyond the last."""
+    return _by_name(_find(df, keys, list(series.values()), ranks, {}), series, "_s.picks")
 
-    ``ranks`` turns SQL for the count into SQL for an array of ranks, counted from 0. The picks
-    are the sorted values at those ranks, or null where a rank is out of range.
-    """
-    also = also or {}
+
+def _by_name(found: DataFrame, names: Iterable[str], result: str) -> DataFrame:
+    """Work out a ``result`` from each series ``_s`` that was found, and give it its own column."""
+    results = derive(found, {"_found": f"transform(_found, _s -> {result})"})
+    return derive(results, {name: f"_found[{place}]" for place, name in enumerate(names)}).drop("_found")
+
+
+def _find(
+    df: DataFrame, keys: Sequence[str], series: Sequence[str], ranks: Ranks, also: Mapping[str, str]
+) -> DataFrame:
+    """One row per group with ``_found``: each series' count ``n`` and its ``picks`` at the ranks."""
     sizes = summarize(df, keys, {"_group_rows": "count(1)"})
     large = settle(sizes.where(f"_group_rows > {SORTABLE_ROWS}"))
     if large.isEmpty():
@@ -91,44 +86,38 @@ def order_statistics(
         return summarize(parts, [], {name: f"first({quoted(name)}, true)" for name in parts.columns})
 
     tagged = lookup(df, large, keys)
-    searched = {name: f"_searched_{number}" for number, name in enumerate(series)}
-    in_small = {name: f"if(_group_rows IS NULL, {value}, NULL)" for name, value in series.items()}
-    of_large = _by_histograms(tagged.where("_group_rows IS NOT NULL"), keys, series, ranks)
-    groups = _by_sorting(tagged, keys, in_small, ranks, also)
-    groups = lookup(groups, settle(of_large.withColumnsRenamed(searched)), keys)
-    either = {name: f"coalesce({other}, {quoted(name)})" for name, other in searched.items()}
-    return derive(groups, either).drop(*searched.values())
+    searched = _by_histograms(tagged.where("_group_rows IS NOT NULL"), keys, series, ranks)
+    in_small_groups = [f"if(_group_rows IS NULL, {value}, NULL)" for value in series]
+    groups = _by_sorting(tagged, keys, in_small_groups, ranks, also)
+    groups = lookup(groups, settle(searched.withColumnRenamed("_found", "_searched")), keys)
+    return derive(groups, {"_found": "coalesce(_searched, _found)"}).drop("_searched")
 
 
 def _by_sorting(
-    df: DataFrame, keys: Sequence[str], series: Mapping[str, str], ranks: Ranks, also: Mapping[str, str]
+    df: DataFrame, keys: Sequence[str], series: Sequence[str], ranks: Ranks, also: Mapping[str, str]
 ) -> DataFrame:
     """For groups that are known to have at most ``SORTABLE_ROWS`` values."""
+    in_order = ", ".join(f"sort_array(collect_list({value}))" for value in series)
+    groups = summarize(df, keys, {"_found": f"array({in_order})", **also})
+    n = "bigint(size(_sorted))"
+    picked = struct_of({"n": n, "picks": f"transform({ranks(n)}, _r -> get(_sorted, int(_r)))"})
+    # As the output of a generator, the arrays are sorted by compiled code, outside the lambda.
+    groups = derive(groups, {"_found": "explode_outer(array(_found))"})
+    return derive(groups, {"_found": f"transform(_found, _sorted -> {picked})"})
 
-    def picked(values: str) -> str:
-        n = f"bigint(size({values}))"
-        return struct_of({"n": n, "picks": f"transform({ranks(n)}, _r -> get({values}, int(_r)))"})
-
-    in_order = {name: f"sort_array(collect_list({value}))" for name, value in series.items()}
-    groups = summarize(df, keys, {**in_order, **also})
-    return derive(groups, {name: picked(quoted(name)) for name in series})
 
-
-def _by_histograms(df: DataFrame, keys: Sequence[str], series: Mapping[str, str], ranks: Ranks) -> DataFrame:
-    """For groups of any size. A series without values is null."""
+def _by_histograms(df: DataFrame, keys: Sequence[str], series: Sequence[str], ranks: Ranks) -> DataFrame:
+    """For groups of any size."""
     ids = [*keys, "_series"]
-    values = df.selectExpr(
-        *map(quoted, keys), f"posexplode(array({', '.join(series.values())})) AS (_series, _value)"
-    )
-    found = _search(values.where("_value IS NOT NULL"), ids, ranks)
+    values = df.selectExpr(*map(quoted, keys), f"posexplode(array({', '.join(series)})) AS (_series, _value)")
     by_rank = summarize(
-        derive(found, {"_rank": "explode(_ranks)"}),
+        derive(_search(values.where("_value IS NOT NULL"), ids, ranks), {"_rank": "explode(_ranks)"}),
         [*ids, "_n"],
         {"_at": "map_from_entries(collect_list(struct(_rank, _low)))"},
     )
     picked = struct_of({"n": "_n", "picks": f"transform({ranks('_n')}, _r -> _at[_r])"})
-    wide = {name: f"first(if(_series = {i}, _picked, NULL), true)" for i, name in enumerate(series)}
-    return summarize(derive(by_rank, {"_picked": picked}), keys, wide)
+    each = ", ".join(f"first(if(_series = {place}, _picked, NULL), true)" for place in range(len(series)))
+    return summarize(derive(by_rank, {"_picked": picked}), keys, {"_found": f"array({each})"})
 
 
 def _search(values: DataFrame, ids: Sequence[str], ranks: Ranks) -> DataFrame:

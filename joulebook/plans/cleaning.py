@@ -134,7 +134,7 @@ def compliance_filter(
 
 def cascade_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill numeric gaps with the type's median, then the overall one, and record how many."""
-    filled, n_filled = steps.impute_reports(read_reports(spark, data_dir))
+    filled, n_filled = steps.impute_reports(read_reports(spark, data_dir), read_reports_spread(spark, data_dir))
     Workspace(spark, out_dir).record("imputation_counts", imputed_values=n_filled)
     return filled.select("report_id", *steps.IMPUTED_COLUMNS)
 

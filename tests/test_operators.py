@@ -58,7 +58,7 @@ def test_large_groups_are_never_gathered(spark, monkeypatch, capsys):
     ids = spark.range(2**62, 2**62 + 500)
     found = order_statistics(ids, [], {"x": "id"}, lambda n: f"array(1L, {n} - 2, {n})")
     assert "collect_list(id" not in plan_of(found, capsys)
-    assert found.first().x.picks == [2**62 + 1, 2**62 + 498, None]
+    assert found.first().x == [2**62 + 1, 2**62 + 498, None]
 
 
 def test_a_small_table_is_broadcast(spark, capsys):
