@@ -52,7 +52,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, publish its result if there is a workspace, and show its first rows."""
+    """Run one job and show the first rows of its result.
+
+    A job that publishes nothing by itself has its result published as ``results/<job>``.
+    """
     parser = _parser()
     args = parser.parse_args(argv)
     job = JOBS[args.job]
@@ -77,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = job(spark, args.data, **options)
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{args.job}: {error}\n")
-    if args.out:
+    if args.out and (args.save_result or "out_dir" not in accepted):
         result = Workspace(spark, args.out).publish(f"results/{args.job}", result)
     result.show(args.show)
 
@@ -91,8 +94,9 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
-    parser.add_argument("--data", default=".", help="folder of the input tables")
+    parser.add_argument("--data", default=".", help="folder of the input tables, a CSV file or a workspace")
     parser.add_argument("--out", help="workspace folder; without it nothing is kept")
+    parser.add_argument("--save-result", action="store_true", help="publish the result beside the job's outputs")
     parser.add_argument("--csv-dir", help="read deliveries from this folder of CSV files")
     parser.add_argument("--settings", help="TOML file that changes the default settings")
     parser.add_argument("--set", action="append", default=[], metavar="KEY=VALUE", help="change a setting")

@@ -57,10 +57,14 @@ def answer_requests(workspace: Workspace, requests: DataFrame, model: PipelineMo
     replayed batch is logged twice. Both outputs take effect in one commit.
     """
     parsed = stage(parse_requests(_unanswered(workspace, requests)))
-    scored = estimate_emissions(valid_requests(parsed), model)
-    with workspace.new_version(ANSWERS) as commit:
-        scored.selectExpr("*", "now() AS scored_at").write.parquet(f"{commit.path}/scored")
-        invalid_requests(parsed).write.parquet(f"{commit.path}/invalid")
+    scored = estimate_emissions(valid_requests(parsed), model).selectExpr("*", "now() AS scored_at")
+    workspace.append(ANSWERS, {"scored": scored, "invalid": invalid_requests(parsed)})
+
+
+def compact_answers(workspace: Workspace) -> None:
+    """Merge the many small commits of a stream into one. Run this between runs of the stream."""
+    tables = {"scored": read_prediction_log(workspace), "invalid": read_invalid_requests(workspace)}
+    workspace.append(ANSWERS, tables, snapshot=True)
 
 
 def read_prediction_log(workspace: Workspace) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from datetime import datetime
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -41,7 +42,7 @@ def settle(df: DataFrame) -> DataFrame:
     rows = df.take(LOCAL_ROWS + 1)
     if len(rows) > LOCAL_ROWS:
         return stage(df)
-    return local_frame(df.sparkSession, [row.asDict(True).values() for row in rows], df.schema)
+    return local_frame(df.sparkSession, [map(_portable, row) for row in rows], df.schema)
 
 
 def local_frame(
@@ -79,3 +80,12 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _portable(value: Any) -> Any:
+    """A collected value as Arrow takes it. Spark hands out times in this machine's zone."""
+    if isinstance(value, Row):
+        return {name: _portable(field) for name, field in value.asDict().items()}
+    if isinstance(value, list):
+        return [_portable(item) for item in value]
+    return value.astimezone() if isinstance(value, datetime) else value

@@ -112,7 +112,9 @@ class FeatureSettings:
     rest, those in ``allowed`` stay, in that order; an empty allow list keeps them all.
     """
 
+    # The year for which ages are computed.
     base_year: int = 2016
+    # Latitude and longitude of the point from which distances are measured.
     town_center: tuple[float, float] = (47.6038, -122.3301)
     with_score: bool = True
     dropped: tuple[str, ...] = (

@@ -102,6 +102,12 @@ class Workspace:
         with self.new_version(name, **metadata) as version:
             rows.write.csv(version.path, header=True, escape='"')
 
+    def append(self, name: str, tables: Mapping[str, DataFrame], snapshot: bool = False) -> None:
+        """Add several tables to a log, each in its subfolder, in one commit."""
+        with self.new_version(name, snapshot) as version:
+            for subfolder, table in tables.items():
+                table.write.parquet(f"{version.path}/{subfolder}")
+
     def record(self, name: str, **metadata: Any) -> None:
         """Publish a few figures that need no table."""
         with self.new_version(name) as version:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from joulebook.operators.joins import lookup
-from joulebook.operators.staging import spread
+from joulebook.operators.staging import spread, stage
 from joulebook.schema import SOURCE_SCHEMA
 from joulebook.sources import csv_files
 from joulebook.sources.csv_files import FILE_KEY, USUAL_HEADERS, Headers
@@ -48,13 +48,10 @@ def merge_deliveries(
     """
     stored = _stored_versions(workspace)
     known = deliveries.select(*stored.columns).unionByName(stored)
-    winners = csv_files.newest_versions(known).join(stored, "delivery_id", "anti")
-    with workspace.new_version(CURRENT_RECORDS) as commit:
-        winners.write.parquet(f"{commit.path}/versions")
-        chosen = workspace.spark.read.schema("delivery_id bigint").parquet(f"{commit.path}/versions")
-        files = lookup(spread(deliveries, "delivery_id"), chosen, ["delivery_id"], "semi")
-        records = csv_files.accepted_records(csv_files.parse_records(files, headers, FILE_KEY))
-        records.write.parquet(f"{commit.path}/records")
+    winners = stage(csv_files.newest_versions(known).join(stored, "delivery_id", "anti"))
+    files = lookup(spread(deliveries, "delivery_id"), winners.select("delivery_id"), ["delivery_id"], "semi")
+    records = csv_files.accepted_records(csv_files.parse_records(files, headers, FILE_KEY))
+    workspace.append(CURRENT_RECORDS, {"versions": winners, "records": records})
 
 
 def read_current_records(workspace: Workspace) -> DataFrame:
@@ -69,9 +66,9 @@ def compact_current_records(workspace: Workspace) -> None:
 
     Run this now and then, between runs of the stream.
     """
-    with workspace.new_version(CURRENT_RECORDS, snapshot=True) as commit:
-        csv_files.newest_versions(_stored_versions(workspace)).write.parquet(f"{commit.path}/versions")
-        read_current_records(workspace).write.parquet(f"{commit.path}/records")
+    versions = csv_files.newest_versions(_stored_versions(workspace))
+    tables = {"versions": versions, "records": read_current_records(workspace)}
+    workspace.append(CURRENT_RECORDS, tables, snapshot=True)
 
 
 def _stored_versions(workspace: Workspace) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 
 from joulebook.models import runs
 from joulebook.models.linear import LinearModel
-from joulebook.models.serving import SERVING_MODEL, read_invalid_requests
+from joulebook.models.serving import SERVING_MODEL, compact_answers, read_invalid_requests
 from joulebook.plans import serving
 from joulebook.plans.ingestion import merge_file_versions_stream
 from joulebook.sources.workspace import Workspace
@@ -156,6 +156,7 @@ def test_the_stream_answers_once_and_like_the_batch_job(
     add_file(arrivals, "scoring_requests", requests[::2])
     serving.score_request_stream(spark, str(arrivals), workspace.root)
 
+    compact_answers(workspace)
     always_five = LinearModel(np.zeros(len(model.stages[0].layout.names)), math.log1p(5))
     runs.save_model(workspace, SERVING_MODEL, PipelineModel([model.stages[0], always_five]))
     add_file(arrivals, "scoring_requests", requests)
