@@ -25,7 +25,8 @@ from joulebook.operators.staging import concurrently
 # The kink of the loss is rounded over this width, in units of the label.
 _SMOOTHING = 0.1
 _MAX_PASSES = 40
-_TOLERANCE = 1e-3
+# Passes end once a step promises less than this share of the objective.
+_TOLERANCE = 3e-3
 
 
 @dataclass(eq=False)
