@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from joulebook.functions.aggregates import sample_std
 from joulebook.functions.distributions import f_tail, reported_p, studentized_range_tail
-from joulebook.functions.sql import any_of, literal
+from joulebook.functions.sql import all_known, any_of, literal
 from joulebook.operators.joins import lookup
 from joulebook.operators.ordering import number_rows
 from joulebook.operators.quantiles import medians, quantiles
@@ -108,7 +108,7 @@ def compare_pairs(
 
 def rank_group_means(df: DataFrame, label: str, value: str, high_from: float = 0.9) -> DataFrame:
     """Groups placed by their mean; ``is_high`` from the given quantile of the means upwards."""
-    rows = df.selectExpr(f"{label} AS label", f"{value} AS value").dropna()
+    rows = df.where(all_known(label, value)).selectExpr(f"{label} AS label", f"{value} AS value")
     means = settle(summarize(rows, ["label"], {"n": "count(1)", "mean": "avg(value)"}))
     threshold = quantiles(means, [], {"q": "mean"}, [high_from]).first().q[0]
     placed = number_rows(means, [], [F.round("mean", 6).desc(), "label"], "place")

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
-from joulebook.functions.sql import banded, literal
+from joulebook.functions.sql import all_known, banded, literal
 from joulebook.operators.joins import lookup
 from joulebook.operators.quantiles import medians
 from joulebook.operators.reshape import derive, summarize, summary_rows
@@ -81,7 +81,7 @@ def robust_trend(
     sums per year, and the local lines are fitted to those. Every row takes part in every pass.
     """
     spark = df.sparkSession
-    rows = df.selectExpr(f"int({year}) AS year", f"double({value}) AS value").dropna()
+    rows = df.where(all_known(year, value)).selectExpr(f"int({year}) AS year", f"double({value}) AS value")
 
     def by_year(weighted: DataFrame) -> np.ndarray:
         sums = summarize(weighted, ["year"], {"w": "sum(weight)", "total": "sum(weight * value)"})

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from joulebook.functions.sql import literal
+from joulebook.functions.sql import all_known, literal
 
 NEGLIGIBLE_P = 1e-9
 
@@ -90,7 +90,6 @@ def _polynomial(coefficients: tuple[float, ...], x: str) -> str:
 
 def _special(family: str, function: str, *arguments: str) -> str:
     """Call a special function of Commons Math, which ships with Spark; null in, null out."""
-    known = " AND ".join(f"({argument}) IS NOT NULL" for argument in arguments)
     doubles = ", ".join(f"double({argument})" for argument in arguments)
     call = f"reflect('org.apache.commons.math3.special.{family}', '{function}', {doubles})"
-    return f"if({known}, double({call}), NULL)"
+    return f"if({all_known(*arguments)}, double({call}), NULL)"

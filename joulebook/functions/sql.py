@@ -68,6 +68,11 @@ def any_of(conditions: Iterable[str]) -> str:
     return f"({' OR '.join(conditions) or 'false'})"
 
 
+def all_known(*values: str) -> str:
+    """Whether none of the values is null. Unlike ``dropna``, this filter reaches a Parquet scan."""
+    return " AND ".join(f"({value}) IS NOT NULL" for value in values)
+
+
 def flag(condition: str) -> str:
     """1 where the condition holds, 0 where it is false or unknown."""
     return f"if({condition}, 1, 0)"

@@ -80,27 +80,31 @@ class _Reader(MLReader):
         return _decoded(state, self.sparkSession, path)
 
 
-def _encoded(value: Any, path: str, table_numbers: Iterator[int]) -> Any:
-    """A value as JSON. Tables that may be large are written next to it as Parquet."""
+def _encoded(value: Any, path: str, part_numbers: Iterator[int]) -> Any:
+    """A value as JSON. Tables that may be large, and Spark ML models, are written next to it."""
 
     def each(entries: Mapping[str, Any]) -> dict[str, Any]:
-        return {name: _encoded(entry, path, table_numbers) for name, entry in entries.items()}
+        return {name: _encoded(entry, path, part_numbers) for name, entry in entries.items()}
 
     if isinstance(value, DataFrame):
         if value.isLocal():
             return {"schema": value.schema.jsonValue(), "rows": value.collect()}
-        folder = f"table-{next(table_numbers)}"
+        folder = f"part-{next(part_numbers)}"
         value.write.parquet(f"{path}/{folder}")
         return {"schema": value.schema.jsonValue(), "folder": folder}
     if is_dataclass(value):
         own = {field.name: getattr(value, field.name) for field in fields(value)}
-        return {"class": f"{type(value).__module__}.{type(value).__name__}", "fields": each(own)}
+        return {"class": _class_name(value), "fields": each(own)}
+    if isinstance(value, MLWritable):
+        folder = f"part-{next(part_numbers)}"
+        value.save(f"{path}/{folder}")
+        return {"class": _class_name(value), "folder": folder}
     if isinstance(value, np.ndarray):
         return {"array": value.tolist()}
     if isinstance(value, Mapping):
         return {"entries": each(value)}
     if isinstance(value, list | tuple):
-        return [_encoded(item, path, table_numbers) for item in value]
+        return [_encoded(item, path, part_numbers) for item in value]
     return value
 
 
@@ -111,11 +115,9 @@ def _decoded(state: Any, spark: SparkSession, path: str) -> Any:
         case {"schema": schema, "folder": folder}:
             return spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{folder}")
         case {"class": name, "fields": own}:
-            module, _, class_name = name.rpartition(".")
-            kind = getattr(importlib.import_module(module), class_name)
-            if not is_dataclass(kind):
-                raise ValueError(f"{name} is not a part of a model")
-            return kind(**_decoded({"entries": own}, spark, path))
+            return _class_named(name)(**_decoded({"entries": own}, spark, path))
+        case {"class": name, "folder": folder}:
+            return _class_named(name).load(f"{path}/{folder}")
         case {"array": numbers}:
             return np.array(numbers)
         case {"entries": entries}:
@@ -123,3 +125,15 @@ def _decoded(state: Any, spark: SparkSession, path: str) -> Any:
         case list():
             return [_decoded(item, spark, path) for item in state]
     return state
+
+
+def _class_name(value: Any) -> str:
+    return f"{type(value).__module__}.{type(value).__name__}"
+
+
+def _class_named(name: str) -> type:
+    module, _, class_name = name.rpartition(".")
+    kind = getattr(importlib.import_module(module), class_name)
+    if not (is_dataclass(kind) or isinstance(kind, type) and issubclass(kind, MLReadable)):
+        raise ValueError(f"{name} is not a part of a model")
+    return kind

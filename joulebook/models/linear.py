@@ -113,15 +113,13 @@ class SquaredLossRegressor(Regressor):
 class Ridge(SquaredLossRegressor):
     """Minimises the sum of squared errors plus ``alpha`` times that of the weights.
 
-    With ``per_row`` the penalty is set against the mean squared error instead, as it is in
-    stochastic gradient descent. An ``alpha`` of 0 gives plain least squares.
+    An ``alpha`` of 0 gives plain least squares.
     """
 
     alpha: float = 1.0
-    per_row: bool = False
 
     def solve(self, moments: Moments) -> LinearModel:
-        weights = moments.ridge(self.alpha * (moments.n if self.per_row else 1))
+        weights = moments.ridge(self.alpha)
         return LinearModel(weights, moments.intercept(weights))
 
 

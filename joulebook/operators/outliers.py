@@ -34,37 +34,25 @@ def score_outliers(
     from one aggregation and are joined back, so the rows themselves are not shuffled. Both kinds
     of limit are turned into bounds on the raw value, which leaves two comparisons per flag.
     """
-    moments, quartiles, bounds, results = {}, {}, {}, {}
-
-    def add_flag(name: str, column: str, low: str, high: str) -> None:
-        size, lower, upper = f"_size_{column}", f"_low_{name}", f"_high_{name}"
-        moments[size] = f"count({quoted(column)})"
-        for bound, value in ((lower, low), (upper, high)):
-            bounds[bound] = f"if({quoted(size)} >= {min_group_size}, {value}, NULL)"
-        results[name] = flag(f"{quoted(column)} < {quoted(lower)} OR {quoted(column)} > {quoted(upper)}")
-
-    logs = {f"_log_{name}": f"log1p({at_least(quoted(name), 0.0)})" for name in zscore_columns}
-    for name, log in zip(zscore_columns, logs, strict=True):
-        moments[f"_mean_{name}"] = f"avg({quoted(log)})"
-        moments[f"_std_{name}"] = f"sqrt({variance_or_null(quoted(log))})"
-        mean, std, size = (quoted(f"_{figure}_{name}") for figure in ("mean", "std", "size"))
-        low, high = (f"{mean} {sign} {literal(zscore_limit)} * {std}" for sign in "-+")
-        add_flag(f"far_{name}", name, f"if({low} > 0, expm1({low}), NULL)", f"expm1({high})")
-        results[f"z_{name}"] = f"if({size} < {min_group_size}, 0D, ({logs[log]} - {mean}) / {std})"
-    for name in iqr_columns:
-        quartiles[f"_quartiles_{name}"] = quoted(name)
-        q1, q3 = (f"{quoted(f'_quartiles_{name}')}[{place}]" for place in (0, 1))
-        add_flag(f"iqr_{name}", name, *fences(q1, q3, multiplier))
-    if not results:
+    if not (zscore_columns or iqr_columns):
         return df
+    limits = {f"far_{name}": (name, _zscore_bounds(name, zscore_limit)) for name in zscore_columns}
+    for name in iqr_columns:
+        quartiles = _figure("quartiles", name)
+        limits[f"iqr_{name}"] = name, fences(f"{quartiles}[0]", f"{quartiles}[1]", multiplier)
 
-    grouped = derive(df.where(f"{quoted(group)} IS NOT NULL"), logs)
-    if quartiles:
-        statistics = quantiles(grouped, [group], quartiles, (0.25, 0.75), also=moments)
-    else:
-        statistics = summarize(grouped, [group], moments)
-    statistics = settle(derive(statistics, bounds).drop(*quartiles))
-    return derive(lookup(df, statistics, [group]), results).drop(*moments, *bounds)
+    bounds, results = {}, {}
+    for result, (name, (low, high)) in limits.items():
+        telling, value = f"{_figure('size', name)} >= {min_group_size}", quoted(name)
+        bounds[f"_low_{result}"] = f"if({telling}, {low}, NULL)"
+        bounds[f"_high_{result}"] = f"if({telling}, {high}, NULL)"
+        results[result] = flag(f"{value} < {_figure('low', result)} OR {value} > {_figure('high', result)}")
+    for name in zscore_columns:
+        score = f"({_log_of(name)} - {_figure('mean', name)}) / {_figure('std', name)}"
+        results[f"z_{name}"] = f"if({_figure('size', name)} < {min_group_size}, 0D, {score})"
+
+    statistics = settle(derive(_group_statistics(df, group, zscore_columns, iqr_columns), bounds))
+    return derive(lookup(df, statistics, [group]), results).drop(*statistics.drop(group).columns)
 
 
 def approximate_fences(
@@ -97,3 +85,33 @@ def approximate_fences(
         "high_fence": f"if(n >= {min_group_size}, {high}, NULL)",
     }
     return derive(estimates.where("n > 0"), figures).drop("q")
+
+
+def _group_statistics(
+    df: DataFrame, group: str, zscore_columns: Sequence[str], iqr_columns: Sequence[str]
+) -> DataFrame:
+    """One row per group with columns named ``_<figure>_<column>``."""
+    logs = {f"_log_{name}": _log_of(name) for name in zscore_columns}
+    grouped = derive(df.where(f"{quoted(group)} IS NOT NULL"), logs)
+    moments = {f"_size_{name}": f"count({quoted(name)})" for name in (*zscore_columns, *iqr_columns)}
+    for name in zscore_columns:
+        moments[f"_mean_{name}"] = f"avg({_figure('log', name)})"
+        moments[f"_std_{name}"] = f"sqrt({variance_or_null(_figure('log', name))})"
+    if not iqr_columns:
+        return summarize(grouped, [group], moments)
+    series = {f"_quartiles_{name}": quoted(name) for name in iqr_columns}
+    return quantiles(grouped, [group], series, (0.25, 0.75), also=moments)
+
+
+def _zscore_bounds(column: str, limit: float) -> tuple[str, str]:
+    """The raw values at which the z-score reaches the limit. No log value lies below 0."""
+    mean, reach = _figure("mean", column), f"{literal(limit)} * {_figure('std', column)}"
+    return f"if({mean} > {reach}, expm1({mean} - {reach}), NULL)", f"expm1({mean} + {reach})"
+
+
+def _log_of(column: str) -> str:
+    return f"log1p({at_least(quoted(column), 0.0)})"
+
+
+def _figure(kind: str, column: str) -> str:
+    return quoted(f"_{kind}_{column}")

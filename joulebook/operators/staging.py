@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import datetime
 from typing import Any, TypeVar
 
@@ -78,7 +79,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

@@ -45,7 +45,7 @@ def residual_qq_points(spark: SparkSession, data_dir: str, points: int = 19) ->
 
 def _matched(spark: SparkSession, data_dir: str, *details: str, repeats: bool = True) -> DataFrame:
     """The predictions that succeeded, with the log emissions and other details of their report."""
-    predictions = read_table(spark, data_dir, "backtest_predictions").dropna(subset=PREDICTION)
+    predictions = read_table(spark, data_dir, "backtest_predictions").where(f"{PREDICTION} IS NOT NULL")
     reported = read_reports(spark, data_dir).where("total_ghg >= 0")
     reported = reported.selectExpr("report_id", f"log1p(total_ghg) AS {LABEL}", *details)
     return lookup(predictions if repeats else predictions.distinct(), reported, ["report_id"], "inner")

@@ -7,7 +7,7 @@ from joulebook.analysis import groups, shapes, trends
 from joulebook.analysis.groups import Factor
 from joulebook.analysis.normality import assess_normality
 from joulebook.features.derived import LOG_EMISSIONS
-from joulebook.functions.sql import banded, literal, strip
+from joulebook.functions.sql import all_known, banded, literal, strip
 from joulebook.operators.joins import lookup
 from joulebook.operators.reshape import derive, expand, summarize
 from joulebook.operators.staging import settle
@@ -69,7 +69,7 @@ def emission_spread_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_neighborhood_intensity(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """Show whether the neighbourhoods that emit most per building also do so per square foot."""
     reports = derive(read_reports(spark, data_dir), {"neighborhood": _UNIFIED_NAME})
-    known = reports.dropna(subset=["neighborhood", EMISSIONS])
+    known = reports.where(all_known("neighborhood", EMISSIONS))
     means = summarize(known, ["neighborhood"], {"mean_ghg": "avg(total_ghg)"})
     leaders = settle(means.orderBy(F.round("mean_ghg", 6).desc(), "neighborhood").limit(top))
     theirs = lookup(reports, leaders, ["neighborhood"], "inner")
@@ -117,7 +117,7 @@ def neighborhood_type_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean emissions of each property type across neighbourhoods."""
     keys = ["neighborhood", PROPERTY_TYPE]
     figures = {"n_reports": "count(1)", "n_values": "count(total_ghg)", "mean_ghg": "avg(total_ghg)"}
-    return summarize(read_reports(spark, data_dir).dropna(subset=keys), keys, figures)
+    return summarize(read_reports(spark, data_dir).where(all_known(*keys)), keys, figures)
 
 
 def age_band_emissions(spark: SparkSession, data_dir: str) -> DataFrame:

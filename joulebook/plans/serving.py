@@ -17,8 +17,7 @@ from joulebook.streaming import scoring
 
 def retrain_features(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Derive the serving model's inputs and its target from the current files, uncleaned."""
-    records = csv_files.current_records(*read_deliveries(spark, data_dir, csv_dir))
-    return add_record_features(records).select(*RECORD_KEY, *SERVING_INPUTS, LABEL)
+    return _inputs_and_label(csv_files.current_records(*read_deliveries(spark, data_dir, csv_dir)))
 
 
 def retrain_from_files(
@@ -99,11 +98,17 @@ def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "scoring_requests"), "request_id")
 
 
+def _inputs_and_label(records: DataFrame) -> DataFrame:
+    return add_record_features(records).select(*RECORD_KEY, *SERVING_INPUTS, LABEL)
+
+
 def _retrain(workspace: Workspace, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Fit and publish the serving model, and return its training rows."""
     deliveries, headers = read_deliveries(workspace.spark, data_dir, csv_dir)
-    serving.require_trainable(csv_files.current_deliveries(deliveries), headers)
-    rows = stage(retrain_features(workspace.spark, data_dir, csv_dir)).where(f"{LABEL} IS NOT NULL")
+    files = csv_files.current_deliveries(deliveries)
+    serving.require_trainable(files, headers)
+    records = csv_files.accepted_records(csv_files.parse_records(files, headers))
+    rows = stage(_inputs_and_label(records)).where(f"{LABEL} IS NOT NULL")
     runs.save_model(workspace, serving.SERVING_MODEL, serving.fit_serving_model(rows))
     return rows
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.functions.digests import fingerprint
 from joulebook.functions.sql import aliased, array_of, is_in, literal, parse_number, quoted
+from joulebook.operators.joins import lookup
 from joulebook.operators.reshape import derive, summarize
+from joulebook.operators.staging import stage
 from joulebook.schema import MISSING_SPELLINGS, SOURCE_COLUMNS, source_names
 from joulebook.sources import folders
 
@@ -113,7 +115,8 @@ def newest_versions(deliveries: DataFrame) -> DataFrame:
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each file. The choice reads no file content."""
-    return deliveries.join(newest_versions(deliveries).select("delivery_id"), "delivery_id", "semi")
+    newest = stage(newest_versions(deliveries).select("delivery_id"))
+    return lookup(deliveries, newest, ["delivery_id"], "semi")
 
 
 def current_records(deliveries: DataFrame, headers: Headers = USUAL_HEADERS) -> DataFrame:

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 _SCRATCH_NAME = f"joulebook-{uuid.uuid4().hex}"
+_scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -55,6 +59,27 @@ def scratch_path(spark: SparkSession) -> str:
     It lies in a folder that this process makes below ``spark.checkpoint.dir`` and that is removed
     when the application ends. Only a local session may do without that setting.
     """
+    return f"{_scoped_scratch.get() or _process_scratch(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own, which goes when the block ends.
+
+    Long-running applications use this around work that leaves all its results in a workspace.
+    """
+    own = scratch_path(spark)
+    file_system, location = _locate(spark, own)
+    file_system.mkdirs(location)
+    outer = _scoped_scratch.set(own)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        file_system.delete(location, True)
+
+
+def _process_scratch(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
@@ -65,7 +90,7 @@ def scratch_path(spark: SparkSession) -> str:
     if not file_system.exists(location):
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
-    return f"{own}/{uuid.uuid4().hex}"
+    return own
 
 
 def _locate(spark: SparkSession, path: str):

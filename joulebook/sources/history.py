@@ -81,9 +81,9 @@ def record_output(workspace: Workspace, name: str, loaded_by: str | None = None)
 
 
 def _current(workspace: Workspace) -> Workspace:
-    if not workspace.versions(HISTORY):
-        workspace.record(HISTORY)
-    return Workspace(workspace.spark, workspace.latest(HISTORY))
+    """Where the entries are: in the history's folder, or in that of its latest fresh start."""
+    restarts = workspace.versions(HISTORY)
+    return Workspace(workspace.spark, restarts[-1] if restarts else workspace.path(HISTORY))
 
 
 def _last_entries(workspace: Workspace, where: str = "true") -> DataFrame:
@@ -97,6 +97,6 @@ def _last_entries(workspace: Workspace, where: str = "true") -> DataFrame:
         except (Py4JJavaError, PySparkException) as error:
             if "FAILED_READ_FILE" not in str(error):
                 raise
-            logger.warning("%s is unreadable; starting a new history", workspace.latest(HISTORY))
+            logger.warning("%s is unreadable; starting a new history", _current(workspace).root)
             workspace.record(HISTORY)
     return local_frame(workspace.spark, [], entries.schema)

@@ -4,8 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from joulebook.functions.sql import aliased, finite, literal
-from joulebook.operators.reshape import derive
+from joulebook.functions.sql import finite, literal
+from joulebook.operators.reshape import derive, expand
 
 
 class RequestField(NamedTuple):
@@ -51,9 +51,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     rows = derive(rows, {field.column: _value(field) for field in REQUEST_FIELDS})
 
     faults = ", ".join(f"if({_is_bad(f)}, {literal(f.key)}, NULL)" for f in sorted(REQUEST_FIELDS))
-    verdict = {"bad_fields": f"if(_form IS NULL, 'payload', concat_ws(',', {faults}))"}
-    checked = rows.selectExpr(*requests.columns, *REQUEST_COLUMNS, *aliased(verdict))
-    return derive(checked, {"is_valid": "bad_fields = ''"})
+    checked = {name: name for name in REQUEST_COLUMNS}
+    checked["bad_fields"] = f"if(_form IS NULL, 'payload', concat_ws(',', {faults}))"
+    # A filter is not pushed through a generator, so one on the verdict does not parse the payload again.
+    return derive(expand(rows, [checked], requests.columns), {"is_valid": "bad_fields = ''"})
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:
@@ -76,10 +77,8 @@ def _with_form(requests: DataFrame) -> DataFrame:
     fields = ", ".join(f"{field.key}: variant" for field in REQUEST_FIELDS)
     sealed = """concat('[', payload, ',{"seal":', xxhash64(payload), '}]')"""
     parsed = f"from_json({sealed}, 'array<struct<{fields}, seal: string>>', {_STRICT_JSON})"
-    # As the output of a generator, the payload is parsed once rather than again in each filter.
-    rows = derive(requests, {"_values": f"explode_outer(array({parsed}))"})
     intact = "size(_values) = 2 AND get(_values, 1).seal = string(xxhash64(payload))"
-    return derive(rows, {"_form": f"explode_outer(array(if({intact}, get(_values, 0), NULL)))"})
+    return derive(derive(requests, {"_values": parsed}), {"_form": f"if({intact}, get(_values, 0), NULL)"})
 
 
 def _reading(field: RequestField) -> str:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from joulebook.sources.folders import scratch_scope
 from joulebook.sources.workspace import Workspace
 
 
@@ -21,7 +22,12 @@ def start_stream(
     With an ``interval`` such as '1 minute' the stream keeps running; without one it ends when it
     has caught up. A batch may be handed over again after a failure, so handlers are idempotent.
     """
+
+    def handle_and_tidy(batch: DataFrame, _: int) -> None:
+        with scratch_scope(workspace.spark):
+            handle(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
     writer = writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
-    return writer.foreachBatch(lambda batch, _: handle(batch)).start()
+    return writer.foreachBatch(handle_and_tidy).start()

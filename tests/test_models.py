@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from joulebook.models import ensembles, neighbors, regions, runs
 from joulebook.models.catalog import regressor
 from joulebook.models.layout import Layout, layout_of, with_features
 from joulebook.models.linear import moments_of
+from joulebook.models.spark_ml import VECTOR, with_vector
 from joulebook.models.training import TEST, TRAIN, training_data
 from joulebook.models.trees import Limits, TreeGrower, leaves
 from joulebook.settings import DEFAULTS
@@ -47,7 +49,7 @@ def arrays(rows):
 @pytest.mark.parametrize("name", ["least_squares", "sgd", "ridge"])
 def test_ridge_models_are_exact(moments, train, name):
     (x, y), chosen = train, regressor(name)
-    penalty = np.sqrt(chosen.alpha * (len(x) if chosen.per_row else 1)) * np.eye(x.shape[1])
+    penalty = np.sqrt(chosen.alpha * (len(x) if name == "sgd" else 1)) * np.eye(x.shape[1])
     centred = x - x.mean(axis=0)
     weights = np.linalg.lstsq(np.vstack([centred, penalty]), np.append(y - y.mean(), np.zeros(len(penalty))))[0]
     model = chosen.solve(moments)
@@ -65,6 +67,13 @@ def test_sparse_models_meet_the_optimality_conditions(moments, train, name, alph
     assert np.abs(pull).max() <= limit + 1e-6
 
 
+def test_spark_ml_finds_the_same_ridge_model(prepared, moments):
+    penalty = np.sqrt(moments.yy / moments.n) / moments.n
+    built_in = LinearRegression(featuresCol=VECTOR, labelCol="actual_log", regParam=penalty, standardization=False)
+    weights = built_in.fit(with_vector(prepared.rows.where(TRAIN))).coefficients.toArray()
+    assert regressor("ridge").solve(moments).weights == pytest.approx(weights, abs=1e-6)
+
+
 def test_bayesian_ridge_reaches_its_fixed_point(moments, train):
     (x, y), model = train, regressor("bayesian_ridge").solve(moments)
     spectrum = model.noise_precision * np.linalg.svdvals(x - x.mean(axis=0)) ** 2
@@ -96,6 +105,7 @@ def test_huber_is_close_to_its_minimum(prepared, train):
     [
         ("forest", {}, 1.35),
         ("boosted_trees", {}, 1.15),
+        ("global_boosting", {"n_trees": 12, "learning_rate": 0.5}, 1.35),
         ("neural_net", {}, 1.25),
         ("svr", {"cost": 10.0, "gamma": "auto"}, 1.25),
     ],

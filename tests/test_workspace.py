@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from joulebook.operators.staging import concurrently, stage
 from joulebook.plans.ingestion import audit_file_history
 from joulebook.sources import folders, history
 from tests import plain
@@ -36,6 +37,15 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
         folders.scratch_path(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_scratch_scope_removes_only_what_was_staged_in_it(spark):
+    outside = stage(spark.range(3))
+    with folders.scratch_scope(spark):
+        (inside,) = concurrently(spark, [lambda: stage(spark.range(3)).inputFiles()[0]])
+        assert folders.exists(spark, inside)
+    assert not folders.exists(spark, inside)
+    assert outside.count() == 3
+
+
 def test_the_history_continues_and_ignores_reruns(spark, small_dir, workspace):
     deliveries = plain.in_order(table_rows(small_dir, "report_files"))
     expected, last = [], {}
