@@ -1,8 +1,8 @@
-"""Running the cleaning steps in their configured order, with or without a paper trail."""
+"""Running the cleaning steps in their configured order, and publishing what each of them did."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,7 @@ from joulebook.functions.digests import fingerprint
 from joulebook.functions.sql import literal
 from joulebook.operators.reshape import derive
 from joulebook.operators.rules import Screening
+from joulebook.operators.staging import concurrently
 from joulebook.schema import CLEANED
 from joulebook.settings import CleaningSettings
 from joulebook.sources.history import record_output
@@ -19,8 +20,9 @@ from joulebook.sources.workspace import Workspace
 
 @dataclass(frozen=True)
 class CleaningRun:
-    """The outcome of each step by name, and the rows that pass them all."""
+    """The reports as filed, the outcome of each step by name, and the rows that pass them all."""
 
+    filed: DataFrame
     steps: Mapping[str, Screening]
     cleaned: DataFrame
 
@@ -32,46 +34,47 @@ class CleaningRun:
         """The rows that enter, match, are removed and remain, per step and rule."""
         return _stacked({name: step.audit() for name, step in self.steps.items()})
 
+    def publish(self, workspace: Workspace) -> DataFrame:
+        """Publish the steps and the cleaned table, enter that in the load history and return it."""
+        measures = {"fingerprint": fingerprint(self.cleaned.columns)}
+        publish_cleaned = partial(workspace.publish, CLEANED, self.cleaned, measures=measures)
+        stored, _ = concurrently(workspace.spark, [publish_cleaned, partial(self.publish_steps, workspace)])
+        record_output(workspace, CLEANED)
+        return stored
+
+    def publish_steps(self, workspace: Workspace, folder: str = "steps") -> None:
+        """Publish each step's rows, partitioned into kept and removed, with its counts as metadata."""
+        entering = [self.filed, *(step.kept for step in self.steps.values())]
+        writes = [
+            partial(_publish_step, workspace, f"{folder}/{name}", step, len(entering[place].columns))
+            for place, (name, step) in enumerate(self.steps.items())
+        ]
+        concurrently(workspace.spark, writes)
+
 
 def run_cleaning(
-    reports: DataFrame,
-    settings: CleaningSettings,
-    workspace: Workspace | None = None,
-    known_steps: Mapping[str, Step] = STEPS,
+    reports: DataFrame, settings: CleaningSettings, known_steps: Mapping[str, Step] = STEPS
 ) -> CleaningRun:
     """Apply the configured steps, each to the rows and values that the one before leaves.
 
-    With a workspace, every step publishes its kept rows, its removed rows and its counts below
-    ``steps/``, and the next step reads from there. Without one, the steps form a single plan.
+    Group statistics are computed here. The outcomes are then plans that need a single scan each.
     """
     unknown = [name for name in settings.steps if name not in known_steps]
     if unknown:
         raise ValueError(f"Unknown cleaning steps {unknown}; choose from {list(known_steps)}")
     rows, steps = reports, {}
     for name in settings.steps:
-        step = known_steps[name](rows, settings)
-        if workspace:
-            step = _published_step(workspace, name, step, len(rows.columns))
-        steps[name], rows = step, step.kept
-    return CleaningRun(steps, rows)
-
-
-def publish_cleaned(workspace: Workspace, cleaned: DataFrame) -> DataFrame:
-    """Put a cleaned table in force and enter its fingerprint in the load history."""
-    measures = {"fingerprint": fingerprint(cleaned.columns)}
-    stored = workspace.publish(CLEANED, cleaned, measures=measures)
-    record_output(workspace, CLEANED)
-    return stored
+        steps[name] = known_steps[name](rows, settings)
+        rows = steps[name].kept
+    return CleaningRun(reports, steps, rows)
 
 
-def _published_step(
-    workspace: Workspace, name: str, step: Screening, columns_before: int
-) -> Screening:
-    counts = {"rows_before": "count(1)", "rows_after": "count(1) - count(reason)"}
+def _publish_step(workspace: Workspace, name: str, step: Screening, columns_before: int) -> None:
+    counts = dict(step.SIZES)
     for rule in step.rules:
         counts |= {f"{kind}: {rule.reason}": count for kind, count in rule.counters().items()}
-    stored = workspace.publish(
-        f"steps/{name}",
+    workspace.publish(
+        name,
         derive(step.rows, {"outcome": "if(reason IS NULL, 'kept', 'removed')"}),
         partition_by=["outcome"],
         measures=counts,
@@ -79,9 +82,8 @@ def _published_step(
         columns_after=len(step.kept.columns),
         **step.details,
     )
-    return replace(step, rows=stored.drop("outcome"))
 
 
 def _stacked(by_step: Mapping[str, DataFrame]) -> DataFrame:
     parts = [df.selectExpr(f"{literal(name)} AS step", "*") for name, df in by_step.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from joulebook.functions.sql import literal, quoted
 from joulebook.operators.joins import lookup
@@ -40,36 +40,21 @@ def fit_cascade(
 ) -> tuple[GroupFill, dict[str, int]]:
     """Group medians, backed by each column's median once its groups are filled.
 
-    Also returns how many values this fills per column. The second pass covers only the columns
-    in which the groups leave a gap.
+    Also returns how many values this fills per column. Gaps are counted first, so that each stage
+    takes the medians of only those columns that need it.
     """
-    series = {name: quoted(name) for name in columns}
-    gaps = {name: f"_gaps_{number}" for number, name in enumerate(columns)}
-    counts = {gaps[name]: f"count(1) - count({series[name]})" for name in columns}
-    groups = settle(medians(df, [group], series, also=counts))
-    by_group = settle(groups.where(f"{quoted(group)} IS NOT NULL").drop(*counts))
-
-    per_column = [
-        {
-            "name": literal(name),
-            "gaps": gaps[name],
-            "has_values": f"{series[name]} IS NOT NULL",
-            "ungrouped": f"{quoted(group)} IS NULL",
-        }
-        for name in columns
-    ]
-    tally = {
-        "n_filled": "if(bool_or(has_values), sum(gaps), 0)",
-        "left_open": "bool_or(gaps > 0 AND (ungrouped OR NOT has_values))",
-    }
-    tallies = summarize(expand(groups, per_column), ["name"], tally).collect()
+    gaps = _count_gaps(df, group, columns)
+    with_gaps = {row.name for row in gaps if row.n_filled}
+    series = {name: quoted(name) if name in with_gaps else "NULL" for name in columns}
+    n_rows, largest = (gaps[0].n_rows, gaps[0].largest_group) if gaps else (0, 0)
+    by_group = settle(medians(df.where(f"{quoted(group)} IS NOT NULL"), [group], series, largest_group=largest))
 
     overall = dict.fromkeys(columns)
-    left_open = {row.name: series[row.name] for row in sorted(tallies) if row.left_open}
+    left_open = {row.name: series[row.name] for row in gaps if row.n_filled and row.left_open}
     if left_open:
         partly_filled = GroupFill(group, by_group, overall).apply(df)
-        overall = overall | medians(partly_filled, [], left_open).first().asDict()
-    n_filled = dict.fromkeys(columns, 0) | {row.name: row.n_filled for row in tallies}
+        overall = overall | medians(partly_filled, [], left_open, largest_group=n_rows).first().asDict()
+    n_filled = dict.fromkeys(columns, 0) | {row.name: row.n_filled for row in gaps}
     return GroupFill(group, by_group, overall), n_filled
 
 
@@ -110,6 +95,24 @@ def fit_modes(
     return _from_levels(levels, group, columns, min_group_size)
 
 
+def _count_gaps(df: DataFrame, group: str, columns: Sequence[str]) -> list[Row]:
+    """Per column: the gaps that can be filled, and whether group medians leave some of them open."""
+    known = {name: f"_known_{number}" for number, name in enumerate(columns)}
+    counts = {alias: f"count({quoted(name)})" for name, alias in known.items()}
+    groups = summarize(df, [group], {"_rows": "count(1)", **counts})
+    cells = [
+        {"name": literal(name), "known": alias, "size": "_rows", "ungrouped": f"{quoted(group)} IS NULL"}
+        for name, alias in known.items()
+    ]
+    tally = {
+        "n_filled": "if(sum(known) > 0, sum(size - known), 0)",
+        "left_open": "bool_or(known < size AND (ungrouped OR known = 0))",
+        "n_rows": "sum(size)",
+        "largest_group": "max(size)",
+    }
+    return sorted(summarize(expand(groups, cells), ["name"], tally).collect())
+
+
 def _with_overall_level(df: DataFrame, group: str) -> DataFrame:
     """Each row once in its own group and once in a group that stands for the whole table."""
     doubled = derive(df, {"_overall": "explode(array(false, true))"})

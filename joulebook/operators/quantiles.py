@@ -7,6 +7,7 @@ hold a wanted rank and divides those further. Only counts are shuffled, and thre
 reach single values in any group.
 """
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -53,10 +54,20 @@ def quantiles(
     return _by_name(found, series, between)
 
 
-def medians(df: DataFrame, keys: Sequence[str], series: Mapping[str, str], also: Aggregates = None) -> DataFrame:
-    """One row per group with the exact median of each named series."""
+def medians(
+    df: DataFrame,
+    keys: Sequence[str],
+    series: Mapping[str, str],
+    also: Aggregates = None,
+    largest_group: float = math.inf,
+) -> DataFrame:
+    """One row per group with the exact median of each named series.
+
+    A caller that has counted the rows of the ``largest_group`` may spare counting them again.
+    """
     doubles = [f"double({value})" for value in series.values()]
-    found = _find(df, keys, doubles, lambda n: f"array(({n} - 1) DIV 2, {n} DIV 2)", also or {})
+    find = _by_sorting if largest_group <= SORTABLE_ROWS else _find
+    found = find(df, keys, doubles, lambda n: f"array(({n} - 1) DIV 2, {n} DIV 2)", also or {})
     return _by_name(found, series, "(_s.picks[0] + _s.picks[1]) / 2")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +28,8 @@ class Rule(NamedTuple):
 class Screening:
     """All rows that entered a step, with a ``reason`` column that is null for those it keeps."""
 
+    SIZES: ClassVar = {"rows_before": "count(1)", "rows_after": "count(1) - count(reason)"}
+
     rows: DataFrame
     rules: Sequence[Rule]
     dropped_columns: Sequence[str] = ()
@@ -45,10 +47,8 @@ class Screening:
 
     def audit(self) -> DataFrame:
         """One row of counts per rule. Matches may overlap; removals add up to the rows lost."""
-        sizes = {"rows_before": "count(1)", "rows_after": "count(1) - count(reason)"}
-        return summary_rows(
-            self.rows, [{"reason": literal(r.reason), **sizes, **r.counters()} for r in self.rules]
-        )
+        counts = [{"reason": literal(rule.reason), **self.SIZES, **rule.counters()} for rule in self.rules]
+        return summary_rows(self.rows, counts)
 
 
 def screen(

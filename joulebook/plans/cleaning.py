@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.cleaning import checks, steps
-from joulebook.cleaning.runs import publish_cleaned, run_cleaning
+from joulebook.cleaning.runs import run_cleaning
 from joulebook.operators.staging import settle
 from joulebook.schema import CLEANED
 from joulebook.settings import DEFAULTS, Settings
@@ -25,9 +25,8 @@ def clean_reports(
     Every step's kept rows, removed rows and counts are published too, and the table's fingerprint
     is entered in the load history.
     """
-    workspace = Workspace(spark, out_dir)
-    run = run_cleaning(read_reports_spread(spark, data_dir), settings.cleaning, workspace)
-    return publish_cleaned(workspace, run.cleaned)
+    run = run_cleaning(read_reports_spread(spark, data_dir), settings.cleaning)
+    return run.publish(Workspace(spark, out_dir))
 
 
 def clean_removed_rows(
@@ -151,6 +150,7 @@ def _one_step(
     spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings, step: str
 ) -> DataFrame:
     """Apply one step to the filed reports. In a workspace, kept and removed rows are published."""
-    workspace = Workspace(spark, f"{out_dir}/single_steps") if out_dir else None
-    alone = replace(settings.cleaning, steps=(step,), impute=False)
-    return run_cleaning(read_reports(spark, data_dir), alone, workspace).steps[step].rows
+    run = run_cleaning(read_reports(spark, data_dir), replace(settings.cleaning, steps=(step,), impute=False))
+    if out_dir:
+        run.publish_steps(Workspace(spark, out_dir), "single_steps")
+    return run.steps[step].rows

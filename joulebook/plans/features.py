@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.cleaning.runs import publish_cleaned, run_cleaning
+from joulebook.cleaning.runs import CleaningRun, run_cleaning
 from joulebook.features.derived import ENERGY_MIX
 from joulebook.features.table import model_table, publish_model_table
 from joulebook.functions.sql import aliased, literal
@@ -47,12 +47,12 @@ def files_to_feature_table(
     workspace = Workspace(spark, out_dir)
     deliveries, headers = read_deliveries(spark, data_dir, csv_dir)
 
-    def clean() -> DataFrame:
+    def clean() -> CleaningRun:
         records = stage(csv_files.current_records(deliveries, headers))
-        return run_cleaning(records, settings.cleaning, workspace).cleaned
+        return run_cleaning(records, settings.cleaning)
 
-    cleaned, _ = concurrently(spark, [clean, lambda: record_deliveries(workspace, deliveries)])
-    table = model_table(publish_cleaned(workspace, cleaned), csv_files.RECORD_KEY, settings.features)
+    run, _ = concurrently(spark, [clean, lambda: record_deliveries(workspace, deliveries)])
+    table = model_table(run.publish(workspace), csv_files.RECORD_KEY, settings.features)
     return publish_model_table(workspace, table, settings.features, csv_dir or data_dir)
 
 
