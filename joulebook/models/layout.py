@@ -30,6 +30,12 @@ class Layout:
         """The input column behind each entry of the ``features`` column."""
         return list(dict.fromkeys(self.sources))
 
+    def without(self, columns: Sequence[str]) -> "Layout":
+        """The layout that remains when some numeric inputs are left out."""
+        gone = [place for place in range(self.n_numbers) if self.sources[place] in columns]
+        kept = [place for place in range(len(self.names)) if place not in gone]
+        return Layout([self.names[i] for i in kept], [self.sources[i] for i in kept], self.n_numbers - len(gone))
+
     def expand(self, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """A batch of the column as a matrix with one column per feature."""
         packed = as_matrix(features)

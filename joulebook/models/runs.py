@@ -32,7 +32,9 @@ _MODEL_NAME = "translate(lower(replace(best.run_name, 'GridSearch_')), ' /', '__
 
 def save_model(workspace: Workspace, name: str, pipeline: PipelineModel, **metadata: Any) -> None:
     """Publish preparation and model together. The earlier model stays in force until then."""
-    with workspace.new_version(name, inputs=pipeline.stages[0].inputs, **metadata) as version:
+    preparation = pipeline.stages[0]
+    inputs = {column: preparation.inputs[column] for column in preparation.layout.inputs}
+    with workspace.new_version(name, inputs=inputs, **metadata) as version:
         for folder, stage in zip(_STAGES, pipeline.stages, strict=True):
             stage.write().session(workspace.spark).save(f"{version.path}/{folder}")
 

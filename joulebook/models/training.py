@@ -14,6 +14,7 @@ from joulebook.features.derived import LOG_EMISSIONS, add_report_features
 from joulebook.features.table import select_features
 from joulebook.models.base import LABEL, Regressor
 from joulebook.models.evaluation import error_metrics
+from joulebook.models.layout import with_features
 from joulebook.models.preparation import Preparation, PreparationModel
 from joulebook.models.split import assign_split
 from joulebook.operators.staging import stage
@@ -32,6 +33,14 @@ class Prepared:
     preparation: PreparationModel
     rows: DataFrame
 
+    def without(self, columns: Sequence[str]) -> "Prepared":
+        """The same with some numeric inputs left out. The other inputs need not be learned again."""
+        full = self.preparation.layout
+        fewer = full.without(columns)
+        entries = [f"_full[{full.inputs.index(name)}]" for name in fewer.inputs]
+        rows = with_features(self.rows.withColumnRenamed("features", "_full"), entries, fewer).drop("_full")
+        return Prepared(self.scaling, replace(self.preparation, layout=fewer), rows)
+
     def fit(self, regressor: Regressor) -> "Fitted":
         """Fit a model to the training rows."""
         return Fitted(self, regressor, regressor.fit(self.rows.where(TRAIN)))
@@ -67,10 +76,6 @@ class TrainingData:
     inputs: Sequence[str]
     folds: int
 
-    def without(self, columns: Sequence[str]) -> "TrainingData":
-        """The same rows and split with fewer inputs."""
-        return replace(self, inputs=[name for name in self.inputs if name not in columns])
-
     def fit_preparation(self, scaling: str, learn_from: str = TRAIN) -> PreparationModel:
         """Learn the preparation from the rows that meet a condition."""
         types = dict(self.rows.dtypes)

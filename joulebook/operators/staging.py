@@ -64,16 +64,19 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, key: str, by_size: bool = False) -> DataFrame:
     """Share a scan among all cores if it would leave most of them idle; else leave it as it is.
 
     A file with a single row group is cut into splits of which all but one are empty, so where
-    splits are few, only those that hold rows count.
+    splits are few, only those that hold rows count. With ``by_size`` Spark picks the number of
+    tasks from the size of the rows, which suits work that is light per byte.
     """
     cores, splits = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
     if cores / 2 < splits <= cores:
         splits = df.selectExpr("spark_partition_id()").distinct().count()
-    return df.repartition(cores, key) if splits <= cores / 2 else df
+    if splits > cores / 2:
+        return df
+    return df.repartition(key) if by_size else df.repartition(cores, key)
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

@@ -35,8 +35,8 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_reports_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filed reports, on all cores, for jobs that do a lot of work per row."""
-    return spread(read_reports(spark, data_dir), "report_id")
+    """The filed reports, shared among the cores, for jobs that work on many of their columns."""
+    return spread(read_reports(spark, data_dir), "report_id", by_size=True)
 
 
 def read_deliveries(

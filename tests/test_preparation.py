@@ -7,6 +7,7 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from joulebook.models.preparation import GroupMedianImputer, GroupModeImputer, Preparation, Scaler
 from joulebook.models.split import assign_split, require_disjoint
+from joulebook.models.training import Prepared
 from joulebook.plans.features import model_matrix, stratified_split
 from joulebook.plans.sql import statement
 from tests.support import assert_same_rows, duck, frame, rows_of
@@ -84,6 +85,14 @@ def test_unusable_settings_fail_clearly(spark):
         Scaler(["id"], "minmax").fit(spark.range(1))
 
 
+def test_leaving_out_an_input_equals_never_having_it(spark):
+    rows = spark.range(9).selectExpr("double(id) AS x", "nullif(id * id, 4D) AS y", "string(id % 2) AS c")
+    full, fewer = (Preparation(numbers, ["c"], group=None).fit(rows) for numbers in (["x", "y"], ["y"]))
+    reduced = Prepared("robust", full, full.transform(rows)).without(["x"])
+    assert reduced.preparation.layout == fewer.layout
+    assert rows_of(reduced.rows) == rows_of(reduced.preparation.transform(rows)) == rows_of(fewer.transform(rows))
+
+
 def test_absent_inputs_count_as_missing(spark):
     train = frame(spark, [{"x": 1.0, "y": 4.0, "c": "a"}, {"x": 3.0, "y": 8.0}], "x double, y double, c string")
     model = Preparation(["x", "y"], ["c"], scaling="none", group=None).fit(train)
