@@ -84,8 +84,8 @@ def screen_outliers(reports: DataFrame, settings: CleaningSettings, in_detail: b
 def screen_compliance(reports: DataFrame, settings: CleaningSettings) -> Screening:
     """Mark pre-flagged, non-compliant and mostly empty reports, and add presence flags.
 
-    With imputation on, the trusted reports are filled from each other before their gaps are
-    counted.
+    With imputation on, the trusted reports are filled from each other, and ``n_null`` counts only
+    the gaps that imputation leaves.
     """
     limits = settings.compliance
     marked = f"coalesce(outlier RLIKE {literal(_VISIBLE_CHARACTER)}, false)"
@@ -104,7 +104,8 @@ def screen_compliance(reports: DataFrame, settings: CleaningSettings) -> Screeni
         # The medians take several passes, which should not repeat the earlier steps.
         donors = stage(rows.where(trusted).select(PROPERTY_TYPE, *IMPUTED_COLUMNS))
         rows, imputed = impute_reports(rows, donors, where=trusted)
-    rows = derive(rows, {"n_null": count_true(f"{name} IS NULL" for name in source_names())})
+    unfilled = [name for name in source_names() if not imputed.get(name)]
+    rows = derive(rows, {"n_null": count_true(f"{name} IS NULL" for name in unfilled)})
     rules = [
         Rule("Pre-marked Outlier", marked),
         Rule("Non-Compliant Status", f"NOT {compliant}"),

@@ -21,8 +21,8 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the input tables as views."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table / '*.parquet' if table.is_dir() else table}'")
     return connection
 
 

@@ -77,10 +77,8 @@ def test_files_are_cleaned_like_one_table_of_reports(spark, small_dir, workspace
     records = plain.current_records(table_rows(small_dir, "report_files"))
     as_reports = tmp_path / "as_reports"
     add_file(as_reports, "building_reports", [{**row, "report_id": i} for i, row in enumerate(records)])
-    connection = duck(small_dir)
-    connection.sql(f"CREATE OR REPLACE VIEW building_reports AS FROM '{as_reports}/*/*.parquet'")
     wanted = "has_score, energy_star, n_floors, ln(gfa_total) AS log_gfa, 1 AS has_energy_star"
-    cleaned = connection.sql(f"SELECT report_id, {wanted} FROM ({statement('clean_reports')})")
+    cleaned = duck(as_reports).sql(f"SELECT report_id, {wanted} FROM ({statement('clean_reports')})")
     columns = ["delivery_id", "record_no", *cleaned.columns[1:]]
     expected = [
         dict(zip(columns, [records[i]["delivery_id"], records[i]["record_no"], *values], strict=True))

@@ -28,9 +28,15 @@ def test_faulty_settings_are_named(override, message):
 
 def test_a_job_runs_and_publishes_its_result(tiny_dir, workspace, capsys):
     keep_all = "cleaning.scope={excluded_building_types=[], excluded_property_types=[]}"
-    main(["scope_filter", "--data", tiny_dir, "--out", workspace.root, "--set", keep_all])
+    main(["scope_filter", "--data", tiny_dir, "--out", workspace.root, "--set", keep_all, "--save-result"])
     assert "report_id" in capsys.readouterr().out
     assert {row.reason for row in workspace.read("results/scope_filter").collect()} == {None}
+    assert {row.outcome for row in workspace.read("single_steps/scope_filter").collect()} == {"kept"}
+
+
+def test_a_job_without_outputs_of_its_own_has_its_result_published(tiny_dir, workspace):
+    main(["unit_consistency", "--data", tiny_dir, "--out", workspace.root])
+    assert workspace.metadata("results/unit_consistency")["rows"] == 4
 
 
 def test_missing_input_ends_with_a_message(spark, tmp_path, capsys):

@@ -11,14 +11,40 @@ import pytest
 from joulebook.analysis import correlation, groups, normality, shapes, trends
 from joulebook.plans import audits, backtests, emissions, predictors, profiling
 from joulebook.plans.sql import statement
-from tests.support import assert_same_rows, duck, frame, rows_of
+from joulebook.schema import source_names
+from tests.support import add_file, assert_same_rows, duck, frame, rows_of
 
 TYPE = "primary_property_type"
 
 
+def made_up_reports():
+    """A few hundred invented reports with ties, gaps, zeros and negatives, and some very odd ones."""
+    random, rows = np.random.default_rng(7), []
+    for _ in range(300):
+        row = {name: float(np.round(random.lognormal(3, 1)) - 3) for name in source_names("double")}
+        kind = int(random.integers(17))
+        row["total_ghg"] += 10 * kind
+        row |= {TYPE: f"Type {kind}", "building_type": "ab"[kind % 2], "council_district": kind % 7}
+        row |= {"neighborhood": " é"[: random.integers(3)], "year_built": int(random.integers(1950, 2016))}
+        rows.append({name: value for name, value in row.items() if random.random() > 0.05})
+    rows += [{}, {TYPE: "Lone", "total_ghg": 0.0}, {"year_built": 1790, "total_ghg": -5.0}, *[rows[0]] * 20]
+    return [{**row, "report_id": n, "building_id": n % 50, "data_year": 2016} for n, row in enumerate(rows)]
+
+
+@pytest.fixture(scope="module", params=["made up", "rough"])
+def data_dir(request, tmp_path_factory):
+    if request.param == "rough":
+        return request.getfixturevalue("rough_dir")
+    folder = tmp_path_factory.mktemp("made_up")
+    add_file(folder, "building_reports", made_up_reports())
+    guesses = [{"run_id": n % 3, "report_id": n, "predicted_log": n % 7 or None} for n in range(400)]
+    add_file(folder, "backtest_predictions", guesses + guesses[:9])
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
-def reports(rough_dir):
-    return pd.read_parquet(f"{rough_dir}/building_reports.parquet")
+def reports(data_dir):
+    return pd.read_parquet(f"{data_dir}/building_reports.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +61,8 @@ def commonest(labels, top):
     return labels.where(labels.isin(sorted(counts.index, key=lambda label: (-counts[label], label))[:top]))
 
 
-def test_preview(spark, rough_dir, reports):
-    rows = rows_of(profiling.preview_reports(spark, rough_dir))
+def test_preview(spark, data_dir, reports):
+    rows = rows_of(profiling.preview_reports(spark, data_dir))
     ids = {s: sorted(row["report_id"] for row in rows if row["section"] == s) for s in ("head", "tail", "sample")}
     in_order = sorted(reports.report_id)
     assert (ids["head"], ids["tail"], len(set(ids["sample"]))) == (in_order[:50], in_order[-5:], 20)
@@ -44,17 +70,17 @@ def test_preview(spark, rough_dir, reports):
     assert {row["total_rows"] for row in rows} == {len(reports)}
 
 
-def test_distinct_counts_are_close(spark, rough_dir, reports):
-    rows = profiling.approx_distinct_counts(spark, rough_dir).collect()
+def test_distinct_counts_are_close(spark, data_dir, reports):
+    rows = profiling.approx_distinct_counts(spark, data_dir).collect()
     assert len(rows) == 46
     for name, n_filled, approx_distinct in rows:
         assert n_filled == reports[name].count()
         assert approx_distinct == pytest.approx(reports[name].nunique(), rel=0.05, abs=1)
 
 
-def test_approximate_quartiles_are_close_in_rank(spark, rough_dir, reports):
+def test_approximate_quartiles_are_close_in_rank(spark, data_dir, reports):
     by_type = dict(list(reports.groupby(TYPE)))
-    for row in audits.approx_group_quartiles(spark, rough_dir).collect():
+    for row in audits.approx_group_quartiles(spark, data_dir).collect():
         values = np.sort(by_type[row[TYPE]][row.variable].dropna())
         assert row.n == len(values)
         for share, estimate in ((0.25, row.q1), (0.5, row["median"]), (0.75, row.q3)):
@@ -63,8 +89,8 @@ def test_approximate_quartiles_are_close_in_rank(spark, rough_dir, reports):
         assert row.high_fence == (row.q3 + 4 * (row.q3 - row.q1) if row.n > 5 else None)
 
 
-def test_missingness_by_group(spark, rough_dir, reports):
-    found = audits.missingness_by_group(spark, rough_dir).toPandas()
+def test_missingness_by_group(spark, data_dir, reports):
+    found = audits.missingness_by_group(spark, data_dir).toPandas()
     assert found.groupby(["variable", "factor"]).ngroups == 4
     for (variable, factor), rows in found.groupby(["variable", "factor"]):
         table = pd.crosstab(reports[factor], reports[variable].isna())
@@ -75,8 +101,8 @@ def test_missingness_by_group(spark, rough_dir, reports):
         assert rows.p_value.between(0, 1).all()
 
 
-def test_density_curves(spark, rough_dir, series):
-    found = emissions.emission_density(spark, rough_dir).toPandas().sort_values("point_no")
+def test_density_curves(spark, data_dir, series):
+    found = emissions.emission_density(spark, data_dir).toPandas().sort_values("point_no")
     assert len(found) == 400
     for name, curve in found.groupby("variable"):
         values = series[name]
@@ -86,7 +112,7 @@ def test_density_curves(spark, rough_dir, series):
         assert curve.density.to_numpy() == pytest.approx(true, abs=1e-3 * true.max())
 
 
-def test_normal_quantile_points(spark, rough_dir, series):
+def test_normal_quantile_points(spark, data_dir, series):
     expected = []
     for name in ("total_ghg", "log_ghg"):
         observed = np.quantile(series[name], np.arange(1, 1000) / 1000)
@@ -94,21 +120,21 @@ def test_normal_quantile_points(spark, rough_dir, series):
         line = np.polyval(np.polyfit(theory[[249, 749]], observed[[249, 749]], 1), theory)
         points = {"point_no": range(1, 1000), "theoretical": theory, "observed": observed, "expected": line}
         expected += pd.DataFrame({"variable": name, **points}).to_dict("records")
-    assert_same_rows(emissions.emission_qq_points(spark, rough_dir), expected)
+    assert_same_rows(emissions.emission_qq_points(spark, data_dir), expected)
 
 
-def test_residual_quantiles_per_run(spark, rough_dir):
-    matched = duck(rough_dir).sql(statement("matched_predictions")).df()
+def test_residual_quantiles_per_run(spark, data_dir):
+    matched = duck(data_dir).sql(statement("matched_predictions")).df()
     expected = [
         {"run_id": run, "point_no": number, "observed": residuals.quantile(number / 20)}
         for run, residuals in matched.groupby("run_id").r
         for number in range(1, 20)
     ]
-    assert_same_rows(backtests.residual_qq_points(spark, rough_dir).select(*expected[0]), expected)
+    assert_same_rows(backtests.residual_qq_points(spark, data_dir).select(*expected[0]), expected)
 
 
-def test_normality_tests(spark, rough_dir, series):
-    found = {(row.variable, row.test_name): row for row in emissions.normality_tests(spark, rough_dir).collect()}
+def test_normality_tests(spark, data_dir, series):
+    found = {(row.variable, row.test_name): row for row in emissions.normality_tests(spark, data_dir).collect()}
     assert len(found) == 9
     for name, values in series.items():
         n, z = len(values), (np.sort(values) - values.mean()) / values.std()
@@ -130,7 +156,7 @@ def test_k_squared_matches_the_published_example():
     assert normality.k_squared(62, 1.0235, 4.5774 - 3) == pytest.approx(14.75, abs=0.01)
 
 
-def test_analysis_of_variance(spark, rough_dir, reports):
+def test_analysis_of_variance(spark, data_dir, reports):
     sizes = reports.neighborhood.map(reports.neighborhood.value_counts())
     factors = {
         "score_band": pd.cut(reports.energy_star, [0, 50, 75, 100], include_lowest=True, labels=False),
@@ -138,7 +164,7 @@ def test_analysis_of_variance(spark, rough_dir, reports):
         "neighborhood": reports.neighborhood.where(sizes >= 10),
         "council_district": reports.council_district,
     }
-    rows = emissions.emissions_anova(spark, rough_dir).collect()
+    rows = emissions.emissions_anova(spark, data_dir).collect()
     assert {row.factor for row in rows} == set(factors)
     for row in rows:
         values = reports.total_ghg.where(factors[row.factor].notna()).dropna()
@@ -149,11 +175,11 @@ def test_analysis_of_variance(spark, rough_dir, reports):
         assert row.significant == (row.p_value < 0.05)
 
 
-def test_tukey_pairs(spark, rough_dir, reports):
+def test_tukey_pairs(spark, data_dir, reports):
     by_type = reports.total_ghg.groupby(commonest(reports[TYPE], 15))
     n, means = by_type.count(), by_type.mean()
     error = (by_type.var() * (n - 1)).sum() / (n - 1).sum()
-    rows = emissions.tukey_type_pairs(spark, rough_dir).collect()
+    rows = emissions.tukey_type_pairs(spark, data_dir).collect()
     assert len(rows) == 105
     assert {row.reject for row in rows} == {True, False}
     for a, b, _, _, difference, q, *_ in rows:
@@ -162,7 +188,7 @@ def test_tukey_pairs(spark, rough_dir, reports):
         assert q == pytest.approx(abs(difference) / math.sqrt(error / 2 * (1 / n[a] + 1 / n[b])))
 
 
-def test_robust_trend(spark, rough_dir, reports):
+def test_robust_trend(spark, data_dir, reports):
     x, y = reports[["year_built", "total_ghg"]].dropna().to_numpy().T
     robustness, fits = np.ones(len(x)), {}
     for _ in range(4):
@@ -173,20 +199,20 @@ def test_robust_trend(spark, rough_dir, reports):
         misses = np.abs(y - [fits[year] for year in x])
         robustness = np.clip(1 - (misses / (6 * np.median(misses))) ** 2, 0, 1) ** 2
     expected = [{"year_built": int(k), "n_reports": int((x == k).sum()), "trend": v} for k, v in fits.items()]
-    assert_same_rows(emissions.emissions_year_trend(spark, rough_dir), expected)
+    assert_same_rows(emissions.emissions_year_trend(spark, data_dir), expected)
 
 
-def test_variance_inflation_and_predictor_ranking(spark, rough_dir, reports, workspace):
+def test_variance_inflation_and_predictor_ranking(spark, data_dir, reports, workspace):
     table = reports[["elec_kwh", "gas_kbtu", "site_eui_wn", "gfa_building", "ghg_intensity"]].dropna()
     table = (table / table.std()).assign(const=1.0)
     factors = {}
     for name, column in table.items():
         errors = np.linalg.lstsq(table.drop(columns=name), column)[1][0]
         factors[name] = (len(table) if name == "const" else len(table) - 1) / errors
-    found = predictors.variance_inflation(spark, rough_dir).collect()
+    found = predictors.variance_inflation(spark, data_dir).collect()
     assert {row.variable: row.vif for row in found} == pytest.approx(factors)
 
-    ranking = sorted(predictors.predictor_ranking(spark, rough_dir, workspace.root).collect(), key=lambda r: r.place)
+    ranking = sorted(predictors.predictor_ranking(spark, data_dir, workspace.root).collect(), key=lambda r: r.place)
     assert [row.score for row in ranking] == sorted((row.score for row in ranking), reverse=True)
     for row in ranking:
         pair = reports[[row.variable, "total_ghg"]].dropna()
