@@ -17,6 +17,7 @@ from joulebook.sources.workspace import Workspace
 
 SERVING_MODEL = "serving_model"
 ANSWERS = "answers"
+LOG_FIGURES = {"total_predictions": "count(1)", "average_co2": "avg(predicted_co2)"}
 
 _REQUEST = "request_id bigint, received_at timestamp"
 _SCORED_SCHEMA = f"{_REQUEST}, {REQUEST_SCHEMA}, predicted_co2 double, scored_at timestamp"

@@ -7,6 +7,7 @@ from joulebook.features.derived import SERVING_INPUTS, add_record_features, add_
 from joulebook.functions.sql import round_to_cents
 from joulebook.models import runs, serving
 from joulebook.models.base import LABEL, PREDICTION
+from joulebook.operators.reshape import summarize
 from joulebook.operators.staging import spread, stage
 from joulebook.sources import csv_files, requests
 from joulebook.sources.csv_files import RECORD_KEY
@@ -76,13 +77,17 @@ def prediction_metrics_stream(spark: SparkSession, data_dir: str, out_dir: str |
     return scoring.read_figures(workspace)
 
 
+def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and average the served estimates at once, in the input log or in a workspace's own."""
+    return summarize(_read_log(spark, data_dir), [], serving.LOG_FIGURES)
+
+
 def recent_predictions(spark: SparkSession, data_dir: str, entries: int = 50) -> DataFrame:
     """Show the latest served estimates, formatted for the history page; none without a log."""
-    log = read_table(spark, data_dir, "prediction_log", optional=True)
     # A timestamp without a zone keeps the session's time zone out of the result.
     utc = "timestampadd(SECOND, unix_seconds(logged_at), TIMESTAMP_NTZ '1970-01-01')"
     parts = ", ".join(f"{part}({utc})" for part in ("day", "month", "year", "hour", "minute"))
-    latest = log.orderBy(F.desc("log_id")).limit(entries)
+    latest = _read_log(spark, data_dir).orderBy(F.desc("log_id")).limit(entries)
     return latest.selectExpr(
         "log_id",
         "row_number() OVER (ORDER BY log_id) AS line_no",
@@ -94,6 +99,15 @@ def recent_predictions(spark: SparkSession, data_dir: str, entries: int = 50) ->
     )
 
 
+def _read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction log among the input tables or, if the folder is a workspace, the one kept there."""
+    workspace = Workspace(spark, data_dir)
+    if not workspace.versions(serving.ANSWERS):
+        return read_table(spark, data_dir, "prediction_log", optional=True)
+    own_log = serving.read_prediction_log(workspace)
+    return own_log.withColumnsRenamed({"request_id": "log_id", "scored_at": "logged_at"})
+
+
 def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "scoring_requests"), "request_id")
 

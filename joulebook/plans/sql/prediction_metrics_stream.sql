@@ -1 +1,2 @@
-SELECT count(*) AS total_predictions, avg(predicted_co2) AS average_co2 FROM prediction_log
+-- The stream ends with the figures of the whole log.
+FROM $prediction_metrics

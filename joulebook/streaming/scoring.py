@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from joulebook.models.runs import load_model
-from joulebook.models.serving import SERVING_MODEL, answer_requests
+from joulebook.models.serving import LOG_FIGURES, SERVING_MODEL, answer_requests
 from joulebook.operators.reshape import summarize
 from joulebook.operators.staging import local_frame
 from joulebook.sources.workspace import Workspace
@@ -30,7 +30,7 @@ def keep_figures_current(
     workspace: Workspace, log: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Start publishing the number and the mean of the estimates in a streamed log."""
-    figures = summarize(log, [], {"total_predictions": "count(1)", "average_co2": "avg(predicted_co2)"})
+    figures = summarize(log, [], LOG_FIGURES)
 
     def publish(batch: DataFrame) -> None:
         workspace.publish(SERVING_FIGURES, batch)

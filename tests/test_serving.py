@@ -166,6 +166,8 @@ def test_the_stream_answers_once_and_like_the_batch_job(
     expected = [{"request_id": n, **verdicts[n][0], "predicted_co2": batch[n] if n in early else 5.0} for n in batch]
     assert_same_rows(log, expected)
     assert read_invalid_requests(workspace).count() == len(verdicts) - len(batch)
+    assert serving.prediction_metrics(spark, workspace.root).first().total_predictions == len(batch)
+    assert serving.recent_predictions(spark, workspace.root, entries=1).first().log_id == max(batch)
 
 
 def test_newer_file_versions_replace_older_ones_in_any_order(spark, small_dir, workspace, tmp_path):
