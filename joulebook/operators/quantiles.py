@@ -3,8 +3,8 @@
 Spark's ``percentile`` keeps all distinct values of a group in memory, and ``approx_percentile``
 is not exact. Here group sizes are counted first. A small group is sorted in a task. A large one
 is searched with histograms: each pass counts the values per bucket, keeps only the buckets that
-hold a wanted rank and divides those further. Only counts are shuffled, and three or four passes
-reach single values in any group.
+hold a wanted rank and divides those further. Only counts are shuffled. Two or three passes
+usually reach single values, and no group needs more than about five.
 """
 
 import math

@@ -66,7 +66,7 @@ def scratch_path(spark: SparkSession) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block a scratch folder of its own, which goes when the block ends.
 
-    Long-running applications use this around work that leaves all its results in a workspace.
+    Use it around work whose results are all collected or published by the end of the block.
     """
     own = scratch_path(spark)
     file_system, location = _locate(spark, own)
