@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from joulebook.functions.sql import quoted
 from joulebook.operators.reshape import derive, summarize
-from joulebook.operators.staging import LOCAL_ROWS, settle
+from joulebook.operators.staging import LOCAL_ROWS, stage
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 200_000
@@ -43,21 +43,30 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     partition it comes from, which is the same when a task is retried and also separates rows
     that are copies of each other.
     """
+    n_salts, salt = (_unused(stem, rows, table) for stem in ("_salts", "_salt"))
     sampled_per_salt = ROWS_PER_SALT * KEY_SAMPLE_SHARE
     sample = rows.select(*map(quoted, on)).sample(KEY_SAMPLE_SHARE, seed=0)
-    demand = summarize(sample, on, {"_salts": f"int(ceil(count(1) / {sampled_per_salt}))"})
-    hot = F.broadcast(settle(demand.where("_salts > 1").sort(F.desc("_salts")).limit(LOCAL_ROWS)))
+    demand = summarize(sample, on, {n_salts: f"int(ceil(count(1) / {sampled_per_salt}))"})
+    hot = F.broadcast(stage(demand.where(f"{n_salts} > 1").sort(F.desc(n_salts)).limit(LOCAL_ROWS)))
 
-    def salted(df: DataFrame, salt: str) -> DataFrame:
-        return derive(_join(df, hot, on, "left"), {"_salt": salt}).drop("_salts")
+    def salted(df: DataFrame, value: str) -> DataFrame:
+        return derive(_join(df, hot, on, "left"), {salt: value}).drop(n_salts)
 
-    left = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
-    right = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return _join(left, right.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    left = salted(rows, f"spark_partition_id() % coalesce({n_salts}, 1)")
+    right = salted(table, f"explode(sequence(0, coalesce({n_salts}, 1) - 1))")
+    return _join(left, right.hint("merge"), [*on, salt], how).drop(salt)
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_lookup_{number}" for number, key in enumerate(on)}
+    renamed = {key: _unused(f"_lookup_{number}", left, right) for number, key in enumerate(on)}
     condition = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
+
+
+def _unused(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
