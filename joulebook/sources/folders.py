@@ -18,6 +18,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, as Spark's readers report it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_new(spark: SparkSession, path: str) -> str:
+    """Make a folder that must not exist yet, and give its qualified path."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise FileExistsError(f"Cannot create {path}")
+    return qualified(spark, path)
+
+
 def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The paths of a folder's subfolders that hold a file of the given name, sorted."""
     file_system, pattern = _locate(spark, f"{escape_glob(folder)}/*/{file_name}")
