@@ -11,18 +11,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.llm.batches import annotate, lists_of, offsets_of, utf8_bytes, whole_text
+from joulebook.llm.batches import annotate, lists_of, offsets_of, spanned, utf8_bytes, whole_text
+from joulebook.llm.presplit import WordSplitter
 from joulebook.llm.token_automaton import NO_TOKEN, TokenAutomaton
-from joulebook.llm.words import Pieces
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# The pattern by which byte-level tokenizer files split a text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The bytes that such files write as themselves. The others are written as the characters from 256 up.
+# The bytes that tokenizer files write as themselves. The others are written as the characters from 256 up.
 PRINTABLE_BYTES = (range(0x21, 0x7F), range(0xA1, 0xAD), range(0xAE, 0x100))
 
 # Equal words of a slice are encoded once, so larger slices save work.
@@ -44,9 +41,7 @@ class BpeTokenizer:
 
         self.automaton = TokenAutomaton(labels, [vocabulary[character] for character in byte_of], merges)
         self._labels = pa.array(labels, pa.binary())
-        self._word = regex.compile(WORD_PATTERN)
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._splitter = WordSplitter(self._specials)
 
     @classmethod
     def load(cls, path: str | None = None) -> "BpeTokenizer":
@@ -56,15 +51,16 @@ class BpeTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        split = [pa.array(self._split(text), pa.string()) for text in texts.to_pylist()]
-        words = Pieces.of(lists_of(pa.concat_arrays(split), offsets_of([len(part) for part in split])))
-        special = pc.index_in(words.vocabulary, pa.array(list(self._specials), pa.string())).fill_null(-1).to_numpy()
+        words = self._splitter.split(texts)
+        spelled = pa.array([special.encode() for special in self._specials], words.vocabulary.type)
+        special = pc.index_in(words.vocabulary, spelled).fill_null(-1).to_numpy()
 
         data, offsets = utf8_bytes(words.vocabulary)
         starting = self.automaton.walk(data, offsets, np.array([*self._specials.values(), NO_TOKEN])[special])
         starts = np.flatnonzero(starting != NO_TOKEN)
-        per_word = lists_of(starting[starts], starts.searchsorted(offsets)).take(words.codes)
-        return lists_of(per_word.values, per_word.offsets.to_numpy()[offsets_of(words.counts)])
+        bounds = starts.searchsorted(offsets)
+        n_tokens = np.diff(bounds)[words.codes]
+        return lists_of(starting[starts][spanned(bounds[words.codes], n_tokens)], offsets_of(words.total(n_tokens)))
 
     def decode(self, token_ids: pa.Array) -> list[str]:
         """The labels of the arcs that each list of ids names, joined into a text."""
@@ -74,12 +70,6 @@ class BpeTokenizer:
         bounds = offsets[offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())]
         return [data[start:end].tobytes().decode(errors="replace") for start, end in zip(bounds, bounds[1:])]
 
-    def _split(self, text: str) -> list[str]:
-        words = []
-        for number, part in enumerate(self._special.split(text)):
-            words += [part] if number % 2 else self._word.findall(part)
-        return words
-
 
 def encode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, in place of a column so named.
