@@ -4,12 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.llm import bpe
+from joulebook.llm.discriminant import fit_quality, with_statistics
+from joulebook.llm.embeddings import near_duplicate_vectors
+from joulebook.llm.labels import is_held_out, verdicts
 from joulebook.llm.line_rules import apply_line_rules
 from joulebook.llm.mixing import mix_sources
 from joulebook.llm.simhash import near_duplicate_groups
 from joulebook.llm.substrings import remove_repeated_passages
 from joulebook.llm.tables import read_corpus_table, read_texts
+from joulebook.llm.toxicity import fit_toxicity
 from joulebook.llm.words import single_spaced
+from joulebook.operators.staging import stage
+
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document."""
+    docs = read_texts(spark, data_dir)
+    return verdicts(fit_toxicity(docs, _training_labels(spark, data_dir, "toxic")).score(docs), TOXIC_FROM)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels that are not held out, and score every document. The texts are read once."""
+    measured = stage(with_statistics(read_texts(spark, data_dir)).drop("text"))
+    return verdicts(fit_quality(measured, _training_labels(spark, data_dir, "quality")).score(measured), GOOD_FROM)
 
 
 def mix_to_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +45,11 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_file: str |
     return encoded.select("doc_id", *bpe.digests())
 
 
+def group_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates and its group."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def check_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the quality rules on each document, with the figures behind it."""
     return apply_line_rules(read_texts(spark, data_dir)).drop("text", "clean_text")
@@ -41,3 +66,8 @@ def group_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_texts(spark, data_dir))
     spelled = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return groups.select("doc_id", spelled, "component_id", F.expr("doc_id = component_id AS kept"))
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return labels.select("doc_id", F.col(name).alias("label"))

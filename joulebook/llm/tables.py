@@ -8,13 +8,13 @@ CORPUS_SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "conversations": "conv_id long, turn long, role string, text string",
-    "embeddings": "vec_id long, embedding array<double>",
+    "embeddings": "vec_id long, embedding array<float>",
     "pages": "page_id long, url string, html string",
 }
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table by its name in ``CORPUS_SCHEMAS``. Narrower stored numbers are widened."""
+    """A table by its name in ``CORPUS_SCHEMAS``."""
     return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
