@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from joulebook.llm.batches import (
@@ -54,8 +54,8 @@ def repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:
         raise ValueError("A window has at least one word")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     n_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    search = _AnchorSearch(window_words, max(2 * n_partitions, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD)))
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    search = _AnchorSearch(window_words, max(n_cores, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD)))
 
     probes = texts.mapInArrow(search.probes, _PACKETS)
     hits = stage_and_release(search.resolve(probes, _PROBE, search.probe_index, length=1))
@@ -142,13 +142,16 @@ class _AnchorSearch:
 
         def decide(shard: pa.Table) -> pa.Table:
             records = unpack(shard["packet"].filter(pc.invert(shard["settled"])), layout)
-            chosen = pa.table(self._settled(records[choose(records)]))
-            return pa.concat_tables([chosen, shard.filter(shard["settled"]).cast(chosen.schema)]).combine_chunks()
+            settled = unpack(shard["packet"].filter(shard["settled"]), _PLACE)
+            return pa.Table.from_batches([self._settled(records[choose(records)]), self._settled(settled)])
 
         def join_up(shard: pa.Table) -> pa.Table:
             return _maximal_spans(unpack(shard["packet"], _PLACE), length)
 
-        return packets.groupBy("shard").applyInArrow(decide, _PACKETS).groupBy("shard").applyInArrow(join_up, _SPANS)
+        return self._by_shard(self._by_shard(packets).applyInArrow(decide, _PACKETS)).applyInArrow(join_up, _SPANS)
+
+    def _by_shard(self, packets: DataFrame) -> GroupedData:
+        return packets.repartitionById(self.n_shards, "shard").groupBy("shard")
 
     def _stand_ins(self, probes: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Each phrase's earliest anchor and latest probe, which is all that other slices need of it."""
