@@ -1,6 +1,7 @@
 """Base classes that make plain dataclasses work as stages of a ``pyspark.ml`` pipeline."""
 
 import importlib
+import io
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import fields, is_dataclass
@@ -68,7 +69,7 @@ class _Writer(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
-        state = _encoded(self.model, path, count())
+        state = _encoded(self.model, self.sparkSession, path, count())
         header = {"class": state["class"], "uid": self.model.uid}
         folders.write_text(self.sparkSession, f"{path}/state.json", json.dumps(state))
         folders.write_text(self.sparkSession, f"{path}/metadata/part-00000", json.dumps(header))
@@ -80,11 +81,11 @@ class _Reader(MLReader):
         return _decoded(state, self.sparkSession, path)
 
 
-def _encoded(value: Any, path: str, part_numbers: Iterator[int]) -> Any:
-    """A value as JSON. Tables that may be large, and Spark ML models, are written next to it."""
+def _encoded(value: Any, spark: SparkSession, path: str, part_numbers: Iterator[int]) -> Any:
+    """A value as JSON. Tables and arrays of records, which may be large, are written next to it."""
 
     def each(entries: Mapping[str, Any]) -> dict[str, Any]:
-        return {name: _encoded(entry, path, part_numbers) for name, entry in entries.items()}
+        return {name: _encoded(entry, spark, path, part_numbers) for name, entry in entries.items()}
 
     if isinstance(value, DataFrame):
         if value.isLocal():
@@ -95,16 +96,17 @@ def _encoded(value: Any, path: str, part_numbers: Iterator[int]) -> Any:
     if is_dataclass(value):
         own = {field.name: getattr(value, field.name) for field in fields(value)}
         return {"class": _class_name(value), "fields": each(own)}
-    if isinstance(value, MLWritable):
-        folder = f"part-{next(part_numbers)}"
-        value.save(f"{path}/{folder}")
-        return {"class": _class_name(value), "folder": folder}
+    if isinstance(value, np.ndarray) and value.dtype.names:
+        name, content = f"part-{next(part_numbers)}.npy", io.BytesIO()
+        np.save(content, value)
+        folders.write_bytes(spark, f"{path}/{name}", content.getvalue())
+        return {"records": name}
     if isinstance(value, np.ndarray):
         return {"array": value.tolist()}
     if isinstance(value, Mapping):
         return {"entries": each(value)}
     if isinstance(value, list | tuple):
-        return [_encoded(item, path, part_numbers) for item in value]
+        return [_encoded(item, spark, path, part_numbers) for item in value]
     return value
 
 
@@ -116,8 +118,8 @@ def _decoded(state: Any, spark: SparkSession, path: str) -> Any:
             return spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{folder}")
         case {"class": name, "fields": own}:
             return _class_named(name)(**_decoded({"entries": own}, spark, path))
-        case {"class": name, "folder": folder}:
-            return _class_named(name).load(f"{path}/{folder}")
+        case {"records": name}:
+            return np.load(io.BytesIO(folders.read_bytes(spark, f"{path}/{name}")))
         case {"array": numbers}:
             return np.array(numbers)
         case {"entries": entries}:
@@ -134,6 +136,6 @@ def _class_name(value: Any) -> str:
 def _class_named(name: str) -> type:
     module, _, class_name = name.rpartition(".")
     kind = getattr(importlib.import_module(module), class_name)
-    if not (is_dataclass(kind) or isinstance(kind, type) and issubclass(kind, MLReadable)):
+    if not is_dataclass(kind):
         raise ValueError(f"{name} is not a part of a model")
     return kind

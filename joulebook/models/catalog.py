@@ -11,7 +11,6 @@ from joulebook.models.kernel import KernelSVR
 from joulebook.models.linear import BayesianRidge, ElasticNet, Huber, Ridge
 from joulebook.models.neighbors import NearestNeighbors
 from joulebook.models.network import NeuralNetwork
-from joulebook.models.spark_ml import GlobalBoostedTrees
 from joulebook.settings import TrainingSettings
 
 MODELS: Mapping[str, Regressor] = {
@@ -27,7 +26,6 @@ MODELS: Mapping[str, Regressor] = {
     "boosting": BoostedTrees(n_trees=100, learning_rate=0.1, max_depth=6, min_leaf=1, row_share=1.0),
     "deep_boosting": BoostedTrees(max_depth=10, min_leaf=20, row_share=1.0),
     "sampled_boosting": BoostedTrees(n_trees=400, max_depth=6, min_leaf=1, column_share=0.8),
-    "global_boosting": GlobalBoostedTrees(),
     "knn": NearestNeighbors(),
     "neural_net": NeuralNetwork(),
     "svr": KernelSVR(),

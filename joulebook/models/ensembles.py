@@ -1,276 +1,179 @@
-"""Random forests and boosted trees, grown region by region.
+"""Random forests and boosted trees, fitted by Spark ML on all training rows.
 
-A fully grown tree has about as many nodes as there are rows. Spark ML holds all of them in one
-process and passes over the table for every few thousand nodes, which rules out deep forests on
-large tables. Here the top of each tree routes rows to regions, Spark shuffles them there, and the
-rest of the tree is grown where the rows are (Gieseke and Igel, 2018). The trees are rows of a
-table, and predicting is a join of points with the trees of their region.
+Every split is chosen from histograms that the tasks sum where the rows lie, so the method is the same
+at any size. Predicting needs no shuffle: the trees travel to the rows.
 
-The trees of an ensemble are dealt to a few teams. Each team has regions of its own, so the tops
-differ between teams, and the teams work in parallel.
+A model must fit into the memory of one process. A fully grown tree has more nodes than its bootstrap
+sample has distinct rows, so bound a forest on a large table by ``max_depth`` or ``min_leaf``.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from joulebook.functions.sql import literal
-from joulebook.models import regions
 from joulebook.models.base import LABEL, PREDICTION, Regressor, SavedModel
 from joulebook.models.layout import Layout, layout_of
-from joulebook.models.regions import DIGEST, POINT, descend, generator_for
-from joulebook.models.trees import NODE, Limits, TreeGrower, error_reductions, leaves
-from joulebook.operators.matrices import as_lists, as_matrix, sum_batches
-from joulebook.operators.reshape import derive, summarize
-from joulebook.operators.staging import stage
+from joulebook.models.spark_ml import VECTOR, training_vectors
+from joulebook.models.trees import Reading, Trees, trees_of
+from joulebook.operators.matrices import as_lists, as_matrix
+from joulebook.operators.staging import concurrently
 
-REGION_ROWS = 50_000
-FOREST_TEAMS = 8
-
-_ROUTER_DEPTH = 60
-_ROUTER_LEAVES = 256
-_SINGLE_PRECISION = {"features": "CAST(features AS array<float>)"}
-
-# Grows a team's trees, by their numbers, from a region's grower and rows.
-Team = Callable[[TreeGrower, pa.Table], Iterator[tuple[int, np.ndarray]]]
-
-
-@dataclass(frozen=True)
-class Reading:
-    """A prediction as ``weight`` times the sum of a run of trees, each cut back to two limits."""
-
-    first_tree: int
-    n_trees: int
-    weight: float
-    max_depth: int
-    min_split: int
+# Spark ML keeps the books of a fit in one thread, so a forest is fitted in parts, side by side.
+TREES_PER_FIT = 20
 
 
 @dataclass(eq=False)
 class TreeEnsembleModel(SavedModel):
-    """The routers of each level, the trees of each region, and how they make a prediction."""
-
-    n_teams: int
-    routers: Sequence[DataFrame]
-    trees: DataFrame
-    reading: Reading
-    bounds: Sequence[float] = ()
-
-    def predict(self, df: DataFrame, readings: Sequence[Reading]) -> DataFrame:
-        """Add ``predictions``, an array with one entry per reading."""
-        n_numbers = layout_of(df).n_numbers
-
-        def compute(points: DataFrame) -> DataFrame:
-            points = _dealt(derive(points, _SINGLE_PRECISION), self.n_teams)
-            for level in self.routers:
-                points = stage(regions.advance(points, level, partial(_route, n_numbers)))
-            schema = "digest_high bigint, digest_low bigint, parts array<double>"
-            parts = regions.meet(points, self.trees, partial(_read, n_numbers, readings), schema)
-            # Decimals add up to the same total in any order.
-            sums = (f"double(sum(CAST(parts[{i}] AS decimal(28, 12))))" for i in range(len(readings)))
-            return summarize(parts, POINT, {"predictions": f"array({', '.join(sums)})"})
-
-        return regions.per_distinct_point(df, compute)
+    """Trees, and the fields of the :class:`Reading` by which they make a prediction."""
+
+    trees: Trees
+    weights: Sequence[float]
+    max_depth: int
+    min_split: int = 2
+    bounds: Sequence[float] = (-np.inf, np.inf)
 
     def importances(self, layout: Layout) -> np.ndarray:
         """Each feature's share of the squared error that all splits remove."""
-        n_numbers, n_features = layout.n_numbers, len(layout.names)
-
-        def reductions(batch: pa.RecordBatch) -> np.ndarray:
-            trees = (np.frombuffer(nodes.as_buffer(), NODE) for nodes in batch[0])
-            return sum(error_reductions(tree, n_numbers, n_features) for tree in trees)
-
-        total = sum_batches(self.trees.select("nodes"), reductions, (n_features,))
-        trees_per_router = self.reading.n_trees / self.n_teams
-        for level in self.routers:
-            total += trees_per_router * sum_batches(level.select("router"), reductions, total.shape)
+        total = self.trees.error_reductions(len(layout.names), self.min_split)
         return total / (total.sum() or 1)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        value = "predictions[0]"
-        if self.bounds:
-            value = f"least(greatest({value}, {literal(self.bounds[0])}), {literal(self.bounds[1])})"
-        return derive(self.predict(dataset, [self.reading]), {PREDICTION: value}).drop("predictions")
+        rows = _with_predictions(dataset, [self])
+        return rows.withColumn(PREDICTION, F.col("predictions")[0]).drop("predictions")
+
+
+class TreeEnsemble(Regressor):
+    """A family whose settings share fits: smaller ensembles are read out of larger ones."""
+
+    @classmethod
+    def try_candidates(cls, candidates: Sequence[Self], train: DataFrame, rows: DataFrame) -> DataFrame:
+        return _with_predictions(rows, cls.fit_all(candidates, train))
+
+    def _fit(self, dataset: DataFrame) -> TreeEnsembleModel:
+        return self.fit_all([self], dataset)[0]
 
 
 @dataclass(eq=False)
-class RandomForest(Regressor):
-    """The mean of trees grown on bootstrap samples. ``column_share`` may also be 'sqrt'."""
+class RandomForest(TreeEnsemble):
+    """The mean of trees, each grown on its own bootstrap sample.
+
+    Every node chooses among ``column_share`` of the encoded features, which may also be 'sqrt'.
+    """
 
     n_trees: int = 100
     max_depth: int = 30
     min_split: int = 2
     min_leaf: int = 1
     column_share: float | str = 1 / 3
+    max_bins: int = 32
     seed: int = 42
 
     @classmethod
-    def try_candidates(cls, candidates: Sequence[Self], train: DataFrame, rows: DataFrame) -> DataFrame:
-        """Grow the largest forest once; fewer, shallower and coarser trees are read out of it."""
-        if len({(c.min_leaf, c.column_share, c.seed) for c in candidates}) > 1:
-            return super().try_candidates(candidates, train, rows)
-        largest = replace(
-            candidates[0],
-            n_trees=max(candidate.n_trees for candidate in candidates),
-            max_depth=max(candidate.max_depth for candidate in candidates),
-            min_split=min(candidate.min_split for candidate in candidates),
-        )
-        return largest.fit(train).predict(rows, [candidate._reading() for candidate in candidates])
+    def fit_all(cls, candidates: Sequence[Self], train: DataFrame) -> list[TreeEnsembleModel]:
+        extent = {name: max(getattr(candidate, name) for candidate in candidates) for name in ("n_trees", "max_depth")}
+        grown = _grow_each([replace(candidate, min_split=2, **extent) for candidate in candidates], train)
+        # The mean of the trees could leave the range of the labels by a rounding error.
+        bounds = tuple(train.selectExpr(f"min({LABEL})", f"max({LABEL})").first())
+        return [
+            TreeEnsembleModel(trees, [1 / own.n_trees] * own.n_trees, own.max_depth, own.min_split, bounds)
+            for own, trees in zip(candidates, grown, strict=True)
+        ]
 
-    def _reading(self) -> Reading:
-        return Reading(0, self.n_trees, 1 / self.n_trees, self.max_depth, self.min_split)
+    def _grow(self, vectors: DataFrame) -> Trees:
+        def part(first_tree: int) -> Trees:
+            forest = RandomForestRegressor(
+                numTrees=min(TREES_PER_FIT, self.n_trees - first_tree),
+                seed=int(np.random.default_rng([self.seed, first_tree]).integers(2**62)),
+                cacheNodeIds=True,
+                **_shared_options(self),
+            )
+            return trees_of(vectors.sparkSession, forest.fit(vectors))
 
-    def _fit(self, dataset: DataFrame) -> TreeEnsembleModel:
-        share = self.column_share
-        if share == "sqrt":
-            share = 1 / math.sqrt(len(layout_of(dataset).inputs))
-        limits = Limits(self.max_depth, self.min_split, self.min_leaf, share)
-        teams = [
-            partial(_bag, range(first, self.n_trees, FOREST_TEAMS), limits, self.seed)
-            for first in range(min(FOREST_TEAMS, self.n_trees))
-        ]
-        return _grow(dataset, teams, self._reading())
+        parts = [partial(part, first_tree) for first_tree in range(0, self.n_trees, TREES_PER_FIT)]
+        return Trees.joined(concurrently(vectors.sparkSession, parts))
 
 
 @dataclass(eq=False)
-class BoostedTrees(Regressor):
-    """Gradient boosting with squared loss, each tree fitted to a random share of the rows.
+class BoostedTrees(TreeEnsemble):
+    """Gradient boosting with squared loss, each tree fitted to a random share of all rows.
 
-    Beyond ``REGION_ROWS`` rows every region is boosted by itself. That takes one shuffle, where
-    trees over the whole table would take one pass per tree and level.
+    The first tree is the starting estimate, and the learning rate applies from the second on.
     """
 
     n_trees: int = 300
     learning_rate: float = 0.05
     max_depth: int = 5
-    min_split: int = 2
     min_leaf: int = 2
     row_share: float = 0.8
-    column_share: float = 1.0
+    column_share: float | str = 1.0
+    max_bins: int = 64
     seed: int = 42
 
     @classmethod
-    def try_candidates(cls, candidates: Sequence[Self], train: DataFrame, rows: DataFrame) -> DataFrame:
-        """Boost once per setting, side by side; a shorter run is the start of a longer one."""
+    def fit_all(cls, candidates: Sequence[Self], train: DataFrame) -> list[TreeEnsembleModel]:
         longest = max(candidate.n_trees for candidate in candidates)
-        recipes = list(dict.fromkeys(candidate._recipe() for candidate in candidates))
-        teams = [
-            partial(_boost, range(number * longest, (number + 1) * longest), *recipe)
-            for number, recipe in enumerate(recipes)
+        grown = _grow_each([replace(candidate, n_trees=longest) for candidate in candidates], train)
+        return [
+            TreeEnsembleModel(trees, [1.0] + [own.learning_rate] * (own.n_trees - 1), own.max_depth)
+            for own, trees in zip(candidates, grown, strict=True)
         ]
-        readings = [c._reading(recipes.index(c._recipe()) * longest) for c in candidates]
-        return _grow(train, teams, readings[0]).predict(rows, readings)
-
-    def _recipe(self) -> tuple[Limits, float, float, int]:
-        limits = Limits(self.max_depth, self.min_split, self.min_leaf, self.column_share)
-        return limits, self.learning_rate, self.row_share, self.seed
 
-    def _reading(self, first_tree: int) -> Reading:
-        return Reading(first_tree, self.n_trees, self.learning_rate, self.max_depth, self.min_split)
-
-    def _fit(self, dataset: DataFrame) -> TreeEnsembleModel:
-        team = partial(_boost, range(self.n_trees), *self._recipe())
-        return replace(_grow(dataset, [team], self._reading(0)), bounds=())
-
-
-def _grow(train: DataFrame, teams: Sequence[Team], reading: Reading) -> TreeEnsembleModel:
-    """Merge rows with equal features, shuffle them into regions and grow each team's trees."""
-    n_numbers = layout_of(train).n_numbers
-    bounds = train.selectExpr(f"min({LABEL})", f"max({LABEL})").first()
-    if bounds[0] is None:
-        raise ValueError("There are no rows to train on")
-    merged = {"y": f"float(avg({LABEL}))", "copies": "count(1)"}
-    points = stage(derive(summarize(derive(train, _SINGLE_PRECISION), ["features"], merged), DIGEST))
-    points, routers = regions.divide(
-        _dealt(points, len(teams)),
-        REGION_ROWS,
-        partial(_fit_router, n_numbers),
-        partial(_route, n_numbers),
-    )
-
-    def grow_region(rows: pa.Table) -> pa.Table:
-        rows, region = rows.sort_by("digest_high"), rows["region"][0].as_py()
-        team = teams[int(region.partition("/")[0])]
-        trees = dict(team(TreeGrower(as_matrix(rows["features"]), n_numbers), rows))
-        nodes = [tree.tobytes() for tree in trees.values()]
-        return pa.table({"region": [region] * len(trees), "tree_no": list(trees), "nodes": nodes})
-
-    schema = "region string, tree_no bigint, nodes binary"
-    trees = stage(regions.by_region(points).applyInArrow(grow_region, schema))
-    return TreeEnsembleModel(len(teams), routers, trees, reading, tuple(bounds))
-
-
-def _dealt(points: DataFrame, n_teams: int) -> DataFrame:
-    """Each point once in the root region of every team."""
-    return derive(points, {"region": f"explode(CAST(sequence(0, {n_teams - 1}) AS array<string>))"})
-
-
-def _bag(
-    numbers: range, limits: Limits, seed: int, grower: TreeGrower, rows: pa.Table
-) -> Iterator[tuple[int, np.ndarray]]:
-    y, copies = rows["y"].to_numpy(), rows["copies"].to_numpy()
-    for number in numbers:
-        random = generator_for(rows, seed, number)
-        yield number, grower.grow(y, _or_all(random.poisson(copies), copies), limits, random)
-
-
-def _boost(
-    numbers: range,
-    limits: Limits,
-    rate: float,
-    row_share: float,
-    seed: int,
-    grower: TreeGrower,
-    rows: pa.Table,
-) -> Iterator[tuple[int, np.ndarray]]:
-    y, copies = rows["y"].to_numpy().astype(np.float64), rows["copies"].to_numpy()
-    random, mean = generator_for(rows, seed), np.average(y, weights=copies)
-    errors = y - mean
-    for number in numbers:
-        drawn = random.binomial(copies, row_share) if row_share < 1 else copies
-        tree = grower.grow(errors, _or_all(drawn, copies), limits, random)
-        errors -= rate * tree["value"][leaves(tree, grower.x, grower.n_numbers, limits.max_depth)]
-        if number == numbers.start:
-            tree["value"] += mean / rate
-        yield number, tree
-
-
-def _or_all(drawn: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    """The drawn rows as weights. In a tiny region the draw may be empty; then all rows count."""
-    return (drawn if drawn.any() else copies).astype(np.float64)
-
-
-def _fit_router(n_numbers: int, sample: pa.Table) -> bytes:
-    """A tree that is grown only until its leaves are expected to be small enough."""
-    size = sample["region_rows"][0].as_py()
-    weights = np.full(len(sample), float(round(size / len(sample))))
-    share = max(0.8 * REGION_ROWS / size, 1 / _ROUTER_LEAVES)
-    limits = Limits(_ROUTER_DEPTH, min_split=share * weights.sum())
-    grower = TreeGrower(as_matrix(sample["features"]), n_numbers)
-    return grower.grow(sample["y"].to_numpy(), weights, limits, generator_for(sample)).tobytes()
-
-
-def _route(n_numbers: int, points: pa.Table, router: bytes) -> pa.Table:
-    x = as_matrix(points["features"])
-    return descend(points, leaves(np.frombuffer(router, NODE), x, n_numbers, _ROUTER_DEPTH))
-
-
-def _read(n_numbers: int, readings: Sequence[Reading], points: pa.Table, trees: pa.Table) -> pa.Table:
-    """What the trees of one region add to each reading of its points."""
-    x, trees = as_matrix(points["features"]), trees.sort_by("tree_no")
-    parts = np.zeros((len(readings), len(x)))
-    for number, nodes in zip(trees["tree_no"].to_pylist(), trees["nodes"], strict=True):
-        tree, values = np.frombuffer(nodes.as_buffer(), NODE), {}
-        for part, reading in zip(parts, readings, strict=True):
-            if 0 <= number - reading.first_tree < reading.n_trees:
-                cut = reading.max_depth, reading.min_split
-                if cut not in values:
-                    values[cut] = tree["value"][leaves(tree, x, n_numbers, *cut)]
-                part += np.float64(reading.weight) * values[cut]
-    return points.select(POINT).append_column("parts", as_lists(parts.T))
+    def _grow(self, vectors: DataFrame) -> Trees:
+        booster = GBTRegressor(
+            maxIter=self.n_trees,
+            # Spark ML fits each further tree to twice the residual.
+            stepSize=self.learning_rate / 2,
+            subsamplingRate=self.row_share,
+            seed=self.seed,
+            **_shared_options(self),
+        )
+        trees = trees_of(vectors.sparkSession, booster.fit(vectors))
+        if self.n_trees > 1:
+            trees.nodes["value"][trees.roots[1] :] /= 2
+            trees.nodes["reduction"][trees.roots[1] :] *= self.learning_rate * (2 - self.learning_rate) / 4
+        return trees
+
+
+def _shared_options(settings: RandomForest | BoostedTrees) -> dict:
+    share = settings.column_share
+    return {
+        "featuresCol": VECTOR,
+        "labelCol": LABEL,
+        "maxDepth": settings.max_depth,
+        "minInstancesPerNode": settings.min_leaf,
+        "maxBins": settings.max_bins,
+        "featureSubsetStrategy": share if isinstance(share, str) else str(float(share)),
+    }
+
+
+def _grow_each(recipes: Sequence[RandomForest | BoostedTrees], train: DataFrame) -> list[Trees]:
+    """The trees of each recipe. Equal recipes are fitted once, and different ones side by side."""
+    distinct = {astuple(recipe): recipe for recipe in recipes}
+    vectors = training_vectors(train)
+    grown = concurrently(train.sparkSession, [partial(recipe._grow, vectors) for recipe in distinct.values()])
+    by_recipe = dict(zip(distinct, grown, strict=True))
+    return [by_recipe[astuple(recipe)] for recipe in recipes]
+
+
+def _with_predictions(df: DataFrame, models: Sequence[TreeEnsembleModel]) -> DataFrame:
+    """Add ``predictions``, an array with one entry per model."""
+    layout, (low, high) = layout_of(df), np.array([model.bounds for model in models]).T
+    readings = {}
+    for place, model in enumerate(models):
+        readings.setdefault(model.trees, {})[place] = Reading(model.weights, model.max_depth, model.min_split)
+
+    @F.arrow_udf("array<double>")
+    def predict(features: pa.Array) -> pa.Array:
+        values = np.empty((len(features), len(low)))
+        for trees, own in readings.items():
+            values[:, list(own)] = trees.predict(as_matrix(features), layout, list(own.values()))
+        return as_lists(values.clip(low, high))
+
+    return df.withColumn("predictions", predict("features"))

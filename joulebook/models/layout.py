@@ -30,6 +30,12 @@ class Layout:
         """The input column behind each entry of the ``features`` column."""
         return list(dict.fromkeys(self.sources))
 
+    @property
+    def entries(self) -> list[int]:
+        """For each feature, the entry of the ``features`` column that holds it."""
+        places = {name: place for place, name in enumerate(self.inputs)}
+        return [places[source] for source in self.sources]
+
     def without(self, columns: Sequence[str]) -> "Layout":
         """The layout that remains when some numeric inputs are left out."""
         gone = [place for place in range(self.n_numbers) if self.sources[place] in columns]
@@ -46,6 +52,22 @@ class Layout:
         matrix[rows, self.n_numbers + slots[rows, inputs]] = 1
         return matrix
 
+    def cross_products(self, features: pa.Array, others: np.ndarray) -> np.ndarray:
+        """The sums of products of all features and further columns, at a cost per row that no label adds to."""
+        packed, width = as_matrix(features), len(self.names) + others.shape[1]
+        numbers = np.column_stack([packed[:, : self.n_numbers], others])
+        places = np.r_[: self.n_numbers, len(self.names) : width]
+        slots = packed[:, self.n_numbers :].astype(int).T
+        # Unseen labels are summed in a spare row and column.
+        indicators, total = np.where(slots >= 0, slots + self.n_numbers, width), np.zeros((width + 1, width + 1))
+        total[np.ix_(places, places)] = numbers.T @ numbers
+        for own in indicators:
+            sums = np.stack([np.bincount(own, column, width + 1) for column in numbers.T])
+            total[places] += sums
+            total[:, places] += sums.T
+            np.add.at(total, (own, indicators), 1)
+        return total[:-1, :-1]
+
 
 def with_features(df: DataFrame, entries: Sequence[str], layout: Layout) -> DataFrame:
     """Add the ``features`` column from SQL for its numbers and slots."""

@@ -1,6 +1,6 @@
 """Cutting the feature space into regions that each fit into one task.
 
-Trees and nearest neighbours are local methods: what they say about a building depends on similar
+A search for nearest neighbours is local: what it says about a building depends on similar
 buildings only. So rows are shuffled into regions of bounded size, and the work is done region by
 region. A crowded region gets a router, learned from a sample of its rows, that sends all of them
 on to smaller regions. Each level multiplies the number of regions by up to some hundreds, so a few

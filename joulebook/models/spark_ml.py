@@ -1,65 +1,45 @@
-"""Spark ML's own boosting on the prepared features.
+"""Handing the prepared features to Spark ML."""
 
-Its trees span the whole table at any size, at the price of one pass per tree and level. Choose it
-when that matters more than time.
-"""
+import math
 
-from dataclasses import dataclass
-
-from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.models.base import LABEL, PREDICTION, Regressor, SavedModel
+from joulebook.models.base import LABEL
 from joulebook.models.layout import layout_of
+from joulebook.sources.folders import enable_checkpoints
 
 VECTOR = "feature_vector"
+PARTITION_ROWS = 250_000
+MIN_PARTITIONS = 2
 
 
 def with_vector(df: DataFrame) -> DataFrame:
-    """Add the features as the ``feature_vector`` that any Spark ML regressor takes."""
+    """Add the features as the ``feature_vector`` that any Spark ML regressor takes.
+
+    Indicators are declared binary, so that a tree can split on any of them, however rare.
+    """
     layout = layout_of(df)
-    n_numbers = layout.n_numbers
+    n_numbers, n_features = layout.n_numbers, len(layout.names)
     slots = f"slice(features, {n_numbers + 1}, size(features))"
     entry = f"if(_i < {n_numbers}, get(features, _i), double(array_contains({slots}, _i - {n_numbers}D)))"
-    dense = F.expr(f"transform(sequence(0, {len(layout.names) - 1}), _i -> {entry})")
-    return df.withColumn(VECTOR, array_to_vector(dense))
-
-
-@dataclass(eq=False)
-class VectorModel(SavedModel):
-    """A Spark ML model that reads ``feature_vector``."""
-
-    model: Model
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.model.transform(with_vector(dataset)).drop(VECTOR)
-
-
-@dataclass(eq=False)
-class GlobalBoostedTrees(Regressor):
-    """One sequence of gradient-boosted trees for all rows."""
-
-    n_trees: int = 300
-    learning_rate: float = 0.05
-    max_depth: int = 5
-    min_leaf: int = 2
-    row_share: float = 0.8
-    seed: int = 42
-
-    def _fit(self, dataset: DataFrame) -> VectorModel:
-        booster = GBTRegressor(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            predictionCol=PREDICTION,
-            maxIter=self.n_trees,
-            # Spark ML fits each tree to twice the residual.
-            stepSize=self.learning_rate / 2,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf,
-            subsamplingRate=self.row_share,
-            seed=self.seed,
-        )
-        return VectorModel(booster.fit(with_vector(dataset)))
+    dense = F.expr(f"transform(sequence(0, {n_features - 1}), _i -> {entry})")
+    places = {"numeric": range(n_numbers), "binary": range(n_numbers, n_features)}
+    kinds = {kind: [{"idx": place} for place in own] for kind, own in places.items() if own}
+    metadata = {"ml_attr": {"attrs": kinds, "num_attrs": n_features}}
+    return df.select("*", array_to_vector(dense).alias(VECTOR, metadata=metadata))
+
+
+def training_vectors(train: DataFrame) -> DataFrame:
+    """Vectors and labels as a checkpoint in the shared folder, which keeps the many passes of a fit light.
+
+    Spark ML draws rows by their position. The positions here follow from the rows alone, so a seed
+    fixes the model however the table is stored and however many cores there are.
+    """
+    if not (n_rows := train.count()):
+        raise ValueError("There are no rows to train on")
+    enable_checkpoints(train.sparkSession)
+    n_partitions = max(MIN_PARTITIONS, math.ceil(n_rows / PARTITION_ROWS))
+    arranged = train.repartition(n_partitions, LABEL, "features").sortWithinPartitions(LABEL, "features")
+    return with_vector(arranged).select(VECTOR, LABEL).checkpoint()

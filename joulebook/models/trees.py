@@ -1,158 +1,105 @@
-"""One regression tree on the rows of one region.
+"""Trees that Spark ML has fitted, kept as one array of nodes.
 
-Columns before ``n_numbers`` are split at a threshold. The others hold slot numbers, and testing
-one for equality is the same as splitting on its indicator.
+In this form a forest takes a fraction of the memory of Spark ML's objects and loads at once, and it
+can be read with fewer, shallower or coarser trees, so that one fit serves a whole grid of settings.
 """
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
-
-BINS = 64
-
-# The right child follows the left one; a leaf has ``left`` 0.
-NODE = np.dtype([("column", "i2"), ("test", "f4"), ("left", "i4"), ("value", "f4"), ("rows", "f4")])
-
-
-class Limits(NamedTuple):
-    """When a tree stops growing, and the share of the columns that each node may choose from."""
-
-    max_depth: int = 30
-    min_split: float = 2
-    min_leaf: float = 1
-    column_share: float = 1.0
-
-
-class TreeGrower:
-    """Bins a region's rows once and grows trees on them, a whole level at a time.
-
-    A split is rated by two sums, of weights and of weighted labels. They are carried as the real
-    and the imaginary part of one number, so that each step handles both in a single sweep.
-    """
-
-    def __init__(self, x: np.ndarray, n_numbers: int):
-        self.x, self.n_numbers = x, n_numbers
-        self.codes = np.column_stack([_binned(c, i < n_numbers).astype(np.uint8) for i, c in enumerate(x.T)])
-
-    def grow(self, y: np.ndarray, weights: np.ndarray, limits: Limits, random: np.random.Generator) -> np.ndarray:
-        """The nodes of a least-squares tree. A row's weight is how often it counts."""
-        rows, amounts = np.flatnonzero(weights), weights * (1 + 1j * y)
-        node, sums, levels = np.zeros(len(rows), np.intp), amounts.sum(keepdims=True), []
-        while len(sums):
-            level = np.zeros(len(sums), NODE)
-            level["rows"], level["value"] = sums.real, sums.imag / sums.real
-            levels.append(level)
-            may_split = np.flatnonzero((sums.real >= limits.min_split) & (np.bincount(node) > 1))
-            if len(levels) > limits.max_depth or not len(may_split):
-                break
-
-            rows, node = _within(may_split, len(sums), rows, node)
-            tried, histograms = self._histograms(rows, node, amounts.take(rows), limits.column_share, random)
-            found, column, code, sums = self._best_splits(tried, histograms, limits.min_leaf)
-            rows, node = _within(found, len(may_split), rows, node)
-            node, tests = self._children(rows, node, column, code)
-
-            parents = may_split[found]
-            level["column"][parents], level["test"][parents] = column, tests
-            level["left"][parents] = sum(map(len, levels)) + 2 * np.arange(len(found))
-        return np.concatenate(levels)
-
-    def _histograms(
-        self, rows: np.ndarray, node: np.ndarray, amounts: np.ndarray, share: float, random: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The columns that each node tries, and the amounts summed per node, column and bin."""
-        n_nodes, n_columns = node.max() + 1, self.x.shape[1]
-        n_tried = max(1, round(share * n_columns))
-        tried = np.tile(np.arange(n_columns), (n_nodes, 1))
-        if n_tried < n_columns:
-            tried = random.random(tried.shape).argsort(axis=1)[:, :n_tried].copy()
-            codes = self.codes.take(tried.take(node, axis=0) + (rows * n_columns)[:, None])
-        else:
-            codes = self.codes.take(rows, axis=0)
-
-        histograms, first_cell = np.zeros(tried.size * BINS, complex), node * (n_tried * BINS)
-        for place in range(n_tried):
-            np.add.at(histograms[place * BINS :], first_cell + codes[:, place], amounts)
-        return tried, histograms
-
-    def _best_splits(self, tried: np.ndarray, histograms: np.ndarray, min_leaf: float) -> tuple[np.ndarray, ...]:
-        """The nodes that can be split, each one's best column and bin, and the sums of their children."""
-        cells, n_tried = np.flatnonzero(histograms.real > 0), tried.shape[1]
-        sums, choice = histograms.take(cells), cells // BINS
-        code, column, owner = cells - choice * BINS, tried.take(choice), choice // n_tried
-        starts = np.flatnonzero(np.diff(choice, prepend=-1) > 0)
-        running = sums.cumsum()
-        running -= (running[starts] - sums[starts]).take(choice)
-        left = np.where(column < self.n_numbers, running, sums)
-        right = np.add.reduceat(sums, starts).take(choice) - left
-
-        allowed = (np.minimum(left.real, right.real) >= min_leaf) & (code < BINS - 1)
-        gain = np.where(allowed, left.imag**2 / left.real + right.imag**2 / right.real.clip(1), -1)
-        best = np.maximum.reduceat(gain, starts[::n_tried])
-        wins = np.flatnonzero(allowed & (gain == best.take(owner)))
-        wins = wins[np.diff(owner[wins], prepend=-1) > 0]
-        return owner[wins], column[wins], code[wins], np.column_stack([left[wins], right[wins]]).ravel()
-
-    def _children(
-        self, rows: np.ndarray, node: np.ndarray, column: np.ndarray, code: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's child node, and each node's test: a slot, or the middle between its sides."""
-        by_size, cells = column < self.n_numbers, rows * self.x.shape[1] + column.take(node)
-        beyond = self.codes.take(cells) - code.astype(np.int16).take(node)
-        right = (beyond > 0) | (beyond < 0) & ~by_size.take(node)
-        child = 2 * node + right
-
-        edges = np.full(2 * len(column), -np.inf, np.float32)
-        np.maximum.at(edges, child, self.x.take(cells) * (1 - 2 * right.astype(np.float32)))
-        last_left, first_right = edges[::2], -edges[1::2]
-        middle = np.minimum(last_left / 2 + first_right / 2, np.nextafter(first_right, last_left))
-        return child, np.where(by_size, middle, last_left)
-
-
-def leaves(tree: np.ndarray, x: np.ndarray, n_numbers: int, max_depth: int, min_split: float = 0) -> np.ndarray:
-    """The node at which each row ends. Tighter limits read the tree as if grown with those."""
-    column, high = tree["column"].astype(np.intp), tree["test"].copy()
-    low = np.where(column < n_numbers, -np.inf, high)
-    left = np.where(tree["rows"] >= min_split, tree["left"], 0).astype(np.intp)
-    at = np.zeros(len(x), np.intp)
-    rows, node = np.arange(len(x)), at
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import SparkSession
+
+from joulebook.models.layout import Layout
+from joulebook.sources.folders import scratch_path, scratch_scope
+
+# A row goes ``high`` if its number is above the threshold or its indicator is set. Children are counted
+# from their tree's root, and a leaf has none. ``reduction`` is the squared error that a split removes.
+NODE = np.dtype(
+    [("feature", "i4"), ("threshold", "f8"), ("low", "i4"), ("high", "i4"), ("value", "f8"), ("rows", "f4"),
+     ("reduction", "f4")]
+)
+
+_SET_GOES_LEFT = "split.numCategories > 0 AND array_contains(split.leftCategoriesOrThreshold, 1D)"
+_FROM_SAVED = (
+    "split.featureIndex AS feature",
+    "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+    f"if({_SET_GOES_LEFT}, rightChild, leftChild) AS low",
+    f"if({_SET_GOES_LEFT}, leftChild, rightChild) AS high",
+    "prediction AS value",
+    "rawCount AS rows",
+    "if(leftChild > 0, gain * impurityStats[0], 0D) AS reduction",
+)
+
+
+class Reading(NamedTuple):
+    """A prediction as the weighted sum of the first trees, each cut back to two limits."""
+
+    weights: Sequence[float]
+    max_depth: int
+    min_split: int = 2
+
+
+@dataclass(frozen=True, eq=False)
+class Trees:
+    """The nodes of all trees, tree after tree, and where each tree's root is."""
+
+    nodes: np.ndarray
+    roots: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """The trees of several ensembles, in order."""
+        starts = np.cumsum([0, *(len(part.nodes) for part in parts)])
+        roots = [start + part.roots for start, part in zip(starts, parts)]
+        return cls(np.concatenate([part.nodes for part in parts]), np.concatenate(roots))
+
+    def predict(self, packed: np.ndarray, layout: Layout, readings: Sequence[Reading]) -> np.ndarray:
+        """One column of predictions per reading, for rows of the ``features`` column."""
+        entry_of = np.array(layout.entries)
+        totals = np.zeros((len(readings), len(packed)))
+        for number, root in enumerate(self.roots):
+            by_limits = {}
+            for total, (weights, *limits) in zip(totals, readings, strict=True):
+                if number < len(weights):
+                    if (key := tuple(limits)) not in by_limits:
+                        by_limits[key] = _descend(self.nodes[root:], packed, entry_of, layout.n_numbers, *limits)
+                    total += weights[number] * by_limits[key]
+        return totals.T
+
+    def error_reductions(self, n_features: int, min_split: int) -> np.ndarray:
+        """The squared error that the splits on each feature remove."""
+        splits = self.nodes[(self.nodes["low"] > 0) & (self.nodes["rows"] >= min_split)]
+        return np.bincount(splits["feature"], splits["reduction"], n_features)
+
+
+def trees_of(spark: SparkSession, model: RandomForestRegressionModel | GBTRegressionModel) -> Trees:
+    """Take the nodes from the table in which Spark ML saves a model."""
+    with scratch_scope(spark):
+        path = scratch_path(spark)
+        model.write().session(spark).save(path)
+        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        table = saved.selectExpr("treeID", "id", *_FROM_SAVED).toArrow()
+    table, nodes = table.sort_by([("treeID", "ascending"), ("id", "ascending")]), np.empty(len(table), NODE)
+    for name in NODE.names:
+        nodes[name] = table[name].to_numpy()
+    return Trees(nodes, np.flatnonzero(table["id"].to_numpy() == 0))
+
+
+def _descend(
+    tree: np.ndarray, packed: np.ndarray, entry_of: np.ndarray, n_numbers: int, max_depth: int, min_split: int
+) -> np.ndarray:
+    """The value of the node at which each row ends."""
+    reached, moving = np.zeros(len(packed), np.intp), np.arange(len(packed))
     for _ in range(max_depth):
-        going_on = np.flatnonzero(left.take(node) > 0)
-        if not len(going_on):
+        nodes = tree.take(reached[moving])
+        goes_on = (nodes["low"] > 0) & (nodes["rows"] >= min_split)
+        if not goes_on.any():
             break
-        rows, node = rows.take(going_on), node.take(going_on)
-        values = x.take(rows * x.shape[1] + column.take(node))
-        at[rows] = node = left.take(node) + ((values < low.take(node)) | (values > high.take(node)))
-    return at
-
-
-def error_reductions(tree: np.ndarray, n_numbers: int, n_features: int) -> np.ndarray:
-    """By how much the splits on each feature lower the tree's sum of squared errors."""
-    splits = tree[tree["left"] > 0]
-    left, right = tree[splits["left"]], tree[splits["left"] + 1]
-    gains = left["rows"] / splits["rows"] * right["rows"] * (left["value"] - right["value"]) ** 2
-    feature = np.where(splits["column"] < n_numbers, splits["column"], n_numbers + splits["test"])
-    return np.bincount(feature.astype(np.intp), gains, n_features)
-
-
-def _binned(values: np.ndarray, by_size: bool) -> np.ndarray:
-    """Quantile bins for numbers; for slots, a bin each, with the rarest sharing the last."""
-    distinct, inverse, counts = np.unique(values, return_inverse=True, return_counts=True)
-    if not by_size:
-        return np.argsort(np.argsort(-counts, kind="stable")).clip(max=BINS - 1)[inverse]
-    if len(distinct) <= BINS:
-        return inverse
-    return ((np.cumsum(counts) - counts / 2) * BINS // len(values))[inverse]
-
-
-def _within(
-    kept: np.ndarray, n_nodes: int, rows: np.ndarray, node: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the kept nodes, with those nodes numbered from 0."""
-    if len(kept) == n_nodes:
-        return rows, node
-    numbers = np.full(n_nodes, -1)
-    numbers[kept] = np.arange(len(kept))
-    node = numbers.take(node)
-    staying = np.flatnonzero(node >= 0)
-    return rows.take(staying), node.take(staying)
+        moving, nodes = moving[goes_on], nodes.compress(goes_on)
+        entries, slots = packed[moving, entry_of[nodes["feature"]]], nodes["feature"] - n_numbers
+        is_high = np.where(slots < 0, entries > nodes["threshold"], entries == slots)
+        reached[moving] = np.where(is_high, nodes["high"], nodes["low"])
+    return tree["value"][reached]
