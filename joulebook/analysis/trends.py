@@ -7,7 +7,7 @@ from joulebook.functions.sql import all_known, banded, literal
 from joulebook.operators.joins import lookup
 from joulebook.operators.quantiles import medians
 from joulebook.operators.reshape import derive, summarize, summary_rows
-from joulebook.operators.staging import collect_at_most, local_frame, settle
+from joulebook.operators.staging import local_frame, settle
 
 ERAS = ("Pre-1950", "1950-1979", "1980-1999", "2000-2009", "2010-2016")
 AGE_GROUPS = ("New", "Mid-Aged", "Aged", "Old", "Very Old")
@@ -16,8 +16,6 @@ AGE_GROUPS = ("New", "Mid-Aged", "Aged", "Old", "Very Old")
 ERA = f"coalesce({banded('year_built', (1949, 1979, 1999, 2009), ERAS)}, {literal(ERAS[-1])})"
 MAPPABLE = "latitude != 0 AND longitude != 0 AND total_ghg > 0"
 
-MAX_YEARS = 20_000
-
 
 def age_group(reports: DataFrame) -> str:
     """SQL for the fifth of these reports' range of ages in which a building's age lies."""
@@ -85,7 +83,7 @@ def robust_trend(
 
     def by_year(weighted: DataFrame) -> np.ndarray:
         sums = summarize(weighted, ["year"], {"w": "sum(weight)", "total": "sum(weight * value)"})
-        found = sorted(collect_at_most(sums, MAX_YEARS, "distinct years"))
+        found = sorted(sums.collect())
         return np.array(found, np.float64).reshape(-1, 3).T
 
     years, counts, totals = by_year(derive(rows, {"weight": "1D"}))

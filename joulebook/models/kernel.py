@@ -5,6 +5,7 @@ combinations of the kernels of some hundred landmark rows (Williams and Seeger,
 row counts in the loss. Each pass over the table takes a Newton-like step for all settings at once.
 """
 
+import logging
 from collections import ChainMap, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,8 +23,10 @@ from joulebook.models.linear import Moments, moments_of
 from joulebook.operators.matrices import as_lists, sum_batches
 from joulebook.operators.staging import concurrently
 
-# The kink of the loss is rounded over this width, in units of the label.
-_SMOOTHING = 0.1
+logger = logging.getLogger(__name__)
+
+# The kink of the loss is rounded evenly on both sides, over a width of epsilon within these limits.
+_SMOOTHING = (1e-6, 0.1)
 _MAX_PASSES = 40
 # Passes end once a step promises less than this share of the objective.
 _TOLERANCE = 3e-3
@@ -129,6 +132,8 @@ def _fit_together(
         better = trial[0] < objective
         position, caution = position - better * step, np.where(better, caution, 2 * caution)
         current = [np.where(better, new, old) for new, old in zip(trial, current, strict=True)]
+    else:
+        logger.warning("The kernel model had not converged after %d passes", _MAX_PASSES)
 
     lines = zip(candidates, (basis @ position).T, strict=True)
     return {candidate: KernelModel(kernel, line[:-1], float(line[-1])) for candidate, line in lines}
@@ -164,10 +169,11 @@ def _loss_sums(
     """The gradient of the loss, then the loss and its curvature, summed over a batch."""
     columns = _design(layout, kernel, batch)
     misses = columns @ lines - batch[LABEL].to_numpy()[:, None]
-    beyond = np.maximum(np.abs(misses) - np.maximum(epsilon - _SMOOTHING / 2, 0), 0)
-    slope = np.minimum(beyond / _SMOOTHING, 1)
-    loss = slope * (beyond - slope * _SMOOTHING / 2)
-    curvature = ((slope > 0) & (slope < 1)) / _SMOOTHING
+    width = epsilon.clip(*_SMOOTHING)
+    beyond = np.maximum(np.abs(misses) - (epsilon - width / 2), 0)
+    slope = np.minimum(beyond / width, 1)
+    loss = slope * (beyond - slope * width / 2)
+    curvature = ((slope > 0) & (slope < 1)) / width
     return np.vstack([columns.T @ (np.sign(misses) * slope), loss.sum(axis=0), curvature.sum(axis=0)])
 
 

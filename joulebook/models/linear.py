@@ -86,8 +86,7 @@ def moments_of(train: DataFrame) -> Moments:
     layout = layout_of(train)
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
-        columns = _design(batch, layout)
-        return columns.T @ columns
+        return layout.cross_products(batch["features"], np.column_stack([np.ones(len(batch)), batch[LABEL]]))
 
     shape = (len(layout.names) + 2,) * 2
     return Moments(sum_batches(train.select("features", LABEL), products, shape))

@@ -2,7 +2,9 @@
 
 Training rows are grouped into small regions around k-means centres, level by level. A query visits
 the regions whose centres are nearest. How many it must visit depends on the data, so the search
-checks itself against an exact search for a few queries and widens until it is good enough.
+checks itself against an exact search for a few queries. While too many neighbours are missed, each
+query keeps what it has found and visits further regions, but only those within its own reach: a
+multiple of the distance to its k-th neighbour so far.
 """
 
 import math
@@ -30,6 +32,7 @@ MAX_CENTERS = 512
 CHECKED_QUERIES = 256
 
 _CHUNK_ROWS = 2_048
+_REACH_GROWTH = 1.25
 _FOUND_SCHEMA = (
     "digest_high bigint, digest_low bigint, neighbor_id bigint, neighbor_log double, distance double"
 )
@@ -58,26 +61,34 @@ class NeighborsModel(SavedModel):
         )
 
     def _search(self, points: DataFrame, layout: Layout) -> DataFrame:
+        wave = self._nearby_regions(points, layout, self.visits)
         if not self.routers:
-            return self._visit(points, layout, 1)
-        radii, visits = self._true_radii(points, layout), self.visits
-        while True:
-            found = stage(self._visit(points, layout, visits))
-            hit = "int(distance <= radius + 1e-6)"
-            recall = lookup(found, radii, POINT, "inner").selectExpr(f"avg({hit})").first()[0]
-            if recall is None or recall >= self.min_recall:
-                return found
-            visits *= 2
-
-    def _visit(self, points: DataFrame, layout: Layout, visits: int) -> DataFrame:
+            return self._best(self._matches(wave, layout))
+        radii, found = self._true_radii(points, layout), stage(self._best(self._matches(wave, layout)))
+        visited, visits, reach = wave.select(*POINT, "region"), self.visits, 1.0
+        while _recall(found, radii) < self.min_recall:
+            visits, reach = 2 * visits, reach * _REACH_GROWTH
+            beatable = summarize(found, POINT, {"reach": f"{reach} * max(distance)"}).where("reach > 0")
+            nearby = self._nearby_regions(stage(points.join(beatable, POINT)), layout, visits)
+            wave = stage(nearby.where("gap <= reach").join(visited, visited.columns, "anti"))
+            found = stage(self._best(self._matches(wave, layout).unionByName(found.drop("neighbor_rank"))))
+            visited = visited.unionByName(wave.select(*visited.columns))
+        return found
+
+    def _nearby_regions(self, points: DataFrame, layout: Layout, visits: int) -> DataFrame:
         queries = derive(points, {"region": "'0'", "gap": "0D"})
         for depth, level in enumerate(self.routers):
             routed = regions.advance(queries, level, partial(_route, layout, visits))
             if depth:
                 routed = top_k(routed, POINT, ["gap", "region"], visits).drop("place")
             queries = stage(routed)
-        found = regions.meet(queries, self.residents, partial(_match, layout, self.k), _FOUND_SCHEMA)
-        return top_k(found, POINT, ["distance", "neighbor_id"], self.k, "neighbor_rank")
+        return queries
+
+    def _matches(self, queries: DataFrame, layout: Layout) -> DataFrame:
+        return regions.meet(queries, self.residents, partial(_match, layout, self.k), _FOUND_SCHEMA)
+
+    def _best(self, matches: DataFrame) -> DataFrame:
+        return top_k(matches, POINT, ["distance", "neighbor_id"], self.k, "neighbor_rank")
 
     def _true_radii(self, points: DataFrame, layout: Layout) -> DataFrame:
         """The distance to the true k-th neighbour of a few queries, from one pass over all rows."""
@@ -116,6 +127,12 @@ class NearestNeighbors(Regressor):
         return NeighborsModel(self.k, max(self.visits, self.k), self.min_recall, routers, residents)
 
 
+def _recall(found: DataFrame, radii: DataFrame) -> float:
+    """The share of true neighbours among those found for the checked queries."""
+    hit = "int(distance <= radius + 1e-6)"
+    return lookup(found, radii, POINT, "inner").selectExpr(f"coalesce(avg({hit}), 1D)").first()[0]
+
+
 def _weighted_mean(window: str = "") -> str:
     """Neighbours at distance 0 decide alone; otherwise each weighs the inverse of its distance."""
     identical = f"avg(if(distance = 0, neighbor_log, NULL)) {window}"

@@ -1,13 +1,15 @@
-"""A small feed-forward network, trained in parallel by averaging.
+"""A small feed-forward network, trained by L-BFGS on the gradient over all rows.
 
-In each pass every partition runs Adam over its own rows, starting from the shared weights, and
-the results are averaged (McDonald, Hall and Mann, 2010). Only the weights travel.
+Each pass sums the exact gradient where the rows lie, and only the weights travel. The result thus
+depends on the rows and the seed, not on how the table is partitioned or how many cores there are.
 """
 
 import math
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,24 @@ from joulebook.functions.sql import literal, quoted
 from joulebook.models.base import LABEL, PREDICTION, Regressor, SavedModel
 from joulebook.models.layout import layout_of
 from joulebook.models.linear import moments_of
-from joulebook.operators.matrices import Batches, sum_partitions
-from joulebook.operators.staging import stage
+from joulebook.operators.matrices import sum_batches
 
-MIN_PARTITION_ROWS = 4_000
-MAX_PARTITION_ROWS = 500_000
+_REMEMBERED_STEPS = 20
+# An improvement counts from this share of the label's variance.
+_TOLERANCE = 1e-4
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
 
+class _Pass(NamedTuple):
+    """What one pass over the rows finds for some weights."""
+
+    weights: np.ndarray
+    loss: float
+    gradient: np.ndarray
+    held_back_error: float
+
+
 @dataclass(eq=False)
 class NetworkModel(SavedModel):
     """Rectified linear layers and one linear output, with all weights in one vector."""
@@ -51,85 +62,76 @@ class NeuralNetwork(Regressor):
 
     hidden: Sequence[int] = (128, 64)
     alpha: float = 1e-3
-    learning_rate: float = 2e-3
-    batch_size: int = 64
     max_passes: int = 1_000
     held_back: float = 0.1
-    patience: int = 5
+    patience: int = 10
     seed: int = 42
     id_column: str = "report_id"
 
     def _fit(self, dataset: DataFrame) -> NetworkModel:
-        moments = moments_of(dataset)
-        widths = [len(moments.mean_x), *self.hidden, 1]
-        # Robust scaling leaves long tails. Steps are taken as if those inputs had unit variance.
+        layout, moments = layout_of(dataset), moments_of(dataset)
+        widths, center = [len(moments.mean_x), *self.hidden, 1], moments.mean_x
+        # Robust scaling leaves long tails. Steps are taken as if inputs were centred and had unit variance at most.
         damping = 1 / np.sqrt(np.maximum(np.diag(moments.xx) / moments.n, 1))
-        rows = self._shuffled(dataset, int(moments.n))
-
-        state = np.zeros((3, sum((a + 1) * b for a, b in pairwise(widths))))
-        random = np.random.default_rng(self.seed)
-        for matrix, _ in _layers(state[0], widths):
+        draw = f"pmod(xxhash64('network', {self.seed}, {quoted(self.id_column)}), 10000)"
+        rows = dataset.selectExpr("features", LABEL, f"{draw} < 10000 * {literal(self.held_back)} AS held_back")
+
+        def evaluate(weights: np.ndarray) -> _Pass:
+            def summary(batch: pa.RecordBatch) -> np.ndarray:
+                x = (layout.expand(batch["features"]) - center) * damping
+                return _sums(weights, widths, x, batch[LABEL].to_numpy(), batch["held_back"].to_numpy(False))
+
+            total = sum_batches(rows, summary, (len(weights) + 4,))
+            counts, errors, penalised = total[-4:-2], total[-2:], weights.copy()
+            for _, biases in _layers(penalised, widths):
+                biases[:] = 0
+            n_rows, watched = max(counts[0], 1), int(counts[1] > 0)
+            loss = (errors[0] + self.alpha * penalised @ penalised) / (2 * n_rows)
+            return _Pass(weights, loss, (total[:-4] + self.alpha * penalised) / n_rows, errors[watched] / counts[watched])
+
+        start, random = np.zeros(sum((a + 1) * b for a, b in pairwise(widths))), np.random.default_rng(self.seed)
+        for matrix, _ in _layers(start, widths):
             matrix[:] = random.uniform(-1, 1, matrix.shape) / math.sqrt(sum(matrix.shape))
-        state[0, -1] = moments.mean_y
+        start[-1] = moments.mean_y
 
-        best, best_error, rate, stalled = state[0], math.inf, self.learning_rate, 0
-        for number in range(self.max_passes):
-            following, error = self._one_pass(rows, state, widths, damping, rate, number)
-            if error >= best_error - 1e-4 * moments.yy / moments.n:
-                stalled, rate = stalled + 1, rate / 2
+        best = self._minimise(evaluate, start, _TOLERANCE * moments.yy / moments.n)
+        first_matrix, first_biases = _layers(best, widths)[0]
+        first_matrix *= damping[:, None]
+        first_biases -= center @ first_matrix
+        return NetworkModel(widths, best)
+
+    def _minimise(self, evaluate: Callable[[np.ndarray], _Pass], start: np.ndarray, tolerance: float) -> np.ndarray:
+        """The weights with the least held-back error. A step that does not lower the loss is shortened."""
+        best = current = evaluate(start)
+        history, length, stalled = deque(maxlen=_REMEMBERED_STEPS), 1.0, 0
+        for _ in range(self.max_passes - 1):
+            step = -length * _scaled_by_curvature(current.gradient, history)
+            trial, stalled = evaluate(current.weights + step), stalled + 1
+            if trial.loss < current.loss:
+                if step @ (change := trial.gradient - current.gradient) > 0:
+                    history.append((step, change))
+                if trial.held_back_error < best.held_back_error - tolerance:
+                    best, stalled = trial, 0
+                current, length = trial, 1.0
             else:
-                stalled = 0
-            if error < best_error:
-                best, best_error = state[0], error
+                length /= 4
             if stalled == self.patience:
                 break
-            state = following
-        first_matrix, _ = _layers(best, widths)[0]
-        first_matrix *= damping[:, None]
-        return NetworkModel(widths, best)
+        return best.weights
 
-    def _shuffled(self, dataset: DataFrame, n_rows: int) -> DataFrame:
-        """The rows in random order, in partitions large enough to learn from."""
-        cores = dataset.sparkSession.sparkContext.defaultParallelism
-        busy = min(cores, n_rows // MIN_PARTITION_ROWS)
-        partitions = max(busy, math.ceil(n_rows / MAX_PARTITION_ROWS))
-        draw = f"xxhash64('network', {self.seed}, {quoted(self.id_column)})"
-        held_back = f"pmod({draw}, 10000) < 10000 * {literal(self.held_back)} AS held_back"
-        rows = dataset.selectExpr("features", LABEL, f"{draw} AS draw", held_back)
-        return stage(rows.repartition(partitions, "draw").sortWithinPartitions("draw").drop("draw"))
-
-    def _one_pass(
-        self,
-        rows: DataFrame,
-        state: np.ndarray,
-        widths: Sequence[int],
-        damping: np.ndarray,
-        rate: float,
-        number: int,
-    ) -> tuple[np.ndarray, float]:
-        """The averaged weights and Adam moments after a pass, and the error before it."""
-        layout, alpha, batch_size, seed = layout_of(rows), self.alpha, self.batch_size, self.seed
-
-        def learn(batches: Batches) -> np.ndarray:
-            own, random = state.astype(np.float32), np.random.default_rng([seed, number])
-            counts, errors = np.zeros(2), np.zeros(2)
-            for batch in batches:
-                x = (layout.expand(batch["features"]) * damping).astype(np.float32)
-                y = batch[LABEL].to_numpy().astype(np.float32)
-                held_back = batch["held_back"].to_numpy(zero_copy_only=False)
-                misses = _activations(_layers(state[0], widths), x)[-1].ravel() - y
-                counts += np.bincount(held_back, minlength=2)
-                errors += np.bincount(held_back, misses**2, 2)
-                order = random.permutation(np.flatnonzero(~held_back))
-                for start in range(0, len(order), batch_size):
-                    chosen = order[start : start + batch_size]
-                    _adam_step(own, _gradient(own[0], widths, x[chosen], y[chosen], alpha), rate)
-            return np.concatenate([counts[0] * own.ravel(), counts, errors])
-
-        total = sum_partitions(rows, learn, (state.size + 4,))
-        counts, errors = total[-4:-2], total[-2:]
-        watched = 1 if counts[1] else 0
-        return total[:-4].reshape(state.shape) / max(counts[0], 1), errors[watched] / counts[watched]
+
+def _scaled_by_curvature(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The two-loop recursion of L-BFGS, over the latest steps and the changes of gradient that they made."""
+    direction, shares = gradient.copy(), []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction -= shares[-1] * change
+    if history:
+        step, change = history[-1]
+        direction *= step @ change / (change @ change)
+    for (step, change), share in zip(history, reversed(shares), strict=True):
+        direction += (share - change @ direction / (step @ change)) * step
+    return direction
 
 
 def _layers(weights: np.ndarray, widths: Sequence[int]) -> Layers:
@@ -150,21 +152,14 @@ def _activations(layers: Layers, x: np.ndarray) -> list[np.ndarray]:
     return values
 
 
-def _gradient(
-    weights: np.ndarray, widths: Sequence[int], x: np.ndarray, y: np.ndarray, alpha: float
-) -> np.ndarray:
+def _sums(weights: np.ndarray, widths: Sequence[int], x: np.ndarray, y: np.ndarray, held_back: np.ndarray) -> np.ndarray:
+    """The gradient over the rows that train; then the counts and squared errors of those and of the held-back."""
     layers, gradient = _layers(weights, widths), np.empty_like(weights)
     *inputs, output = _activations(layers, x)
-    blame = output - y[:, None]
+    misses = output.ravel() - y
+    blame = (misses * ~held_back)[:, None]
     steps = zip(inputs, layers, _layers(gradient, widths), strict=True)
     for below, (matrix, _), (for_matrix, for_biases) in reversed(list(steps)):
-        for_matrix[:], for_biases[:] = below.T @ blame + alpha * matrix, blame.sum(axis=0)
+        for_matrix[:], for_biases[:] = below.T @ blame, blame.sum(axis=0)
         blame = blame @ matrix.T * (below > 0)
-    return gradient / len(x)
-
-
-def _adam_step(state: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-    weights, mean, square = state
-    mean += 0.1 * (gradient - mean)
-    square += 0.01 * (gradient * gradient + 1e-12 - square)
-    weights -= rate * mean / np.sqrt(square)
+    return np.concatenate([gradient, np.bincount(held_back, minlength=2), np.bincount(held_back, misses**2, 2)])

@@ -18,12 +18,11 @@ from joulebook.operators.joins import lookup
 from joulebook.operators.ordering import number_rows
 from joulebook.operators.quantiles import QUARTILES, medians, quantiles
 from joulebook.operators.reshape import derive, expand, summarize
-from joulebook.operators.staging import collect_at_most, concurrently, settle
+from joulebook.operators.staging import concurrently, settle
 from joulebook.schema import PROPERTY_TYPE
 
 SCALINGS = ("standard", "robust", "none")
 MISSING_LABEL = "missing"
-MAX_INDICATORS = 2_000
 
 
 @dataclass(eq=False)
@@ -202,9 +201,7 @@ class Preparation(Learner):
             [lambda: self._fit_numbers(dataset), lambda: self._fit_labels(dataset)],
         )
         plain = [*self.numbers, *self.flags]
-        slots = []
-        if label_steps:
-            slots = sorted(collect_at_most(label_steps[-1].vocabulary, MAX_INDICATORS, "labels"))
+        slots = sorted(label_steps[-1].vocabulary.collect()) if label_steps else []
         layout = Layout(
             plain + [f"{self.labels[slot.input]}={slot.label}" for slot in slots],
             plain + [self.labels[slot.input] for slot in slots],

@@ -56,14 +56,6 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a result that a method needs in memory, or fail if it is larger than it can handle."""
-    rows = df.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"More than {limit:,} {what}")
-    return rows
-
-
 def spread(df: DataFrame, key: str, by_size: bool = False) -> DataFrame:
     """Share a scan among all cores if it would leave most of them idle; else leave it as it is.
 

@@ -1,19 +1,31 @@
 """The regressors: optimality conditions for the linear ones, held-out accuracy for the others."""
 
+from functools import partial
+
 import numpy as np
+import pandas as pd
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 
 from joulebook.models import ensembles, neighbors, regions, runs
 from joulebook.models.catalog import regressor
-from joulebook.models.layout import Layout, layout_of, with_features
+from joulebook.models.layout import Layout, layout_of, long_form, with_features
 from joulebook.models.linear import moments_of
-from joulebook.models.spark_ml import VECTOR, with_vector
+from joulebook.models.preparation import Preparation
+from joulebook.models.spark_ml import VECTOR, training_vectors, with_vector
 from joulebook.models.training import TEST, TRAIN, training_data
-from joulebook.models.trees import Limits, TreeGrower, leaves
+from joulebook.operators.staging import stage
 from joulebook.settings import DEFAULTS
 from joulebook.sources.tables import read_reports
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, start_all
+
+# Models with changes to their usual settings, and how far their test error may exceed that of ridge.
+ALLOWANCES = {
+    "boosted_trees": ({}, 1.15),
+    "forest": ({}, 1.35),
+    "neural_net": ({}, 1.25),
+    "svr": ({"cost": 10.0, "gamma": "auto"}, 1.25),
+}
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +53,22 @@ def ridge_error(prepared):
     return prepared.fit(regressor("ridge")).test_metrics().mae
 
 
+@pytest.fixture(scope="module")
+def fits(prepared):
+    chosen = {name: regressor(name, **changes) for name, (changes, _) in ALLOWANCES.items()}
+    yield from start_all({name: partial(prepared.fit, model) for name, model in chosen.items()})
+
+
+def depths(trees):
+    found = []
+    for tree in np.split(trees.nodes, trees.roots[1:]):
+        level, depth = tree[:1], 0
+        while len(level := level[level["low"] > 0]):
+            level, depth = tree[np.append(level["low"], level["high"])], depth + 1
+        found.append(depth)
+    return found
+
+
 def arrays(rows):
     table = rows.toArrow().sort_by("report_id")
     return layout_of(rows).expand(table["features"]), table["actual_log"].to_numpy()
@@ -100,57 +128,77 @@ def test_huber_is_close_to_its_minimum(prepared, train):
     assert loss_and_scale(y - x @ model.weights - model.intercept)[0] <= 1.00005 * loss_and_scale(errors)[0]
 
 
-@pytest.mark.parametrize(
-    ("name", "settings", "allowance"),
-    [
-        ("forest", {}, 1.35),
-        ("boosted_trees", {}, 1.15),
-        ("global_boosting", {"n_trees": 12, "learning_rate": 0.5}, 1.35),
-        ("neural_net", {}, 1.25),
-        ("svr", {"cost": 10.0, "gamma": "auto"}, 1.25),
-    ],
-)
-def test_held_out_accuracy_survives_saving(data, prepared, ridge_error, workspace, name, settings, allowance):
-    runs.save_model(workspace, name, prepared.fit(regressor(name, **settings)).pipeline)
+@pytest.mark.parametrize("name", ALLOWANCES)
+def test_held_out_accuracy_survives_saving(data, fits, ridge_error, workspace, name):
+    runs.save_model(workspace, name, fits[name].result().pipeline)
     tested = runs.load_model(workspace, name).transform(data.rows.where(TEST)).toPandas()
     assert tested.predicted_log.notna().all()
-    assert (tested.actual_log - tested.predicted_log).abs().mean() <= allowance * ridge_error
-
-
-def test_a_tree_finds_the_best_split_and_fits_its_rows():
-    random = np.random.default_rng(0)
-    x = np.column_stack([random.permutation(60), random.integers(0, 9, 60), random.integers(0, 4, 60)])
-    x, y = x.astype(np.float32), 3.0 * (x[:, 2] == 2) + random.normal(size=60)
-    grower = TreeGrower(x, n_numbers=2)
+    assert (tested.actual_log - tested.predicted_log).abs().mean() <= ALLOWANCES[name][1] * ridge_error
 
-    def squared_errors(limits):
-        tree = grower.grow(y, np.ones(60), limits, random)
-        return ((y - tree["value"][leaves(tree, x, 2, limits.max_depth)]) ** 2).sum()
 
-    splits = [x[:, i] <= value for i in (0, 1) for value in x[:, i]] + [x[:, 2] == slot for slot in range(4)]
-    best = min(sum(y[side].var() * side.sum() for side in (left, ~left)) for left in splits if not left.all())
-    assert squared_errors(Limits(max_depth=1)) == pytest.approx(best)
-    assert squared_errors(Limits()) == pytest.approx(0, abs=1e-10)
-    assert grower.grow(y, np.ones(60), Limits(min_leaf=7), random)["rows"].min() >= 7
+def test_boosting_is_one_sequence_of_shallow_trees_over_all_rows(fits, moments):
+    trees = fits["boosted_trees"].result().model.trees
+    assert (len(trees.roots), max(depths(trees))) == (300, 5)
+    assert trees.nodes["rows"][trees.roots] == pytest.approx(0.8 * moments.n, rel=0.05)
 
 
-def test_a_forest_of_many_regions_stays_accurate(prepared, ridge_error, monkeypatch):
-    monkeypatch.setattr(ensembles, "REGION_ROWS", 700)
-    monkeypatch.setattr(regions, "ROUTER_SAMPLE", 600)
-    monkeypatch.setattr(regions, "BLOCK_ROWS", 100)
-    fitted = prepared.fit(regressor("forest", n_trees=40))
-    assert fitted.model.trees.select("region").distinct().count() >= 5 * ensembles.FOREST_TEAMS
-    assert fitted.test_metrics().mae <= 1.35 * ridge_error
+def test_each_tree_of_a_forest_has_its_own_bootstrap_and_scoring_needs_no_shuffle(fits, prepared, moments, capsys):
+    fitted, layout = fits["forest"].result(), prepared.preparation.layout
+    roots = fitted.model.trees.nodes[fitted.model.trees.roots]
+    assert len(set(roots["value"])) == 100
+    assert roots["rows"] == pytest.approx(moments.n, rel=0.1)
+    fitted.predictions().explain()
+    assert "Exchange" not in capsys.readouterr().out
 
-    layout = prepared.preparation.layout
     shares = fitted.model.importances(layout)
     assert shares.sum() == pytest.approx(1)
     assert layout.names[shares.argmax()] in ("log_gfa", "surface_per_building", "has_gas")
 
 
+def test_kept_trees_predict_what_spark_ml_predicts(prepared):
+    train, test = prepared.rows.where(TRAIN), prepared.rows.where(TEST)
+    own = regressor("boosted_trees", n_trees=3, learning_rate=0.5, max_depth=7).fit(train.repartition(3))
+    options = {"maxIter": 3, "stepSize": 0.25, "maxDepth": 7, "minInstancesPerNode": 2, "maxBins": 64, "seed": 42}
+    built_in = GBTRegressor(featuresCol=VECTOR, labelCol="actual_log", subsamplingRate=0.8, **options)
+    both = built_in.fit(training_vectors(train)).transform(with_vector(own.transform(test)))
+    found, expected = np.array(both.select("predicted_log", "prediction").collect()).T
+    assert found == pytest.approx(expected, abs=1e-9)
+
+
 @pytest.mark.parametrize("name", ["forest", "boosting"])
-def test_shared_trials_equal_separate_fits(prepared, name):
+def test_trees_learn_a_signal_on_the_rarest_of_many_labels(spark, name):
+    label = "format_string('%03d', if(id < 10, 80, id % 100 + int(id % 100 = 80))) AS label"
+    rows = spark.range(3_000).selectExpr(label).selectExpr("label", "10D * int(label = '080') AS actual_log")
+    rows = Preparation([], ["label"], group=None).fit(rows).transform(rows)
+    model = regressor(name, n_trees=2, max_depth=2, column_share=1.0).fit(rows)
+    assert max(depths(model.trees)) <= 2
+    assert model.transform(rows).where("abs(predicted_log - actual_log) > 1e-9").isEmpty()
+
+
+def test_thousands_of_labels_reach_the_matrix_and_the_ridge_model(spark):
+    rows = spark.range(9_000, numPartitions=1).selectExpr("id", "string(id % 3000) AS label", "id % 3 - 1D AS actual_log")
+    rows = Preparation([], ["label"], group=None).fit(rows).transform(rows)
+    assert long_form(rows, ["id"]).select("feature").distinct().count() == 3_000
+    predicted = regressor("ridge").fit(rows).transform(rows)
+    assert predicted.where("abs(predicted_log - 0.75 * actual_log) > 1e-6").isEmpty()
+
+
+def test_the_network_is_the_same_on_any_partitioning(prepared):
+    train, network = prepared.rows.where(TRAIN), regressor("neural_net", max_passes=12)
+    two, four = (network.fit(stage(train.repartition(n_parts))).weights for n_parts in (2, 4))
+    assert two == pytest.approx(four, abs=1e-9)
+
+
+def test_the_kernel_model_tells_small_margins_apart(prepared):
+    candidates = [regressor("svr", epsilon=epsilon, n_landmarks=64) for epsilon in (0.01, 0.05)]
+    narrow, wider = candidates[0].fit_all(candidates, prepared.rows.where(TRAIN))
+    assert np.abs(narrow.weights - wider.weights).max() > 1e-3
+
+
+@pytest.mark.parametrize("name", ["forest", "boosting"])
+def test_shared_trials_equal_separate_fits(prepared, monkeypatch, name):
     shared = {"column_share": 1.0, "min_leaf": 30}
+    monkeypatch.setattr(ensembles, "TREES_PER_FIT", 3)
     small = regressor(name, n_trees=3, max_depth=2, **shared)
     candidates = [regressor(name, n_trees=9, max_depth=4, **shared), small]
     train, test = prepared.rows.where(TRAIN), prepared.rows.where(TEST)
@@ -178,13 +226,33 @@ def test_neighbours_are_nearly_all_true_ones(prepared, train, monkeypatch):
     assert found.predicted_log.to_numpy()[::9] == pytest.approx(np.average(y[chosen], axis=1, weights=weights))
 
 
-@pytest.mark.parametrize("name", ["boosting", "knn"])
-def test_a_flood_of_copies_needs_no_large_region(spark, monkeypatch, name):
-    monkeypatch.setattr(ensembles, "REGION_ROWS", 100)
+def test_a_widened_search_visits_no_region_twice_and_its_work_follows_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "REGION_ROWS", 100)
+    waves, matches, pairs_per_query = [], neighbors.NeighborsModel._matches, []
+
+    def recorded(model, queries, layout):
+        waves.append(queries.select(*regions.POINT, "region").toPandas())
+        return matches(model, queries, layout)
+
+    monkeypatch.setattr(neighbors.NeighborsModel, "_matches", recorded)
+    for n_rows in (1_000, 4_000):
+        waves.clear()
+        rows = spark.range(n_rows).selectExpr("id AS report_id", "0D AS actual_log")
+        rows = with_features(rows, [f"xxhash64(id, {axis}) / 1e18" for axis in range(3)], Layout([*"xyz"], [*"xyz"], 3))
+        model = regressor("knn", k=2, visits=1, min_recall=1.0).fit(rows)
+        model.transform(rows)
+        visits = pd.concat(waves)
+        assert len(waves) > 1
+        assert not visits.duplicated().any()
+        pairs_per_query.append(visits.region.map(dict(model.residents.groupBy("region").count().collect())).sum() / n_rows)
+    assert pairs_per_query[1] < 1.6 * pairs_per_query[0]
+
+
+def test_a_flood_of_copies_needs_no_large_region(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "REGION_ROWS", 100)
     rows = spark.range(5000).selectExpr("id AS report_id", "double(least(id, 20)) AS actual_log")
     rows = with_features(rows, ["actual_log"], Layout(["x"], ["x"], 1))
-    model = regressor(name).fit(rows)
+    model = regressor("knn").fit(rows)
     assert not model.routers
     predictions = model.transform(rows).toPandas()
     assert predictions.predicted_log.to_numpy() == pytest.approx(predictions.actual_log.to_numpy(), abs=0.01)
