@@ -31,28 +31,24 @@ def score_outliers(
 
     A group with fewer than ``min_group_size`` values says too little, so its scores and flags
     are 0. Rows without a group get null scores and no flags. The statistics of all columns come
-    from one aggregation and are joined back, so the rows themselves are not shuffled. Both kinds
-    of limit are turned into bounds on the raw value, which leaves two comparisons per flag.
+    from one aggregation and are joined back, so the rows themselves are not shuffled.
     """
     if not (zscore_columns or iqr_columns):
         return df
-    limits = {f"far_{name}": (name, _zscore_bounds(name, zscore_limit)) for name in zscore_columns}
-    for name in iqr_columns:
-        quartiles = _figure("quartiles", name)
-        limits[f"iqr_{name}"] = name, fences(f"{quartiles}[0]", f"{quartiles}[1]", multiplier)
-
     bounds, results = {}, {}
-    for result, (name, (low, high)) in limits.items():
-        telling, value = f"{_figure('size', name)} >= {min_group_size}", quoted(name)
-        bounds[f"_low_{result}"] = f"if({telling}, {low}, NULL)"
-        bounds[f"_high_{result}"] = f"if({telling}, {high}, NULL)"
-        results[result] = flag(f"{value} < {_figure('low', result)} OR {value} > {_figure('high', result)}")
     for name in zscore_columns:
         score = f"({_log_of(name)} - {_figure('mean', name)}) / {_figure('std', name)}"
         results[f"z_{name}"] = f"if({_figure('size', name)} < {min_group_size}, 0D, {score})"
+    for name in iqr_columns:
+        quartiles, telling = _figure("quartiles", name), f"{_figure('size', name)} >= {min_group_size}"
+        for side, fence in zip(("low", "high"), fences(f"{quartiles}[0]", f"{quartiles}[1]", multiplier), strict=True):
+            bounds[f"_{side}_{name}"] = f"if({telling}, {fence}, NULL)"
+        results[f"iqr_{name}"] = flag(f"{quoted(name)} NOT BETWEEN {_figure('low', name)} AND {_figure('high', name)}")
 
     statistics = settle(derive(_group_statistics(df, group, zscore_columns, iqr_columns), bounds))
-    return derive(lookup(df, statistics, [group]), results).drop(*statistics.drop(group).columns)
+    scored = derive(lookup(df, statistics, [group]), results).drop(*statistics.drop(group).columns)
+    far = {f"far_{name}": flag(f"abs({quoted(f'z_{name}')}) > {literal(zscore_limit)}") for name in zscore_columns}
+    return derive(scored, far)
 
 
 def approximate_fences(
@@ -103,12 +99,6 @@ def _group_statistics(
     return quantiles(grouped, [group], series, (0.25, 0.75), also=moments)
 
 
-def _zscore_bounds(column: str, limit: float) -> tuple[str, str]:
-    """The raw values at which the z-score reaches the limit. No log value lies below 0."""
-    mean, reach = _figure("mean", column), f"{literal(limit)} * {_figure('std', column)}"
-    return f"if({mean} > {reach}, expm1({mean} - {reach}), NULL)", f"expm1({mean} + {reach})"
-
-
 def _log_of(column: str) -> str:
     return f"log1p({at_least(quoted(column), 0.0)})"
 

@@ -1,10 +1,10 @@
 """Exact quantiles by group, without ever holding a large group in one task.
 
 Spark's ``percentile`` keeps all distinct values of a group in memory, and ``approx_percentile``
-is not exact. Here group sizes are counted first. A small group is sorted in a task. A large one
-is searched with histograms: each pass counts the values per bucket, keeps only the buckets that
-hold a wanted rank and divides those further. Only counts are shuffled. Two or three passes
-usually reach single values, and no group needs more than about five.
+is not exact. Here group sizes are counted first, together with any other figures wanted. If all
+groups are small, each is sorted in a task. Otherwise they are searched with histograms: each pass
+counts the values per bucket, keeps only the buckets that hold a wanted rank and divides those further.
+Only counts are shuffled. Two passes usually reach single values, and no group needs more than about five.
 """
 
 import math
@@ -86,22 +86,16 @@ def _find(
     df: DataFrame, keys: Sequence[str], series: Sequence[str], ranks: Ranks, also: Mapping[str, str]
 ) -> DataFrame:
     """One row per group with ``_found``: each series' count ``n`` and its ``picks`` at the ranks."""
-    sizes = summarize(df, keys, {"_group_rows": "count(1)"})
-    large = settle(sizes.where(f"_group_rows > {SORTABLE_ROWS}"))
-    if large.isEmpty():
-        return _by_sorting(df, keys, series, ranks, also)
-    if not keys:
-        parts = _by_histograms(df, [], series, ranks)
-        if also:
-            parts = parts.unionByName(summarize(df, [], also), allowMissingColumns=True)
-        return summarize(parts, [], {name: f"first({quoted(name)}, true)" for name in parts.columns})
-
-    tagged = lookup(df, large, keys)
-    searched = _by_histograms(tagged.where("_group_rows IS NOT NULL"), keys, series, ranks)
-    in_small_groups = [f"if(_group_rows IS NULL, {value}, NULL)" for value in series]
-    groups = _by_sorting(tagged, keys, in_small_groups, ranks, also)
-    groups = lookup(groups, settle(searched.withColumnRenamed("_found", "_searched")), keys)
-    return derive(groups, {"_found": "coalesce(_searched, _found)"}).drop("_searched")
+    figures = settle(summarize(df, keys, {"_group_rows": "count(1)", **also}))
+    if not figures.where(f"_group_rows > {SORTABLE_ROWS}").isEmpty():
+        parts = _by_histograms(df, keys, series, ranks).unionByName(figures, allowMissingColumns=True)
+        # The search knows nothing of a group without values, which must still get an entry per series.
+        each = ", ".join(f"first(_found, true)[{place}]" for place in range(len(series)))
+        others = {name: f"first({quoted(name)}, true)" for name in also}
+        return summarize(parts, keys, {"_found": f"array({each})", **others})
+    if also and keys:
+        return lookup(_by_sorting(df, keys, series, ranks, {}), figures, keys).drop("_group_rows")
+    return _by_sorting(df, keys, series, ranks, also)
 
 
 def _by_sorting(

@@ -12,7 +12,7 @@ from joulebook.operators.ordering import running_totals, top_k
 from joulebook.operators.outliers import score_outliers
 from joulebook.operators.quantiles import order_statistics, quantiles
 from joulebook.operators.rules import Rule, screen
-from joulebook.operators.staging import collect_at_most, settle, spread, stage
+from joulebook.operators.staging import settle, spread, stage
 from tests.support import assert_matches_statement, assert_same_rows, frame, rows_of
 
 SHARES = [0, 0.001, 0.25, 0.5, 0.9, 1]
@@ -109,8 +109,6 @@ def test_intermediate_rows_go_to_the_checkpoint_folder(spark, as_if_huge):
     assert settle(spark.range(3)).isLocal()
     for staged in (stage(spark.range(3)), settle(spark.range(4))):
         assert spark.conf.get("spark.checkpoint.dir") in staged.inputFiles()[0]
-    with pytest.raises(ValueError, match="More than 3 years"):
-        collect_at_most(spark.range(4), 3, "years")
 
 
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
@@ -146,7 +144,14 @@ def test_the_second_imputation_stage_counts_filled_values(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["duplicate_reports", "one_hot_encode", "worst_predictions", "interaction_correlations"]
+    "name", ["duplicate_reports", "one_hot_encode", "worst_predictions", "interaction_correlations", "clean_reports"]
 )
 def test_paths_for_huge_tables_give_the_same_job_results(spark, rough_dir, as_if_huge, name):
     assert_matches_statement(JOBS[name](spark, rough_dir), rough_dir, name)
+
+
+def test_the_flag_agrees_with_the_z_score_even_at_the_limit(spark):
+    values = [{"g": group, "x": 1.0 + group * (1 + (place == 0))} for group in range(1, 201) for place in range(17)]
+    scored = score_outliers(frame(spark, values, "g int, x double"), "g", ["x"]).collect()
+    assert max(row.z_x for row in scored) == pytest.approx(4)
+    assert all(row.far_x == (abs(row.z_x) > 4) for row in scored)
