@@ -1,7 +1,7 @@
 """Running the cleaning steps in their configured order, and publishing what each of them did."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,6 @@ from joulebook.functions.digests import fingerprint
 from joulebook.functions.sql import literal
 from joulebook.operators.reshape import derive
 from joulebook.operators.rules import Screening
-from joulebook.operators.staging import concurrently
 from joulebook.schema import CLEANED
 from joulebook.settings import CleaningSettings
 from joulebook.sources.history import record_output
@@ -20,9 +19,8 @@ from joulebook.sources.workspace import Workspace
 
 @dataclass(frozen=True)
 class CleaningRun:
-    """The reports as filed, the outcome of each step by name, and the rows that pass them all."""
+    """The outcome of each step by name, and the rows that pass them all."""
 
-    filed: DataFrame
     steps: Mapping[str, Screening]
     cleaned: DataFrame
 
@@ -35,45 +33,41 @@ class CleaningRun:
         return _stacked({name: step.audit() for name, step in self.steps.items()})
 
     def publish(self, workspace: Workspace) -> DataFrame:
-        """Publish the steps and the cleaned table, enter that in the load history and return it."""
-        measures = {"fingerprint": fingerprint(self.cleaned.columns)}
-        publish_cleaned = partial(workspace.publish, CLEANED, self.cleaned, measures=measures)
-        stored, _ = concurrently(workspace.spark, [publish_cleaned, partial(self.publish_steps, workspace)])
+        """Publish the cleaned table, enter it in the load history and return it."""
+        stored = workspace.publish(CLEANED, self.cleaned, measures={"fingerprint": fingerprint(self.cleaned.columns)})
         record_output(workspace, CLEANED)
         return stored
 
-    def publish_steps(self, workspace: Workspace, folder: str = "steps") -> None:
-        """Publish each step's rows, partitioned into kept and removed, with its counts as metadata."""
-        entering = [self.filed, *(step.kept for step in self.steps.values())]
-        writes = [
-            partial(_publish_step, workspace, f"{folder}/{name}", step, len(entering[place].columns))
-            for place, (name, step) in enumerate(self.steps.items())
-        ]
-        concurrently(workspace.spark, writes)
-
 
 def run_cleaning(
-    reports: DataFrame, settings: CleaningSettings, known_steps: Mapping[str, Step] = STEPS
+    reports: DataFrame,
+    settings: CleaningSettings,
+    known_steps: Mapping[str, Step] = STEPS,
+    workspace: Workspace | None = None,
+    folder: str = "steps",
 ) -> CleaningRun:
     """Apply the configured steps, each to the rows and values that the one before leaves.
 
-    Group statistics are computed here. The outcomes are then plans that need a single scan each.
+    With a workspace, each step is published below ``folder`` and the next reads its stored rows, so
+    no step is computed twice. Without one, the outcomes are plans that need a single scan each.
     """
     unknown = [name for name in settings.steps if name not in known_steps]
     if unknown:
         raise ValueError(f"Unknown cleaning steps {unknown}; choose from {list(known_steps)}")
     rows, steps = reports, {}
     for name in settings.steps:
-        steps[name] = known_steps[name](rows, settings)
+        step = known_steps[name](rows, settings)
+        steps[name] = _published(workspace, f"{folder}/{name}", step, len(rows.columns)) if workspace else step
         rows = steps[name].kept
-    return CleaningRun(reports, steps, rows)
+    return CleaningRun(steps, rows)
 
 
-def _publish_step(workspace: Workspace, name: str, step: Screening, columns_before: int) -> None:
+def _published(workspace: Workspace, name: str, step: Screening, columns_before: int) -> Screening:
+    """Store a step's rows, partitioned into kept and removed, with its counts as metadata."""
     counts = dict(step.SIZES)
     for rule in step.rules:
         counts |= {f"{kind}: {rule.reason}": count for kind, count in rule.counters().items()}
-    workspace.publish(
+    stored = workspace.publish(
         name,
         derive(step.rows, {"outcome": "if(reason IS NULL, 'kept', 'removed')"}),
         partition_by=["outcome"],
@@ -82,6 +76,7 @@ def _publish_step(workspace: Workspace, name: str, step: Screening, columns_befo
         columns_after=len(step.kept.columns),
         **step.details,
     )
+    return replace(step, rows=stored.drop("outcome"))
 
 
 def _stacked(by_step: Mapping[str, DataFrame]) -> DataFrame:

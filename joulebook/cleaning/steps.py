@@ -9,7 +9,6 @@ from joulebook.operators.imputation import fit_cascade
 from joulebook.operators.outliers import score_outliers
 from joulebook.operators.reshape import derive
 from joulebook.operators.rules import Rule, Screening, screen
-from joulebook.operators.staging import stage
 from joulebook.schema import PROPERTY_TYPE, source_names
 from joulebook.settings import CleaningSettings, OutlierSettings
 
@@ -101,9 +100,7 @@ def screen_compliance(reports: DataFrame, settings: CleaningSettings) -> Screeni
     )
     imputed = {}
     if settings.impute:
-        # The medians take several passes, which should not repeat the earlier steps.
-        donors = stage(rows.where(trusted).select(PROPERTY_TYPE, *IMPUTED_COLUMNS))
-        rows, imputed = impute_reports(rows, donors, where=trusted)
+        rows, imputed = impute_reports(rows, rows.where(trusted), where=trusted)
     unfilled = [name for name in source_names() if not imputed.get(name)]
     rows = derive(rows, {"n_null": count_true(f"{name} IS NULL" for name in unfilled)})
     rules = [

@@ -23,6 +23,8 @@ from joulebook.plans import (
 )
 from joulebook.session import build_session
 from joulebook.settings import load_settings
+from joulebook.sources.downloads import load_download
+from joulebook.sources.tables import is_csv_file
 from joulebook.sources.workspace import Workspace
 
 _AREAS = (
@@ -77,6 +79,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
     try:
+        if args.out and "out_dir" not in accepted and is_csv_file(args.data):
+            load_download(Workspace(spark, args.out), args.data)
         result = job(spark, args.data, **options)
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{args.job}: {error}\n")

@@ -4,6 +4,7 @@ import secrets
 from dataclasses import asdict
 from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
@@ -98,9 +99,26 @@ def best_record(workspace: Workspace, experiment: str) -> Row:
     return record
 
 
+def publish_best(workspace: Workspace, record: Row) -> None:
+    """Copy the model of a record of :func:`best_runs`, so that it outlives its run. The record goes with it."""
+    fields = {name: record[name] for name in ("experiment", "run_id", "model_name", "r2", "mae", "rmse")}
+    name = best_model_name(record.experiment)
+    save_model(workspace, name, load_model(workspace, record.saved_model), published_as=name, **fields)
+
+
+def best_model_name(experiment: str) -> str:
+    """The output under which an experiment's best model is published."""
+    return f"best_model/{quote(experiment, safe='')}"
+
+
 def load_best_model(workspace: Workspace, experiment: str) -> PipelineModel:
-    """The model that an experiment's published record points to."""
-    record = best_record(workspace, experiment)
-    if record.saved_model is None:
-        raise FileNotFoundError(f"Run {record.run_id} of {experiment} has no saved model")
-    return load_model(workspace, record.saved_model)
+    """The published copy of an experiment's best model."""
+    return load_model(workspace, best_model_name(experiment))
+
+
+def load_latest_run(workspace: Workspace, run_name: str) -> PipelineModel:
+    """The model of the run of this name that was logged last."""
+    run = read_runs(workspace).where(f"run_name = {literal(run_name)}").sort("started_at", ascending=False).first()
+    if run is None:
+        raise FileNotFoundError(f"No {run_name} model has been saved in {workspace.root}")
+    return load_model(workspace, run.saved_model)

@@ -2,13 +2,15 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from joulebook.features.derived import SERVING_INPUTS, add_request_features
-from joulebook.functions.sql import literal
+from joulebook.functions.sql import any_of, literal
 from joulebook.models.base import PREDICTION
 from joulebook.models.ensembles import RandomForest
 from joulebook.models.preparation import Preparation
-from joulebook.operators.reshape import summarize
+from joulebook.operators.ordering import number_rows
+from joulebook.operators.reshape import derive, summarize
 from joulebook.operators.staging import stage
 from joulebook.schema import REQUEST_SCHEMA
 from joulebook.sources.csv_files import REQUIRED_HEADERS, Headers, check_headers
@@ -20,8 +22,11 @@ ANSWERS = "answers"
 LOG_FIGURES = {"total_predictions": "count(1)", "average_co2": "avg(predicted_co2)"}
 
 _REQUEST = "request_id bigint, received_at timestamp"
-_SCORED_SCHEMA = f"{_REQUEST}, {REQUEST_SCHEMA}, predicted_co2 double, scored_at timestamp"
-_INVALID_SCHEMA = f"{_REQUEST}, payload string, bad_fields string"
+_ANSWER_SCHEMAS = {
+    "scored": f"{_REQUEST}, {REQUEST_SCHEMA}, predicted_co2 double, scored_at timestamp, log_id bigint",
+    "invalid": f"{_REQUEST}, payload string, bad_fields string",
+}
+_MAX_ID_RANGES = 32
 
 
 def require_trainable(files: DataFrame, headers: Headers) -> None:
@@ -55,35 +60,50 @@ def answer_requests(workspace: Workspace, requests: DataFrame, model: PipelineMo
     """Log an estimate for each valid request not yet answered, and set the invalid ones aside.
 
     The log itself says what has been answered, so neither a redelivery, however late, nor a
-    replayed batch is logged twice. Both outputs take effect in one commit.
+    replayed batch is logged twice. Both outputs take effect in one commit. ``log_id`` numbers the
+    estimates in the order in which they were logged.
     """
     parsed = stage(parse_requests(_unanswered(workspace, requests)))
-    scored = estimate_emissions(valid_requests(parsed), model).selectExpr("*", "now() AS scored_at")
-    workspace.append(ANSWERS, {"scored": scored, "invalid": invalid_requests(parsed)})
+    n_logged = workspace.metadata(ANSWERS)["n_logged"] if workspace.has(ANSWERS) else 0
+    valid = valid_requests(parsed)
+    n_valid = valid.count()
+    numbered = number_rows(valid, [], ["received_at", "request_id"], "log_id", n_valid)
+    scored = estimate_emissions(numbered.repartitionByRange("request_id"), model).sortWithinPartitions("request_id")
+    scored = derive(scored, {"scored_at": "now()", "log_id": f"log_id + {n_logged}"})
+    workspace.append(ANSWERS, {"scored": scored, "invalid": invalid_requests(parsed)}, n_logged=n_logged + n_valid)
+    workspace.merge_small_parts(ANSWERS, _ANSWER_SCHEMAS, ["request_id"])
 
 
 def compact_answers(workspace: Workspace) -> None:
-    """Merge the many small commits of a stream into one. Run this between runs of the stream."""
+    """Merge all commits of the log into one, for readers that want few files."""
     tables = {"scored": read_prediction_log(workspace), "invalid": read_invalid_requests(workspace)}
-    workspace.append(ANSWERS, tables, snapshot=True)
+    workspace.rewrite_log(ANSWERS, tables, ["request_id"])
 
 
 def read_prediction_log(workspace: Workspace) -> DataFrame:
-    """Every estimate served, with its request's fields and the time of scoring."""
-    return workspace.read_log(ANSWERS, _SCORED_SCHEMA, "scored")
+    """Every estimate served, with its request's fields, the time of scoring and its place in the log."""
+    return workspace.read_log(ANSWERS, _ANSWER_SCHEMAS["scored"], "scored")
 
 
 def read_invalid_requests(workspace: Workspace) -> DataFrame:
     """Every request set aside, with its payload and faults."""
-    return workspace.read_log(ANSWERS, _INVALID_SCHEMA, "invalid")
+    return workspace.read_log(ANSWERS, _ANSWER_SCHEMAS["invalid"], "invalid")
+
+
+def answered_near(workspace: Workspace, requests: DataFrame) -> DataFrame:
+    """The answered ids within a few ranges that cover the requests. Parquet skips the rest of the log.
+
+    A late request gets a range of its own, rather than stretching that of the others.
+    """
+    for shift in range(4, 64, 4):
+        blocks = requests.groupBy(F.shiftright("request_id", shift)).agg(F.min("request_id"), F.max("request_id"))
+        if len(ranges := blocks.take(_MAX_ID_RANGES + 1)) <= _MAX_ID_RANGES:
+            break
+    scored, invalid = (log(workspace).select("request_id") for log in (read_prediction_log, read_invalid_requests))
+    return scored.union(invalid).where(any_of(f"request_id >= {low} AND request_id <= {high}" for _, low, high in ranges))
 
 
 def _unanswered(workspace: Workspace, requests: DataFrame) -> DataFrame:
-    if not workspace.versions(ANSWERS):
+    if not workspace.has(ANSWERS):
         return requests
-    low, high = map(literal, requests.selectExpr("min(request_id)", "max(request_id)").first())
-    answered = read_prediction_log(workspace).select("request_id")
-    answered = answered.union(read_invalid_requests(workspace).select("request_id"))
-    # The range lets Parquet skip the parts of the log that cannot hold one of these requests.
-    answered = answered.where(f"request_id >= {low} AND request_id <= {high}")
-    return requests.join(answered, "request_id", "anti")
+    return requests.join(answered_near(workspace, requests), "request_id", "anti")

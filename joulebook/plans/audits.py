@@ -33,7 +33,7 @@ def approx_group_quartiles(
 def anomaly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tally anomalies under the stricter rules, and publish the reports that they would remove."""
     workspace = Workspace(spark, out_dir)
-    marked = anomalies.mark_anomalies(read_reports(spark, data_dir))
+    marked = anomalies.mark_anomalies(read_reports(spark, data_dir, out_dir))
     workspace.publish("anomalous_reports", marked.where("anomaly IS NOT NULL"))
     return workspace.publish("anomaly_summary", anomalies.tally_anomalies(marked))
 
@@ -42,7 +42,7 @@ def area_ratio_crosstab(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Cross compliance status with how far the largest use exceeds the total area."""
-    oversized = anomalies.oversized_uses(read_reports(spark, data_dir))
+    oversized = anomalies.oversized_uses(read_reports(spark, data_dir, out_dir))
     stored = Workspace(spark, out_dir).publish("oversized_uses", oversized)
     return anomalies.cross_bands_with_status(stored)
 

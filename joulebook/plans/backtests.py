@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.analysis.shapes import normal_quantile_points
+from joulebook.analysis.shapes import density_curves, normal_quantile_points
 from joulebook.models import evaluation
 from joulebook.models.base import LABEL, PREDICTION
 from joulebook.operators.joins import lookup
@@ -37,6 +37,12 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.residual_bins(stage(_matched(spark, data_dir)), _RUN)
 
 
+def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate a smooth density curve of each run's residuals, to show the bias and tails of its errors."""
+    matched, residuals = stage(_matched(spark, data_dir)), {"residual": evaluation.RESIDUAL}
+    return density_curves(matched, residuals, keys=_RUN).drop("variable")
+
+
 def residual_qq_points(spark: SparkSession, data_dir: str, points: int = 19) -> DataFrame:
     """Set the quantiles of each run's residuals against normal ones, to show heavy tails."""
     matched, residuals = stage(_matched(spark, data_dir)), {"residual": evaluation.RESIDUAL}

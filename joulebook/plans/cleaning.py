@@ -25,15 +25,15 @@ def clean_reports(
     Every step's kept rows, removed rows and counts are published too, and the table's fingerprint
     is entered in the load history.
     """
-    run = run_cleaning(read_reports_spread(spark, data_dir), settings.cleaning)
-    return run.publish(Workspace(spark, out_dir))
+    workspace, reports = Workspace(spark, out_dir), read_reports_spread(spark, data_dir, out_dir)
+    return run_cleaning(reports, settings.cleaning, workspace=workspace).publish(workspace)
 
 
 def clean_removed_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List every report that cleaning removes, with step and reason, and publish them in full."""
-    run = run_cleaning(read_reports(spark, data_dir), settings.cleaning)
+    run = run_cleaning(read_reports(spark, data_dir, out_dir), settings.cleaning)
     removed = Workspace(spark, out_dir).publish("removed_reports", run.removed(), ["step"])
     return removed.select(
         "report_id", "building_id", "primary_property_type", "property_name", "step", "reason"
@@ -44,7 +44,7 @@ def clean_step_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the rows that enter, match, are removed and remain, per cleaning step and rule."""
-    reports = read_reports(spark, data_dir)
+    reports = read_reports(spark, data_dir, out_dir)
     run = run_cleaning(reports, settings.cleaning)
     return Workspace(spark, out_dir).publish(
         "cleaning_audit",
@@ -60,7 +60,7 @@ def clean_quality_checks(
     """Verify the cleaned table. A failed check is logged as a warning and stops nothing."""
     workspace = Workspace(spark, out_dir)
     cleaned = stored_cleaned(workspace, data_dir, settings)
-    results = settle(checks.check_quality(cleaned, read_reports(spark, data_dir), settings.cleaning))
+    results = settle(checks.check_quality(cleaned, read_reports(spark, data_dir, out_dir), settings.cleaning))
     for failed in results.where("NOT passed").collect():
         logger.warning("Quality check %s failed: measured %s", failed.check_name, failed.measured)
     workspace.publish("campus_floors", checks.campus_floors(cleaned))
@@ -72,7 +72,7 @@ def export_clean_csv(
 ) -> DataFrame:
     """Export the cleaned reports as fully quoted CSV, audit the export and read it back."""
     workspace = Workspace(spark, out_dir)
-    cleaned = run_cleaning(read_reports_spread(spark, data_dir), settings.cleaning).cleaned
+    cleaned = run_cleaning(read_reports_spread(spark, data_dir, out_dir), settings.cleaning).cleaned
     export_csv(workspace, "cleaned_reports_csv", cleaned)
     return read_export(workspace, "cleaned_reports_csv")
 
@@ -133,7 +133,7 @@ def compliance_filter(
 
 def cascade_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill numeric gaps with the type's median, then the overall one, and record how many."""
-    filled, n_filled = steps.impute_reports(read_reports(spark, data_dir), read_reports_spread(spark, data_dir))
+    filled, n_filled = steps.impute_reports(read_reports(spark, data_dir, out_dir), read_reports_spread(spark, data_dir, out_dir))
     Workspace(spark, out_dir).record("imputation_counts", imputed_values=n_filled)
     return filled.select("report_id", *steps.IMPUTED_COLUMNS)
 
@@ -141,7 +141,7 @@ def cascade_impute(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def stored_cleaned(workspace: Workspace, data_dir: str, settings: Settings) -> DataFrame:
     """The published cleaned table. A scratch workspace starts empty, so it gets one first."""
     if workspace.is_scratch:
-        reports = read_reports_spread(workspace.spark, data_dir)
+        reports = read_reports_spread(workspace.spark, data_dir, workspace.root)
         workspace.publish(CLEANED, run_cleaning(reports, settings.cleaning).cleaned)
     return workspace.read(CLEANED)
 
@@ -149,8 +149,6 @@ def stored_cleaned(workspace: Workspace, data_dir: str, settings: Settings) -> D
 def _one_step(
     spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings, step: str
 ) -> DataFrame:
-    """Apply one step to the filed reports. In a workspace, kept and removed rows are published."""
-    run = run_cleaning(read_reports(spark, data_dir), replace(settings.cleaning, steps=(step,), impute=False))
-    if out_dir:
-        run.publish_steps(Workspace(spark, out_dir), "single_steps")
-    return run.steps[step].rows
+    """Apply one step to the filed reports, and publish its kept and its removed rows."""
+    alone, reports = replace(settings.cleaning, steps=(step,), impute=False), read_reports_spread(spark, data_dir, out_dir)
+    return run_cleaning(reports, alone, workspace=Workspace(spark, out_dir), folder="single_steps").steps[step].rows

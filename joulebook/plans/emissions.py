@@ -14,6 +14,8 @@ from joulebook.operators.staging import settle
 from joulebook.schema import EMISSIONS, PROPERTY_TYPE
 from joulebook.sources.tables import read_reports
 
+# Imputation makes districts doubles, which must still be labelled by their digits.
+_DISTRICT = "regexp_replace(string(council_district), '[.]0$', '')"
 _BOTH_SCALES = {EMISSIONS: EMISSIONS, "log_ghg": LOG_EMISSIONS}
 _COMMON_TYPES = 15
 _UNIFIED_NAME = f"upper({strip('neighborhood')})"
@@ -26,7 +28,7 @@ _SCORE_BAND = banded(
 
 def emission_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate smooth density curves of emissions and of log emissions."""
-    return shapes.density_curves(read_reports(spark, data_dir), _BOTH_SCALES)
+    return shapes.density_curves(read_reports(spark, data_dir), _BOTH_SCALES).drop("n")
 
 
 def emission_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def emission_spread_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
         "score_band": (_SCORE_BAND, EMISSIONS),
         "age_group": (trends.age_group(reports), EMISSIONS),
         PROPERTY_TYPE: (PROPERTY_TYPE, EMISSIONS),
-        "council_district": ("string(council_district)", EMISSIONS),
+        "council_district": (_DISTRICT, EMISSIONS),
         "type_intensity": (PROPERTY_TYPE, "ghg_intensity"),
         "neighborhood_intensity": ("neighborhood", "ghg_intensity"),
         "era_intensity": (trends.ERA, "ghg_intensity"),
@@ -84,7 +86,7 @@ def group_emission_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     factors = {
         "building_type": Factor("if(total_ghg < 2500, building_type, NULL)"),
         PROPERTY_TYPE: Factor(PROPERTY_TYPE, top=_COMMON_TYPES),
-        "council_district": Factor("council_district"),
+        "council_district": Factor(_DISTRICT),
     }
     return groups.compare_groups(read_reports(spark, data_dir), factors, EMISSIONS)
 
@@ -95,7 +97,7 @@ def emissions_anova(spark: SparkSession, data_dir: str) -> DataFrame:
         "score_band": Factor(_SCORE_BAND),
         PROPERTY_TYPE: Factor(PROPERTY_TYPE, top=_COMMON_TYPES),
         "neighborhood": Factor("neighborhood", min_rows=10),
-        "council_district": Factor("council_district"),
+        "council_district": Factor(_DISTRICT),
     }
     return groups.analyse_variance(read_reports(spark, data_dir), factors, EMISSIONS)
 

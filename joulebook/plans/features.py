@@ -28,7 +28,7 @@ def build_feature_table(
 ) -> DataFrame:
     """Publish the model table: cleaned but unimputed reports, free of columns that leak."""
     cleaning = replace(settings.cleaning, impute=False)
-    cleaned = run_cleaning(read_reports_spread(spark, data_dir), cleaning).cleaned
+    cleaned = run_cleaning(read_reports_spread(spark, data_dir, out_dir), cleaning).cleaned
     table = model_table(cleaned, ["report_id"], settings.features)
     return publish_model_table(Workspace(spark, out_dir), table, settings.features, data_dir)
 
@@ -49,7 +49,7 @@ def files_to_feature_table(
 
     def clean() -> CleaningRun:
         records = stage(csv_files.current_records(deliveries, headers))
-        return run_cleaning(records, settings.cleaning)
+        return run_cleaning(records, settings.cleaning, workspace=workspace)
 
     run, _ = concurrently(spark, [clean, lambda: record_deliveries(workspace, deliveries)])
     table = model_table(run.publish(workspace), csv_files.RECORD_KEY, settings.features)
@@ -64,14 +64,14 @@ def energy_mix_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_median_imputer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn medians per property type from the reports and fill the gaps of the prediction log."""
     columns = ["energy_star", "gfa_total", "gfa_parking"]
-    imputer = GroupMedianImputer(PROPERTY_TYPE, columns).fit(read_reports(spark, data_dir))
+    imputer = GroupMedianImputer(PROPERTY_TYPE, columns).fit(read_reports(spark, data_dir, out_dir))
     _save(Workspace(spark, out_dir), "median_imputer", imputer)
     return imputer.transform(read_table(spark, data_dir, "prediction_log")).select("log_id", *columns)
 
 
 def group_mode_imputer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the commonest labels per property type and fill the reports' missing categories."""
-    reports = read_reports(spark, data_dir)
+    reports = read_reports(spark, data_dir, out_dir)
     columns = ["building_type", "neighborhood", "zip_code", "largest_use_type"]
     imputer = GroupModeImputer(PROPERTY_TYPE, columns).fit(reports)
     _save(Workspace(spark, out_dir), "mode_imputer", imputer)
@@ -80,7 +80,7 @@ def group_mode_imputer(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def scale_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn standard and robust scaling from the reports and apply both to the prediction log."""
-    workspace, reports = Workspace(spark, out_dir), read_reports(spark, data_dir)
+    workspace, reports = Workspace(spark, out_dir), read_reports(spark, data_dir, out_dir)
     sizes = ["n_floors", "n_buildings", "gfa_total", "gfa_parking"]
     columns = [*sizes, "energy_star", "latitude", "longitude"]
     rows = [{"variable": literal(name)} for name in columns]
@@ -95,7 +95,7 @@ def scale_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def one_hot_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn vocabularies from the reports and encode the prediction log; unseen labels set nothing."""
     encoder = LabelEncoder([PROPERTY_TYPE, "building_type", "neighborhood"])
-    model = encoder.fit(read_reports(spark, data_dir))
+    model = encoder.fit(read_reports(spark, data_dir, out_dir))
     _save(Workspace(spark, out_dir), "label_encoder", model)
     return model.transform(read_table(spark, data_dir, "prediction_log")).selectExpr(
         "log_id",
@@ -112,7 +112,7 @@ def stratified_split(
     """Split the model table within each property type, and deal the training rows into folds."""
     rows = Workspace(spark, out_dir).publish(
         "split_features",
-        training_data(read_reports_spread(spark, data_dir), settings).rows,
+        training_data(read_reports_spread(spark, data_dir, out_dir), settings).rows,
         partition_by=["split"],
         measures={"train_rows": "count(fold)", "test_rows": "count(1) - count(fold)"},
     )
@@ -128,7 +128,7 @@ def model_matrix(
     scaling: str = "standard",
 ) -> DataFrame:
     """Impute, scale and encode the model table, learning only from training rows."""
-    data = training_data(read_reports_spread(spark, data_dir), settings)
+    data = training_data(read_reports_spread(spark, data_dir, out_dir), settings)
     preparation = data.fit_preparation(scaling)
     _save(Workspace(spark, out_dir), "model_matrix", preparation)
     return long_form(preparation.transform(data.rows), ["report_id", "split"])

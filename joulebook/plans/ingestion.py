@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from joulebook.functions.sql import literal
+from joulebook.operators.reshape import derive
 from joulebook.sources import csv_files, history
+from joulebook.sources.downloads import DOWNLOAD, load_download
 from joulebook.sources.tables import read_deliveries, read_table, stream_table
 from joulebook.sources.workspace import Workspace
 from joulebook.streaming.file_versions import keep_records_current, read_current_records
@@ -26,6 +29,18 @@ def ingest_report_files(
     return csv_files.accepted_records(stored)
 
 
+def load_csv_file(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, headers: csv_files.Headers = csv_files.USUAL_HEADERS
+) -> DataFrame:
+    """Load one large CSV file, quarantine its bad records and enter the load in the history.
+
+    ``data_dir`` is the file. Each accepted record is returned with the hash and row count of its entry.
+    """
+    workspace = Workspace(spark, out_dir)
+    records, entry = load_download(workspace, str(data_dir), headers), history.last_entry(workspace, DOWNLOAD)
+    return derive(records, {"file_hash": literal(entry.file_hash), "n_rows": f"{entry.n_rows}L"})
+
+
 def rejected_records(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """List the records that loading rejects, with their file and text, for their owners to mend."""
     records = csv_files.parse_records(*read_deliveries(spark, data_dir, csv_dir), keep=csv_files.FILE_KEY)
@@ -49,10 +64,10 @@ def content_fingerprints(
 def audit_file_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Extend the load history by every delivery whose bytes differ from the last, and return it."""
+    """Extend the load history by every delivery whose bytes differ from the last; return the portfolios' entries."""
     workspace = Workspace(spark, out_dir)
     history.record_deliveries(workspace, read_deliveries(spark, data_dir, csv_dir)[0])
-    return history.read_history(workspace)
+    return history.read_history(workspace).where(history.IS_DELIVERY)
 
 
 def merge_file_versions_stream(

@@ -102,7 +102,7 @@ def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictor_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank the candidate predictors, and advise which to keep given collinearity and leakage."""
-    reports = read_reports_spread(spark, data_dir)
+    reports = read_reports_spread(spark, data_dir, out_dir)
     inflation = settle(variance_inflation(spark, data_dir).select("variable", "vif"))
     found = correlation.correlate_with(reports, [_LEAKING, *_CANDIDATES], EMISSIONS)
     gap = "abs(pearson - spearman)"

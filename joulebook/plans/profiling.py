@@ -43,7 +43,7 @@ def preview_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Document each source column: description, missing share, range and commonest values."""
     workspace = Workspace(spark, out_dir)
-    reports = read_reports_spread(spark, data_dir).select(*source_names())
+    reports = read_reports_spread(spark, data_dir, out_dir).select(*source_names())
     listed = read_table(spark, data_dir, "source_columns")
     listed = settle(derive(listed, {"description": "if(description != '', description, 'N/A')"}))
     entries = lookup(profiles.profile_columns(reports), listed, ["column_name"]).select(
@@ -79,7 +79,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Summarise every numeric measure, and publish the energy and physical ones as reports."""
     workspace = Workspace(spark, out_dir)
-    reports = read_reports_spread(spark, data_dir)
+    reports = read_reports_spread(spark, data_dir, out_dir)
     summary = settle(profiles.describe(reports, source_names("int", "double")))
     for name, measures in _MEASURE_REPORTS.items():
         chosen = settle(summary.where(is_in("variable", measures)))

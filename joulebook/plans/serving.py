@@ -7,10 +7,12 @@ from joulebook.features.derived import SERVING_INPUTS, add_record_features, add_
 from joulebook.functions.sql import round_to_cents
 from joulebook.models import runs, serving
 from joulebook.models.base import LABEL, PREDICTION
+from joulebook.operators.joins import lookup
 from joulebook.operators.reshape import summarize
 from joulebook.operators.staging import spread, stage
 from joulebook.sources import csv_files, requests
 from joulebook.sources.csv_files import RECORD_KEY
+from joulebook.sources.json_export import export_log, read_log_export
 from joulebook.sources.tables import read_deliveries, read_table, stream_table
 from joulebook.sources.workspace import Workspace
 from joulebook.streaming import scoring
@@ -39,9 +41,8 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Invalid requests are quarantined with their payload in ``checked_requests/is_valid=false``.
     """
-    checked = requests.parse_requests(_read_requests(spark, data_dir)).selectExpr(
-        "request_id", "received_at", "if(is_valid, NULL, payload) AS payload", "bad_fields", "is_valid"
-    )
+    parsed = requests.parse_requests(_read_requests(spark, data_dir))
+    checked = parsed.select("request_id", "received_at", "payload", "bad_fields", "is_valid")
     stored = Workspace(spark, out_dir).publish("checked_requests", checked, ["is_valid"])
     return stored.select("request_id", "received_at", "is_valid", "bad_fields")
 
@@ -66,7 +67,7 @@ def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace = _with_model(spark, data_dir, out_dir)
     arriving = stream_table(spark, data_dir, "scoring_requests")
     scoring.keep_scoring(workspace, arriving).awaitTermination()
-    return serving.read_prediction_log(workspace).drop("scored_at")
+    return serving.read_prediction_log(workspace).drop("scored_at", "log_id")
 
 
 def prediction_metrics_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,13 +100,22 @@ def recent_predictions(spark: SparkSession, data_dir: str, entries: int = 50) ->
     )
 
 
+def export_prediction_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, entries: int = 100
+) -> DataFrame:
+    """Export the prediction log as JSON, with an extract of its latest entries, and read both back."""
+    workspace = Workspace(spark, out_dir)
+    export_log(workspace, _read_log(spark, data_dir), entries)
+    latest = read_log_export(workspace, "latest").selectExpr("log_id", "true AS is_latest")
+    return lookup(read_log_export(workspace), latest, ["log_id"]).fillna({"is_latest": False})
+
+
 def _read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction log among the input tables or, if the folder is a workspace, the one kept there."""
     workspace = Workspace(spark, data_dir)
-    if not workspace.versions(serving.ANSWERS):
+    if not workspace.has(serving.ANSWERS):
         return read_table(spark, data_dir, "prediction_log", optional=True)
-    own_log = serving.read_prediction_log(workspace)
-    return own_log.withColumnsRenamed({"request_id": "log_id", "scored_at": "logged_at"})
+    return serving.read_prediction_log(workspace).withColumnRenamed("scored_at", "logged_at")
 
 
 def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,6 +188,7 @@ class TrainingSettings:
     params: Mapping[str, Any] = field(default_factory=dict)
     scaling: str = "robust"
     searched: tuple[str, ...] = ("ridge",)
+    contenders: tuple[str, ...] = ("ridge", "lasso", "forest", "boosting")
     grids: Mapping[str, Mapping[str, list]] = field(default_factory=dict)
     test_share: float = 0.2
     folds: int = 3

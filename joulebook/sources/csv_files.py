@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.functions.digests import fingerprint
-from joulebook.functions.sql import aliased, array_of, is_in, literal, parse_number, quoted
+from joulebook.functions.sql import aliased, array_of, is_in, literal, parse_number
 from joulebook.operators.joins import lookup
 from joulebook.operators.reshape import derive, summarize
 from joulebook.operators.staging import stage
@@ -42,8 +42,10 @@ RECORD_KEY = ("delivery_id", "record_no")
 
 # All repetitions are possessive, so matching takes linear time and no stack on long fields.
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"(?!\r?\n|\z|{_BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
+ENDS_IN_QUOTES = rf'\A(?:(?!{_OPEN_FIELD}){_FIELD},)*+{_OPEN_FIELD}'
 _PARSED_TYPES = ("double", "int", "bigint", "boolean")
 _TYPES = ("string", *_PARSED_TYPES)
 
@@ -66,24 +68,6 @@ def read_csv_folder(spark: SparkSession, folder: str, loaded_by: str | None = No
     )
 
 
-def read_report_csv(
-    spark: SparkSession, path: str, headers: Headers = USUAL_HEADERS, line_breaks: bool = True
-) -> DataFrame:
-    """CSV files of any size that share one header, typed by the same rules and given a ``report_id``.
-
-    This uses Spark's CSV source, which streams a file rather than holding it. Without quoted
-    ``line_breaks`` it also splits a file among tasks. A short record is filled up with nulls.
-    """
-    raw = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=line_breaks)
-    cells = {}
-    for kind in _TYPES:
-        fields = (quoted(h) if (h := headers.get(n)) in raw.columns else "NULL" for n in source_names(kind))
-        known = f"if({is_in('_c', MISSING_SPELLINGS)}, NULL, _c)"
-        cells[f"_{kind}_cells"] = f"transform(CAST(array({', '.join(fields)}) AS array<string>), _c -> {known})"
-    rows = raw.selectExpr("monotonically_increasing_id() + 1 AS report_id", *aliased(cells))
-    return _typed(_with_values(rows)).select("report_id", *source_names())
-
-
 def listed_headers(source_columns: DataFrame) -> Headers:
     """The header of each source column according to the portal's column list."""
     known = source_columns.where(is_in("column_name", source_names()))
@@ -102,6 +86,22 @@ def parse_records(
     return records.select(*keep, *RECORD_KEY, *source_names(), "rejected_text", "accepted")
 
 
+def header_of(texts: DataFrame) -> list[str]:
+    """The fields of the one record in the column ``text``; none if there is no record."""
+    first = texts.selectExpr(_split_fields("text")).first()
+    return first[0] if first else []
+
+
+def parse_numbered(texts: DataFrame, header: Sequence[str], headers: Headers = USUAL_HEADERS) -> DataFrame:
+    """Like :func:`parse_records`, for rows of ``record_no`` and ``text`` below one known header."""
+    records = texts.selectExpr("record_no", f"struct(text, {_split_fields('text')} AS fields) AS _record")
+    places = {"_width": str(len(header))}
+    for kind in _TYPES:
+        wanted = map(headers.get, source_names(kind))
+        places[f"_{kind}_places"] = array_of(header.index(name) + 1 if name in header else 0 for name in wanted)
+    return _typed(_with_cells(derive(records, places))).select("record_no", *source_names(), "rejected_text", "accepted")
+
+
 def accepted_records(records: DataFrame) -> DataFrame:
     """The usable rows of :func:`parse_records`."""
     return records.where("accepted").drop("accepted", "rejected_text")
@@ -193,37 +193,25 @@ def _split_fields(record: str) -> str:
 
 
 def _cells(deliveries: DataFrame, headers: Headers, keep: Sequence[str] = ()) -> DataFrame:
-    """Per record and column type, an array of the raw ``cells`` and one of the parsed ``values``.
-
-    A delivery without records gives one row whose ``record_no`` is null.
-    """
-    places, cells = {}, {}
+    """The cells of each delivery's records. A delivery without any gives one row whose ``record_no`` is null."""
+    places = {"_width": "size(_header)"}
     for kind in _TYPES:
         wanted = array_of(headers.get(name) for name in source_names(kind))
         places[f"_{kind}_places"] = f"transform({wanted}, _h -> int(array_position(_header, _h)))"
-        field = "get(_record.fields, _p - 1)"
-        known = f"if({is_in(field, MISSING_SPELLINGS)}, NULL, {field})"
-        cells[f"_{kind}_cells"] = f"if(accepted, transform(_{kind}_places, _p -> {known}), NULL)"
-
     records = f"transform(_records, _r -> struct(_r AS text, {_split_fields('_r')} AS fields))"
-    files = _split_records(deliveries).selectExpr(
-        *keep, "delivery_id", "size(_header) AS _width", *aliased(places), "_records"
-    )
-    rows = files.selectExpr("*", f"posexplode_outer({records}) AS (_index, _record)")
-    fits = "size(_record.fields) <=> _width"
-    rows = derive(
-        rows.drop("_records"),
-        {
-            "record_no": "bigint(_index + 1)",
-            "accepted": fits,
-            "rejected_text": f"if({fits}, NULL, _record.text)",
-        },
-    )
-    return _with_values(derive(rows, cells))
+    files = _split_records(deliveries).selectExpr(*keep, "delivery_id", *aliased(places), "_records")
+    rows = files.selectExpr("*", f"posexplode_outer({records}) AS (_index, _record)").drop("_records")
+    return _with_cells(derive(rows, {"record_no": "bigint(_index + 1)"}))
 
 
-def _with_values(cells: DataFrame) -> DataFrame:
-    return derive(cells, {f"_{kind}_values": _parsed(kind, f"_{kind}_cells") for kind in _TYPES})
+def _with_cells(records: DataFrame) -> DataFrame:
+    """Judge each ``_record`` and add, per column type, an array of the raw ``cells`` and one of the ``values``."""
+    fits = "size(_record.fields) <=> _width"
+    judged = derive(records, {"accepted": fits, "rejected_text": f"if({fits}, NULL, _record.text)"})
+    field = "get(_record.fields, _p - 1)"
+    known = f"if({is_in(field, MISSING_SPELLINGS)}, NULL, {field})"
+    cells = {f"_{kind}_cells": f"if(accepted, transform(_{kind}_places, _p -> {known}), NULL)" for kind in _TYPES}
+    return derive(derive(judged, cells), {f"_{kind}_values": _parsed(kind, f"_{kind}_cells") for kind in _TYPES})
 
 
 def _parsed(kind: str, cells: str) -> str:

@@ -3,12 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 _SCRATCH_NAME = f"joulebook-{uuid.uuid4().hex}"
+_CHUNK_BYTES = 2**22
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -32,41 +33,50 @@ def make_new(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
-def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """The paths of a folder's subfolders that hold a file of the given name, sorted."""
-    file_system, pattern = _locate(spark, f"{escape_glob(folder)}/*/{file_name}")
-    matches = file_system.globStatus(pattern) or []
-    return sorted(f"{folder}/{match.getPath().getParent().getName()}" for match in matches)
-
-
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly the given path."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a file that fits into memory."""
+    with _opened(spark, path) as stream:
+        return b"".join(iter(lambda: bytes(stream.readNBytes(_CHUNK_BYTES)), b""))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file, which appears under its name only once it is complete."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file, which appears under its name only once it is complete."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(draft, False)) as stream:
+        for start in range(0, len(content), _CHUNK_BYTES):
+            stream.write(content[start : start + _CHUNK_BYTES])
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"Cannot create {path}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, which appears under its name only once it is complete."""
+    write_bytes(spark, path, text.encode())
+
+
+def md5_of(spark: SparkSession, path: str) -> str:
+    """The MD5 of a file's bytes. That digest cannot be computed in parts, so the file is streamed once."""
+    with _opened(spark, path) as stream:
+        return getattr(spark._jvm, "org.apache.commons.codec.digest.DigestUtils").md5Hex(stream)
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark ML cut its lineage in the shared folder, if the session was started without one."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_process_scratch(spark))
+
+
 def scratch_path(spark: SparkSession) -> str:
     """A new path for intermediate data that every executor can reach.
 
@@ -107,6 +117,11 @@ def _process_scratch(spark: SparkSession) -> str:
     return own
 
 
+def _opened(spark: SparkSession, path: str) -> closing:
+    file_system, location = _locate(spark, path)
+    return closing(file_system.open(location))
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

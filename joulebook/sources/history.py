@@ -1,15 +1,21 @@
-"""The load history: an append-only log that gains an entry whenever content changes."""
+"""The load history: an append-only log that gains an entry whenever content changes.
+
+Deliveries are entered by portfolio. Published tables and the downloaded file are entered under their
+own names, without a ``delivery_id``. A delivery that changes nothing is stored without an
+``entry_no``, which is how later runs know that it has been taken.
+"""
 
 import logging
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from joulebook.functions.sql import literal
 from joulebook.operators.joins import lookup
-from joulebook.operators.ordering import largest_group_of, number_rows
+from joulebook.operators.ordering import largest_group_of, number_rows, running_totals
 from joulebook.operators.reshape import derive, summarize
 from joulebook.operators.staging import local_frame, stage
 from joulebook.sources.csv_files import measure_files
@@ -23,75 +29,83 @@ HISTORY_SCHEMA = (
     "loaded_by string, file_name string, file_hash string, n_rows bigint, n_columns int, "
     "status string"
 )
+IS_DELIVERY = "delivery_id IS NOT NULL"
 _ENTRIES = "entries"
 
 
+class Content(NamedTuple):
+    """What an entry says about a file or a table."""
+
+    file_name: str
+    file_hash: str
+    n_rows: int
+    n_columns: int
+
+
 def read_history(workspace: Workspace) -> DataFrame:
     """All entries of the history that is in force."""
-    return _current(workspace).read_log(_ENTRIES, HISTORY_SCHEMA)
+    return _stored(workspace).where("entry_no IS NOT NULL")
 
 
 def record_deliveries(workspace: Workspace, deliveries: DataFrame) -> None:
-    """Enter each delivery whose bytes differ from the one before it in its portfolio.
+    """Take the deliveries that no earlier run took, and enter each that differs from its portfolio's last entry.
 
-    Each portfolio continues from its last stored entry. Deliveries up to that entry are passed
-    over, so a rerun adds nothing and earlier entries are never rewritten.
+    They are taken in order of time. A late one is appended like any other, so no entry is rewritten.
     """
-    stored = _last_entries(workspace)
-    is_new = (
-        "last IS NULL OR received_at > last.received_at"
-        " OR (received_at = last.received_at AND delivery_id > last.delivery_id)"
-    )
-    fresh = stage(measure_files(lookup(deliveries, stored, ["portfolio"]).where(is_new)))
+    last_entries, taken = _last_entries(workspace, IS_DELIVERY), _stored(workspace)
+    waiting = lookup(deliveries, taken.where(IS_DELIVERY).select("delivery_id"), ["delivery_id"], "anti")
+    fresh = stage(lookup(measure_files(waiting), last_entries, ["portfolio"]))
     busiest = largest_group_of(fresh, ["portfolio"])
     turns = number_rows(fresh, ["portfolio"], ["received_at", "delivery_id"], "turn", busiest)
     before = turns.selectExpr("portfolio", "turn + 1 AS turn", "file_hash AS earlier_hash")
-    changes = turns.join(before, ["portfolio", "turn"], "left").where(
-        "NOT file_hash <=> coalesce(earlier_hash, last.file_hash)"
-    )
+    differs = "NOT file_hash <=> coalesce(earlier_hash, last.file_hash)"
+    compared = derive(turns.join(before, ["portfolio", "turn"], "left"), {"differs": differs})
     entries = derive(
-        number_rows(changes, ["portfolio"], ["turn"], "change_no", busiest),
+        running_totals(compared, ["portfolio"], ["turn"], {"change_no": "int(differs)"}, busiest),
         {
-            "entry_no": "change_no + coalesce(last.entry_no, 0)",
-            "status": "if(change_no = 1 AND last IS NULL, 'created', 'modified')",
+            "entry_no": "if(differs, change_no + coalesce(last.entry_no, 0), NULL)",
+            "status": "if(differs, if(change_no = 1 AND last IS NULL, 'created', 'modified'), NULL)",
         },
     )
-    _current(workspace).publish(_ENTRIES, entries.select(*read_history(workspace).columns))
+    _current(workspace).publish(_ENTRIES, entries.select(*taken.columns))
 
 
 def record_output(workspace: Workspace, name: str, loaded_by: str | None = None) -> None:
-    """Enter a published table under its own name, unless its fingerprint has not changed."""
-    published, portfolio = workspace.metadata(name), f"outputs/{name}"
-    stored = _last_entries(workspace, f"portfolio = {literal(portfolio)}").first()
-    if stored and stored.last.file_hash == published["fingerprint"]:
+    """Enter a published table as ``outputs/<name>``, unless its fingerprint has not changed."""
+    figures = map(workspace.metadata(name).get, ("fingerprint", "rows", "columns"))
+    record_content(workspace, f"outputs/{name}", Content(workspace.latest(name).rpartition("/")[2], *figures), loaded_by)
+
+
+def record_content(workspace: Workspace, name: str, content: Content, loaded_by: str | None = None) -> None:
+    """Enter content under a name, unless its hash is that of the name's last entry."""
+    last = last_entry(workspace, name)
+    if last and last.file_hash == content.file_hash:
         return
-    entry = (
-        portfolio,
-        stored.last.entry_no + 1 if stored else 1,
-        None,
-        datetime.now(UTC),
-        loaded_by,
-        workspace.latest(name).rpartition("/")[2],
-        published["fingerprint"],
-        published["rows"],
-        published["columns"],
-        "modified" if stored else "created",
-    )
+    number, status = (last.entry_no + 1, "modified") if last else (1, "created")
+    entry = (name, number, None, datetime.now(UTC), loaded_by, *content, status)
     _current(workspace).publish(_ENTRIES, local_frame(workspace.spark, [entry], HISTORY_SCHEMA))
 
 
+def last_entry(workspace: Workspace, name: str) -> Row | None:
+    """The ``entry_no``, ``file_hash`` and ``n_rows`` last entered for a table or a download."""
+    stored = _last_entries(workspace, f"portfolio = {literal(name)} AND NOT ({IS_DELIVERY})").first()
+    return stored and stored.last
+
+
 def _current(workspace: Workspace) -> Workspace:
     """Where the entries are: in the history's folder, or in that of its latest fresh start."""
-    restarts = workspace.versions(HISTORY)
-    return Workspace(workspace.spark, restarts[-1] if restarts else workspace.path(HISTORY))
+    return Workspace(workspace.spark, workspace.latest(HISTORY) if workspace.has(HISTORY) else workspace.path(HISTORY))
+
+
+def _stored(workspace: Workspace) -> DataFrame:
+    return _current(workspace).read_log(_ENTRIES, HISTORY_SCHEMA)
 
 
-def _last_entries(workspace: Workspace, where: str = "true") -> DataFrame:
+def _last_entries(workspace: Workspace, where: str) -> DataFrame:
     """The ``last`` entry of each portfolio. A damaged history is set aside for a new one."""
-    last = {"last": "max(struct(entry_no, received_at, delivery_id, file_hash))"}
     history = read_history(workspace)
-    entries = summarize(history.where(where), ["portfolio"], last)
-    if not history.isLocal():
+    entries = summarize(history.where(where), ["portfolio"], {"last": "max(struct(entry_no, file_hash, n_rows))"})
+    if _current(workspace).has(_ENTRIES):
         try:
             return stage(entries)
         except (Py4JJavaError, PySparkException) as error:

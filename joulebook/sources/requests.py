@@ -44,8 +44,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per request, with its typed fields, its ``bad_fields`` and ``is_valid``.
 
     Redelivered copies count once. ``bad_fields`` is 'payload' if that is not one JSON object.
+    Only invalid requests keep their payload, so the others travel as a few small fields.
     """
-    forms = _with_form(requests.distinct())
+    forms = _with_form(requests)
     kinds = {f"_{f.column}_kind": f"schema_of_variant(_form.{f.key})" for f in REQUEST_FIELDS}
     rows = derive(derive(forms, kinds), {f"_{f.column}": _reading(f) for f in REQUEST_FIELDS})
     rows = derive(rows, {field.column: _value(field) for field in REQUEST_FIELDS})
@@ -54,7 +55,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     checked = {name: name for name in REQUEST_COLUMNS}
     checked["bad_fields"] = f"if(_form IS NULL, 'payload', concat_ws(',', {faults}))"
     # A filter is not pushed through a generator, so one on the verdict does not parse the payload again.
-    return derive(expand(rows, [checked], requests.columns), {"is_valid": "bad_fields = ''"})
+    verdict = {"is_valid": "bad_fields = ''", "payload": "if(bad_fields = '', NULL, payload)"}
+    return derive(expand(rows, [checked], requests.columns), verdict).distinct()
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.operators.staging import local_frame, spread, stage
+from joulebook.operators.staging import local_frame, spread
 from joulebook.schema import CLEANED, TABLE_SCHEMAS
 from joulebook.sources import csv_files, folders
+from joulebook.sources.downloads import as_reports, load_download
 from joulebook.sources.workspace import Workspace
 
 
@@ -15,28 +16,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_table_path(spark, data_dir, name))
 
 
-def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The filed reports as loaded: typed but not cleaned.
 
-    Instead of a folder of tables, ``data_dir`` may name CSV files, which are then parsed once. Or
-    it may be a workspace, whose cleaned table stands in, with the dropped columns empty. So every
-    analysis can be run straight from a download, and both before and after cleaning.
+    Instead of a folder of tables, ``data_dir`` may be a CSV file, which is then loaded into the
+    workspace ``out_dir`` and entered in its history. Or it may be a workspace, whose cleaned table
+    stands in, with the dropped columns empty. So every analysis can be run straight from a
+    download, and both before and after cleaning.
     """
-    if str(data_dir).endswith(".csv"):
-        return stage(csv_files.read_report_csv(spark, str(data_dir)))
+    if is_csv_file(data_dir):
+        return as_reports(load_download(Workspace(spark, out_dir), str(data_dir)))
     try:
         return read_table(spark, data_dir, "building_reports")
     except FileNotFoundError:
         workspace = Workspace(spark, data_dir)
-        if not workspace.versions(CLEANED):
+        if not workspace.has(CLEANED):
             raise
     shape = local_frame(spark, [], TABLE_SCHEMAS["building_reports"])
     return shape.unionByName(workspace.read(CLEANED), allowMissingColumns=True).select(*shape.columns)
 
 
-def read_reports_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_reports_spread(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The filed reports, shared among the cores, for jobs that work on many of their columns."""
-    return spread(read_reports(spark, data_dir), "report_id", by_size=True)
+    return spread(read_reports(spark, data_dir, out_dir), "report_id", by_size=True)
+
+
+def is_csv_file(data_dir: str) -> bool:
+    """Whether a job's input is a single download rather than a folder."""
+    return str(data_dir).lower().endswith(".csv")
 
 
 def read_deliveries(

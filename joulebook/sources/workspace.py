@@ -1,16 +1,20 @@
 """The folder in which jobs publish their outputs.
 
-Each write goes to a new numbered folder below the output's name and ends with a metadata file
-that marks it as complete. A table is its newest complete version; a log is all of them together.
-Readers therefore never see half of an output, a failed run leaves the earlier version in force,
-and no job deletes anything. Each output has one writer at a time.
+Each write goes to a new folder below the output's name and takes effect with a numbered commit file,
+which also holds its metadata. A table is its newest version; a log is all of them together. Readers
+therefore never see half of an output, a failed run leaves the earlier version in force, and no job
+deletes anything. Commits are found by their numbers, so no folder is listed however many there are.
+Each output is written by one process at a time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import islice
+from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,8 +24,10 @@ from joulebook.operators.reshape import named
 from joulebook.operators.staging import local_frame, settle
 from joulebook.sources import folders
 
-_METADATA_FILE = "_published.json"
-_SNAPSHOT = "-snapshot"
+# How many parts of a log, all of the same level, are merged into one of the next.
+MERGED_PARTS = 8
+
+_commit_turn = Lock()
 
 
 class Version(NamedTuple):
@@ -43,35 +49,31 @@ class Workspace:
         """The folder of an output."""
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[str]:
-        """The paths of an output's complete versions, oldest first."""
-        return folders.subfolders_with(self.spark, self.path(name), _METADATA_FILE)
+    def has(self, name: str) -> bool:
+        """Whether an output has been published."""
+        return folders.exists(self.spark, self._commit_file(name, 1))
 
     def latest(self, name: str) -> str:
-        """The path of an output's newest complete version."""
-        versions = self.versions(name)
-        if not versions:
-            raise FileNotFoundError(f"No {name} has been published in {self.root}")
-        return versions[-1]
+        """The path of an output's newest version."""
+        return self.path(f"{name}/{self.metadata(name)['folder']}")
 
     def metadata(self, name: str) -> dict[str, Any]:
         """What was recorded with an output's newest version."""
-        return self._metadata_at(self.latest(name))
+        if not (number := self._last_number(name)):
+            raise FileNotFoundError(f"No {name} has been published in {self.root}")
+        return self._commit(name, number)
 
     @contextmanager
-    def new_version(self, name: str, snapshot: bool = False, **metadata: Any) -> Iterator[Version]:
-        """Open a version, which takes effect only if the block ends without an error.
-
-        A ``snapshot`` is a part of a log that stands for all parts before it.
-        """
-        earlier = self.versions(name)
-        number = int(earlier[-1].rpartition("/v")[2].partition("-")[0]) + 1 if earlier else 1
-        folder = f"v{number:08d}-{uuid.uuid4().hex[:8]}{_SNAPSHOT if snapshot else ''}"
+    def new_version(self, name: str, **metadata: Any) -> Iterator[Version]:
+        """Open a version, which takes effect only if the block ends without an error."""
+        folder = f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         version = Version(self.path(f"{name}/{folder}"), metadata)
         yield version
-        record = {"published_at": datetime.now(UTC).isoformat(), **version.metadata}
-        text = json.dumps(record, indent=2, ensure_ascii=False)
-        folders.write_text(self.spark, f"{version.path}/{_METADATA_FILE}", text)
+        with _commit_turn:
+            number = self._last_number(name) + 1
+            stamp = {"published_at": datetime.now(UTC).isoformat(), "folder": folder}
+            record = json.dumps({"replaces_from": number, "level": 0} | version.metadata | stamp, indent=2, ensure_ascii=False)
+            folders.write_text(self.spark, self._commit_file(name, number), record)
 
     def publish(
         self,
@@ -102,12 +104,29 @@ class Workspace:
         with self.new_version(name, **metadata) as version:
             rows.write.csv(version.path, header=True, escape='"')
 
-    def append(self, name: str, tables: Mapping[str, DataFrame], snapshot: bool = False) -> None:
+    def append(self, name: str, tables: Mapping[str, DataFrame], **metadata: Any) -> None:
         """Add several tables to a log, each in its subfolder, in one commit."""
-        with self.new_version(name, snapshot) as version:
+        with self.new_version(name, **metadata) as version:
             for subfolder, table in tables.items():
                 table.write.parquet(f"{version.path}/{subfolder}")
 
+    def merge_small_parts(self, name: str, schemas: Mapping[str, str], order: Sequence[str]) -> None:
+        """Merge a log's newest parts, with the given tables, whenever ``MERGED_PARTS`` are of one level.
+
+        After n commits a log then has O(log n) parts, and each row has been rewritten that often.
+        Merged parts are sorted, so that a search for a few keys can skip most of them.
+        """
+        while len(parts := list(islice(self._parts(name), MERGED_PARTS))) == MERGED_PARTS:
+            if len({part["level"] for part in parts}) > 1:
+                return
+            tables = {table: self._read_parts(name, parts, schema, table) for table, schema in schemas.items()}
+            self._replace(name, parts, tables, order)
+
+    def rewrite_log(self, name: str, tables: Mapping[str, DataFrame], order: Sequence[str]) -> None:
+        """Put one sorted part with the given tables in place of all parts of a log."""
+        if parts := list(self._parts(name)):
+            self._replace(name, parts, tables, order)
+
     def record(self, name: str, **metadata: Any) -> None:
         """Publish a few figures that need no table."""
         with self.new_version(name) as version:
@@ -115,18 +134,44 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         """The newest version of a table."""
-        path = self.latest(name)
-        schema = StructType.fromJson(json.loads(self._metadata_at(path)["schema"]))
-        return self.spark.read.schema(schema).parquet(path)
+        commit = self.metadata(name)
+        return self._read_parts(name, [commit], StructType.fromJson(json.loads(commit["schema"])), "")
 
     def read_log(self, name: str, schema: str, subfolder: str = "") -> DataFrame:
-        """All parts of a log from its latest snapshot on; no rows if there is none yet."""
-        versions = self.versions(name)
-        start = max((version for version in versions if version.endswith(_SNAPSHOT)), default="")
-        parts = [f"{version}/{subfolder}" for version in versions if version >= start]
+        """All parts of a log that are in force; no rows if there is none yet."""
+        return self._read_parts(name, list(self._parts(name)), schema, subfolder)
+
+    def _read_parts(self, name: str, parts: Sequence[dict], schema: StructType | str, subfolder: str) -> DataFrame:
         if not parts:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*parts)
+        paths = (self.path(f"{name}/{part['folder']}/{subfolder}") for part in parts)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _replace(self, name: str, parts: Sequence[dict], tables: Mapping[str, DataFrame], order: Sequence[str]) -> None:
+        """Commit tables in place of the newest parts. The newest part's own figures are carried on."""
+        merged = {"replaces_from": parts[-1]["replaces_from"], "level": parts[-1]["level"] + 1}
+        self.append(name, {subfolder: table.sort(*order) for subfolder, table in tables.items()}, **parts[0] | merged)
+
+    def _parts(self, name: str) -> Iterator[dict[str, Any]]:
+        """The commits of a log that no later one replaces, the newest first."""
+        number = self._last_number(name)
+        while number:
+            yield (commit := self._commit(name, number))
+            number = commit["replaces_from"] - 1
+
+    def _last_number(self, name: str) -> int:
+        """The number of the newest commit, or 0: by doubling, then halving."""
+
+        def is_free(number: int) -> bool:
+            return not folders.exists(self.spark, self._commit_file(name, number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+    def _commit(self, name: str, number: int) -> dict[str, Any]:
+        return json.loads(folders.read_text(self.spark, self._commit_file(name, number)))
 
-    def _metadata_at(self, path: str) -> dict[str, Any]:
-        return json.loads(folders.read_text(self.spark, f"{path}/{_METADATA_FILE}"))
+    def _commit_file(self, name: str, number: int) -> str:
+        return self.path(f"{name}/_commits/{number:08d}.json")

@@ -8,8 +8,9 @@ rather than a rewrite of the table, and no watermark limits how late a delivery
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from joulebook.functions.sql import any_of, literal
 from joulebook.operators.joins import lookup
-from joulebook.operators.staging import spread, stage
+from joulebook.operators.staging import settle, spread, stage
 from joulebook.schema import SOURCE_SCHEMA
 from joulebook.sources import csv_files
 from joulebook.sources.csv_files import FILE_KEY, USUAL_HEADERS, Headers
@@ -18,6 +19,7 @@ from joulebook.streaming.batches import start_stream
 
 CURRENT_RECORDS = "current_records"
 
+_FEW_OWNERS = 64
 _FILE_SCHEMA = "portfolio string, file_name string"
 _VERSION_SCHEMA = f"{_FILE_SCHEMA}, received_at timestamp, delivery_id bigint"
 _RECORD_SCHEMA = f"{_FILE_SCHEMA}, record_no bigint, delivery_id bigint, {SOURCE_SCHEMA}"
@@ -46,12 +48,13 @@ def merge_deliveries(
 
     A replayed delivery is not newer than itself, so merging a batch twice changes nothing.
     """
-    stored = _stored_versions(workspace)
+    stored = _versions_of(workspace, settle(deliveries.select(*FILE_KEY).distinct()))
     known = deliveries.select(*stored.columns).unionByName(stored)
     winners = stage(csv_files.newest_versions(known).join(stored, "delivery_id", "anti"))
     files = lookup(spread(deliveries, "delivery_id"), winners.select("delivery_id"), ["delivery_id"], "semi")
     records = csv_files.accepted_records(csv_files.parse_records(files, headers, FILE_KEY))
     workspace.append(CURRENT_RECORDS, {"versions": winners, "records": records})
+    workspace.merge_small_parts(CURRENT_RECORDS, {"versions": _VERSION_SCHEMA, "records": _RECORD_SCHEMA}, FILE_KEY)
 
 
 def read_current_records(workspace: Workspace) -> DataFrame:
@@ -68,7 +71,15 @@ def compact_current_records(workspace: Workspace) -> None:
     """
     versions = csv_files.newest_versions(_stored_versions(workspace))
     tables = {"versions": versions, "records": read_current_records(workspace)}
-    workspace.append(CURRENT_RECORDS, tables, snapshot=True)
+    workspace.rewrite_log(CURRENT_RECORDS, tables, FILE_KEY)
+
+
+def _versions_of(workspace: Workspace, files: DataFrame) -> DataFrame:
+    """The stored versions of some files. Where their owners are few, Parquet skips those of all others."""
+    stored, owners = _stored_versions(workspace), files.select("portfolio").distinct().take(_FEW_OWNERS + 1)
+    if len(owners) <= _FEW_OWNERS:
+        stored = stored.where(any_of(f"portfolio = {literal(owner.portfolio)}" for owner in owners))
+    return lookup(stored, files, FILE_KEY, "semi")
 
 
 def _stored_versions(workspace: Workspace) -> DataFrame:

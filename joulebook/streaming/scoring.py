@@ -1,5 +1,7 @@
 """Scoring requests as they arrive, and running figures on the estimates served."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,9 +21,10 @@ def keep_scoring(workspace: Workspace, requests: DataFrame, interval: str | None
     Without a serving model this fails at once, rather than at the first request.
     """
     workspace.latest(SERVING_MODEL)
+    model_of = lru_cache(maxsize=1)(lambda version: load_model(workspace, SERVING_MODEL))
 
     def answer(batch: DataFrame) -> None:
-        answer_requests(workspace, batch, load_model(workspace, SERVING_MODEL))
+        answer_requests(workspace, batch, model_of(workspace.latest(SERVING_MODEL)))
 
     return start_stream(workspace, "scoring", requests, answer, interval)
 
@@ -40,6 +43,6 @@ def keep_figures_current(
 
 def read_figures(workspace: Workspace) -> DataFrame:
     """The latest published figures; 0 and null before any estimate has been seen."""
-    if workspace.versions(SERVING_FIGURES):
+    if workspace.has(SERVING_FIGURES):
         return workspace.read(SERVING_FIGURES)
     return local_frame(workspace.spark, [(0, None)], "total_predictions bigint, average_co2 double")

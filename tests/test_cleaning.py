@@ -1,5 +1,6 @@
 """Configuring a cleaning run, and what it leaves behind."""
 
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -10,12 +11,15 @@ from joulebook.cleaning.steps import STEPS
 from joulebook.features.derived import add_report_features
 from joulebook.features.table import SCORE_COLUMNS, select_features
 from joulebook.operators.rules import Rule, screen
+from joulebook.operators.staging import concurrently
+from joulebook.plans.cleaning import clean_reports
 from joulebook.plans.dashboard import dashboard_decade_mix, dashboard_kpis
-from joulebook.plans.emissions import age_band_emissions
+from joulebook.plans.emissions import age_band_emissions, group_emission_stats
 from joulebook.plans.features import files_to_feature_table
 from joulebook.plans.sql import statement
 from joulebook.settings import DEFAULTS
 from joulebook.sources.history import read_history
+from joulebook.sources.workspace import Workspace
 from tests import plain
 from tests.support import add_file, assert_matches_statement, assert_same_rows, duck, frame, table_rows
 
@@ -40,6 +44,27 @@ def test_analyses_can_read_the_cleaned_table(spark, cleaned_workspace):
     bands = age_band_emissions(spark, cleaned_workspace.root).groupBy("scheme").sum("n_reports")
     rows = cleaned_workspace.metadata("cleaned_reports")["rows"]
     assert dict(bands.collect()) == {"era": rows, "age_group": rows}
+    districts = group_emission_stats(spark, cleaned_workspace.root).where("factor = 'council_district'")
+    assert {row.label for row in districts.collect()} >= set("1234567")
+
+
+@pytest.mark.parametrize("job", [clean_reports, files_to_feature_table])
+def test_a_run_restarted_after_a_stop_leaves_the_same_outputs(spark, tiny_dir, workspace, monkeypatch, job):
+    def stop(*_):
+        raise RuntimeError("stopped between two steps")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setitem(STEPS, "outlier_filter", stop)
+        job(spark, tiny_dir, workspace.root)
+    assert workspace.has("steps/physical_checks") and not workspace.has("cleaned_reports")
+
+    def outputs(target):
+        result = sorted(job(spark, tiny_dir, target.root).collect())
+        steps = [target.metadata(f"steps/{name}")["rows_after"] for name in DEFAULTS.cleaning.steps]
+        return result, steps, sorted(read_history(target).select("portfolio", "entry_no", "file_hash").collect())
+
+    restarted, undisturbed = concurrently(spark, [partial(outputs, target) for target in (workspace, Workspace(spark))])
+    assert restarted == undisturbed
 
 
 def test_order_thresholds_and_steps_can_be_changed(spark):

@@ -1,5 +1,6 @@
 """Loading, validating, fingerprinting and exporting CSV files."""
 
+import hashlib
 import shutil
 from collections import Counter
 from datetime import UTC, datetime
@@ -7,6 +8,7 @@ from datetime import UTC, datetime
 import pytest
 
 from joulebook.plans import ingestion
+from joulebook.plans.cleaning import scope_filter
 from joulebook.schema import MISSING_SPELLINGS, SOURCE_COLUMNS, source_names
 from joulebook.sources.csv_export import export_csv, read_export
 from joulebook.sources.csv_files import REQUIRED_HEADERS
@@ -117,11 +119,40 @@ def test_one_csv_file_can_stand_for_the_reports_table(spark, tmp_path):
     assert_same_rows(reports.selectExpr("0 AS delivery_id", "report_id AS record_no", *source_names()), expected)
 
 
+@pytest.mark.parametrize("range_bytes", [61, 10**6])
+def test_a_download_is_read_alike_however_it_is_divided(spark, tmp_path, workspace, range_bytes):
+    long_field = '"' + '1,x\r\n\n"",""\n' * 30 + '"'
+    records = ["plain,1,a", f"{long_field},2,b", "too,few", '5" pipe,3,"\n"', '"x\n",4,"y\n",more', "", "é,,\\", '"",5,""']
+    text = '\N{ZERO WIDTH NO-BREAK SPACE}\n"Comments",YearBuilt,City\r\n' + "\r\n".join(records) + "\n" + "\n".join(records)
+    (tmp_path / "a [1].csv").write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
+    try:
+        loaded = ingestion.load_csv_file(spark, str(tmp_path / "a [1].csv"), workspace.root)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    entry = {"file_hash": hashlib.md5(text.encode()).hexdigest(), "n_rows": 10}
+    expected = [record | entry for record in plain.records_of({"delivery_id": 0, "csv_text": text})]
+    assert_same_rows(loaded.selectExpr("0 AS delivery_id", "*"), expected)
+    rejected = dict(workspace.read("download").where("NOT accepted").select("record_no", "rejected_text").collect())
+    assert rejected == {3: records[2], 5: records[4], 10: records[2], 12: records[4]}
+
+
+def test_a_job_given_a_download_enters_it_in_the_history_when_it_changes(spark, tmp_path, workspace):
+    for text in ("", "City,Unheard\nA,1\nshort\n", "City,Unheard\nA,1\nshort\n"):
+        (tmp_path / "download.csv").write_text(text)
+        scope_filter(spark, str(tmp_path / "download.csv"), workspace.root)
+    entries = read_history(workspace).where("loaded_by != '' AND file_name = 'download.csv'")
+    found = entries.select("entry_no", "status", "n_rows", "n_columns").collect()
+    assert sorted(map(tuple, found)) == [(1, "created", 0, 0), (2, "modified", 1, 2)]
+
+
 def test_missing_input_fails_clearly(spark, tmp_path, workspace):
     with pytest.raises(FileNotFoundError, match="report_files"):
         ingestion.ingest_report_files(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="No CSV files"):
         ingestion.ingest_report_files(spark, "", csv_dir=str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="absent.csv"):
+        read_reports(spark, str(tmp_path / "absent.csv"))
     with pytest.raises(FileNotFoundError, match="export"):
         read_export(workspace, "export")
 

@@ -5,6 +5,7 @@ import math
 import random
 import shutil
 from datetime import UTC, datetime
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -14,11 +15,24 @@ from pyspark.ml import PipelineModel
 
 from joulebook.models import runs
 from joulebook.models.linear import LinearModel
-from joulebook.models.serving import SERVING_MODEL, compact_answers, read_invalid_requests
+from joulebook.models.serving import (
+    SERVING_MODEL,
+    answer_requests,
+    answered_near,
+    compact_answers,
+    read_invalid_requests,
+    read_prediction_log,
+)
 from joulebook.plans import serving
 from joulebook.plans.ingestion import merge_file_versions_stream
+from joulebook.sources.json_export import LOG_EXPORT
 from joulebook.sources.workspace import Workspace
-from joulebook.streaming.file_versions import compact_current_records, merge_deliveries, read_current_records
+from joulebook.streaming.file_versions import (
+    CURRENT_RECORDS,
+    compact_current_records,
+    merge_deliveries,
+    read_current_records,
+)
 from tests import plain
 from tests.support import add_file, assert_same_rows, frame, rows_of, table_rows
 
@@ -167,7 +181,36 @@ def test_the_stream_answers_once_and_like_the_batch_job(
     assert_same_rows(log, expected)
     assert read_invalid_requests(workspace).count() == len(verdicts) - len(batch)
     assert serving.prediction_metrics(spark, workspace.root).first().total_predictions == len(batch)
-    assert serving.recent_predictions(spark, workspace.root, entries=1).first().log_id == max(batch)
+    assert sorted(row.log_id for row in read_prediction_log(workspace).collect()) == list(range(1, len(batch) + 1))
+
+
+def test_a_late_request_is_the_latest_entry_and_stretches_no_search(spark, retrained, workspace):
+    def batch(ids, payload=FORM):
+        return frame(spark, [{"request_id": n, "received_at": NOON, "payload": payload} for n in ids], "scoring_requests")
+
+    model = runs.load_model(retrained[0], SERVING_MODEL)
+    answer_requests(workspace, batch(range(10, 2_000)), model)
+    assert answered_near(workspace, batch([5, *range(2_000, 2_100)])).count() < 20
+    answer_requests(workspace, batch([5, 700], FORM.replace(": 3,", ": 77,")), model)
+    latest = serving.recent_predictions(spark, workspace.root, entries=1).first()
+    assert (latest.log_id, latest.n_floors) == (1_991, 77)
+
+
+def test_the_exported_log_loses_nothing_and_its_extract_holds_the_latest(spark, tiny_dir, workspace, tmp_path):
+    assert serving.export_prediction_log(spark, str(tmp_path), workspace.root).isEmpty()
+    log = table_rows(tiny_dir, "prediction_log")
+    odd = {"building_type": "", "neighborhood": ' "Café"\t\r\n', "energy_star": None, "age": 0.1 + 0.2, "gfa_total": 5e-324}
+    log.append(log[0] | odd | {"log_id": 10**15, "logged_at": datetime(2024, 3, 10, 2, 7, 59, 12, tzinfo=UTC)})
+    add_file(tmp_path, "prediction_log", log)
+    latest = sorted(row["log_id"] for row in log)[-3:]
+    expected = [row | {"is_latest": row["log_id"] in latest} for row in table_rows(tmp_path, "prediction_log")]
+    assert_same_rows(serving.export_prediction_log(spark, str(tmp_path), workspace.root, entries=3), expected, 0)
+
+    (extract,) = Path(workspace.latest(LOG_EXPORT), "latest").glob("*.json")
+    entries = [json.loads(line) for line in extract.read_bytes().splitlines()]
+    assert [entry["log_id"] for entry in entries] == latest
+    assert len(entries[-1]) == 17
+    assert entries[-1].items() >= {"ENERGYSTARScore": None, "timestamp": "2024-03-10T02:07:59.000012Z"}.items()
 
 
 def test_newer_file_versions_replace_older_ones_in_any_order(spark, small_dir, workspace, tmp_path):
@@ -182,7 +225,7 @@ def test_newer_file_versions_replace_older_ones_in_any_order(spark, small_dir, w
     merge_deliveries(workspace, frame(spark, deliveries[1::2], "report_files"))
     compact_current_records(workspace)
     assert_same_rows(read_current_records(workspace), plain.current_records(deliveries))
-    assert all("snapshot" in file for file in read_current_records(workspace).inputFiles())
+    assert all(workspace.latest(CURRENT_RECORDS) in file for file in read_current_records(workspace).inputFiles())
 
 
 def test_running_figures_resume_after_a_stop(spark, tiny_dir, workspace, tmp_path):

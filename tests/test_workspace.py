@@ -1,6 +1,8 @@
 """Versioned outputs, scratch space and the load history."""
 
 import hashlib
+import shutil
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +13,7 @@ from joulebook.operators.staging import concurrently, stage
 from joulebook.plans.ingestion import audit_file_history
 from joulebook.sources import folders, history
 from tests import plain
-from tests.support import assert_same_rows, frame, table_rows
+from tests.support import add_file, assert_same_rows, frame, table_rows
 
 
 def test_a_table_is_its_newest_complete_version(spark, workspace):
@@ -26,6 +28,21 @@ def test_a_table_is_its_newest_complete_version(spark, workspace):
     assert workspace.metadata("table").items() >= {"rows": 5, "columns": 1, "total": 10, "source": "test"}.items()
 
 
+def test_a_commit_touches_few_files_however_many_came_before(spark, workspace, monkeypatch):
+    monkeypatch.setattr("joulebook.sources.workspace.MERGED_PARTS", 4)
+    locate, touched = folders._locate, Counter()
+    for number in range(50):
+        monkeypatch.setattr(folders, "_locate", lambda *args, number=number: touched.update([number]) or locate(*args))
+        workspace.append("log", {"ids": spark.range(number, number + 1, numPartitions=1)}, last=number)
+        workspace.merge_small_parts("log", {"ids": "id bigint"}, ["id"])
+    assert touched[49] < touched[5] + 20
+
+    log = workspace.read_log("log", "id bigint", "ids")
+    assert sorted(row.id for row in log.collect()) == list(range(50))
+    assert len({Path(file).parent for file in log.inputFiles()}) == 3 + 0 + 2
+    assert workspace.metadata("log")["last"] == 49
+
+
 def test_an_empty_table_can_be_published(spark, workspace):
     stored = workspace.publish("table", spark.range(3).selectExpr("id", "'a' AS part").where("false"), ["part"])
     assert (stored.columns, stored.count(), workspace.metadata("table")["rows"]) == (["id", "part"], 0, 0)
@@ -68,6 +85,22 @@ def test_the_history_continues_and_ignores_reruns(spark, small_dir, workspace):
         assert_same_rows(audit_file_history(spark, small_dir, workspace.root), expected)
 
 
+def test_a_late_delivery_is_appended_once(spark, tiny_dir, workspace, tmp_path):
+    def deliver(*days_and_texts):
+        dated = [(day, datetime(2025, 1, day, tzinfo=UTC), text) for day, text in days_and_texts]
+        rows = [dict(delivery_id=day, portfolio="p", received_at=at, csv_text=text) for day, at, text in dated]
+        add_file(tmp_path, "report_files", rows)
+        entries = audit_file_history(spark, str(tmp_path), workspace.root).select("entry_no", "delivery_id", "status")
+        return sorted(map(tuple, entries.collect()))
+
+    shutil.copy(f"{tiny_dir}/source_columns.parquet", tmp_path)
+    workspace.record("table", fingerprint="a", rows=1, columns=2)
+    history.record_output(workspace, "table")
+    on_time = [(1, 1, "created"), (2, 3, "modified")]
+    assert deliver((1, "a"), (3, "c"), (4, "c")) == on_time
+    assert deliver((2, "b")) == deliver() == [*on_time, (3, 2, "modified")]
+
+
 def test_an_output_is_entered_only_when_it_changes(spark, workspace):
     for mark in ("a", "a", "b"):
         workspace.record("table", fingerprint=mark, rows=1, columns=2)
