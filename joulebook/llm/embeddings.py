@@ -1,19 +1,22 @@
 """Near-duplicate vectors: binary codes find candidates, and the original vectors decide.
 
-Equal vectors become one weighted node. Only codes travel to the Hamming tables; a vector is fetched
-for a bucket once its code has a candidate there. Crowded buckets are cut into tiles, and each pair of
-tiles is a task's bounded piece of work. Pieces emit counts and spanning links, never their pairs.
+Equal vectors become one weighted node, and so does a flood of near copies (see ``balls``). Only codes
+travel to the Hamming tables; a vector is fetched for a bucket once its code has a candidate there.
+A bucket that is still crowded is cut into tiles, and each pair of tiles is a bounded piece of work.
+Pieces emit counts and spanning links, never their linked pairs.
 """
 
 import math
 import sys
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from joulebook.llm.balls import gather_balls, meetings
 from joulebook.llm.batches import annotate, lists_of
 from joulebook.llm.components import lowest_reachable, with_components
 from joulebook.llm.quantisation import CODE_WORDS, HammingIndex, Quantiser, trial_differences, unit_vectors
@@ -21,7 +24,7 @@ from joulebook.operators.joins import lookup
 from joulebook.operators.staging import stage
 
 _BUCKET = ["table_no", "width", "key"]
-_PIECE = [*_BUCKET, "low_tile", "high_tile"]
+_FOUND = "node long, n_links long, root long, doubted_by long"
 _HAS_DIRECTION = f"forall(embedding, x -> abs(x) <= {sys.float_info.max}D) AND exists(embedding, x -> x != 0)"
 
 
@@ -59,19 +62,20 @@ def near_duplicate_vectors(vectors: DataFrame, settings: VectorSettings = Vector
     directed = rows.where(usable)
     quantiser, index = _learn_index(directed, settings)
 
-    members = rows.where("digest IS NULL").unionByName(_with_codes(directed, quantiser), allowMissingColumns=True)
-    members = stage(members.groupBy("vec_id").agg(*(_of_vector(name) for name in ("digest", "width", "code"))))
+    coded = rows.where("digest IS NULL").unionByName(_with_codes(directed, quantiser), allowMissingColumns=True)
+    coded = stage(coded.groupBy("vec_id").agg(*(_of_vector(name) for name in ("digest", "width", "code"))))
     shape = [F.first(name).alias(name) for name in ("width", "code")]
-    copies = members.where("digest IS NOT NULL").groupBy("digest")
+    copies = coded.where("digest IS NOT NULL").groupBy("digest")
     nodes = stage(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"), *shape))
 
-    originals = directed.groupBy(F.col("vec_id").alias("node")).agg(_of_vector("embedding"))
-    found = stage(_search(_pieces(nodes, index, settings.tile_rows), originals, index, settings.min_cosine))
-    counted = nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_found")), "node", "left")
-    linked = counted.selectExpr("digest", "node", "node AS first_id", "weight - 1 + coalesce(n_found, 0) AS n_links")
-    links = found.where("node != root").selectExpr("node AS a", "root AS b")
-    grouped = with_components(stage(linked.where("n_links > 0")), links).select("digest", "n_links", "component_id")
-    return lookup(members, stage(grouped), ["digest"]).selectExpr(
+    def with_vectors(wanted: DataFrame) -> DataFrame:
+        chosen = lookup(directed.withColumnRenamed("vec_id", "node"), wanted.select("node"), ["node"], "left_semi")
+        return wanted.join(chosen.groupBy("node").agg(_of_vector("embedding")), "node")
+
+    n_links, links = _link(nodes, with_vectors, index, settings)
+    linked = stage(n_links.where("n_links > 0").withColumn("first_id", F.col("node")))
+    grouped = with_components(linked, links).select("digest", "n_links", "component_id")
+    return lookup(coded, stage(grouped), ["digest"]).selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(component_id, vec_id) AS component_id",
@@ -107,44 +111,98 @@ def _with_codes(directed: DataFrame, quantiser: Quantiser) -> DataFrame:
     return annotate(directed, [F.col("embedding")], compute, "width int, code array<long>")
 
 
-def _pieces(nodes: DataFrame, index: HammingIndex, tile_rows: int) -> DataFrame:
-    """Enter each code in every table, and in its bucket once for each tile that its own tile must meet."""
-    keys = [
+def _link(
+    nodes: DataFrame, with_vectors: Callable[[DataFrame], DataFrame], index: HammingIndex, settings: VectorSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The ``n_links`` of each node's vectors, and links ``a``, ``b`` that span the groups."""
+    bucketed = nodes.select("node", "weight", F.concat_ws(":", "width", _keys(index)[0]).alias("bucket"))
+    members = gather_balls(bucketed, with_vectors, math.acos(settings.min_cosine), settings.tile_rows)
+    placed = lookup(nodes, members.drop("weight"), ["node"]).withColumn("leader", F.coalesce("leader", "node"))
+    of_leader = [F.max_by(name, F.col("node") == F.col("leader")).alias(name) for name in ("width", "code")]
+    balls = placed.where("angle > 0").groupBy("leader").agg(F.sum("weight"), F.max("angle"), *of_leader)
+    stand_ins = placed.where("angle IS NULL").selectExpr("node", "weight", "0D AS radius", "width", "code").union(balls)
+
+    def retrieve(piece: pa.Table) -> pa.Table:
+        left, right, pairs = _candidates(piece, index)
+        return piece.take(np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)]))
+
+    def rerank(piece: pa.Table) -> pa.Table:
+        return _compare(piece, *_candidates(piece, index), settings.min_cosine)
+
+    def settle_doubts(piece: pa.Table) -> pa.Table:
+        return _compare(piece, *_sides(piece), True, settings.min_cosine)
+
+    entries = _table_entries(stand_ins, index, settings.tile_rows)
+    retrieved = stage(_by_piece(entries, _BUCKET).applyInArrow(retrieve, entries.schema.toNullable()))
+    found = stage(_by_piece(with_vectors(retrieved), _BUCKET).applyInArrow(rerank, _FOUND))
+    doubts, settled = found.where("doubted_by IS NOT NULL"), found.limit(0)
+    if not doubts.isEmpty():
+        doubts = doubts.selectExpr("doubted_by AS leader", "node").join(stand_ins.select("node", "weight"), "node")
+        meeting = with_vectors(stage(meetings(stage(doubts), members, settings.tile_rows)))
+        settled = stage(_by_piece(meeting.withColumn("radius", F.lit(0.0)), ["leader"]).applyInArrow(settle_doubts, _FOUND))
+
+    within = stand_ins.selectExpr("node", "weight - 1 AS n_links").where("n_links > 0")
+    shared = stage(found.select(*within.columns).union(within).groupBy("node").sum("n_links").toDF("leader", "shared"))
+    counts = lookup(placed, shared, ["leader"]).join(settled.groupBy("node").agg(F.sum("n_links").alias("own")), "node", "left")
+    links = found.union(settled).select("node", "root").union(members.select("node", "leader")).toDF("a", "b")
+    return counts.selectExpr("digest", "node", "coalesce(shared, 0) + coalesce(own, 0) AS n_links"), links.where("a != b")
+
+
+def _keys(index: HammingIndex) -> list[Column]:
+    """The key of ``code`` in each table."""
+    return [
         F.xxhash64(*(F.col("code")[word].bitwiseAND(F.lit(bits).cast("long")) for word, bits in enumerate(mask)))
         for mask in index.masks.view(np.int64).tolist()
     ]
-    entries = nodes.select("node", "weight", "width", "code", F.posexplode(F.array(keys)).alias("table_no", "key"))
+
+
+def _table_entries(nodes: DataFrame, index: HammingIndex, tile_rows: int) -> DataFrame:
+    """Enter each code in every table, and in its bucket once for each ``other`` tile that its ``tile`` must meet."""
+    entries = nodes.select("*", F.posexplode(F.array(_keys(index))).alias("table_no", "key"))
     sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles"))
     tiled = lookup(entries, stage(sizes.where("n_tiles > 1")), _BUCKET).fillna({"n_tiles": 1})
-    paired = tiled.selectExpr("*", "pmod(xxhash64(node), n_tiles) AS tile", "explode(sequence(0, n_tiles - 1)) AS other")
-    tiles = ["least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile"]
-    return paired.selectExpr(*_BUCKET, *tiles, "tile", "node", "weight", "code")
+    tiles = ["pmod(xxhash64(node), n_tiles) AS tile", "explode(sequence(0, n_tiles - 1)) AS other"]
+    return tiled.selectExpr(*entries.columns, *tiles)
 
 
-def _search(pieces: DataFrame, originals: DataFrame, index: HammingIndex, min_cosine: float) -> DataFrame:
-    """Per piece and linked ``node``: the vectors that it links with there, and a ``root`` that it reaches."""
+def _by_piece(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    return rows.groupBy(*keys, F.least("tile", "other"), F.greatest("tile", "other"))
 
-    def retrieve(piece: pa.Table) -> pa.Table:
-        left, right, pairs = _candidates(piece, index)
-        return piece.take(np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)]))
-
-    def rerank(piece: pa.Table) -> pa.Table:
-        left, right, pairs = _candidates(piece, index)
-        units = unit_vectors(piece["embedding"].combine_chunks(), piece["width"][0].as_py())
-        in_left, in_right = np.nonzero(pairs & (units[left] @ units[right].T >= min_cosine))
-        a, b, nodes, weights = left[in_left], right[in_right], piece["node"].to_numpy(), piece["weight"].to_numpy()
-        n_links = (np.bincount(a, weights[b], len(nodes)) + np.bincount(b, weights[a], len(nodes))).astype(np.int64)
-        roots = nodes[lowest_reachable(a, b, len(nodes))]
-        return pa.table({"node": nodes, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
-    wanted = pieces.groupBy(*_PIECE).applyInArrow(retrieve, pieces.schema.toNullable())
-    return wanted.join(originals, "node").groupBy(*_PIECE).applyInArrow(rerank, "node long, n_links long, root long")
+def _sides(piece: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a piece's two tiles, which may be one and the same."""
+    tiles = piece["tile"].to_numpy()
+    return np.flatnonzero(tiles == tiles[0]), np.flatnonzero(tiles == piece["other"][0].as_py())
 
 
 def _candidates(piece: pa.Table, index: HammingIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a piece's two tiles, and the candidate pairs between them. Each pair is in one piece only."""
-    table_no, low, high = (piece[name][0].as_py() for name in ("table_no", "low_tile", "high_tile"))
+    """The sides of a piece, and the candidate pairs between them. Each pair is in one piece only."""
+    left, right = _sides(piece)
     codes = piece["code"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, CODE_WORDS)
-    left, right = (np.flatnonzero(piece["tile"].to_numpy() == tile) for tile in (low, high))
-    pairs = index.candidates(table_no, codes[left], codes[right])
-    return left, right, np.triu(pairs, 1) if low == high else pairs
+    pairs = index.candidates(piece["table_no"][0].as_py(), codes[left], codes[right])
+    return left, right, np.triu(pairs, 1) if np.array_equal(left, right) else pairs
+
+
+def _compare(piece: pa.Table, left: np.ndarray, right: np.ndarray, pairs: np.ndarray | bool, min_cosine: float) -> pa.Table:
+    """Decide pairs by their vectors.
+
+    Gives each linked ``node`` with the vectors that it links with here and a ``root`` that it reaches,
+    and a further row for each ball that it is too near to rule out but not near enough to link with whole.
+    """
+    nodes, weights, radii = (piece[name].to_numpy() for name in ("node", "weight", "radius"))
+    vectors = piece["embedding"].combine_chunks()
+    units = unit_vectors(vectors, len(vectors[0]))
+    cosines, limit = units[left] @ units[right].T, math.acos(min_cosine)
+    farthest = min(math.cos(min(limit + 2 * radii.max(), math.pi)), min_cosine)
+    in_left, in_right = np.nonzero(pairs & (cosines >= farthest))
+    a, b, cosines = left[in_left], right[in_right], cosines[in_left, in_right]
+
+    slack, angles = radii[a] + radii[b], np.arccos(cosines.clip(-1, 1))
+    is_link = np.where(slack > 0, angles + slack <= limit, cosines >= min_cosine)
+    is_doubt = (slack > 0) & ~is_link & (angles - slack <= limit)
+    ball, visitor = np.where(radii[a] > 0, [a, b], [b, a])[:, is_doubt]
+    a, b = a[is_link], b[is_link]
+    n_links = (np.bincount(a, weights[b], len(nodes)) + np.bincount(b, weights[a], len(nodes))).astype(np.int64)
+    linked = pa.table({"node": nodes, "n_links": n_links, "root": nodes[lowest_reachable(a, b, len(nodes))]})
+    doubts = pa.table({"node": nodes[visitor], "doubted_by": nodes[ball]})
+    return pa.concat_tables([linked.filter(n_links > 0), doubts], promote_options="default")

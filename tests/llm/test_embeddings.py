@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from joulebook.llm import jobs
+from joulebook.llm import embeddings, jobs
 from joulebook.llm.embeddings import VectorSettings, near_duplicate_vectors
 from joulebook.llm.quantisation import Quantiser, learn_rotation
 from tests.llm.samples import smallest_reachable, with_extra_columns
@@ -51,15 +51,21 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, width, sh
     assert found.sum() >= 0.97 * expected.sum() > 0
 
 
-def test_floods_of_copies_and_near_copies_are_counted_exactly_across_tiles(spark):
+def test_floods_of_copies_and_near_copies_are_counted_exactly_across_tiles(spark, monkeypatch):
     rng = np.random.default_rng(1)
     others = unit(rng.standard_normal((200, 32)))
     chain = [others[2:3]]
     for _ in range(5):
         chain.append(turned(chain[-1], 0.99, rng))
-    near = turned(np.tile(others[0], (250, 1)), 0.998, rng)
+    # A tight flood, vectors that link with only a part of it, a second flood at its edge, and a loose one.
+    edge = turned(others[:1], 0.952, rng)[0]
+    floods = [(others[0], 250, 0.999), (others[0], 120, 0.951), (edge, 250, 0.999), (others[3], 250, 0.98)]
+    near = np.vstack([turned(np.tile(origin, (size, 1)), cosine, rng) for origin, size, cosine in floods])
     points = rng.permutation(np.vstack([others, near, np.tile(near[:2], (100, 1)), 3 * others[1:2], *chain[1:]]))
+    searched, table_entries = [], embeddings._table_entries
+    monkeypatch.setattr(embeddings, "_table_entries", lambda *args: searched.append(args[0]) or table_entries(*args))
     assert_same_rows(search(spark, points, VectorSettings(recall=1.0, tile_rows=100)), compare_every_pair(points))
+    assert searched[0].count() < len(points) - 600
 
 
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
