@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.llm import bpe
+from joulebook.llm.chat import format_conversations
 from joulebook.llm.discriminant import fit_quality, with_statistics
 from joulebook.llm.embeddings import near_duplicate_vectors
+from joulebook.llm.fixity import audit_replicas
 from joulebook.llm.labels import is_held_out, verdicts
 from joulebook.llm.line_rules import apply_line_rules
 from joulebook.llm.mixing import mix_sources
@@ -45,6 +47,11 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_file: str |
     return encoded.select("doc_id", *bpe.digests())
 
 
+def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as marked text, with its loss spans."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def group_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's number of near duplicates and its group."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
@@ -55,6 +62,11 @@ def check_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_line_rules(read_texts(spark, data_dir)).drop("text", "clean_text")
 
 
+def audit_archives(spark: SparkSession, *replicas: str) -> DataFrame:
+    """Where folders that should hold the same WARC files differ."""
+    return audit_replicas(spark, replicas)
+
+
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses as repeats of earlier ones, and a digest of the words left."""
     cut = remove_repeated_passages(read_texts(spark, data_dir))

@@ -93,7 +93,8 @@ def _examples(docs: DataFrame, labels: DataFrame, restorer: Restorer, limit: int
     """The distinct texts among at most ``limit`` labelled ids, with their cues as two lists."""
     chosen = known_labels(labels).sort(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    distinct = texts.select("label", "text").distinct().withColumn("digest", F.xxhash64("label", "text"))
+    one_per_id = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    distinct = one_per_id.drop("doc_id").distinct().withColumn("digest", F.xxhash64("label", "text"))
     # Few bytes but much work, so the tasks follow the cores and not the size.
     shared = distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism, "digest")
 
