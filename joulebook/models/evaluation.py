@@ -13,7 +13,7 @@ from joulebook.analysis.shapes import bin_number, box_figures
 from joulebook.functions.aggregates import line_fit, sample_std, variance_or_null
 from joulebook.models.base import LABEL, PREDICTION
 from joulebook.operators.joins import lookup
-from joulebook.operators.ordering import number_rows, top_k
+from joulebook.operators.ordering import largest_group_of, number_rows, top_k
 from joulebook.operators.quantiles import medians
 from joulebook.operators.reshape import derive, expand, summarize
 from joulebook.operators.staging import stage
@@ -70,7 +70,7 @@ def errors_by_group(predictions: DataFrame, keys: Sequence[str], group: str) ->
     """The spread of absolute errors in each group, ranked by their mean, the worst first."""
     known = predictions.where(f"{group} IS NOT NULL")
     boxes = box_figures(known, [*keys, group], f"abs({RESIDUAL})", keep=stage)
-    ranked = number_rows(boxes, keys, [F.round("mean", 9).desc(), group], "place")
+    ranked = number_rows(boxes, keys, [F.round("mean", 9).desc(), group], "place", largest_group_of(boxes, keys))
     figures = ("n", "mean AS mean_error", "q1", "median AS median_error", "q3", "n_outliers")
     return ranked.selectExpr(*keys, group, *figures, "int(place) AS error_rank")
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from joulebook.sources.folders import scratch_path
 
 LOCAL_ROWS = 10_000
+LOCAL_BYTES = 16 * 2**20
 CONCURRENT_ACTIONS = 6
 
 T = TypeVar("T")
@@ -35,15 +36,16 @@ def stage(df: DataFrame) -> DataFrame:
 def settle(df: DataFrame) -> DataFrame:
     """Compute a summary that is usually small, such as one row per category.
 
-    Up to ``LOCAL_ROWS`` rows become a local relation, which proves to other operators that the
-    table is small. A larger result is staged.
+    Up to ``LOCAL_ROWS`` rows and ``LOCAL_BYTES`` become a local relation, which proves to other
+    operators that the table is small. A larger result is staged.
     """
     if df.isLocal():
         return df
     rows = df.take(LOCAL_ROWS + 1)
     if len(rows) > LOCAL_ROWS:
         return stage(df)
-    return local_frame(df.sparkSession, [map(_portable, row) for row in rows], df.schema)
+    table = _as_arrow([map(_portable, row) for row in rows], df.schema)
+    return df.sparkSession.createDataFrame(table, df.schema) if table.nbytes <= LOCAL_BYTES else stage(df)
 
 
 def local_frame(
@@ -52,8 +54,7 @@ def local_frame(
     """A few rows as a local relation. Handing them over as Arrow spares the Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_as_arrow(rows, schema), schema)
 
 
 def spread(df: DataFrame, key: str, by_size: bool = False) -> DataFrame:
@@ -78,6 +79,10 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
+def _as_arrow(rows: Iterable[Iterable], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
 def _portable(value: Any) -> Any:
     """A collected value as Arrow takes it. Spark hands out times in this machine's zone."""
     if isinstance(value, Row):
