@@ -35,7 +35,8 @@ def gather_balls(
     """
     found, waiting = [local_frame(nodes.sparkSession, [], _MEMBERS)], nodes
     for _ in range(LEADERS_PER_BUCKET):
-        buckets = waiting.groupBy("bucket").agg(F.count("*").alias("size"), F.min_by("node", F.xxhash64("node")).alias("leader"))
+        drawn = F.min_by("node", F.xxhash64("node")).alias("leader")
+        buckets = waiting.groupBy("bucket").agg(F.count("*").alias("size"), drawn)
         crowded = stage(buckets.where(F.col("size") > crowded_above).drop("size"))
         if crowded.isEmpty():
             break
@@ -43,7 +44,8 @@ def gather_balls(
         crowd = stage(with_vectors(crowd)) if waiting is nodes else crowd
         centres = crowd.where("node = leader").select("leader", F.col("embedding").alias("centre"))
         paired = lookup(crowd, centres, ["leader"])
-        measured = stage(annotate(paired, [F.col("embedding"), F.col("centre")], _angles, "angle double").drop("centre"))
+        angles = annotate(paired, [F.col("embedding"), F.col("centre")], _angles, "angle double")
+        measured = stage(angles.drop("centre"))
         is_member = F.col("angle") <= max_angle / 3
         found.append(measured.where(is_member).select(*found[0].columns))
         waiting = measured.where(~is_member).drop("leader", "angle")

@@ -100,7 +100,8 @@ def fit_quality(measured: DataFrame, labels: DataFrame, shrinkage: Shrinkage = S
     sums = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), 2 * _N_CELLS).reshape(2, len(STATISTICS) + 1, -1)
     counts = sums[:, 0, 0]
     if not counts.all():
-        return QualityModel(*(ClassDensity.of(n + 1, np.zeros(len(STATISTICS)), np.eye(len(STATISTICS))) for n in counts))
+        standard = np.zeros(len(STATISTICS)), np.eye(len(STATISTICS))
+        return QualityModel(*(ClassDensity.of(count + 1, *standard) for count in counts))
 
     means = sums[:, 0, 1:] / counts[:, None]
     scatters = sums[:, 1:, 1:] - np.einsum("c,ci,cj->cij", counts, means, means)

@@ -106,7 +106,8 @@ def _learn_index(directed: DataFrame, settings: VectorSettings) -> tuple[Quantis
 def _with_codes(directed: DataFrame, quantiser: Quantiser) -> DataFrame:
     def compute(embeddings: pa.Array) -> list[pa.Array]:
         codes = quantiser.encode(unit_vectors(embeddings, len(quantiser.centre)))
-        return [embeddings.value_lengths(), lists_of(codes.view(np.int64).ravel(), np.arange(len(codes) + 1) * CODE_WORDS)]
+        words = lists_of(codes.view(np.int64).ravel(), np.arange(len(codes) + 1) * CODE_WORDS)
+        return [embeddings.value_lengths(), words]
 
     return annotate(directed, [F.col("embedding")], compute, "width int, code array<long>")
 
@@ -139,13 +140,15 @@ def _link(
     if not doubts.isEmpty():
         doubts = doubts.selectExpr("doubted_by AS leader", "node").join(stand_ins.select("node", "weight"), "node")
         meeting = with_vectors(stage(meetings(stage(doubts), members, settings.tile_rows)))
-        settled = stage(_by_piece(meeting.withColumn("radius", F.lit(0.0)), ["leader"]).applyInArrow(settle_doubts, _FOUND))
+        exact = meeting.withColumn("radius", F.lit(0.0))
+        settled = stage(_by_piece(exact, ["leader"]).applyInArrow(settle_doubts, _FOUND))
 
     within = stand_ins.selectExpr("node", "weight - 1 AS n_links").where("n_links > 0")
     shared = stage(found.select(*within.columns).union(within).groupBy("node").sum("n_links").toDF("leader", "shared"))
-    counts = lookup(placed, shared, ["leader"]).join(settled.groupBy("node").agg(F.sum("n_links").alias("own")), "node", "left")
+    own = settled.groupBy("node").agg(F.sum("n_links").alias("own"))
+    counts = lookup(placed, shared, ["leader"]).join(own, "node", "left").fillna(0, ["shared", "own"])
     links = found.union(settled).select("node", "root").union(members.select("node", "leader")).toDF("a", "b")
-    return counts.selectExpr("digest", "node", "coalesce(shared, 0) + coalesce(own, 0) AS n_links"), links.where("a != b")
+    return counts.selectExpr("digest", "node", "shared + own AS n_links"), links.where("a != b")
 
 
 def _keys(index: HammingIndex) -> list[Column]:
@@ -183,7 +186,9 @@ def _candidates(piece: pa.Table, index: HammingIndex) -> tuple[np.ndarray, np.nd
     return left, right, np.triu(pairs, 1) if np.array_equal(left, right) else pairs
 
 
-def _compare(piece: pa.Table, left: np.ndarray, right: np.ndarray, pairs: np.ndarray | bool, min_cosine: float) -> pa.Table:
+def _compare(
+    piece: pa.Table, left: np.ndarray, right: np.ndarray, pairs: np.ndarray | bool, min_cosine: float
+) -> pa.Table:
     """Decide pairs by their vectors.
 
     Gives each linked ``node`` with the vectors that it links with here and a ``root`` that it reaches,

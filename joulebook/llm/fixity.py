@@ -107,8 +107,9 @@ def _findings(leaves: DataFrame, n_replicas: int) -> DataFrame:
     """Hold each replica's leaf against the right one. A place has at most one leaf per replica."""
     leaf = F.struct("replica", "length", "digest", "is_record", "record_id", "target_uri")
     places = leaves.groupBy(*_PLACE).agg(F.collect_list(leaf).alias("held"))
-    ranked = "transform(filter(held, x -> x.is_record), x -> (-size(filter(held, y -> y.digest = x.digest)), x AS leaf))"
-    sides = places.selectExpr("*", f"array_min({ranked}).leaf AS right", f"explode(sequence(0, {n_replicas - 1})) replica")
+    votes = "size(filter(held, y -> y.digest = x.digest))"
+    right = f"array_min(transform(filter(held, x -> x.is_record), x -> (-{votes}, x AS leaf))).leaf"
+    sides = places.selectExpr("*", f"{right} AS right", f"explode(sequence(0, {n_replicas - 1})) AS replica")
     finding = f"""CASE WHEN NOT own.is_record THEN 'unreadable'
         WHEN 2 * size(held) < {n_replicas} THEN if(own IS NULL, NULL, 'unexpected')
         WHEN own IS NULL AND right IS NOT NULL THEN 'missing'

@@ -21,17 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from joulebook.llm.batches import (
-    annotate,
-    lists_of,
-    numbered,
-    offsets_of,
-    run_starts,
-    scrambled,
-    slices,
-    spanned,
-    whole_text,
-)
+from joulebook.llm.batches import annotate, lists_of, numbered, offsets_of, run_starts, scrambled, slices, spanned
 from joulebook.llm.packets import pack, stage_and_release, unpack
 from joulebook.llm.words import ByteCounter, Pieces, is_space, split_words
 

@@ -14,7 +14,7 @@ from tests.support import frame
 
 DOCUMENTS = CORPUS_SCHEMAS["documents"]
 ODD_TEXTS = [
-    None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "\n\nlead and trail \n", "no break em\x1cfile\x85next",
+    None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "\n\nlead and trail \n", "no\xa0break\u2003em\x1cfile\x85next",
     "nul\x00inside", "ÄÖÜ İstanbul ß 漢字 🙂", "a\r\na\r\n", "x" * 5_000,
 ]
 _SYLLABLES = ["ka", "lo", "mer", "in", "the", "on", "ra", "ves", "ul", "te", "an", "bo"]

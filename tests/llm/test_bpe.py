@@ -19,7 +19,7 @@ from joulebook.llm.token_automaton import NO_TOKEN, TokenAutomaton
 from tests.llm.samples import DOCUMENTS, documents, prose, with_extra_columns
 from tests.support import assert_same_rows, frame, rows_of
 
-FRAGMENTS = ["<|endoftext|>", "<|", "'s", "'ll", "'", " ", "  ", "\n", "\x1c", "\x85", " ", "the", "0", "=", "é", "🙂"]
+FRAGMENTS = ["<|endoftext|>", "<|", "'s", "'ll", "'", "  ", "the", *" \n\x1c\x85\xa00=é🙂"]
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +88,8 @@ def test_automata_of_arbitrary_merges_find_the_merged_form_of_every_word(seed):
 
 def test_odd_ids_are_decoded_as_by_the_library(spark, library, tokenizer):
     lists = [None, [], [50_256], [158, 64], [172, 253, 247], [64, 99_999, None, -1, 65]]
-    rows = frame(spark, [{"place": n, "token_ids": ids} for n, ids in enumerate(lists)], "place int, token_ids array<int>")
+    numbered = [{"place": place, "token_ids": ids} for place, ids in enumerate(lists)]
+    rows = frame(spark, numbered, "place int, token_ids array<int>")
     known = [[token for token in ids or [] if token is not None and token >= 0] for ids in lists]
     decoded = [row["decoded"] for row in rows_of(bpe.decode(rows, tokenizer).sort("place"))]
     assert decoded == [library.decode(ids, skip_special_tokens=False) for ids in known]

@@ -56,7 +56,8 @@ def test_written_pages_can_be_read_by_offset_and_their_copies_are_identical(spar
     assert len(ids) == len(texts) > len(names) > 2
 
     shutil.copytree(tmp_path / "a", tmp_path / "b")
-    assert findings(spark, [f"{tmp_path}/a", f"{tmp_path}/b"]) == [(n, 0, None, "identical", None) for n in sorted(names)]
+    identical = [(name, 0, None, "identical", None) for name in sorted(names)]
+    assert findings(spark, [f"{tmp_path}/a", f"{tmp_path}/b"]) == identical
     with pytest.raises(FileExistsError):
         warc.write_archives(pages, f"{tmp_path}/a", CAPTURED_AT)
 

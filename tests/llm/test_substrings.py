@@ -56,7 +56,7 @@ def test_a_window_is_found_at_every_alignment_and_one_word_less_is_not(spark):
         texts.append(f"{numbered(f'lead{shift}_', shift)} {numbered(f'shared{shift}_', 13)}")
         texts += [f"before {numbered(f'shared{shift}_', n_words)} after{n_words}" for n_words in (13, 12)]
         texts[-1] = texts[-1].replace("before", "other")
-    cut = sorted(rows_of(remove_repeated_passages(frame(spark, documents(texts), DOCUMENTS))), key=lambda r: r["doc_id"])
+    cut = rows_of(remove_repeated_passages(frame(spark, documents(texts), DOCUMENTS)).sort("doc_id"))
     assert [row["removed_spans"] for row in cut] == [None, [{"start": 1, "end": 14}], None] * 7
 
 

@@ -25,8 +25,8 @@ DISGUISES = {
     "iddiot": "idiot",
     "m 0 r 0 n": "moron",
     "ＳＣＵＭ": "scum",
-    "mоrоn": "moron",
-    "id​iot": "idiot",
+    "m\u043er\u043en": "moron",
+    "id\u200biot": "idiot",
 }
 
 
@@ -44,7 +44,8 @@ def column_for(spark, texts, add, name):
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     plain = prose(999)
     cases = DISGUISES | {plain: " ".join(plain.lower().replace(".", "").split()), "In 2016 ...": "in 2016", None: ""}
-    assert column_for(spark, cases, lambda docs: restore_texts(docs, model.restorer), "restored") == list(cases.values())
+    restored = column_for(spark, cases, lambda docs: restore_texts(docs, model.restorer), "restored")
+    assert restored == list(cases.values())
 
 
 @pytest.mark.parametrize("seen", ["1d10t", "s.c.u.m", "m 0 r 0 n", "kaaal0", "th3-m*r", "$$"])
