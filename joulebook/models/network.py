@@ -87,7 +87,8 @@ class NeuralNetwork(Regressor):
                 biases[:] = 0
             n_rows, watched = max(counts[0], 1), int(counts[1] > 0)
             loss = (errors[0] + self.alpha * penalised @ penalised) / (2 * n_rows)
-            return _Pass(weights, loss, (total[:-4] + self.alpha * penalised) / n_rows, errors[watched] / counts[watched])
+            gradient = (total[:-4] + self.alpha * penalised) / n_rows
+            return _Pass(weights, loss, gradient, errors[watched] / counts[watched])
 
         start, random = np.zeros(sum((a + 1) * b for a, b in pairwise(widths))), np.random.default_rng(self.seed)
         for matrix, _ in _layers(start, widths):
@@ -152,7 +153,9 @@ def _activations(layers: Layers, x: np.ndarray) -> list[np.ndarray]:
     return values
 
 
-def _sums(weights: np.ndarray, widths: Sequence[int], x: np.ndarray, y: np.ndarray, held_back: np.ndarray) -> np.ndarray:
+def _sums(
+    weights: np.ndarray, widths: Sequence[int], x: np.ndarray, y: np.ndarray, held_back: np.ndarray
+) -> np.ndarray:
     """The gradient over the rows that train; then the counts and squared errors of those and of the held-back."""
     layers, gradient = _layers(weights, widths), np.empty_like(weights)
     *inputs, output = _activations(layers, x)

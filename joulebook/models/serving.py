@@ -100,7 +100,8 @@ def answered_near(workspace: Workspace, requests: DataFrame) -> DataFrame:
         if len(ranges := blocks.take(_MAX_ID_RANGES + 1)) <= _MAX_ID_RANGES:
             break
     scored, invalid = (log(workspace).select("request_id") for log in (read_prediction_log, read_invalid_requests))
-    return scored.union(invalid).where(any_of(f"request_id >= {low} AND request_id <= {high}" for _, low, high in ranges))
+    is_near = any_of(f"request_id >= {low} AND request_id <= {high}" for _, low, high in ranges)
+    return scored.union(invalid).where(is_near)
 
 
 def _unanswered(workspace: Workspace, requests: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.cleaning import checks, steps
 from joulebook.cleaning.runs import run_cleaning
-from joulebook.operators.staging import settle
+from joulebook.operators.staging import settle, spread
 from joulebook.schema import CLEANED
 from joulebook.settings import DEFAULTS, Settings
 from joulebook.sources.csv_export import export_csv, read_export
@@ -133,7 +133,8 @@ def compliance_filter(
 
 def cascade_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill numeric gaps with the type's median, then the overall one, and record how many."""
-    filled, n_filled = steps.impute_reports(read_reports(spark, data_dir, out_dir), read_reports_spread(spark, data_dir, out_dir))
+    reports = read_reports(spark, data_dir, out_dir)
+    filled, n_filled = steps.impute_reports(reports, spread(reports, "report_id", by_size=True))
     Workspace(spark, out_dir).record("imputation_counts", imputed_values=n_filled)
     return filled.select("report_id", *steps.IMPUTED_COLUMNS)
 
@@ -150,5 +151,6 @@ def _one_step(
     spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings, step: str
 ) -> DataFrame:
     """Apply one step to the filed reports, and publish its kept and its removed rows."""
-    alone, reports = replace(settings.cleaning, steps=(step,), impute=False), read_reports_spread(spark, data_dir, out_dir)
+    alone = replace(settings.cleaning, steps=(step,), impute=False)
+    reports = read_reports_spread(spark, data_dir, out_dir)
     return run_cleaning(reports, alone, workspace=Workspace(spark, out_dir), folder="single_steps").steps[step].rows

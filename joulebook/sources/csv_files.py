@@ -99,7 +99,8 @@ def parse_numbered(texts: DataFrame, header: Sequence[str], headers: Headers = U
     for kind in _TYPES:
         wanted = map(headers.get, source_names(kind))
         places[f"_{kind}_places"] = array_of(header.index(name) + 1 if name in header else 0 for name in wanted)
-    return _typed(_with_cells(derive(records, places))).select("record_no", *source_names(), "rejected_text", "accepted")
+    typed = _typed(_with_cells(derive(records, places)))
+    return typed.select("record_no", *source_names(), "rejected_text", "accepted")
 
 
 def accepted_records(records: DataFrame) -> DataFrame:

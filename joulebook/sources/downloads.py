@@ -43,8 +43,8 @@ def load_download(
         workspace.publish(DOWNLOAD, records, ["accepted"], counts, header_fields=len(header), **source)
 
     stored, user = workspace.metadata(DOWNLOAD), loaded_by or spark.sparkContext.sparkUser()
-    content = history.Content(path.rpartition("/")[2], *map(stored.get, ("file_hash", "accepted_rows", "header_fields")))
-    history.record_content(workspace, DOWNLOAD, content, user)
+    figures = map(stored.get, ("file_hash", "accepted_rows", "header_fields"))
+    history.record_content(workspace, DOWNLOAD, history.Content(path.rpartition("/")[2], *figures), user)
     return csv_files.accepted_records(workspace.read(DOWNLOAD))
 
 
@@ -75,7 +75,8 @@ def _marked_lines(spark: SparkSession, path: str) -> DataFrame:
         "make_valid_utf8(value) AS line",
     )
     readings = {"if_outside": "line", "if_inside": """'"' || line"""}
-    lines = derive(lines, {k: f"int(({text}) RLIKE {literal(csv_files.ENDS_IN_QUOTES)})" for k, text in readings.items()})
+    ends_in_quotes = literal(csv_files.ENDS_IN_QUOTES)
+    lines = derive(lines, {name: f"int(({text}) RLIKE {ends_in_quotes})" for name, text in readings.items()})
     # A line keeps the state, swaps it, or sets it whatever it was. Only the swaps since the last setting count.
     lines = derive(lines, {"swaps": f"sum(int(if_outside > if_inside)) {_IN_RANGE}"})
     lines = derive(lines, {"setting": f"last(if(if_outside = if_inside, if_inside - swaps, NULL), true) {_IN_RANGE}"})

@@ -73,7 +73,8 @@ def record_deliveries(workspace: Workspace, deliveries: DataFrame) -> None:
 def record_output(workspace: Workspace, name: str, loaded_by: str | None = None) -> None:
     """Enter a published table as ``outputs/<name>``, unless its fingerprint has not changed."""
     figures = map(workspace.metadata(name).get, ("fingerprint", "rows", "columns"))
-    record_content(workspace, f"outputs/{name}", Content(workspace.latest(name).rpartition("/")[2], *figures), loaded_by)
+    content = Content(workspace.latest(name).rpartition("/")[2], *figures)
+    record_content(workspace, f"outputs/{name}", content, loaded_by)
 
 
 def record_content(workspace: Workspace, name: str, content: Content, loaded_by: str | None = None) -> None:

@@ -72,8 +72,9 @@ class Workspace:
         with _commit_turn:
             number = self._last_number(name) + 1
             stamp = {"published_at": datetime.now(UTC).isoformat(), "folder": folder}
-            record = json.dumps({"replaces_from": number, "level": 0} | version.metadata | stamp, indent=2, ensure_ascii=False)
-            folders.write_text(self.spark, self._commit_file(name, number), record)
+            record = {"replaces_from": number, "level": 0} | version.metadata | stamp
+            text = json.dumps(record, indent=2, ensure_ascii=False)
+            folders.write_text(self.spark, self._commit_file(name, number), text)
 
     def publish(
         self,

@@ -121,9 +121,12 @@ def test_one_csv_file_can_stand_for_the_reports_table(spark, tmp_path):
 
 @pytest.mark.parametrize("range_bytes", [61, 10**6])
 def test_a_download_is_read_alike_however_it_is_divided(spark, tmp_path, workspace, range_bytes):
+    # A made-up file with line breaks in fields, a stray quote and ragged records.
     long_field = '"' + '1,x\r\n\n"",""\n' * 30 + '"'
-    records = ["plain,1,a", f"{long_field},2,b", "too,few", '5" pipe,3,"\n"', '"x\n",4,"y\n",more', "", "é,,\\", '"",5,""']
-    text = '\N{ZERO WIDTH NO-BREAK SPACE}\n"Comments",YearBuilt,City\r\n' + "\r\n".join(records) + "\n" + "\n".join(records)
+    records = ["plain,1,a", f"{long_field},2,b", "too,few", '5" pipe,3,"\n"', '"x\n",4,"y\n",more']
+    records += ["", "é,,\\", '"",5,""']
+    header = '\N{ZERO WIDTH NO-BREAK SPACE}\n"Comments",YearBuilt,City\r\n'
+    text = header + "\r\n".join(records) + "\n" + "\n".join(records)
     (tmp_path / "a [1].csv").write_bytes(text.encode())
     spark.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
     try:

@@ -176,7 +176,8 @@ def test_trees_learn_a_signal_on_the_rarest_of_many_labels(spark, name):
 
 
 def test_thousands_of_labels_reach_the_matrix_and_the_ridge_model(spark):
-    rows = spark.range(9_000, numPartitions=1).selectExpr("id", "string(id % 3000) AS label", "id % 3 - 1D AS actual_log")
+    ids = spark.range(9_000, numPartitions=1)
+    rows = ids.selectExpr("id", "string(id % 3000) AS label", "id % 3 - 1D AS actual_log")
     rows = Preparation([], ["label"], group=None).fit(rows).transform(rows)
     assert long_form(rows, ["id"]).select("feature").distinct().count() == 3_000
     predicted = regressor("ridge").fit(rows).transform(rows)
@@ -244,7 +245,8 @@ def test_a_widened_search_visits_no_region_twice_and_its_work_follows_the_rows(s
         visits = pd.concat(waves)
         assert len(waves) > 1
         assert not visits.duplicated().any()
-        pairs_per_query.append(visits.region.map(dict(model.residents.groupBy("region").count().collect())).sum() / n_rows)
+        sizes = dict(model.residents.groupBy("region").count().collect())
+        pairs_per_query.append(visits.region.map(sizes).sum() / n_rows)
     assert pairs_per_query[1] < 1.6 * pairs_per_query[0]
 
 

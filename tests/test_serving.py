@@ -186,7 +186,8 @@ def test_the_stream_answers_once_and_like_the_batch_job(
 
 def test_a_late_request_is_the_latest_entry_and_stretches_no_search(spark, retrained, workspace):
     def batch(ids, payload=FORM):
-        return frame(spark, [{"request_id": n, "received_at": NOON, "payload": payload} for n in ids], "scoring_requests")
+        rows = [{"request_id": number, "received_at": NOON, "payload": payload} for number in ids]
+        return frame(spark, rows, "scoring_requests")
 
     model = runs.load_model(retrained[0], SERVING_MODEL)
     answer_requests(workspace, batch(range(10, 2_000)), model)
@@ -199,7 +200,8 @@ def test_a_late_request_is_the_latest_entry_and_stretches_no_search(spark, retra
 def test_the_exported_log_loses_nothing_and_its_extract_holds_the_latest(spark, tiny_dir, workspace, tmp_path):
     assert serving.export_prediction_log(spark, str(tmp_path), workspace.root).isEmpty()
     log = table_rows(tiny_dir, "prediction_log")
-    odd = {"building_type": "", "neighborhood": ' "Café"\t\r\n', "energy_star": None, "age": 0.1 + 0.2, "gfa_total": 5e-324}
+    odd = {"building_type": "", "neighborhood": ' "Café"\t\r\n', "energy_star": None}
+    odd |= {"age": 0.1 + 0.2, "gfa_total": 5e-324}
     log.append(log[0] | odd | {"log_id": 10**15, "logged_at": datetime(2024, 3, 10, 2, 7, 59, 12, tzinfo=UTC)})
     add_file(tmp_path, "prediction_log", log)
     latest = sorted(row["log_id"] for row in log)[-3:]

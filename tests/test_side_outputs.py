@@ -103,7 +103,9 @@ def test_measure_reports_hold_their_rows_of_the_summary(outcomes, name, n_measur
     assert written.items() <= {row["variable"]: row["mean"] for row in summary}.items()
 
 
-@pytest.mark.parametrize(("name", "table"), [("median_imputer", "prediction_log"), ("mode_imputer", "building_reports")])
+@pytest.mark.parametrize(
+    ("name", "table"), [("median_imputer", "prediction_log"), ("mode_imputer", "building_reports")]
+)
 def test_saved_imputers_give_the_result_again(spark, tiny_dir, outcomes, name, table):
     rows, workspace = outcomes[f"group_{name}"].result()
     assert_same_rows(saved(workspace, name).transform(read_table(spark, tiny_dir, table)).select(*rows[0]), rows)
