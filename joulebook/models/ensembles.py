@@ -27,6 +27,8 @@ from joulebook.operators.staging import concurrently
 
 # Spark ML keeps the books of a fit in one thread, so a forest is fitted in parts, side by side.
 TREES_PER_FIT = 20
+# Every task of a booster carries the trees since the last checkpoint.
+_TREES_PER_CHECKPOINT = 4
 
 
 @dataclass(eq=False)
@@ -132,6 +134,7 @@ class BoostedTrees(TreeEnsemble):
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.row_share,
             seed=self.seed,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             **_shared_options(self),
         )
         trees = trees_of(vectors.sparkSession, booster.fit(vectors))

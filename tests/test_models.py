@@ -239,7 +239,8 @@ def test_a_widened_search_visits_no_region_twice_and_its_work_follows_the_rows(s
     for n_rows in (1_000, 4_000):
         waves.clear()
         rows = spark.range(n_rows).selectExpr("id AS report_id", "0D AS actual_log")
-        rows = with_features(rows, [f"xxhash64(id, {axis}) / 1e18" for axis in range(3)], Layout([*"xyz"], [*"xyz"], 3))
+        coordinates = [f"xxhash64(report_id, {axis}) / 1e18" for axis in range(3)]
+        rows = with_features(rows, coordinates, Layout([*"xyz"], [*"xyz"], 3))
         model = regressor("knn", k=2, visits=1, min_recall=1.0).fit(rows)
         model.transform(rows)
         visits = pd.concat(waves)
