@@ -8,7 +8,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,15 +24,19 @@ T = TypeVar("T")
 def stage(df: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to the shared checkpoint folder.
 
-    Parquet is used so that later passes read only the columns that they need. Dictionaries are
-    kept for text only; on measurements they double the time to write and save little.
+    Parquet is used so that later passes read only the columns that they need.
     """
     path = scratch_path(df.sparkSession)
-    for_text = {f"parquet.enable.dictionary#{name}": True for name, kind in df.dtypes if kind == "string"}
-    df.write.option("parquet.enable.dictionary", False).options(**for_text).parquet(path)
+    writer_for(df).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def writer_for(df: DataFrame) -> DataFrameWriter:
+    """A writer that keeps Parquet dictionaries for text only; on measurements they double the time and save little."""
+    for_text = {f"parquet.enable.dictionary#{name}": True for name, kind in df.dtypes if kind == "string"}
+    return df.write.option("parquet.enable.dictionary", False).options(**for_text)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Compute a summary that is usually small, such as one row per category.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from joulebook.operators.reshape import named
-from joulebook.operators.staging import local_frame, settle
+from joulebook.operators.staging import local_frame, settle, writer_for
 from joulebook.sources import folders
 
 # How many parts of a log, all of the same level, are merged into one of the next.
@@ -92,7 +92,7 @@ class Workspace:
         observation = Observation()
         observed = df.observe(observation, *named({"rows": "count(1)", **(measures or {})}))
         with self.new_version(name, columns=len(df.columns), **metadata) as version:
-            observed.write.partitionBy(*partition_by).parquet(version.path)
+            writer_for(observed).partitionBy(*partition_by).parquet(version.path)
             version.metadata.update(observation.get, schema=df.schema.json())
         return self.spark.read.schema(df.schema).parquet(version.path)
 
@@ -109,7 +109,7 @@ class Workspace:
         """Add several tables to a log, each in its subfolder, in one commit."""
         with self.new_version(name, **metadata) as version:
             for subfolder, table in tables.items():
-                table.write.parquet(f"{version.path}/{subfolder}")
+                writer_for(table).parquet(f"{version.path}/{subfolder}")
 
     def merge_small_parts(self, name: str, schemas: Mapping[str, str], order: Sequence[str]) -> None:
         """Merge a log's newest parts, with the given tables, whenever ``MERGED_PARTS`` are of one level.
