@@ -12,14 +12,19 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from joulebook.llm.batches import lists_of, spanned, utf8_bytes
 from joulebook.llm.words import Pieces
 
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
+# The code points with Unicode's property White_Space.
+WHITE_SPACE = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+)
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_SURROGATES = slice(0xD800, 0xE000)
 
 
 class WordSplitter:
@@ -28,11 +33,7 @@ class WordSplitter:
     def __init__(self, specials: Iterable[str]):
         longest_first = sorted((special.encode() for special in specials), key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or rb"\A(?!)")
-        self._kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-        characters = "".join(map(chr, range(len(self._kinds))))
-        for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-            for run in regex.finditer(pattern, characters):
-                self._kinds[run.start() : run.end()] = kind
+        self._kinds = _kind_of_each_code_point()
 
     def split(self, texts: pa.Array) -> Pieces:
         """The words of each text, as UTF-8 bytes."""
@@ -56,6 +57,17 @@ class WordSplitter:
         return kinds
 
 
+def _kind_of_each_code_point() -> np.ndarray:
+    """Letters and numbers come from Arrow, whose Unicode version is that of the tokenizers library."""
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    points = np.delete(np.arange(len(kinds)), _SURROGATES)
+    characters = pa.array(map(chr, points.tolist()), pa.string())
+    for kind, belongs in ((_LETTER, pc.utf8_is_alpha), (_NUMBER, pc.utf8_is_numeric)):
+        kinds[points[belongs(characters).to_numpy(zero_copy_only=False)]] = kind
+    kinds[list(WHITE_SPACE)] = _SPACE
+    return kinds
+
+
 def _word_beginnings(data: np.ndarray, kinds: np.ndarray, fenced: np.ndarray) -> np.ndarray:
     """Mark where words begin. Nothing reaches across a fenced position."""
     begins = fenced.copy()

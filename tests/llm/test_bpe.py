@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import sys
 from itertools import product
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from joulebook.llm import bpe, jobs
 from joulebook.llm.batches import offsets_of
+from joulebook.llm.presplit import WordSplitter
 from joulebook.llm.token_automaton import NO_TOKEN, TokenAutomaton
 from tests.llm.samples import DOCUMENTS, documents, prose, with_extra_columns
 from tests.support import assert_same_rows, frame, rows_of
@@ -65,6 +67,13 @@ def test_any_text_is_encoded_as_by_the_library_and_decoded_again(library, tokeni
     assert tokenizer.decode(token_ids) == texts
 
 
+def test_every_character_is_split_as_by_the_library(library):
+    text = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    words = WordSplitter([]).split(pa.array([text]))
+    expected = [text[start:end].encode() for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert words.vocabulary.take(words.codes).to_pylist() == expected
+
+
 def test_tokens_glued_together_and_long_runs(library, tokenizer):
     rng = random.Random(0)
     texts = [library.decode(rng.choices(range(50_000), k=4)).replace(" ", "") for _ in range(5_000)]
