@@ -35,10 +35,10 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_to_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document, beside its source's size and target."""
+    """How many words the mix takes from each row, beside its source's size and target. Repeated rows stay apart."""
     copies = mix_sources(read_corpus_table(spark, data_dir, "documents"), keep_unused=True)
-    per_document = copies.groupBy("doc_id", "size", "source_size", "target")
-    return per_document.agg((F.col("size") * F.count("copy_no")).alias("taken"), F.count("copy_no").alias("n_copies"))
+    last_copies = copies.fillna({"copy_no": 0}).where("copy_no = n_copies")
+    return last_copies.selectExpr("doc_id", "size", "source_size", "target", "size * copy_no AS taken", "n_copies")
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

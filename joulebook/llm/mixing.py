@@ -39,8 +39,8 @@ class MixSettings:
 def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), keep_unused: bool = False) -> DataFrame:
     """Emit each document floor(rate) times, and once more with the probability of the rate's fraction.
 
-    Adds ``size``, ``copy_no`` (from 1) and the source's ``source_size``, ``target`` and ``rate``, in
-    place of columns so named. With ``keep_unused``, a document that the mix leaves out gives one row
+    Adds ``size``, ``copy_no`` (from 1 to ``n_copies``) and the source's ``source_size``, ``target`` and ``rate``,
+    in place of columns so named. With ``keep_unused``, a document that the mix leaves out gives one row
     with a null ``copy_no``. The draw is a hash of the seed and ``doc_id`` (of the text, if the id is
     null), so reruns and retried tasks agree, and repeated rows all count and share their draw. Null
     is a source like any other. A null text has size 0, and a source without tokens is left out.
@@ -49,9 +49,9 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), keep_unu
     rated = lookup(sized, repetition_rates(sized, settings), ["source"])
     hashed = F.xxhash64(F.lit(settings.seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     draw = F.shiftrightunsigned(hashed, 11) / float(2**53)
-    copies = F.floor("rate") + (draw < F.col("rate") % 1).cast("long")
-    numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
-    return rated.withColumn("copy_no", F.explode_outer(numbers) if keep_unused else F.explode(numbers))
+    drawn = rated.withColumn("n_copies", F.floor("rate") + (draw < F.col("rate") % 1).cast("long"))
+    numbers = F.when(F.col("n_copies") > 0, F.sequence(F.lit(1), "n_copies"))
+    return drawn.withColumn("copy_no", F.explode_outer(numbers) if keep_unused else F.explode(numbers))
 
 
 def repetition_rates(sized: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:

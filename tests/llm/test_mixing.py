@@ -55,6 +55,13 @@ def test_job_reports_every_document_with_its_target(spark, corpus, corpus_dir):
         assert row["taken"] == row["size"] * row["n_copies"]
 
 
+def test_job_reports_repeated_rows_and_rows_without_an_id_one_by_one(spark, tmp_path):
+    rows = [{"doc_id": doc_id, "text": "a b c", "source": "web"} for doc_id in (7, 7, 7, None, None, None)]
+    frame(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    taken = [row["taken"] for row in rows_of(jobs.mix_to_weights(spark, str(tmp_path)))]
+    assert len(taken) == len(rows) and set(taken) <= {3, 6}
+
+
 def test_sources_come_near_their_targets(spark):
     rows = skewed_rows(20_000)
     taken = source_sizes(rows_of(mix_sources(frame(spark, rows, DOCUMENTS))))
@@ -71,7 +78,7 @@ def test_the_mix_does_not_depend_on_layout_or_plan(spark, request):
 def test_named_weights_odd_rows_and_clashing_columns(spark):
     texts = {"a": "w " * 300_000, None: "x y", "empty": None, "unlisted": "z"}
     rows = [{"doc_id": None, "text": text, "source": source} for source, text in texts.items()] * 2
-    docs = with_extra_columns(spark, rows, ["size", "Rate", "target", "copy_no", "weight", "a.b"])
+    docs = with_extra_columns(spark, rows, ["size", "Rate", "target", "copy_no", "n_copies", "weight", "a.b"])
     mixed = rows_of(mix_sources(docs, MixSettings({"a": 1, None: 1, "empty": 1}, budget_share=9, max_repeats=3)))
     assert Counter((row["source"], row["copy_no"]) for row in mixed) == {
         (source, copy_no): 2 for source in ("a", None) for copy_no in (1, 2, 3)
