@@ -24,49 +24,68 @@ from pyspark.sql import functions as F
 from joulebook.llm.batches import annotate, lists_of, numbered, offsets_of, run_starts, scrambled, slices, spanned
 from joulebook.llm.packets import pack, stage_and_release, unpack
 from joulebook.llm.words import ByteCounter, Pieces, is_space, split_words
+from joulebook.operators.joins import lookup
+from joulebook.operators.staging import stage
 
 TEXT_BYTES_PER_SHARD = 8 * 2**20
 COMMON_IN_SLICE = 8
 
-_PLACE = np.dtype([("doc", "i8"), ("word", "i4")])
+_TEXT_KEY = ["doc_id", "edition"]
+_PLACE = np.dtype([("doc", "i8"), ("edition", "i8"), ("word", "i4")])
 _PROBE = np.dtype([*_PLACE.descr, ("key", "u4")])
 _EXTENSION = np.dtype([*_PLACE.descr, ("key", "u8"), ("check", "u8")])
 _PACKETS = "shard int, packet binary, settled boolean"
-_SPANS = "doc_id long, spans array<struct<start:int,end:int>>"
+_SPANS = "doc_id long, edition long, spans array<struct<start:int,end:int>>"
 
 
 def repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:
-    """``doc_id`` and ``spans`` of the documents that repeat a window of a document with a smaller id.
+    """``doc_id``, ``edition`` and ``spans`` of the texts that repeat a window of a document with a smaller id.
 
-    The spans are the maximal runs of covered words, counted from 0, without their ends.
+    The spans are the maximal runs of covered words, counted from 0, without their ends. The edition
+    is 0 for an id with one row; where rows share an id, it is the ``xxhash64`` of each one's text.
     """
-    if window_words < 1:
-        raise ValueError("A window has at least one word")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    n_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    search = _AnchorSearch(window_words, max(n_cores, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD)))
-
-    probes = texts.mapInArrow(search.probes, _PACKETS)
-    hits = stage_and_release(search.resolve(probes, _PROBE, search.probe_index, length=1))
-    extensions = texts.join(hits, "doc_id").mapInArrow(search.extensions, _PACKETS)
-    return stage_and_release(search.resolve(extensions, _EXTENSION, _has_earlier_copy, length=window_words))
+    return _repeated_spans(_with_editions(docs), window_words)
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:
     """Cut from ``text`` every word in a window that also stands in a document with a smaller ``doc_id``.
 
-    Adds ``removed_spans`` (null if none), ``n_words`` (before the cut) and ``n_removed``, in place of
-    columns so named. Windows are judged on the input, and white space outside the cuts is kept.
+    Adds ``edition``, ``removed_spans`` (null if none), ``n_words`` (before the cut) and ``n_removed``, in
+    place of columns so named. Windows are judged on the input, and white space outside the cuts is kept.
     Every row stays. Null texts, texts shorter than a window and rows without an id are unchanged.
-    Rows that share an id are one document: they never count against each other and get the same cuts.
+    Rows that share an id never count against each other, and each is cut by its own text.
     """
-    spans = repeated_passages(docs, window_words).withColumnRenamed("spans", "removed_spans")
-    marked = docs.drop("removed_spans").join(spans, "doc_id", "left")
+    rows = _with_editions(docs.drop("removed_spans"))
+    spans = _repeated_spans(rows, window_words).withColumnRenamed("spans", "removed_spans")
+    marked = rows.join(spans, _TEXT_KEY, "left")
     inputs = [F.col("text").cast("string"), F.col("removed_spans")]
     return annotate(marked, inputs, _cut_texts, "text string, n_words long, n_removed long")
 
 
+def _with_editions(docs: DataFrame) -> DataFrame:
+    shared = stage(docs.groupBy("doc_id").count().where("count > 1").withColumnRenamed("count", "edition"))
+    if shared.isEmpty():
+        return docs.withColumn("edition", F.lit(0).cast("long"))
+    marked = lookup(docs.drop("edition"), shared, ["doc_id"])
+    return marked.withColumn("edition", F.expr("if(edition IS NULL, 0, xxhash64(string(text)))"))
+
+
+def _repeated_spans(rows: DataFrame, window_words: int) -> DataFrame:
+    if window_words < 1:
+        raise ValueError("A window has at least one word")
+    texts = rows.select(F.col("doc_id").cast("long"), "edition", F.col("text").cast("string")).dropna()
+    # A row that is repeated is searched once, or all its copies would send their hits to one shard.
+    texts = texts.where("edition = 0").union(texts.where("edition != 0").distinct())
+    n_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    search = _AnchorSearch(window_words, max(n_cores, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD)))
+
+    probes = texts.mapInArrow(search.probes, _PACKETS)
+    hits = stage_and_release(search.resolve(probes, _PROBE, search.probe_index, length=1))
+    extensions = texts.join(hits, _TEXT_KEY).mapInArrow(search.extensions, _PACKETS)
+    return stage_and_release(search.resolve(extensions, _EXTENSION, _has_earlier_copy, length=window_words))
+
+
 @dataclass(frozen=True)
 class _AnchorSearch:
     window: int
@@ -84,8 +103,8 @@ class _AnchorSearch:
             firsts = offsets_of(words.counts)[:-1]
             starts = spanned(firsts, n_phrases)
             keys = _phrase_keys(_word_hashes(words)[0], starts, self.block)
-            docs = np.repeat(rows["doc_id"].to_numpy(), n_phrases)
-            probes = _records(_PROBE, docs, starts - np.repeat(firsts, n_phrases), keys)
+            owners = (np.repeat(rows[name].to_numpy(), n_phrases) for name in _TEXT_KEY)
+            probes = _records(_PROBE, *owners, starts - np.repeat(firsts, n_phrases), keys)
 
             # Taking a phrase for a hit is always safe, because its extensions are still compared.
             slots = (keys >> 43).astype(np.intp)
@@ -120,7 +139,8 @@ class _AnchorSearch:
             starts = np.flatnonzero(extended)
             owner = words.rows[starts]
             keys = (_phrase_keys(hashes, starts, self.window) for hashes in _word_hashes(words))
-            windows = _records(_EXTENSION, rows["doc_id"].to_numpy()[owner], starts - firsts[owner], *keys)
+            owners = (rows[name].to_numpy()[owner] for name in _TEXT_KEY)
+            windows = _records(_EXTENSION, *owners, starts - firsts[owner], *keys)
             repeated = _has_earlier_copy(windows)
             yield self._settled(windows[repeated])
             yield self._open(windows[~repeated], windows["key"][~repeated])
@@ -154,7 +174,8 @@ class _AnchorSearch:
         return packets.append_column("settled", pa.repeat(False, len(packets)))
 
     def _settled(self, records: np.ndarray) -> pa.RecordBatch:
-        packets = pack(_records(_PLACE, records["doc"], records["word"]), scrambled(records["doc"]) % self.n_shards)
+        places = _records(_PLACE, *(records[name] for name in _PLACE.names))
+        packets = pack(places, scrambled(places["doc"] ^ places["edition"]) % self.n_shards)
         return packets.append_column("settled", pa.repeat(True, len(packets)))
 
 
@@ -188,13 +209,14 @@ def _has_earlier_copy(windows: np.ndarray) -> np.ndarray:
 
 
 def _maximal_spans(places: np.ndarray, length: int) -> pa.Table:
-    order = np.lexsort((places["word"], places["doc"]))
-    docs, words = places["doc"][order], places["word"][order]
-    firsts = run_starts(docs, np.cumsum(np.diff(words, prepend=0) > length))
+    order = np.lexsort([places[name] for name in reversed(_PLACE.names)])
+    docs, editions, words = (places[name][order] for name in _PLACE.names)
+    firsts = run_starts(docs, editions, np.cumsum(np.diff(words, prepend=0) > length))
     lasts = firsts + np.diff(firsts, append=len(words)) - 1
     spans = pa.StructArray.from_arrays([words[firsts], words[lasts] + length], ["start", "end"])
-    per_doc = run_starts(docs[firsts])
-    return pa.table({"doc_id": docs[firsts[per_doc]], "spans": lists_of(spans, np.append(per_doc, len(spans)))})
+    per_text = run_starts(docs[firsts], editions[firsts])
+    leads, lists = firsts[per_text], lists_of(spans, np.append(per_text, len(spans)))
+    return pa.table({"doc_id": docs[leads], "edition": editions[leads], "spans": lists})
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> list:
@@ -211,8 +233,6 @@ def _without(text: bytes, spans: list[dict]) -> bytes:
     pieces, position = [], 0
     for span in spans:
         first, beyond = span["start"], span["end"]
-        if first >= len(starts):
-            break
         if beyond >= len(starts):
             cut = (ends[first - 1] if first else 0, len(text))
         elif first and b"\n" in text[ends[beyond - 1] : starts[beyond]]:

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from joulebook.llm import jobs
-from joulebook.llm.substrings import remove_repeated_passages
+from joulebook.llm.substrings import remove_repeated_passages, repeated_passages
 from tests.llm.samples import DOCUMENTS, documents, prose, with_extra_columns, words_of
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -72,5 +72,20 @@ def test_layout_odd_rows_and_other_columns_survive(spark):
     assert {(row["spans"], row["a.b"]) for row in cut} == {("spans", "a.b")}
 
 
+def test_rows_that_share_an_id_are_each_cut_by_their_own_text(spark):
+    passage, own = numbered("w", 20), numbered("own", 30)
+    texts = [(1, passage), (2, f"{passage} tail"), (2, own), (2, f"{own} {passage}"), (2, None), (3, f"head {own}")]
+    docs = with_extra_columns(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in texts], ["edition", "count"])
+    kept = [(1, passage), (2, "tail"), (2, own), (2, own), (2, None), (3, "head")]
+    expected = [{"doc_id": doc_id, "text": text} for doc_id, text in kept]
+    assert_same_rows(remove_repeated_passages(docs).select("doc_id", "text"), expected)
+
+
+def test_a_flood_of_one_row_gives_one_list_of_spans(spark):
+    first, flooding = documents([numbered("w", 20), f"head {numbered('w', 20)}"])
+    found = repeated_passages(frame(spark, [first, *[flooding] * 5_000], DOCUMENTS))
+    assert rows_of(found.drop("edition")) == [{"doc_id": 1, "spans": [{"start": 1, "end": 21}]}]
+
+
 def test_no_documents(spark):
     assert rows_of(remove_repeated_passages(frame(spark, [], DOCUMENTS))) == []
