@@ -1,7 +1,8 @@
 """Formatting conversations for training, with loss masks and references to their attachments.
 
 A usual conversation gives one row. A very long one is spread over tasks by ranges of its turn
-numbers and comes out as several segments of bounded size, which are cut between turns.
+numbers, and by rank where those are missing or tied. It comes out as several segments of bounded
+size, which are cut between turns.
 """
 
 import hashlib
@@ -18,14 +19,19 @@ from pyspark.sql.types import StructType
 from joulebook.functions.sql import quoted
 from joulebook.llm.batches import whole_text
 from joulebook.llm.chat_template import ChatSettings, Flattener, read_turns, unescape
+from joulebook.operators.joins import lookup
+from joulebook.operators.ordering import number_rows
+from joulebook.operators.staging import stage
 
 PART = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 TURNS_PER_SECTION = 1_024
 SEGMENT_CHARS = 2**20
 
 _ROWS_AT_ONCE = 64
+_SECTION = ["conv_id", "section"]
+_TURN_ORDER = ["turn", "role", "parts"]
 _SEGMENTS = (
-    "conv_id long, section long, segment int, n_turns long, n_tokens long, formatted string, "
+    "conv_id long, section long, segment long, n_turns long, n_tokens long, formatted string, "
     "loss_spans array<struct<start:int,end:int>>, "
     "attachments array<struct<turn:long,start:int,placeholder:string,type:string,uri:string,n_tokens:long>>"
 )
@@ -54,7 +60,8 @@ def format_conversations(
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         (F.col(quoted(parts_column)) if parts_column else only_text).alias("parts"),
     )
-    ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
+    piece = [*_SECTION, "n_before"]
+    ordered = _in_pieces(rows).repartition(*piece).sortWithinPartitions(*piece, *_TURN_ORDER)
     schema, limit = to_arrow_schema(StructType.fromDDL(_SEGMENTS)), SEGMENT_CHARS
     return ordered.mapInArrow(lambda batches: _batched(_segments(_rows(batches), settings, limit), schema), _SEGMENTS)
 
@@ -70,13 +77,26 @@ def read_back(segments: DataFrame) -> DataFrame:
     return ordered.mapInArrow(lambda batches: _batched(_digests(_rows(batches)), schema), _DIGESTS)
 
 
+def _in_pieces(rows: DataFrame) -> DataFrame:
+    """Cut sections with too many rows into pieces. ``n_before`` counts the section's turns before a row's piece."""
+    whole = rows.withColumn("n_before", F.lit(0).cast("long"))
+    crowded = stage(rows.groupBy(*_SECTION).count().where(F.col("count") > TURNS_PER_SECTION).drop("count"))
+    if crowded.isEmpty():
+        return whole
+    # Equal rows may come in any order; a stored number lets even a flood of them span several tasks.
+    tied = stage(lookup(rows, crowded, _SECTION, "left_semi").withColumn("row_no", F.monotonically_increasing_id()))
+    ranked = number_rows(tied, _SECTION, [*_TURN_ORDER, "row_no"], "place")
+    cut = ranked.selectExpr(*rows.columns, f"(place - 1) div {TURNS_PER_SECTION} * {TURNS_PER_SECTION} AS n_before")
+    return lookup(whole, crowded, _SECTION, "left_anti").unionByName(cut)
+
+
 def _segments(turns: Iterable[dict], settings: ChatSettings, limit: int) -> Iterator[dict]:
     def finished(segment: Flattener) -> dict:
         fields = ("n_turns", "n_tokens", "formatted", "loss_spans", "attachments")
         return {"conv_id": conv_id, "section": section, "segment": number} | {f: getattr(segment, f) for f in fields}
 
-    for (conv_id, section), rows in groupby(turns, itemgetter("conv_id", "section")):
-        number, current = 0, Flattener(settings)
+    for (conv_id, section, n_before), rows in groupby(turns, itemgetter(*_SECTION, "n_before")):
+        number, current = n_before, Flattener(settings)
         for row in rows:
             if current.n_chars >= limit:
                 yield finished(current)

@@ -60,6 +60,17 @@ def test_a_very_long_conversation_comes_in_bounded_segments(spark, tiny_batches)
     assert_reads_back(segments, rows)
 
 
+def test_a_flood_of_unnumbered_tied_or_equal_turns_comes_in_bounded_pieces(spark):
+    rows = [dict(conv_id=1, turn=None, role="assistant", text=f"turn {n}") for n in range(2_500)]
+    rows += [dict(conv_id=None, turn=n % 2, role="assistant", text="again") for n in range(3_000)]
+    rows += [dict(conv_id=1, turn=0, role="user", text="first"), dict(conv_id=2, turn=0, role="user", text="alone")]
+    turns = frame(spark, rows, TURNS)
+    segments = chat.format_conversations(turns)
+    assert sorted(row["n_turns"] for row in rows_of(segments)) == [1, 1, 452, 952, *[chat.TURNS_PER_SECTION] * 4]
+    assert_reads_back(segments, rows)
+    assert_same_rows(chat.format_conversations(turns.repartition(5)), rows_of(segments))
+
+
 def test_typed_parts_become_ordered_placeholders_with_expanded_token_counts(spark):
     asked = [
         {"type": "text", "text": "look at "},
