@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from joulebook.functions.sql import quoted
 from joulebook.operators.reshape import derive, summarize
-from joulebook.operators.staging import LOCAL_ROWS, stage
+from joulebook.operators.staging import LOCAL_ROWS, reads_much, stage
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 200_000
@@ -19,21 +19,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     The table is broadcast if it is a local relation or measures at most ``BROADCAST_BYTES``.
     Otherwise both sides are shuffled, with hot keys split over many tasks. Measuring reads the
-    table, so pass one that is settled, staged or a plain scan.
+    table, of a long one only the start, so pass one that is settled, staged or a plain scan.
     """
-    if table.isLocal() or _size_in_bytes(table) <= BROADCAST_BYTES:
+    if table.isLocal() or _fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how)
     return _salted_join(rows, table, on, how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    sizes = [str(16 + 8 * len(table.columns))]
+def _fits_broadcast(table: DataFrame) -> bool:
+    least_row_bytes = 16 + 8 * len(table.columns)
+    if reads_much(table) and table.select().offset(BROADCAST_BYTES // least_row_bytes).take(1):
+        return False
+    sizes = [str(least_row_bytes)]
     for name, data_type in table.dtypes:
         if data_type in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
         elif "<" in data_type:
             sizes.append(f"2 * coalesce(octet_length(to_json({quoted(name)})), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= BROADCAST_BYTES
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -16,6 +16,7 @@ from joulebook.sources.folders import scratch_path
 
 LOCAL_ROWS = 10_000
 LOCAL_BYTES = 16 * 2**20
+LARGE_INPUT_BYTES = 256 * 2**20
 CONCURRENT_ACTIONS = 6
 
 T = TypeVar("T")
@@ -41,15 +42,25 @@ def settle(df: DataFrame) -> DataFrame:
     """Compute a summary that is usually small, such as one row per category.
 
     Up to ``LOCAL_ROWS`` rows and ``LOCAL_BYTES`` become a local relation, which proves to other
-    operators that the table is small. A larger result is staged.
+    operators that the table is small. A larger result is staged. The summary of a large input is
+    staged before it is looked at, so that the input is read once whatever the outcome.
     """
     if df.isLocal():
         return df
+    if is_staged := reads_much(df):
+        df = stage(df)
     rows = df.take(LOCAL_ROWS + 1)
-    if len(rows) > LOCAL_ROWS:
-        return stage(df)
-    table = _as_arrow([map(_portable, row) for row in rows], df.schema)
-    return df.sparkSession.createDataFrame(table, df.schema) if table.nbytes <= LOCAL_BYTES else stage(df)
+    if len(rows) <= LOCAL_ROWS:
+        table = _as_arrow([map(_portable, row) for row in rows], df.schema)
+        if table.nbytes <= LOCAL_BYTES:
+            return df.sparkSession.createDataFrame(table, df.schema)
+    return df if is_staged else stage(df)
+
+
+def reads_much(df: DataFrame) -> bool:
+    """Whether the inputs of a plan exceed ``LARGE_INPUT_BYTES`` as stored, or are of unknown size. Runs no job."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size())) > LARGE_INPUT_BYTES
 
 
 def local_frame(

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from joulebook.cli import JOBS
-from joulebook.operators import joins
+from joulebook.operators import joins, staging
 from joulebook.operators.imputation import fit_cascade
 from joulebook.operators.matrices import sum_batches
 from joulebook.operators.ordering import running_totals, top_k
@@ -18,6 +18,18 @@ from tests.support import assert_matches_statement, assert_same_rows, frame, row
 SHARES = [0, 0.001, 0.25, 0.5, 0.9, 1]
 
 
+def counted_range(spark, n_rows, n_partitions):
+    """A table of ids, and a counter of how many of them have been read."""
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return spark.range(0, n_rows, 1, n_partitions).mapInArrow(count, "id long"), n_read
+
+
 def plan_of(df, capsys):
     df.explain()
     return capsys.readouterr().out
@@ -111,6 +123,24 @@ def test_intermediate_rows_go_to_the_checkpoint_folder(spark, as_if_huge):
         assert spark.conf.get("spark.checkpoint.dir") in staged.inputFiles()[0]
 
 
+@pytest.mark.parametrize("n_groups", [3, 4])
+def test_a_large_input_is_read_once_for_a_summary_of_any_size(spark, as_if_huge, monkeypatch, n_groups):
+    monkeypatch.setattr(staging, "LARGE_INPUT_BYTES", 100)
+    rows, n_read = counted_range(spark, 1_200, 2)
+    summary = settle(rows.groupBy((F.col("id") % n_groups).alias("key")).count())
+    assert summary.isLocal() == (n_groups <= staging.LOCAL_ROWS)
+    assert dict(summary.collect()) == dict.fromkeys(range(n_groups), 1_200 // n_groups)
+    assert n_read.value == 1_200
+
+
+def test_a_long_table_is_not_read_to_its_end_to_rule_out_a_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(staging, "LARGE_INPUT_BYTES", 100)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2_400)
+    table = spark.range(0, 100_000, 1, 100).where("if(id < 50000, true, raise_error('read too far'))")
+    assert "SortMergeJoin" in plan_of(joins.lookup(spark.range(5), table, ["id"]), capsys)
+    assert "SortMergeJoin" not in plan_of(joins.lookup(spark.range(5), spark.range(100), ["id"]), capsys)
+
+
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     busy = spark.range(0, 100, 1, 2)
     assert spread(busy, "id") is busy
