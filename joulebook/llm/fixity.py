@@ -78,8 +78,9 @@ def compare_trees(trees: DataFrame, n_replicas: int) -> DataFrame:
 
     Such a place is 'unreadable', 'altered', 'missing', or 'unexpected' if most replicas have nothing
     there. The sound record that most replicas hold counts as right, that of the lowest replica on a
-    tie, and gives ``record_id`` and ``target_uri``. An absent or empty file misses all its records, and
-    a record that has moved is missing at its old offset. Folders without files give no rows.
+    tie, and gives ``record_id`` and ``target_uri``. A sound record that lost or added bytes have only
+    shifted is 'moved', at its old offset and at its new one. An absent or empty file misses all its
+    records. Folders without files give no rows.
     """
     roots = _agreement(trees.where(F.col("level") == ROOT_LEVEL), n_replicas)
     identical = roots.where("agreed").select(*_PLACE, "length", F.lit("identical").alias("finding"))
@@ -105,15 +106,19 @@ def _agreement(nodes: DataFrame, n_replicas: int) -> DataFrame:
 
 def _findings(leaves: DataFrame, n_replicas: int) -> DataFrame:
     """Hold each replica's leaf against the right one. A place has at most one leaf per replica."""
-    leaf = F.struct("replica", "length", "digest", "is_record", "record_id", "target_uri")
-    places = leaves.groupBy(*_PLACE).agg(F.collect_list(leaf).alias("held"))
+    content = ["archive", "digest"]
+    holders = leaves.groupBy(*content).agg(F.collect_set("replica").alias("holders"))
+    leaf = F.struct("replica", "length", "digest", "is_record", "record_id", "target_uri", "holders")
+    places = leaves.join(holders, content).groupBy(*_PLACE).agg(F.collect_list(leaf).alias("held"))
     votes = "size(filter(held, y -> y.digest = x.digest))"
     right = f"array_min(transform(filter(held, x -> x.is_record), x -> (-{votes}, x AS leaf))).leaf"
     sides = places.selectExpr("*", f"{right} AS right", f"explode(sequence(0, {n_replicas - 1})) AS replica")
+    is_familiar = f"2 * size(own.holders) > {n_replicas}"
     finding = f"""CASE WHEN NOT own.is_record THEN 'unreadable'
-        WHEN 2 * size(held) < {n_replicas} THEN if(own IS NULL, NULL, 'unexpected')
-        WHEN own IS NULL AND right IS NOT NULL THEN 'missing'
-        WHEN own.digest != right.digest THEN 'altered' END"""
+        WHEN 2 * size(held) < {n_replicas} THEN if(own IS NULL, NULL, if({is_familiar}, 'moved', 'unexpected'))
+        WHEN own.digest <=> right.digest THEN NULL
+        WHEN array_contains(right.holders, replica) AND (own IS NULL OR {is_familiar}) THEN 'moved'
+        ELSE if(own IS NULL, 'missing', 'altered') END"""
     judged = sides.withColumn("own", F.expr("get(filter(held, x -> x.replica = replica), 0)")).selectExpr(
         "archive",
         "replica",

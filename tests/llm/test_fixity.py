@@ -89,6 +89,19 @@ def test_each_kind_of_damage_is_located_and_blamed_on_the_odd_replica(spark, tmp
     ]
 
 
+@pytest.mark.parametrize("n_sound", [1, 2])
+def test_records_behind_lost_or_added_bytes_have_only_moved(spark, tmp_path, n_sound):
+    members = [gzip.compress(record(number)) for number in range(60)]
+    whole, start = b"".join(members), sum(map(len, members[:10]))
+    head, tail = whole[: start + 500], whole[start + 500 :]
+    damaged = {"longer.warc.gz": head + b"stray" + tail, "shorter.warc.gz": head + tail[5:]}
+    found = findings(spark, replicas_of(tmp_path, *[dict.fromkeys(damaged, whole)] * n_sound, damaged))
+    assert [row for row in found if row[3] != "moved"] == [
+        (name, start, n_sound, "unreadable", "<urn:n:0010>") for name in damaged
+    ]
+    assert {row[4] for row in found if row[3] == "moved"} == {f"<urn:n:{number:04d}>" for number in range(11, 60)}
+
+
 def test_the_descent_reaches_only_the_records_in_the_damaged_range(spark, tmp_path):
     plain, size = b"".join(map(record, range(2_000))), len(record(0))
     replicas = replicas_of(tmp_path, {"a.warc": plain}, {"a.warc": flipped(plain, 1_500 * size + 500)})
