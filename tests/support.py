@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from joulebook.models.layout import Layout, with_features
+from joulebook.operators.staging import stage
 from joulebook.plans.sql import statement
 from joulebook.schema import TABLE_SCHEMAS
 
@@ -87,3 +89,12 @@ def assert_matches_statement(result: DataFrame, data_dir: str, name: str) -> Non
 
 def _arrow(rows: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema))))
+
+
+def model_rows(spark, n_rows, levels=20):
+    """Made-up prepared rows: three numbers, and two text inputs of which one is at times unseen."""
+    draws = [f"pmod(xxhash64(id, {axis}), {size})" for axis, size in enumerate([levels] * 3 + [4, 2, 1000])]
+    entries = [*(f"{draw} / {levels}" for draw in draws[:3]), f"{draws[3]} - 1", f"{draws[4]} + 3"]
+    label = f"4 * {entries[0]} + sin(6 * {entries[1]}) + 2 * int({draws[3]} = 2) + {draws[5]} / 3000"
+    rows = spark.range(n_rows).selectExpr("id", "id AS report_id", f"{label} AS actual_log")
+    return stage(with_features(rows, entries, Layout([*"xyzabcde"], [*"xyzuuuvv"], 3)).drop("id"))
