@@ -7,8 +7,12 @@ from joulebook.functions.digests import row_digest
 from joulebook.functions.sql import aliased
 from joulebook.operators.joins import lookup
 from joulebook.operators.reshape import derive, summarize
-from joulebook.operators.staging import stage
+from joulebook.operators.staging import settle, stage, tasks_for
 
+TASK_REPORTS = 250_000
+CROWDED_REPORTS = 50_000
+
+_PROBED_SHARE = 0.002
 _IDS = ("report_id", "building_id")
 
 
@@ -35,13 +39,26 @@ def find_duplicates(reports: DataFrame) -> DataFrame:
 
 
 def audit_addresses(reports: DataFrame) -> DataFrame:
-    """Addresses with several reports in a year; one area and one type suggest a double filing."""
-    figures = {
-        "n_reports": "count(1)",
-        "n_building_ids": "count(DISTINCT building_id)",
-        "n_areas": "count(DISTINCT gfa_total)",
-        "n_types": "count(DISTINCT primary_property_type)",
-        "ghg_std": sample_std("total_ghg"),
-    }
-    addresses = summarize(reports.where("address IS NOT NULL"), ["address", "data_year"], figures)
+    """Addresses with several reports in a year; one area and one type suggest a double filing.
+
+    The reports are shuffled once, into as many tasks as their number asks for. Only those of a crowded
+    address are counted value by value, by many tasks. A sample chooses between the two ways, which are
+    both exact.
+    """
+    keys = ["address", "data_year"]
+    # Adding zero makes one value of 0.0 and -0.0.
+    counted = {"n_building_ids": "building_id", "n_areas": "gfa_total + 0D", "n_types": "primary_property_type"}
+    rows = reports.where("address IS NOT NULL").selectExpr(*keys, *aliased(counted), "total_ghg")
+    sizes = rows.sample(_PROBED_SHARE, seed=0).groupBy(*keys).count()
+    crowded = settle(sizes.where(f"count > {CROWDED_REPORTS * _PROBED_SHARE}").select(*keys))
+
+    def figures(df: DataFrame, distinct: str) -> DataFrame:
+        counts = {name: distinct.format(name) for name in counted}
+        return summarize(df, keys, {"n_reports": "count(1)", **counts, "ghg_std": sample_std("total_ghg")})
+
+    tasks = tasks_for(reports.sparkSession, reports.count(), TASK_REPORTS)
+    ordinary = lookup(rows, crowded, keys, "anti").repartition(tasks, *keys)
+    addresses = figures(ordinary, "bigint(size(array_distinct(collect_list({}))))")
+    if not crowded.isEmpty():
+        addresses = addresses.unionByName(figures(lookup(rows, crowded, keys, "semi"), "count(DISTINCT {})"))
     return derive(addresses.where("n_reports > 1"), {"suspect": "n_areas = 1 AND n_types = 1"})
