@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from joulebook.models.runs import load_model
 from joulebook.models.serving import LOG_FIGURES, SERVING_MODEL, answer_requests
 from joulebook.operators.reshape import summarize
-from joulebook.operators.staging import local_frame
+from joulebook.operators.staging import local_frame, spread
 from joulebook.sources.workspace import Workspace
 from joulebook.streaming.batches import start_stream
 
@@ -24,7 +24,7 @@ def keep_scoring(workspace: Workspace, requests: DataFrame, interval: str | None
     model_of = lru_cache(maxsize=1)(lambda version: load_model(workspace, SERVING_MODEL))
 
     def answer(batch: DataFrame) -> None:
-        answer_requests(workspace, batch, model_of(workspace.latest(SERVING_MODEL)))
+        answer_requests(workspace, spread(batch, "request_id"), model_of(workspace.latest(SERVING_MODEL)))
 
     return start_stream(workspace, "scoring", requests, answer, interval)
 
