@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.features.derived import SERVING_INPUTS, add_record_features, add_request_features
+from joulebook.features.derived import RECORD_SOURCES, SERVING_INPUTS, add_record_features, add_request_features
 from joulebook.functions.sql import round_to_cents
 from joulebook.models import runs, serving
 from joulebook.models.base import LABEL, PREDICTION
@@ -131,7 +131,8 @@ def _retrain(workspace: Workspace, data_dir: str, csv_dir: str | None = None) ->
     deliveries, headers = read_deliveries(workspace.spark, data_dir, csv_dir)
     files = csv_files.current_deliveries(deliveries)
     serving.require_trainable(files, headers)
-    records = csv_files.accepted_records(csv_files.parse_records(files, headers))
+    needed = {name: header for name, header in headers.items() if name in RECORD_SOURCES}
+    records = csv_files.accepted_records(csv_files.parse_records(files, needed)).select(*RECORD_KEY, *RECORD_SOURCES)
     rows = stage(_inputs_and_label(records)).where(f"{LABEL} IS NOT NULL")
     runs.save_model(workspace, serving.SERVING_MODEL, serving.fit_serving_model(rows))
     return rows
